@@ -1 +1,5 @@
-"""Column expressions: strict JSON, time text, names and lap times."""
+"""Column expressions: strict JSON, time text, names and lap times.
+
+They take the names of columns and are written as SQL, so that each reaches the JVM in one
+call. Streams build them again for every batch.
+"""

@@ -33,33 +33,30 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     A filter on an ordinary projection is pushed below it and repeats the work for every mention.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.array(struct_of(**columns))))
 
 
-def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str], untyped: bool = False) -> DataFrame:
+def with_object(rows: DataFrame, name: str, text: str, fields: Sequence[str], untyped: bool = False) -> DataFrame:
     """Add the struct ``name`` with the given top-level members; null unless the text is one JSON object.
 
     Read its members with :func:`member`. With ``untyped`` they are all left as variants, null where missing.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f",{_END_OBJECT}]"))
-    parsed = computed_once(rows, _framed=F.from_json(framed, f"array<{_struct(fields, untyped)}>", _STANDARD_JSON))
-    is_whole = (F.size("_framed") == 2) & F.get("_framed", 1)[_END]
-    return parsed.withColumn(name, F.when(is_whole, F.get("_framed", 0))).drop("_framed")
+    framed = _framed(rows, text, _END_OBJECT, _struct(fields, untyped))
+    is_whole = f"size(_framed) = 2 AND get(_framed, 1).{_END}"
+    return framed.withColumn(name, F.expr(f"if({is_whole}, get(_framed, 0), NULL)")).drop("_framed")
 
 
-def with_object_list(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+def with_object_list(rows: DataFrame, name: str, text: str, fields: Sequence[str]) -> DataFrame:
     """Add the array ``name`` of such structs; null unless the text is one JSON list of nothing but objects."""
-    framed = F.concat(F.lit("["), text, F.lit(f",[{_END_OBJECT}]]"))
-    parsed = computed_once(rows, _framed=F.from_json(framed, f"array<array<{_struct(fields)}>>", _STANDARD_JSON))
-    elements = F.get("_framed", 0)
-    is_whole = (F.size("_framed") == 2) & F.get(F.get("_framed", 1), 0)[_END] & F.forall(elements, F.isnotnull)
-    return parsed.withColumn(name, F.when(is_whole, elements)).drop("_framed")
+    framed = _framed(rows, text, f"[{_END_OBJECT}]", f"array<{_struct(fields)}>")
+    is_whole = f"size(_framed) = 2 AND get(get(_framed, 1), 0).{_END} AND forall(get(_framed, 0), x -> x IS NOT NULL)"
+    return framed.withColumn(name, F.expr(f"if({is_whole}, get(_framed, 0), NULL)")).drop("_framed")
 
 
-def member(parsed: Column, field: str) -> Column:
+def member(parsed: str, field: str) -> Column:
     """A member as its declared number type, or as text for text and time fields; null if mistyped."""
-    return parsed[field] if is_numeric(field) else as_text(parsed[field])
+    value = f"{parsed}.{field}"
+    return F.expr(value) if is_numeric(field) else as_text(value)
 
 
 def is_numeric(field: str) -> bool:
@@ -67,33 +64,42 @@ def is_numeric(field: str) -> bool:
     return isinstance(COLUMN_TYPES[field], NumericType)
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: str) -> Column:
     """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.expr(f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)")
 
 
-def as_number(value: Column, data_type: DataType) -> Column:
+def as_number(value: str, data_type: DataType) -> Column:
     """A variant's value if it is any JSON number (for doubles) or an integer literal in range, else null."""
-    kind = F.schema_of_variant(value)
-    fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") if data_type == DOUBLE else kind == "BIGINT"
-    return F.when(fits, value.try_cast(data_type))
+    fits = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'" if data_type == DOUBLE else "= 'BIGINT'"
+    return F.expr(f"if(schema_of_variant({value}) {fits}, try_cast({value} AS {data_type.simpleString()}), NULL)")
 
 
-def as_quoted_number(value: Column, data_type: DataType) -> Column:
+def as_quoted_number(value: str, data_type: DataType) -> Column:
     """The number in a JSON string of plain digits such as ``"44"`` or ``"91.4"``, else null."""
-    text = as_text(value)
-    return F.when(text.rlike(_QUOTED_DECIMAL if data_type == DOUBLE else _QUOTED_INTEGER), text.try_cast(data_type))
+    digits = F.regexp_extract(as_text(value), _QUOTED_DECIMAL if data_type == DOUBLE else _QUOTED_INTEGER, 0)
+    return digits.try_cast(data_type.simpleString())
+
+
+def struct_of(**members: Column) -> Column:
+    """A struct with the members in the given order."""
+    return F.named_struct(*(part for name, value in members.items() for part in (F.lit(name), value)))
 
 
 def json_object(**members: Column) -> Column:
     """One line of JSON with the members in the given order and nulls written out."""
-    fields = F.struct(*(value.alias(name) for name, value in members.items()))
-    return F.to_json(fields, {"ignoreNullFields": "false"})
+    return F.to_json(struct_of(**members), {"ignoreNullFields": "false"})
 
 
-def finite(number: Column) -> Column:
+def finite(number: str) -> Column:
     """The number, or null for NaN and the infinities, which JSON cannot hold."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
+
+
+def _framed(rows: DataFrame, text: str, marker: str, schema: str) -> DataFrame:
+    """Add ``_framed``: the text and the marker after it, parsed as a list of two."""
+    two_values = F.expr(f"concat('[', {text}, ',{marker}]')")
+    return computed_once(rows, _framed=F.from_json(two_values, f"array<{schema}>", _STANDARD_JSON))
 
 
 def _struct(fields: Sequence[str], untyped: bool = False) -> str:

@@ -12,78 +12,77 @@ DISORDER_TOLERANCE_MICROS = 5_000_000
 TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{3}(\d{3})?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
 
-def is_valid_time(text: Column) -> Column:
+def is_valid_time(text: str) -> Column:
     """Whether the text has the accepted form and names a real date and time."""
-    return _clock_time(text).isNotNull()
+    return F.expr(f"{_clock_time(text)} IS NOT NULL")
 
 
-def utc_time(text: Column) -> Column:
+def utc_time(text: str) -> Column:
     """The instant that valid text names, truncated to milliseconds; else null. No zone means UTC."""
-    return F.timestamp_millis(F.unix_millis(_clock_time(text)) - _offset(text) * 60_000)
+    return F.expr(f"timestamp_millis(unix_millis({_clock_time(text)}) - {_offset(text)} * 60000)")
 
 
-def offset_minutes(text: Column) -> Column:
+def offset_minutes(text: str) -> Column:
     """The signed offset of valid text, 0 for Z or none; else null."""
-    return F.when(is_valid_time(text), _offset(text))
+    return F.when(is_valid_time(text), F.expr(_offset(text)))
 
 
-def published_text(text: Column) -> Column:
+def published_text(text: str) -> Column:
     """Time text as the topics carry it: the written clock time to the millisecond, labelled Z.
 
     An offset is dropped, not converted. Invalid text stays as it is.
     """
-    return F.when(is_valid_time(text), _clock_text(text)).otherwise(text)
+    return F.expr(f"if({_clock_time(text)} IS NULL, {text}, {_clock_text(text)})")
 
 
-def millisecond_text(instant: Column) -> Column:
+def millisecond_text(instant: str) -> Column:
     """An instant like ``2024-01-31T10:00:00.123Z``, truncated."""
-    return F.concat(_second_text(instant), F.substring(_fraction_text(instant), 1, 4), F.lit("Z"))
+    return F.expr(f"concat({_second_text(instant)}, left({_fraction_text(instant)}, 4), 'Z')")
 
 
-def microsecond_text(instant: Column) -> Column:
+def microsecond_text(instant: str) -> Column:
     """An instant like ``2024-01-31T10:00:00.123000+00:00``; a whole second has no fraction."""
-    return F.concat(_second_text(instant), F.replace(_fraction_text(instant), F.lit(".000000")), F.lit("+00:00"))
+    return F.expr(f"concat({_second_text(instant)}, replace({_fraction_text(instant)}, '.000000'), '+00:00')")
 
 
-def utc_date(instant: Column) -> Column:
+def utc_date(instant: str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(period_number(instant, 86_400).cast("int"))
 
 
-def period_number(instant: Column, seconds: int) -> Column:
+def period_number(instant: str, seconds: int) -> Column:
     """How many whole periods of the given length lie between 1970 and an instant."""
-    return F.floor(F.unix_seconds(instant) / seconds)
+    return F.expr(f"floor(unix_seconds({instant}) / {seconds})")
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> Column:
     """The signed microseconds from ``start`` to ``end``."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    return F.expr(f"unix_micros({end}) - unix_micros({start})")
 
 
-def millis_between(start: Column | str, end: Column | str) -> Column:
+def millis_between(start: str, end: str) -> Column:
     """The whole milliseconds from ``start`` to ``end``, truncated toward zero."""
-    return F.call_function("div", micros_between(start, end), F.lit(1000))
+    return F.expr(f"(unix_micros({end}) - unix_micros({start})) div 1000")
 
 
-def _clock_text(text: Column) -> Column:
-    millis = F.when(F.substring(text, 20, 1) == ".", F.substring(text, 20, 4)).otherwise(".000")
-    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), millis, F.lit("Z"))
+def _clock_text(text: str) -> str:
+    millis = f"if(substring({text}, 20, 1) = '.', substring({text}, 20, 4), '.000')"
+    return f"concat(left({text}, 10), 'T', substring({text}, 12, 8), {millis}, 'Z')"
 
 
-def _clock_time(text: Column) -> Column:
-    return F.when(text.rlike(TIME_TEXT), _clock_text(text).try_cast("timestamp"))
+def _clock_time(text: str) -> str:
+    return f"if({text} RLIKE r'{TIME_TEXT}', try_cast({_clock_text(text)} AS timestamp_ltz), NULL)"
 
 
-def _offset(text: Column) -> Column:
-    sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    return F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+def _offset(text: str) -> str:
+    minutes = f"(try_cast(substring({text}, -5, 2) AS int) * 60 + try_cast(substring({text}, -2) AS int))"
+    return f"CASE substring({text}, -6, 1) WHEN '+' THEN {minutes} WHEN '-' THEN -{minutes} ELSE 0 END"
 
 
-def _second_text(instant: Column) -> Column:
-    utc_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("timestamp_ntz '1970-01-01'"))
-    return F.translate(utc_clock.cast("string"), " ", "T")
+def _second_text(instant: str) -> str:
+    utc_clock = f"timestampadd(SECOND, unix_seconds({instant}), timestamp_ntz '1970-01-01')"
+    return f"replace(string({utc_clock}), ' ', 'T')"
 
 
-def _fraction_text(instant: Column) -> Column:
-    return F.concat(F.lit("."), F.lpad(F.pmod(F.unix_micros(instant), F.lit(1_000_000)).cast("string"), 6, "0"))
+def _fraction_text(instant: str) -> str:
+    return f"concat('.', lpad(string(pmod(unix_micros({instant}), 1000000)), 6, '0'))"

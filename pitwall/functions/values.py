@@ -13,9 +13,9 @@ def is_timed() -> Column:
     return F.expr("lap_duration > 0 AND lap_duration < double('inf')")
 
 
-def duration_ms(seconds: Column | str = "lap_duration") -> Column:
-    """A positive duration in whole milliseconds, halves going up. Absurdly long ones saturate."""
-    return F.floor((F.col(seconds) if isinstance(seconds, str) else seconds) * 1000 + 0.5)
+def duration_ms() -> Column:
+    """A timed lap's duration in whole milliseconds, halves going up. Absurdly long ones saturate."""
+    return F.expr("floor(lap_duration * 1000 + 0.5D)")
 
 
 def name_key(name: str) -> Column:
@@ -35,4 +35,4 @@ def names_where(conditions: dict[str, Column]) -> Column:
 
 def differs(columns: Sequence[str], other: str) -> Column:
     """Whether a row's columns differ from the struct ``other``, or that is null. Null and NaN equal themselves."""
-    return ~F.struct(*columns).eqNullSafe(F.col(other))
+    return F.expr(f"struct({', '.join(columns)}) IS DISTINCT FROM {other}")

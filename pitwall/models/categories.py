@@ -47,11 +47,13 @@ def _predict(training: DataFrame, asked: DataFrame, categories: Sequence[str]) -
         return asked.withColumn("predicted_category", F.get(names, 0))
     labelled = training.withColumn("label", F.array_position(names, F.col("category")) - 1).where("label >= 0")
     model = NaiveBayes(smoothing=SMOOTHING).fit(_with_features(labelled))
-    return model.transform(_with_features(asked)).withColumn("predicted_category", names[F.col("prediction").cast("int")])
+    predicted = model.transform(_with_features(asked))
+    return predicted.withColumn("predicted_category", names[F.col("prediction").cast("int")])
 
 
 def _with_features(messages: DataFrame) -> DataFrame:
     """Count the words of the whole message. Case does not matter, and all numbers are the same word."""
     folded = F.regexp_replace(F.lower(F.upper("message")), r"\p{N}+", "0")
     with_words = messages.withColumn("words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+|\S"), 0))
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True).transform(with_words)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
+    return hashing.transform(with_words)

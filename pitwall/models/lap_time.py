@@ -33,14 +33,14 @@ def forecast_lap_times(laps: DataFrame) -> Scored:
     """Train on the earlier sessions, and predict each held-out timed lap that follows a timed lap."""
     examples = materialise(_examples(laps).join(session_split(laps), "session_key"))
     factors = _fit(examples.where(~F.col("is_held_out")))
-    estimate = F.col("pace") * F.coalesce("factor", F.lit(1.0))
+    estimate = finite("pace * coalesce(factor, 1)")
     predictions = materialise(
         examples.where("is_held_out")
         .join(factors, _SITUATION, "left")
         .select(
             *LAP_KEY,
             *("actual_duration", "previous_duration"),
-            F.when(finite(estimate) > 0, estimate).otherwise(F.col("previous_duration")).alias("predicted_duration"),
+            F.when(estimate > 0, estimate).otherwise(F.col("previous_duration")).alias("predicted_duration"),
         )
     )
     errors = (F.abs(F.col(guess) - F.col("actual_duration")) for guess in ("predicted_duration", "previous_duration"))

@@ -12,7 +12,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitwall.functions.times import micros_between
 from pitwall.functions.values import is_timed
 from pitwall.models.features import PACE_LAPS, band, clean_pace
 from pitwall.models.holdout import Scored, report, session_split
@@ -42,7 +41,8 @@ def forecast_place_gains(laps: DataFrame) -> Scored:
     share = tallies.agg(F.zeroifnull(F.sum(outcome * F.col("count")) / F.sum("count"))).first()[0]
     probability = _fit(tallies) if 0 < share < 1 else F.lit(share)
 
-    predictions = examples.where("is_held_out").select(*LAP_KEY, "position", "gained", probability.alias("gain_probability"))
+    held_out = examples.where("is_held_out")
+    predictions = held_out.select(*LAP_KEY, "position", "gained", probability.alias("gain_probability"))
     errors = ((outcome - guess) ** 2 for guess in (F.col("gain_probability"), share))
     return Scored(predictions, report("mean squared error of place gains", predictions, *errors))
 
@@ -69,7 +69,7 @@ def _examples(laps: DataFrame) -> DataFrame:
     def of_car_ahead(column: str) -> Column:
         return F.lag(column).over(field.orderBy("position", "driver_number"))
 
-    gap = micros_between(of_car_ahead("date_start"), "date_start") / 1e6
+    gap = (F.unix_micros("date_start") - F.unix_micros(of_car_ahead("date_start"))) / 1e6
     usual = F.median("last_duration").over(field)
     own_laps = laps.select(*LAP_KEY, "position", "date_start", "lap_duration")
     measured = with_nearby(own_laps, CAR, "lap_number", PACE_LAPS, 1, nearby).withColumns(
@@ -96,5 +96,6 @@ def _fit(tallies: DataFrame) -> Column:
     penalty = PRIOR_WEIGHT / tallies.agg(F.sum("count")).first()[0]
     learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS)
     model = learner.fit(training)
-    terms = (f"{weight!r}D * {indicator}" for weight, indicator in zip(model.coefficients.toArray().tolist(), indicators))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * {indicator}" for weight, indicator in zip(weights, indicators, strict=True))
     return 1 / (1 + F.exp(-(F.expr(" + ".join(terms)) + model.intercept)))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.slices import find_slices
+from pitwall.operators.slices import find_slices, fits_one_task
 
 MAX_PUSHED_RANGES = 64
 MAX_SALTS = 1024
@@ -25,12 +25,8 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The ranges of the integer key columns are pushed down as a filter, so that Parquet statistics or a
     database index skip most of a large table when a small batch is looked up in it.
     """
-    integers = [name for name, data_type in keys.dtypes if data_type in ("int", "bigint")]
-    ranges = _key_ranges(keys.dropna(), integers)
-    if not ranges:
-        return rows.limit(0)
-    boxes = (" AND ".join(f"`{name}` BETWEEN {box[name][0]} AND {box[name][1]}" for name in integers) for box in ranges)
-    return rows.where(" OR ".join(boxes)).join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    candidates = rows if fits_one_task(rows) else rows.where(_in_key_ranges(keys))
+    return candidates.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
@@ -48,8 +44,12 @@ def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt_b
     return salted.join(copied, [*keys, "_salt"]).drop("_salt")
 
 
-def _key_ranges(keys: DataFrame, columns: Sequence[str]) -> list[Row]:
-    """The least and greatest value of each column: per value of the first if it has few, else overall."""
-    bounds = [F.array(F.min(name), F.max(name)).alias(name) for name in columns]
-    ranges = keys.groupBy(F.col(columns[0]).alias("_group")).agg(*bounds).take(MAX_PUSHED_RANGES + 1)
-    return ranges if len(ranges) <= MAX_PUSHED_RANGES else [keys.agg(*bounds).first()]
+def _in_key_ranges(keys: DataFrame) -> str:
+    """A condition that bounds each integer column: per value of the first if it has few, else overall."""
+    columns = [name for name, data_type in keys.dtypes if data_type in ("int", "bigint")]
+    bounds = [F.expr(f"array(min(`{name}`), max(`{name}`)) AS `{name}`") for name in columns]
+    groups = keys.dropna().withColumn("_group", F.col(columns[0])).rollup("_group").agg(*bounds)
+    overall_first = groups.orderBy("_group").take(MAX_PUSHED_RANGES + 2)
+    boxes = overall_first[1:] if len(overall_first) <= MAX_PUSHED_RANGES + 1 else overall_first[:1]
+    inside = (" AND ".join(f"`{name}` BETWEEN {box[name][0]} AND {box[name][1]}" for name in columns) for box in boxes)
+    return " OR ".join(inside) or "false"

@@ -25,6 +25,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
 
     histogram = present.where(slices.is_cut).groupBy(*keys, value).count()
     count = F.col("count")
-    ranked = with_running(histogram, keys, [value], slices, below=total(count, Span.BEFORE), above=total(count, Span.AFTER))
+    sides = {"below": total(count, Span.BEFORE), "above": total(count, Span.AFTER)}
+    ranked = with_running(histogram, keys, [value], slices, **sides)
     middle = ranked.where(F.abs(F.zeroifnull("below") - F.zeroifnull("above")) <= count)
     return of_small.unionByName(middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name)))

@@ -42,14 +42,14 @@ class Span(Enum):
 class Running:
     """A running aggregate of ``value``.
 
-    ``fold`` accumulates values along a window. ``summarise`` gives the same result for an
-    unsorted group, from the values and their places in the order.
+    ``fold`` accumulates a column of values along a window. ``summarise`` gives the same result
+    for an unsorted group, from that column and the rows' places in the order.
     """
 
     value: Column
     span: Span
-    fold: Callable[[Column], Column]
-    summarise: Callable[[Column, Column], Column]
+    fold: Callable[[str], Column]
+    summarise: Callable[[str, Column], Column]
 
 
 def total(value: Column, span: Span = Span.THROUGH) -> Running:
@@ -83,7 +83,7 @@ def with_running(
 ) -> DataFrame:
     """Add one column per named aggregate, computed over the rows of equal ``keys`` sorted by ``order``.
 
-    Null keys form a group like any other. Finding the slices reads ``rows`` twice more, so where
+    Null keys form a group like any other. Finding the slices reads ``rows`` once more, so where
     they are costly to compute, pass the ``slices`` of a cheaper ancestor.
     """
     slices = slices or find_slices(rows, keys, order)
@@ -112,12 +112,8 @@ def _scan(
     aggregates: dict[str, Running],
     leading: Sequence[Column] = (),
 ) -> DataFrame:
-    return rows.withColumns(
-        {
-            name: running.fold(F.col(name)).over(running.span.window(keys, order, leading))
-            for name, running in aggregates.items()
-        }
-    )
+    windows = {span: span.window(keys, order, leading) for span in {running.span for running in aggregates.values()}}
+    return rows.withColumns({name: each.fold(name).over(windows[each.span]) for name, each in aggregates.items()})
 
 
 def _carried_into_slices(
@@ -126,7 +122,7 @@ def _carried_into_slices(
     """One row per slice, holding what the other slices of its key add up to."""
     place = F.struct(*order)
     summaries = sliced.groupBy(*keys, _SLICE).agg(
-        *(running.summarise(F.col(name), place).alias(name) for name, running in aggregates.items())
+        *(running.summarise(name, place).alias(name) for name, running in aggregates.items())
     )
     without_own_slice = {
         name: replace(running, span=Span.BEFORE) if running.span is Span.THROUGH else running

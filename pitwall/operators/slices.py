@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pitwall.parallel import estimated_bytes
+
 SLICE_ROWS_SETTING = "spark.pitwall.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MAX_CUTS = 2**15
 
 _SAMPLES_PER_SLICE = 8
+_BYTES_PER_ROW = 16
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -35,25 +38,30 @@ class Slices:
     number: Column
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` are known to be no larger than about one slice, so that no key among them can be crowded."""
+    return estimated_bytes(rows) <= _slice_rows(rows) * _BYTES_PER_ROW
+
+
 def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
     """Cut every key that holds more than one slice of rows.
 
     A slice aims at ``spark.pitwall.sliceRows`` rows, or more where that would take over ``MAX_CUTS``
-    cuts. This counts and samples ``rows`` right away, and collects nothing but the cuts.
+    cuts. This samples the key and order columns right away, and collects nothing but the cuts.
     """
     uncut = Slices(0, F.lit(False), F.lit(0))
-    points = rows.select(*keys, *order)
-    size = points.count()
-    wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(wanted, size // MAX_CUTS + 1)
-    if size <= slice_rows:
+    if fits_one_task(rows):
         return uncut
 
+    slice_rows = _slice_rows(rows)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    points = rows.select(*keys, *order)
     point = F.struct(*keys, *order)
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
     count, cuts, cut_keys = (
         points.sample(stride / slice_rows, seed=0)
+        .orderBy(F.rand(seed=1))
+        .limit(MAX_CUTS * stride)
         .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_place") % stride == 0)
         .agg(F.count("*"), F.to_json(F.collect_list(point), _EXACT_TIMES), F.collect_set(key_hash))
@@ -66,6 +74,10 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     return Slices(count, is_cut, F.when(is_cut, _count_at_most(sorted_cuts, count, point)).otherwise(0))
 
 
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
 

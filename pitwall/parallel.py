@@ -12,14 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_LEAST_BYTES_PER_TASK = 64 * 2**10
+_ROW_GROUP_BYTES = 32 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``rows``. It costs no job, and is huge where the size is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if they come in fewer partitions; large inputs pass unshuffled.
+    """Deal out an input that may have fewer Parquet row groups than there are cores. Large ones pass unshuffled.
 
-    JSON compresses so well that one file split can hold minutes of parsing.
+    JSON compresses so well that one row group can hold minutes of parsing.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

@@ -1,4 +1,4 @@
-"""What race control said: flag periods, the track status of each lap and message counts."""
+"""What race control said: flag periods, the track status of each lap, the cars it named and message counts."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pitwall.operators.asof import asof_join
 from pitwall.operators.latest import latest
 from pitwall.operators.running import Span, least, nearest, total, with_running
 from pitwall.operators.slices import find_slices
-from pitwall.schemas import LAP_KEY
+from pitwall.schemas import CAR, LAP_KEY
 from pitwall.sources.tables import read_table
 from pitwall.workspace import materialise
 
@@ -19,6 +19,9 @@ from pitwall.workspace import materialise
 STATUS_FLAGS = ["GREEN", "CLEAR", "YELLOW", "SC", "RED", "CHEQUERED"]
 CAUTIONS = ["YELLOW", "SC", "RED"]
 
+# How messages name cars: "CAR 44", or a list such as "CARS 1, 4 AND 16".
+CAR_MENTION = r"(?i)\b(?:CAR +\d+|CARS +\d+(?:(?:, *| +AND +)\d+)*)"
+
 _SESSION = ["session_key"]
 
 
@@ -26,18 +29,17 @@ def status_messages(messages: DataFrame) -> DataFrame:
     """The ``status`` that each session's dated flags set: one row per instant, where the last stored wins."""
     flag = F.upper(F.trim("flag"))
     flagged = messages.where(F.isnotnull("date") & flag.isin(STATUS_FLAGS))
-    statuses = flagged.select("id", "session_key", "date", F.when(flag == "CLEAR", "GREEN").otherwise(flag).alias("status"))
-    return materialise(latest(statuses, [*_SESSION, "date"], ["id"]))
+    status = F.when(flag == "CLEAR", "GREEN").otherwise(flag).alias("status")
+    return materialise(latest(flagged.select("id", "session_key", "date", status), [*_SESSION, "date"], ["id"]))
 
 
 def periods(messages: DataFrame) -> DataFrame:
     """The runs of equal status in each session. Each ends where the next starts, and the last stays open."""
     statuses = status_messages(messages)
     slices = find_slices(statuses, _SESSION, ["date"])
-    counted = with_running(
-        statuses, _SESSION, ["date"], slices, previous=nearest(F.col("status"), Span.BEFORE), later=total(F.lit(1), Span.AFTER)
-    )
-    starts = counted.where(~F.col("status").eqNullSafe(F.col("previous"))).withColumn("to_go", F.zeroifnull("later") + 1)
+    neighbours = {"previous": nearest(F.col("status"), Span.BEFORE), "later": total(F.lit(1), Span.AFTER)}
+    counted = with_running(statuses, _SESSION, ["date"], slices, **neighbours)
+    starts = counted.where("status IS DISTINCT FROM previous").withColumn("to_go", F.zeroifnull("later") + 1)
     bounded = with_running(starts, _SESSION, ["date"], slices, following=nearest(F.struct("date", "to_go"), Span.AFTER))
     return bounded.select(
         "session_key",
@@ -69,7 +71,8 @@ def track_status(laps: DataFrame, messages: DataFrame) -> DataFrame:
     )
     touched = caution_date.isNotNull() | (millis_between("date_start", "next_caution") < duration_ms())
     under_caution = F.when(F.isnotnull("date_start") & is_timed(), F.coalesce(touched, F.lit(False)))
-    return matched.select("id", *LAP_KEY, F.col("version.status").alias("start_status"), under_caution.alias("under_caution"))
+    start_status = F.col("version.status").alias("start_status")
+    return matched.select("id", *LAP_KEY, start_status, under_caution.alias("under_caution"))
 
 
 def laps_track_status(spark: SparkSession, data: str) -> DataFrame:
@@ -77,6 +80,21 @@ def laps_track_status(spark: SparkSession, data: str) -> DataFrame:
     return track_status(read_table(spark, data, "stored_laps"), read_table(spark, data, "stored_control"))
 
 
+def mentioned_cars(messages: DataFrame, laps: DataFrame) -> DataFrame:
+    """One row per message and car that it names, with the last lap that the car had begun by then, if any."""
+    mentions = F.array_join(F.regexp_extract_all("message", F.lit(CAR_MENTION), 0), " ")
+    numbers = F.regexp_extract_all(mentions, F.lit(r"\d+"), 0)
+    cars = F.array_distinct(F.array_compact(F.transform(numbers, lambda number: number.try_cast("int"))))
+    named = messages.select("id", "session_key", F.explode(cars).alias("driver_number"), "date", "category", "flag")
+    matched = asof_join(named, laps, CAR, "date", "date_start", ["id"], ["lap_number", "position", "name_acronym"])
+    return matched.select(*named.columns, "version.*")
+
+
+def car_mentions(spark: SparkSession, data: str) -> DataFrame:
+    """Attribute flags, incidents and stewards' decisions to the cars, drivers and laps that they concern."""
+    return mentioned_cars(read_table(spark, data, "stored_control"), read_table(spark, data, "stored_laps"))
+
+
 def message_summary(messages: DataFrame) -> DataFrame:
     """Count messages per session, category and flag, with and without replays, and show the newest."""
     group = ["session_key", "category", "flag"]

@@ -47,13 +47,15 @@ def session_leaderboard(spark: SparkSession, data: str) -> DataFrame:
 def trace(laps: DataFrame) -> DataFrame:
     """The order in which cars began each lap, with their gaps to the first car and to the car ahead."""
     road = Window.partitionBy(*_FIELD_ON_LAP).orderBy("date_start", "driver_number")
-    return laps.where(F.isnotnull("date_start")).select(
+    starts = {"leader_start": F.first("date_start").over(road), "start_ahead": F.lag("date_start").over(road)}
+    dated = laps.where(F.isnotnull("date_start"))
+    return dated.withColumns(starts).select(
         *LAP_KEY,
         "position",
         F.row_number().over(road).alias("road_order"),
-        millis_between(F.first("date_start").over(road), "date_start").alias("gap_to_leader_ms"),
+        millis_between("leader_start", "date_start").alias("gap_to_leader_ms"),
         F.lag("driver_number").over(road).alias("car_ahead"),
-        millis_between(F.lag("date_start").over(road), "date_start").alias("interval_ms"),
+        millis_between("start_ahead", "date_start").alias("interval_ms"),
     )
 
 
@@ -70,7 +72,8 @@ def passes(laps: DataFrame) -> DataFrame:
     """
     moves = _moves(laps).withColumn("place", F.explode(F.sequence("from_place", "to_place")))
     moves = moves.select(*_FIELD_ON_LAP, "place", F.struct("*").alias("move"))
-    met = moves.withColumnRenamed("move", "passing").join(moves.withColumnRenamed("move", "passed"), [*_FIELD_ON_LAP, "place"])
+    passing, passed = (moves.withColumnRenamed("move", car) for car in ("passing", "passed"))
+    met = passing.join(passed, [*_FIELD_ON_LAP, "place"])
     swapped = F.expr("passing.from_position > passed.from_position AND passing.to_position < passed.to_position")
     first_shared_place = F.greatest(*(F.least(f"{car}.from_place", f"{car}.to_place") for car in ("passing", "passed")))
     return met.where(swapped & (F.col("place") == first_shared_place)).select(

@@ -5,7 +5,8 @@ WITH quoted AS (
         try_cast(regexp_extract(doc -> '$.lap_number', '^"(-?[0-9]+)"$', 1) AS INT) AS quoted_lap_number,
         try_cast(regexp_extract(doc -> '$.st_speed', '^"(-?[0-9]+)"$', 1) AS INT) AS quoted_st_speed,
         try_cast(regexp_extract(doc -> '$.position', '^"(-?[0-9]+)"$', 1) AS INT) AS quoted_position,
-        try_cast(regexp_extract(doc -> '$.lap_duration', '^"(-?[0-9]+(\.[0-9]+)?)"$', 1) AS DOUBLE) AS quoted_lap_duration
+        try_cast(regexp_extract(doc -> '$.lap_duration', '^"(-?[0-9]+(\.[0-9]+)?)"$', 1) AS DOUBLE)
+            AS quoted_lap_duration
     FROM ${decoded_topics}
     WHERE is_readable AND topic IN ('laps', 'position')
 )

@@ -1,5 +1,6 @@
 WITH listings AS (
-    SELECT snapshot_id, feed_id, session_key, event_time AS date_start, driver_number, lap_duration, lap_number, st_speed
+    SELECT snapshot_id, feed_id,
+        session_key, event_time AS date_start, driver_number, lap_duration, lap_number, st_speed
     FROM ${listed_elements}
     WHERE endpoint = 'laps'
     QUALIFY row_number() OVER (

@@ -93,13 +93,12 @@ def snapshot_time_normalisation(spark: SparkSession, data: str) -> DataFrame:
     snapshots = spread(read_table(spark, data, "api_snapshots"))
     elements = polled.snapshot_elements(snapshots, ["laps", "position", "race_control"], ["date", "date_start"])
     texts = elements.groupBy("endpoint", F.col("time_text").alias("raw_text")).agg(F.count("*").alias("occurrences"))
-    text = F.col("raw_text")
-    return texts.where(text.isNotNull()).withColumns(
+    return texts.where(F.isnotnull("raw_text")).withColumns(
         {
-            "is_valid": times.is_valid_time(text),
-            "published_text": times.published_text(text),
-            "utc_time": times.utc_time(text),
-            "offset_minutes": times.offset_minutes(text),
+            "is_valid": times.is_valid_time("raw_text"),
+            "published_text": times.published_text("raw_text"),
+            "utc_time": times.utc_time("raw_text"),
+            "offset_minutes": times.offset_minutes("raw_text"),
         }
     )
 
@@ -119,8 +118,8 @@ def snapshot_lap_changes(spark: SparkSession, data: str) -> DataFrame:
 
 def laps_missed_by_tail(spark: SparkSession, data: str) -> DataFrame:
     """Find the laps that the extractor never publishes or leaves stale, as it reads only the new end of a list."""
-    snapshots = read_table(spark, data, "api_snapshots")
-    polls = materialise(polled.summarise_polls(snapshots.where(F.col("endpoint").isin("laps", polled.SESSION_ENDPOINT))))
+    snapshots = read_table(spark, data, "api_snapshots").where(F.col("endpoint").isin("laps", polled.SESSION_ENDPOINT))
+    polls = materialise(polled.summarise_polls(snapshots))
     cursors = polled.with_cursors(polls, polled.feed_slices(polls)).select("snapshot_id", "cursor")
     elements = polled.snapshot_elements(spread(snapshots.where(F.col("endpoint") == "laps")), ["laps"])
     values = ["lap_duration", "st_speed", "time_text"]

@@ -23,25 +23,25 @@ FIELD_STATES = ["unreadable", "missing", "explicit_null", "valid", "invalid"]
 def decode_leniently(records: DataFrame) -> DataFrame:
     """Decode readable lap and position records, also accepting numbers that came in quotes."""
     topics = ["laps", "position"]
-    record, topic = F.col("record"), F.col("topic")
     strict, quoted = {}, {}
     for field in filter(is_numeric, fields_of(topics)):
-        value = F.when(is_declared(field, topic), record[field])
-        strict[field] = as_number(value, COLUMN_TYPES[field])
-        quoted[f"quoted_{field}"] = F.when(F.isnull(field), as_quoted_number(value, COLUMN_TYPES[field]))
-    time_text = as_text(F.when(topic == "laps", record["date_start"]).otherwise(record["date"]))
-    decoded = _with_members(records, topics).where(record.isNotNull()).withColumns({**strict, "time_text": time_text})
+        value, data_type = f"record.{field}", COLUMN_TYPES[field]
+        strict[field] = F.when(is_declared(field), as_number(value, data_type))
+        quoted[f"quoted_{field}"] = F.when(is_declared(field) & F.isnull(field), as_quoted_number(value, data_type))
+    time_text = as_text("if(topic = 'laps', record.date_start, record.date)")
+    readable = _with_members(records, topics).where(F.isnotnull("record"))
+    decoded = readable.withColumns({**strict, "time_text": time_text}).withColumns(quoted)
 
-    def recovered(*fields: str) -> list[Column]:
-        return [F.coalesce(field, f"quoted_{field}").alias(field) for field in fields]
+    def recovered(*fields: str) -> list[str]:
+        return [f"coalesce({field}, quoted_{field}) AS {field}" for field in fields]
 
-    return with_event_time(decoded.withColumns(quoted)).select(
+    return with_event_time(decoded).selectExpr(
         "ingest_seq",
         "topic",
         *recovered(*CAR),
         "event_time",
         *recovered("lap_duration", "lap_number", "st_speed", "position"),
-        sum(F.isnotnull(name).cast("int") for name in quoted).alias("coerced_fields"),
+        " + ".join(f"int({name} IS NOT NULL)" for name in quoted) + " AS coerced_fields",
     )
 
 
@@ -54,7 +54,7 @@ def field_quality(records: DataFrame) -> DataFrame:
     """Count per topic and declared field how many records fall into each of ``FIELD_STATES``."""
     fields = fields_of(DATA_TOPICS)
     # Records show few patterns of states, so counting patterns first leaves little to unpivot.
-    states = [_field_state(F.col("record"), field).alias(field) for field in fields]
+    states = [_field_state(field).alias(field) for field in fields]
     patterns = _with_members(records, DATA_TOPICS).groupBy("topic", *states).count()
     by_field = patterns.unpivot(["topic", "count"], fields, "field_name", "state").where(F.isnotnull("state"))
     return by_field.groupBy("topic", "field_name").agg(
@@ -74,7 +74,7 @@ def encode_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     def encoded(topic: str, rows: DataFrame) -> DataFrame:
         members = json_members(TOPIC_FIELDS[topic])
         no_text = F.lit(None).cast("string")
-        time_text = millisecond_text(F.col(TOPIC_TIME[topic])) if topic in TOPIC_TIME else no_text
+        time_text = millisecond_text(TOPIC_TIME[topic]) if topic in TOPIC_TIME else no_text
         return rows.withColumn("time_text", time_text).select(
             F.lit(topic).alias("topic"),
             "ingest_seq",
@@ -97,23 +97,23 @@ def encode_topic_records(spark: SparkSession, data: str) -> DataFrame:
 
 def _with_members(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     own = spread(records.where(F.col("topic").isin(*topics)))
-    return with_object(own, "record", F.col("payload"), fields_of(topics), untyped=True)
+    return with_object(own, "record", "payload", fields_of(topics), untyped=True)
 
 
-def _field_state(record: Column, field: str) -> Column:
-    """The field's state in a record, or null if the record's topic does not declare it."""
-    value = record[field]
+def _field_state(field: str) -> Column:
+    """The field's state in the struct ``record``, or null if the record's topic does not declare it."""
+    value = f"record.{field}"
     if is_numeric(field):
-        is_valid = as_number(value, COLUMN_TYPES[field]).isNotNull()
+        is_valid = F.isnotnull(as_number(value, COLUMN_TYPES[field]))
     elif COLUMN_TYPES[field] == TIMESTAMP:
-        is_valid = is_valid_time(as_text(value))
+        is_valid = is_valid_time(f"string({value})")
     else:
-        is_valid = as_text(value).isNotNull()
-    return (
-        F.when(~is_declared(field, F.col("topic")), None)
-        .when(record.isNull(), "unreadable")
-        .when(value.isNull(), "missing")
-        .when(F.is_variant_null(value), "explicit_null")
-        .when(is_valid, "valid")
-        .otherwise("invalid")
+        is_valid = F.isnotnull(as_text(value))
+    absence = F.expr(
+        f"""CASE
+            WHEN record IS NULL THEN 'unreadable'
+            WHEN {value} IS NULL THEN 'missing'
+            WHEN is_variant_null({value}) THEN 'explicit_null'
+        END"""
     )
+    return F.when(is_declared(field), F.coalesce(absence, F.when(is_valid, "valid"), F.lit("invalid")))

@@ -1 +1 @@
-"""Lateness and volume of the topics, for sizing and tuning the streams."""
+"""Lateness, volume and gaps of the data, for watching, sizing and tuning the services."""

@@ -18,8 +18,8 @@ def read_arrivals(spark: SparkSession, data: str) -> DataFrame:
     """The arrival and ``event_time`` of every record in the three tables that have an event time."""
     tables = {TOPIC_TABLES[topic]: time for topic, time in TOPIC_TIME.items()}
     return stack(
-        read_table(spark, data, name).select(
-            F.lit(name).alias("source_table"), "session_key", "ingest_seq", "arrived_at", F.col(time).alias("event_time")
+        read_table(spark, data, name).selectExpr(
+            f"'{name}' AS source_table", "session_key", "ingest_seq", "arrived_at", f"{time} AS event_time"
         )
         for name, time in tables.items()
     )
@@ -28,7 +28,8 @@ def read_arrivals(spark: SparkSession, data: str) -> DataFrame:
 def disorder(arrivals: DataFrame) -> DataFrame:
     """Count per table and session the records whose time lies behind that of an earlier arrival."""
     keys = ["source_table", "session_key"]
-    tracked = with_running(arrivals.where(F.isnotnull("session_key")), keys, ["ingest_seq"], newest=greatest(F.col("event_time")))
+    in_sessions = arrivals.where(F.isnotnull("session_key"))
+    tracked = with_running(in_sessions, keys, ["ingest_seq"], newest=greatest(F.col("event_time")))
     lag = micros_between("event_time", "newest")
     return tracked.groupBy(*keys).agg(
         F.count("*").alias("records"),
@@ -48,7 +49,7 @@ def delay_quantiles(arrivals: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile of the time from event to arrival, per table and UTC month."""
     delays = arrivals.where(F.isnotnull("event_time")).select(
         "source_table",
-        F.trunc(utc_date(F.col("arrived_at")), "month").alias("month_start"),
+        F.trunc(utc_date("arrived_at"), "month").alias("month_start"),
         millis_between("event_time", "arrived_at").alias("delay"),
     )
     months = delays.groupBy("source_table", "month_start").agg(

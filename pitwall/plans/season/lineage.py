@@ -14,9 +14,11 @@ from pitwall.workspace import materialise
 def lineages(drivers: DataFrame) -> DataFrame:
     """Group teams that are linked by chains of shared colours, each group under its earliest name."""
     colour = F.nullif(F.regexp_replace(name_key("team_colour"), "^#", ""), F.lit(""))
-    named = drivers.select(name_key("team_name").alias("team"), colour.alias("colour"), "ingest_seq").where("team != ''")
+    named = drivers.select(name_key("team_name").alias("team"), colour.alias("colour"), "ingest_seq")
     liveries = materialise(
-        named.groupBy("team", "colour").agg(F.count("*").alias("records"), F.min("ingest_seq").alias("first_seq"))
+        named.where("team != ''")
+        .groupBy("team", "colour")
+        .agg(F.count("*").alias("records"), F.min("ingest_seq").alias("first_seq"))
     )
     # Linking each team to one wearer of its colour connects the same teams as linking every two would.
     wearers = liveries.groupBy("colour").agg(F.min("team").alias("wearer"))

@@ -37,8 +37,7 @@ def strength_ratings(laps: DataFrame, max_vector_length: int = MAX_VECTOR_LENGTH
     ``strength = 1 + DAMPING * received(strength)`` and to scale the solution.
     """
     with cached(_finishers(laps)) as finishers:
-        one = F.lit(1)
-        records = finishers.select("driver", _of_rivals(one, True).alias("wins"), _of_rivals(one, False).alias("losses"))
+        records = finishers.withColumns({"wins": _of_rivals("1", behind=True), "losses": _of_rivals("1", behind=False)})
         totals = records.groupBy("driver").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
         drivers = materialise(with_row_number(materialise(totals.where("wins + losses > 0")), [], ["driver"], "slot"))
         count = drivers.count()
@@ -61,21 +60,17 @@ def _finishers(laps: DataFrame) -> DataFrame:
     return last_laps.select("session_key", "position", name_key("name_acronym").alias("driver")).where("driver != ''")
 
 
-def _of_rivals(value: Column, behind: bool) -> Column:
+def _of_rivals(value: str, behind: bool) -> Column:
     """The sum of ``value`` over the session's cars of other drivers that finished behind, or else ahead."""
-    position = F.col("position").cast("bigint")
-
-    def strictly_beyond(*keys: str) -> Column:
-        order = Window.partitionBy(*keys).orderBy(position.desc() if behind else position)
-        return F.zeroifnull(F.sum(value).over(order.rangeBetween(Window.unboundedPreceding, -1)))
-
-    return strictly_beyond("session_key") - strictly_beyond("session_key", "driver")
+    beyond = f"ORDER BY bigint(position) {'DESC' if behind else ''} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    of_all = f"sum({value}) OVER (PARTITION BY session_key {beyond})"
+    of_own = f"sum({value}) OVER (PARTITION BY session_key, driver {beyond})"
+    return F.expr(f"zeroifnull({of_all}) - zeroifnull({of_own})")
 
 
 def _received(entrants: DataFrame) -> DataFrame:
     """What each slot receives if every driver splits its ``strength`` over its losses."""
-    shares = entrants.withColumn("share", F.try_divide("strength", "losses"))
-    per_car = shares.select("slot", _of_rivals(F.col("share"), behind=True).alias("received"))
+    per_car = entrants.withColumn("received", _of_rivals("try_divide(strength, losses)", behind=True))
     return per_car.groupBy("slot").agg(F.sum("received").alias("received"))
 
 

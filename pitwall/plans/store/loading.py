@@ -35,7 +35,8 @@ def constraint_violations(topic: str, records: DataFrame) -> DataFrame:
         for constraint in CONSTRAINTS[topic]
     ]
     refused = records.where(refusal(CONSTRAINTS[topic]).isNotNull())
-    return refused.select(F.lit(topic).alias("source_table"), "ingest_seq", F.inline(F.array_compact(F.array(*breaches))))
+    each_breach = F.inline(F.array_compact(F.array(*breaches)))
+    return refused.select(F.lit(topic).alias("source_table"), "ingest_seq", each_breach)
 
 
 def store_constraint_violations(spark: SparkSession, data: str) -> DataFrame:
@@ -66,7 +67,8 @@ def lap_store_upsert(spark: SparkSession, data: str) -> DataFrame:
     was_stored = F.col("id") <= store.ids.last
     topics = [read_table(spark, data, name) for name in ("laps", "positions", "drivers")]
     token = load_laps(store, refused_table(spark, f"{folder}/refused"), *topics)
-    written = store.table.written(token).select("id", F.when(was_stored, "updated").otherwise("inserted").alias("action"))
+    action = F.when(was_stored, "updated").otherwise("inserted").alias("action")
+    written = store.table.written(token).select("id", action)
     return (
         store.table.read()
         .join(written, "id", "left")

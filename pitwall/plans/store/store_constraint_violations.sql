@@ -1,5 +1,7 @@
 SELECT 'laps' AS source_table, ingest_seq, column_name, 'not_null' AS rule, NULL::INT AS text_length
-FROM (SELECT ingest_seq, session_key, driver_number::BIGINT AS driver_number, lap_number::BIGINT AS lap_number FROM laps)
+FROM (
+    SELECT ingest_seq, session_key, driver_number::BIGINT AS driver_number, lap_number::BIGINT AS lap_number FROM laps
+)
 UNPIVOT INCLUDE NULLS (content FOR column_name IN (session_key, driver_number, lap_number))
 WHERE content IS NULL
 UNION ALL

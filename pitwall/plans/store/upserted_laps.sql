@@ -1,6 +1,7 @@
 -- The lap table after the upsert, without the new ids, whose values are free.
 WITH incoming AS (
-    SELECT lap.* EXCLUDE (name_acronym, team_name, team_colour), driver.name_acronym, driver.team_name, driver.team_colour
+    SELECT lap.* EXCLUDE (name_acronym, team_name, team_colour),
+        driver.name_acronym, driver.team_name, driver.team_colour
     FROM ${enriched_laps} AS lap LEFT JOIN ${storable_drivers} AS driver USING (session_key, driver_number)
 ),
 changed AS (FROM incoming EXCEPT SELECT * EXCLUDE (id) FROM stored_laps)

@@ -65,7 +65,8 @@ def laps_asof_position(spark: SparkSession, data: str) -> DataFrame:
 def laps_with_drivers(spark: SparkSession, data: str) -> DataFrame:
     """Pair lap records with all driver records of their car, keeping laps whose driver is unknown."""
     laps = read_table(spark, data, "laps").withColumnRenamed("ingest_seq", "lap_seq")
-    drivers = read_table(spark, data, "drivers").withColumnsRenamed({"ingest_seq": "driver_seq", "arrived_at": "named_at"})
+    own_names = {"ingest_seq": "driver_seq", "arrived_at": "named_at"}
+    drivers = read_table(spark, data, "drivers").withColumnsRenamed(own_names)
     came_later = (F.col("named_at") > F.col("arrived_at")).alias("driver_came_later")
     return laps.join(drivers, CAR, "left").select("lap_seq", "driver_seq", *LAP_FIELDS, *DRIVER_DETAILS, came_later)
 

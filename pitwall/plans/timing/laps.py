@@ -19,7 +19,8 @@ def lap_versions(laps: DataFrame) -> DataFrame:
     order = ["ingest_seq"]
     keyed = laps.where(all_present(*LAP_KEY))
     slices = find_slices(keyed, LAP_KEY, order)
-    versions = with_row_number(changed_rows(keyed, LAP_KEY, order, LAP_VALUES, slices), LAP_KEY, order, "version", slices)
+    changes = changed_rows(keyed, LAP_KEY, order, LAP_VALUES, slices)
+    versions = with_row_number(changes, LAP_KEY, order, "version", slices)
     changed = names_where({field: ~F.col(field).eqNullSafe(F.col("previous")[field]) for field in LAP_VALUES})
     return versions.select(
         "ingest_seq",

@@ -7,18 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.strict_json import json_object
+from pitwall.functions.strict_json import json_object, struct_of
 from pitwall.functions.times import microsecond_text
 from pitwall.operators.joins import stack
 from pitwall.operators.running import with_row_number
-from pitwall.schemas import STORE_FIELDS, STORE_TIME
+from pitwall.schemas import BIGINT, STORE_FIELDS, STORE_TIME, STRING, schema_of
 from pitwall.sinks.topics import json_members
 from pitwall.sources.store import read_store
 from pitwall.workspace import new_folder
 
 BATCH_ROWS = 1000
 
-_LINE_SCHEMA = "session_key bigint, batch_number bigint, insert_id string, time_text string, row string, table_name string"
+_LINE_SCHEMA = schema_of("table_name", "session_key", "time_text", batch_number=BIGINT, insert_id=STRING, row=STRING)
 
 
 def export_batches(stored: Mapping[str, DataFrame], location: str, batch_rows: int = BATCH_ROWS) -> None:
@@ -30,15 +30,14 @@ def export_batches(stored: Mapping[str, DataFrame], location: str, batch_rows: i
 
     def lines(name: str, rows: DataFrame) -> DataFrame:
         numbered = with_row_number(rows, ["session_key"], ["id"], "place")
-        members = json_members(["id", *STORE_FIELDS[name]])
         line = json_object(
             session_key=F.col("session_key"),
             batch_number=F.expr(f"(place - 1) div {batch_rows}"),
             insert_id=F.col("id").cast("string"),
             time_text=F.col("time_text"),
-            row=F.struct(*(value.alias(field) for field, value in members.items())),
+            row=struct_of(**json_members(["id", *STORE_FIELDS[name]])),
         )
-        timed = numbered.withColumn("time_text", microsecond_text(F.col(STORE_TIME[name])))
+        timed = numbered.withColumn("time_text", microsecond_text(STORE_TIME[name]))
         return timed.select(line.alias("line"), F.lit(name).alias("table_name"))
 
     stack(lines(name, rows) for name, rows in stored.items()).write.partitionBy("table_name").text(location)

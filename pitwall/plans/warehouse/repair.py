@@ -25,6 +25,8 @@ from pitwall.workspace import materialise, new_folder
 
 log = logging.getLogger(__name__)
 
+_REMEDIES = {MISSING: "inserted", STALE: "updated", DOUBLED: "deduplicated"}
+
 
 def fill_holes(warehouse: Warehouse, stored: Tables) -> DataFrame:
     """Offer all stored rows of the served sessions again, and insert those whose id a table lacks.
@@ -73,9 +75,8 @@ def warehouse_merge_revisions(spark: SparkSession, data: str) -> DataFrame:
     """Carry revised laps into the warehouse, which an id cursor never does, and return its lap table."""
     table = copy_served(spark, data, new_folder(spark, "merge-revisions"))[LAP_TABLE]
     findings = merge_revisions(table, read_stored(spark, data, LAP_TABLE)).findings
-    status = F.col("status")
-    action = F.when(status == MISSING, "inserted").when(status == STALE, "updated").when(status == DOUBLED, "deduplicated")
-    return table.read().join(findings, "id", "left").withColumn("action", action.otherwise("unchanged")).drop("status")
+    actions = findings.replace(_REMEDIES, subset="status").withColumnRenamed("status", "action")
+    return table.read().join(actions, "id", "left").fillna({"action": "unchanged"})
 
 
 def backfill_sessions(table: ParquetTable, stored: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def backfill_sessions(table: ParquetTable, stored: DataFrame) -> DataFrame:
     served = table.read()
     plan = materialise(_plan_sessions(stored, served))
     to_load = plan.where(F.col("action") != "kept")
-    table.write(stored.join(to_load, "session_key", "left_semi"), remove=served.join(to_load, "session_key", "left_semi"))
+    loaded, outdated = (rows.join(to_load, "session_key", "left_semi") for rows in (stored, served))
+    table.write(loaded, remove=outdated)
     after = table.read().groupBy("session_key").agg(F.count("*").alias("rows_after"), F.max("id").alias("max_id_after"))
     return plan.join(after, "session_key")
 
@@ -98,7 +100,8 @@ def warehouse_session_backfill(spark: SparkSession, data: str) -> DataFrame:
 def _plan_sessions(stored: DataFrame, served: DataFrame) -> DataFrame:
     """Each session's ``action`` and ``rows_before``. Only served sessions are compared value by value."""
     sessions = served_sessions(served)
-    sides = stack([matching(stored, sessions).withColumn("is_served", F.lit(False)), served.withColumn("is_served", F.lit(True))])
+    in_store = matching(stored, sessions).withColumn("is_served", F.lit(False))
+    sides = stack([in_store, served.withColumn("is_served", F.lit(True))])
     tallies = sides.groupBy(*served.columns).agg(
         F.count_if("is_served").alias("served"), F.count_if(~F.col("is_served")).alias("stored")
     )

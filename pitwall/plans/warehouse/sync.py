@@ -8,11 +8,14 @@ neither to skipped nor to doubled rows.
 from __future__ import annotations
 
 import logging
+import time
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import stack
 from pitwall.parallel import for_each
 from pitwall.plans.warehouse.served import copy_served
 from pitwall.schemas import BIGINT, STORED_TABLES, schema_of
@@ -23,6 +26,9 @@ from pitwall.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+POLL_SECONDS = 10
+BACKOFF_SECONDS = 30
+
 
 class TableSync:
     """The copying of one store table into its warehouse table."""
@@ -38,22 +44,20 @@ class TableSync:
         """Forget all cursors and make the warehouse table hold just this session. Returns its rows."""
         self.cursors.replace(self.cursors.read().limit(0))
         self.target.replace(self._stored().where(_is_session(session_key)))
-        copied = self.target.read()
-        self.cursors.write(_greatest_ids(copied))
-        return copied
+        return self._record(session_key, self.target.read(), None)
 
     def advance(self, session_key: int | None) -> DataFrame:
-        """Append the session's rows above its cursor. Returns them with the ``new_cursor``."""
+        """Append the session's rows above its cursor, and return them."""
         saved = self.cursor(session_key)
         unrecorded = self.target.read().where(_is_session(session_key) & _is_above(saved))
         cursor = _greatest_id(unrecorded, default=saved)
         token = new_token()
         self.target.write(self._stored().where(_is_session(session_key) & _is_above(cursor)), token)
-        appended = self.target.written(token)
-        self.cursors.write(_greatest_ids(stack([unrecorded, appended])))
-        new_cursor = self.cursor(session_key)
-        log.info("%s: the cursor of session %s moved from %s to %s", self._name, session_key, cursor, new_cursor)
-        return appended.withColumn("new_cursor", F.lit(new_cursor).cast(BIGINT))
+        return self._record(session_key, self.target.written(token), cursor)
+
+    def follow(self, session_key: int | None) -> DataFrame:
+        """Advance within the session that the table shows, or restart with another one."""
+        return self.restart(session_key) if self.cursor(session_key) is None else self.advance(session_key)
 
     def cursor(self, session_key: int | None) -> int | None:
         """The saved cursor of a session."""
@@ -62,21 +66,53 @@ class TableSync:
     def _stored(self) -> DataFrame:
         return read_stored(self._spark, self._store, self._name)
 
+    def _record(self, session_key: int | None, copied: DataFrame, cursor: int | None) -> DataFrame:
+        """Save the cursor after a write, and show it beside the copied rows as ``new_cursor``."""
+        new_cursor = _greatest_id(copied, default=cursor)
+        if new_cursor is not None:
+            self.cursors.write(self._spark.sql("SELECT ? AS session_key, ? AS id", [session_key, new_cursor]))
+        log.info("%s: the cursor of session %s moved from %s to %s", self._name, session_key, cursor, new_cursor)
+        return copied.withColumn("new_cursor", F.lit(new_cursor).cast(BIGINT))
+
 
 def cold_start(spark: SparkSession, store: str, warehouse: str, state: str) -> DataFrame:
     """Create or empty both warehouse tables and copy the store's current session. Returns the warehouse."""
-    session_key = current_session_key(spark, store)
-    syncs = {name: TableSync(spark, name, store, warehouse, state) for name in STORED_TABLES}
-    copied = for_each(spark, lambda name: syncs[name].restart(session_key), syncs)
-    return side_by_side(copied).select("table_name", "id", *LISTED_VALUES)
+    return _on_both_tables(TableSync.restart, spark, store, warehouse, state).drop("new_cursor")
 
 
 def sync_once(spark: SparkSession, store: str, warehouse: str, state: str) -> DataFrame:
     """Append the current session's new rows to both warehouse tables. Returns the appended rows."""
-    session_key = current_session_key(spark, store)
-    syncs = {name: TableSync(spark, name, store, warehouse, state) for name in STORED_TABLES}
-    appended = for_each(spark, lambda name: syncs[name].advance(session_key), syncs)
-    return side_by_side(appended).select("table_name", "id", *LISTED_VALUES, "new_cursor")
+    return _on_both_tables(TableSync.advance, spark, store, warehouse, state)
+
+
+def follow_once(spark: SparkSession, store: str, warehouse: str, state: str) -> DataFrame:
+    """Like :func:`sync_once` while the session stays, and like :func:`cold_start` when another has taken over."""
+    return _on_both_tables(TableSync.follow, spark, store, warehouse, state)
+
+
+def poll_store(
+    spark: SparkSession,
+    store: str,
+    warehouse: str,
+    state: str,
+    poll_seconds: float = POLL_SECONDS,
+    backoff_seconds: float = BACKOFF_SECONDS,
+    until: Callable[[], bool] = lambda: False,
+) -> None:
+    """Keep the current session in the warehouse by polling, which also works for a store in a database.
+
+    A failed pass is tried again after the back-off. ``until`` is asked after each good pass whether to stop.
+    """
+    while True:
+        try:
+            follow_once(spark, store, warehouse, state)
+        except (PySparkException, Py4JJavaError, OSError):
+            log.exception("the sync failed and is tried again in %s seconds", backoff_seconds)
+            time.sleep(backoff_seconds)
+            continue
+        if until():
+            return
+        time.sleep(poll_seconds)
 
 
 def warehouse_cold_start_sync(spark: SparkSession, data: str) -> DataFrame:
@@ -93,6 +129,16 @@ def warehouse_incremental_sync(spark: SparkSession, data: str) -> DataFrame:
     return sync_once(spark, data, f"{folder}/warehouse", f"{folder}/state")
 
 
+def _on_both_tables(
+    step: Callable[[TableSync, int | None], DataFrame], spark: SparkSession, store: str, warehouse: str, state: str
+) -> DataFrame:
+    """Take one step with the store's current session in both tables, and return the copied rows."""
+    session_key = current_session_key(spark, store)
+    syncs = {name: TableSync(spark, name, store, warehouse, state) for name in STORED_TABLES}
+    copied = for_each(spark, lambda name: step(syncs[name], session_key), syncs)
+    return side_by_side(copied).select("table_name", "id", *LISTED_VALUES, "new_cursor")
+
+
 def _is_session(session_key: int | None) -> Column:
     return F.col("session_key") == F.lit(session_key)
 
@@ -101,10 +147,6 @@ def _is_above(cursor: int | None) -> Column:
     return F.lit(True) if cursor is None else F.col("id") > cursor
 
 
-def _greatest_ids(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("session_key").agg(F.max("id").alias("id"))
-
-
 def _greatest_id(rows: DataFrame, default: int | None = None) -> int | None:
-    greatest = rows.agg(F.max("id")).first()[0]
-    return default if greatest is None else greatest
+    greatest = rows.select("id").orderBy(F.desc("id")).first()
+    return greatest["id"] if greatest else default

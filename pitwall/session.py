@@ -25,3 +25,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("pitwall").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def connector_options(spark: SparkSession, connector: str) -> dict[str, str]:
+    """The options that the session sets as ``spark.pitwall.CONNECTOR.OPTION``, such as credentials and rate limits."""
+    prefix = f"spark.pitwall.{connector}."
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}

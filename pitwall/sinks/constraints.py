@@ -25,7 +25,9 @@ class Constraint:
 
     def is_breached(self) -> Column:
         """Whether a row breaks this constraint. Null text is never too long."""
-        return F.isnull(self.column) if self.max_length is None else F.length(self.column) > self.max_length
+        if self.max_length is None:
+            return F.expr(f"{self.column} IS NULL")
+        return F.expr(f"length({self.column}) > {self.max_length}")
 
 
 # Per topic, the key columns and text widths of the store's tables.

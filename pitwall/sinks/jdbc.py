@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.operators.joins import matching, stack
+from pitwall.session import connector_options
 from pitwall.sinks.table import conform, new_token, no_rows
 
-OPTION_PREFIX = "spark.pitwall.jdbc."
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "1000", "fetchsize": "10000"}
 
 
@@ -32,11 +32,7 @@ class JdbcTable:
         self._url = url
         self._name = name
         self._tokens = f"{name}_writes"
-        self._options = _DEFAULT_OPTIONS | {
-            setting.removeprefix(OPTION_PREFIX): value
-            for setting, value in spark.conf.getAll.items()
-            if setting.startswith(OPTION_PREFIX)
-        }
+        self._options = _DEFAULT_OPTIONS | connector_options(spark, "jdbc")
 
     def read(self) -> DataFrame:
         """The table, read in parallel ranges of ``id`` with filters pushed down; empty if it is missing."""
@@ -52,6 +48,13 @@ class JdbcTable:
         """The rows that equal some row of ``keys`` in all its columns."""
         return matching(self.read(), keys)
 
+    def greatest(self, column: str) -> int:
+        """The greatest number in a column; 0 without any."""
+        with self._transaction() as database:
+            if not database.has_table(self._name):
+                return 0
+            return database.number(f'SELECT MAX("{column}") FROM "{self._name}"')
+
     def write(self, rows: DataFrame, token: str | None = None, remove: DataFrame | None = None) -> None:
         """Append or upsert ``rows`` and delete the keys of ``remove``, unless this token was written before."""
         token = token or new_token()
@@ -78,7 +81,8 @@ class JdbcTable:
             if self.key:
                 same_key = " AND ".join(f'"{staging}"."{column}" = "{self._name}"."{column}"' for column in self.key)
                 database.run(f'DELETE FROM "{self._name}" WHERE EXISTS (SELECT 1 FROM "{staging}" WHERE {same_key})')
-            database.run(f'INSERT INTO "{self._name}" ({columns}) SELECT {columns} FROM "{staging}" WHERE "removed" = 0')
+            kept = f'SELECT {columns} FROM "{staging}" WHERE "removed" = 0'
+            database.run(f'INSERT INTO "{self._name}" ({columns}) {kept}')
             database.run(f'INSERT INTO "{self._tokens}" VALUES (?)', token)
 
     def _create_if_missing(self) -> None:

@@ -12,7 +12,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.values import differs
 from pitwall.operators.joins import stack
 from pitwall.operators.running import with_row_number
 from pitwall.schemas import BARE, LAP_KEY, LAP_TABLE, MESSAGE_TABLE, Envelope, store_schema
@@ -47,7 +46,7 @@ class IdCounter:
     @cached_property
     def last(self) -> int:
         """The greatest id in use, or 0."""
-        return max(self._table.read().agg(F.max(self._column)).first()[0] or 0, 0)
+        return max(self._table.greatest(self._column), 0)
 
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Give the rows the next ids in ``order``. They are read several times, so materialise them first."""
@@ -63,23 +62,25 @@ class LapStore:
     def __init__(self, spark: SparkSession, location: str, envelope: Envelope = BARE):
         self.table = store_table(spark, location, LAP_TABLE, envelope)
         self.ids = IdCounter(self.table)
+        self._id_order = [*envelope.arrival, "date_start", *self.table.key]
 
     def upsert(self, laps: DataFrame, token: str | None = None, covering: DataFrame | None = None) -> None:
         """Insert new laps and overwrite changed ones, which keep their ids. Equal laps are not written again.
 
-        ``laps`` holds each key once. Stored laps whose key is in ``covering`` but not in ``laps`` are deleted.
+        ``laps`` holds each key once. ``covering`` holds those keys and any others that were worked out anew:
+        stored laps whose key is only there are deleted.
         """
         key = self.table.key
-        values = [name for name in self.table.schema.names if name not in ("id", *key)]
-        laps = materialise(laps.select(*key, *values))
-        stored = self.table.lookup((laps if covering is None else covering).select(*key))
-        inserted = laps.join(stored, key, "left_anti")
-        paired = laps.join(stored.select(*key, "id", F.struct(*values).alias("stored")), key)
-        self.table.write(
-            stack([self.ids.assign(inserted, key), paired.where(differs(values, "stored"))]),
-            token,
-            remove=None if covering is None else stored.join(laps, key, "left_anti"),
-        )
+        values = F.struct(*(name for name in self.table.schema.names if name not in ("id", *key)))
+        offered = laps.select(*key, values.alias("offered"))
+        if covering is None:
+            covering = offered = materialise(offered)
+        stored = self.table.lookup(covering.select(*key)).select(*key, "id", values.alias("stored"))
+        differing = offered.join(stored, key, "full").where("offered IS DISTINCT FROM stored")
+        changes = materialise(differing.selectExpr("id", *key, "offered.*", "offered IS NULL AS is_gone"))
+        inserted = self.ids.assign(changes.where("id IS NULL"), self._id_order)
+        updated = changes.where("id IS NOT NULL AND NOT is_gone")
+        self.table.write(stack([inserted, updated]), token, remove=changes.where("is_gone"))
 
 
 class MessageStore:

@@ -67,7 +67,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 class ParquetTable:
     """A table at ``location``. Without a ``key`` writes append; with one they replace the rows of equal key.
 
-    ``sorted_by`` orders each file, which lets :meth:`lookup` skip more of it.
+    Files are ordered by ``sorted_by``, or else by the key, which lets :meth:`lookup` skip most of them.
     """
 
     def __init__(
@@ -82,7 +82,7 @@ class ParquetTable:
         self.location = location
         self.schema = schema
         self.key = list(key)
-        self._sorted_by = list(sorted_by)
+        self._sorted_by = list(sorted_by or key)
         self._file_schema = StructType([*schema, *schema_of(**{WRITE_NUMBER: BIGINT, REMOVED: BOOLEAN})])
         self._folder = Location(spark, location)
 
@@ -98,6 +98,11 @@ class ParquetTable:
         """The rows that the write with this token added."""
         return self._rows([part for part in self._parts() if part.token == token])
 
+    def greatest(self, column: str) -> int:
+        """The greatest number written to a column, even if its row has been deleted since; 0 without any."""
+        parts = self._current_parts()
+        return self._files(parts).agg(F.zeroifnull(F.max(column))).first()[0] if parts else 0
+
     def stream(self) -> DataFrame:
         """All writes as a stream, with the columns ``WRITE_NUMBER`` and ``REMOVED``."""
         return self.spark.readStream.schema(self._file_schema).parquet(f"{self.location}/write-*")
@@ -137,7 +142,9 @@ class ParquetTable:
         if len(parts) > 1:
             first = parts[-1].first
             hides_older_rows = F.lit(first > 1)
-            self._publish(self._changes(parts).where(hides_older_rows | ~F.col(REMOVED)), "merge", first, number)
+            merged = self._changes(parts).where(hides_older_rows | ~F.col(REMOVED))
+            # Each file gets its own range of keys, and the hash spreads a crowded key over several files.
+            self._publish(merged.repartitionByRange(*self._sorted_by, F.hash(*merged.columns)), "merge", first, number)
 
     def _publish(self, changes: DataFrame, kind: str, first: int, last: int, token: str | None = None) -> None:
         hidden = f"_pending-{new_token()}"
@@ -162,6 +169,9 @@ class ParquetTable:
                 below = part.first
         return current
 
+    def _files(self, parts: Sequence[_Part]) -> DataFrame:
+        return self.spark.read.schema(self._file_schema).parquet(*(f"{self.location}/{part.name}" for part in parts))
+
     def _rows(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
         return self._changes(parts, keys).where(f"NOT {REMOVED}").drop(WRITE_NUMBER, REMOVED)
 
@@ -169,9 +179,7 @@ class ParquetTable:
         """The rows and deletions of the parts that no later one of them overrides."""
         if not parts:
             return no_rows(self.spark, self._file_schema)
-        changes = self.spark.read.schema(self._file_schema).parquet(*(f"{self.location}/{part.name}" for part in parts))
-        if keys is not None:
-            changes = matching(changes, keys)
+        changes = self._files(parts) if keys is None else matching(self._files(parts), keys)
         if not self.key or len(parts) == 1:
             return changes
         # The oldest part overrides nothing. It is usually the largest, and this way is not aggregated.

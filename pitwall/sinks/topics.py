@@ -19,9 +19,9 @@ def json_members(fields: Sequence[str]) -> dict[str, Column]:
     """The JSON value of each field of a row whose time is already written out in ``time_text``."""
 
     def value(field: str) -> Column:
-        if COLUMN_TYPES[field] == TIMESTAMP:
-            return F.col("time_text")
-        return finite(F.col(field)) if COLUMN_TYPES[field] == DOUBLE else F.col(field)
+        if COLUMN_TYPES[field] == DOUBLE:
+            return finite(field)
+        return F.expr("time_text" if COLUMN_TYPES[field] == TIMESTAMP else field)
 
     return {field: value(field) for field in fields}
 

@@ -17,13 +17,13 @@ def decode_changelog(entries: DataFrame) -> DataFrame:
     The key is compared by value, so its layout is free. ``reason`` says why an entry cannot be used,
     and is null for all others.
     """
-    with_key = with_object(entries, "_key", F.col("record_key"), CAR)
-    parsed = with_object(with_key, "_value", F.col("payload"), ["date", "position"])
+    with_key = with_object(entries, "_key", "record_key", CAR)
+    parsed = with_object(with_key, "_value", "payload", ["date", "position"])
     decoded = parsed.withColumns(
         {
-            **{field: member(F.col("_key"), field) for field in CAR},
-            "time_text": member(F.col("_value"), "date"),
-            "position": member(F.col("_value"), "position"),
+            **{field: member("_key", field) for field in CAR},
+            "time_text": member("_value", "date"),
+            "position": member("_value", "position"),
             "is_deletion": F.isnull("payload"),
         }
     )

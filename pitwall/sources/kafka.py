@@ -1,6 +1,7 @@
 """Topics on a Kafka-compatible broker. This needs Spark's Kafka connector on the class path.
 
-A location is ``SERVERS/PREFIX``: with ``broker:9092/timing-`` the lap topic is ``timing-laps``.
+A location is ``kafka://SERVERS/PREFIX``: with ``kafka://broker:9092/timing-`` the lap topic is
+``timing-laps``. Further options of the connector come from the Spark settings ``spark.pitwall.kafka.<option>``.
 """
 
 from __future__ import annotations
@@ -10,22 +11,28 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.schemas import Envelope, schema_of
+from pitwall.session import connector_options
+
+_SCHEME = "kafka://"
+
+
+def is_broker(location: str) -> bool:
+    """Whether a topic location names a broker rather than a folder."""
+    return location.startswith(_SCHEME)
+
 
 def stream_kafka(spark: SparkSession, location: str, topics: Iterable[str]) -> DataFrame:
     """The topics as a stream of undecoded records, from their earliest offsets."""
-    servers, _, prefix = location.partition("/")
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(prefix + topic for topic in topics),
-        "startingOffsets": "earliest",
-    }
-    return from_kafka_rows(spark.readStream.format("kafka").options(**options).load(), prefix)
+    options, prefix = _connection(spark, location)
+    subscription = {"subscribe": ",".join(prefix + topic for topic in topics), "startingOffsets": "earliest"}
+    return from_kafka_rows(spark.readStream.format("kafka").options(**subscription | options).load(), prefix)
 
 
 def write_kafka(records: DataFrame, location: str) -> None:
     """Send a batch of records to their topics. The broker may receive a record twice after a failure."""
-    servers, _, prefix = location.partition("/")
-    to_kafka_rows(records, prefix).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    options, prefix = _connection(records.sparkSession, location)
+    to_kafka_rows(records, prefix).write.format("kafka").options(**options).save()
 
 
 def from_kafka_rows(rows: DataFrame, prefix: str) -> DataFrame:
@@ -41,8 +48,26 @@ def from_kafka_rows(rows: DataFrame, prefix: str) -> DataFrame:
 
 
 def to_kafka_rows(records: DataFrame, prefix: str) -> DataFrame:
-    """Topic records as the connector's rows. Only changelog entries have a key."""
-    key = F.col("record_key") if "record_key" in records.columns else F.lit(None).cast("string")
-    return records.select(
-        F.concat(F.lit(prefix), "topic").alias("topic"), key.alias("key"), F.col("payload").alias("value")
-    )
+    """Topic records as the connector's rows."""
+    topic = F.concat(F.lit(prefix), "topic").alias("topic")
+    return records.select(topic, F.col("record_key").alias("key"), F.col("payload").alias("value"))
+
+
+def envelope_to_key(records: DataFrame, envelope: Envelope) -> DataFrame:
+    """Make each record's envelope its ``record_key``.
+
+    A consumer then knows the order of arrival and sees a record that was sent twice as one, so any number
+    of tasks may send at the same time.
+    """
+    return records.withColumn("record_key", F.to_json(F.struct(*envelope.columns)))
+
+
+def envelope_from_key(records: DataFrame, envelope: Envelope) -> DataFrame:
+    """Restore the columns that :func:`envelope_to_key` put into the key."""
+    unpacked = records.withColumn("_envelope", F.from_json("record_key", schema_of(*envelope.columns)))
+    return unpacked.select(*records.columns, "_envelope.*")
+
+
+def _connection(spark: SparkSession, location: str) -> tuple[dict[str, str], str]:
+    servers, _, prefix = location.removeprefix(_SCHEME).partition("/")
+    return {"kafka.bootstrap.servers": servers, **connector_options(spark, "kafka")}, prefix

@@ -25,13 +25,14 @@ SESSION_ENDPOINT = "race_control"
 
 def parse_bodies(snapshots: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``body`` by its ``elements`` and the poll's ``outcome``. Failed polls are not parsed."""
-    succeeded = F.col("http_status").eqNullSafe(200)
-    parsed = with_object_list(snapshots, "elements", F.when(succeeded, F.col("body")), fields)
-    outcome = (
-        F.when(~succeeded, HTTP_ERROR)
-        .when(F.isnull("elements"), MALFORMED)
-        .when(F.size("elements") == 0, EMPTY)
-        .otherwise(OK)
+    parsed = with_object_list(snapshots, "elements", "if(http_status = 200, body, NULL)", fields)
+    outcome = F.expr(
+        f"""CASE
+            WHEN http_status IS DISTINCT FROM 200 THEN '{HTTP_ERROR}'
+            WHEN elements IS NULL THEN '{MALFORMED}'
+            WHEN size(elements) = 0 THEN '{EMPTY}'
+            ELSE '{OK}'
+        END"""
     )
     return parsed.withColumn("outcome", outcome).drop("body")
 
@@ -43,7 +44,7 @@ def explode_elements(parsed: DataFrame, fields: Sequence[str], keep_unusable: bo
     """
     explode = F.posexplode_outer if keep_unusable else F.posexplode
     elements = parsed.select("*", explode("elements").alias("element_index", "_element"))
-    values = declared_values(F.col("_element"), F.col("endpoint"), fields)
+    values = declared_values("_element", "endpoint", fields)
     return elements.withColumns(values).drop("elements", "_element")
 
 

@@ -11,7 +11,7 @@ from pitwall.functions.strict_json import computed_once, member, with_object
 from pitwall.functions.times import utc_time
 from pitwall.schemas import COLUMN_TYPES, EXTRACTED, KAFKA, TIMESTAMP, TOPIC_FIELDS, Envelope
 from pitwall.sinks.topics import topic_log
-from pitwall.sources.kafka import stream_kafka
+from pitwall.sources.kafka import envelope_from_key, is_broker, stream_kafka
 from pitwall.sources.tables import stream_files
 
 DATA_TOPICS = tuple(TOPIC_FIELDS)
@@ -21,10 +21,12 @@ UNREADABLE = "unreadable"
 def stream_topics(spark: SparkSession, location: str, envelope: Envelope, topics: Sequence[str]) -> DataFrame:
     """The undecoded records of some topics, from the earliest on.
 
-    The envelope says what is at ``location``: landed Parquet records, the extractor's log or a broker.
+    ``location`` is a folder or a broker. The envelope says who wrote there: the extractor, another producer
+    on a broker, or a tool that lands topic records as Parquet files.
     """
-    if envelope == KAFKA:
-        records = stream_kafka(spark, location, topics)
+    if is_broker(location):
+        received = stream_kafka(spark, location, topics)
+        records = received if envelope == KAFKA else envelope_from_key(received, envelope)
     elif envelope == EXTRACTED:
         records = topic_log(spark, location).stream()
     else:
@@ -38,12 +40,13 @@ def fields_of(topics: Sequence[str]) -> list[str]:
     return [field for field in COLUMN_TYPES if any(field in TOPIC_FIELDS[topic] for topic in topics)]
 
 
-def is_declared(field: str, topic: Column) -> Column:
-    """Whether a row's topic declares the field."""
-    return topic.isin(*(name for name, fields in TOPIC_FIELDS.items() if field in fields))
+def is_declared(field: str, topic: str = "topic") -> Column:
+    """Whether the topic in a row's column ``topic`` declares the field."""
+    declaring = ", ".join(f"'{name}'" for name, fields in TOPIC_FIELDS.items() if field in fields)
+    return F.expr(f"{topic} IN ({declaring})")
 
 
-def declared_values(parsed: Column, topic: Column, fields: Sequence[str]) -> dict[str, Column]:
+def declared_values(parsed: str, topic: str, fields: Sequence[str]) -> dict[str, Column]:
     """The fields of a parsed record, null where its topic lacks them, with either time field as ``time_text``."""
     values = {field: F.when(is_declared(field, topic), member(parsed, field)) for field in fields}
     times = [values.pop(field) for field in fields if COLUMN_TYPES[field] == TIMESTAMP]
@@ -57,22 +60,21 @@ def decode_topics(records: DataFrame, topics: Sequence[str] = DATA_TOPICS) -> Da
     The record's time comes as written in ``time_text``, and in UTC to the millisecond in ``event_time``.
     """
     fields = fields_of(topics)
-    parsed = with_object(records, "_record", F.col("payload"), fields)
-    values = declared_values(F.col("_record"), F.col("topic"), fields)
+    parsed = with_object(records, "_record", "payload", fields)
+    values = declared_values("_record", "topic", fields)
     decoded = parsed.withColumns({"is_readable": F.isnotnull("_record"), **values}).drop("_record")
     return with_event_time(decoded)
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add ``event_time``: the instant in ``time_text``, or null if that is invalid."""
-    return computed_once(rows, event_time=utc_time(F.col("time_text")))
+    return computed_once(rows, event_time=utc_time("time_text"))
 
 
 def typed_fields(topic: str) -> list[Column]:
     """A topic's declared fields in order, taken from decoded records."""
-    return [
-        F.col("event_time" if COLUMN_TYPES[field] == TIMESTAMP else field).alias(field) for field in TOPIC_FIELDS[topic]
-    ]
+    fields = TOPIC_FIELDS[topic]
+    return [F.expr(f"event_time AS {field}" if COLUMN_TYPES[field] == TIMESTAMP else field) for field in fields]
 
 
 def rows_of_topic(decoded: DataFrame, topic: str, *kept: str) -> DataFrame:

@@ -52,7 +52,8 @@ class LiveLeaderboard(StreamJob):
 
     def stream(self) -> DataFrame:
         records = stream_tables(self.spark, self.source, "positions", "laps", "drivers").where(all_present(*CAR))
-        return records.where("date IS NOT NULL OR lap_number IS NOT NULL OR source_table = 'drivers'").select(*_FACT.names)
+        usable = records.where("date IS NOT NULL OR lap_number IS NOT NULL OR source_table = 'drivers'")
+        return usable.select(*_FACT.names)
 
     def process(self, batch: DataFrame, token: str) -> None:
         known = self._facts.lookup(batch.select(*CAR), before=token)
@@ -126,7 +127,7 @@ def _merge_stretches(pieces: DataFrame) -> DataFrame:
     slices = find_slices(pieces, CAR, order)
     extent = [F.max("last_date").alias("last_date"), F.sum("reports").alias("reports")]
     # Pieces that start within the same minute always belong together, which thins out a chatty car early.
-    minute = period_number(F.col("first_date"), MAX_SILENCE_SECONDS).alias("minute")
+    minute = period_number("first_date", MAX_SILENCE_SECONDS).alias("minute")
     cells = pieces.groupBy(*CAR, minute).agg(F.min("first_date").alias("first_date"), *extent)
 
     spaced = with_running(cells, CAR, order, slices, reached=greatest(F.col("last_date"), Span.BEFORE))

@@ -15,6 +15,7 @@ from pitwall.parallel import spread, together
 from pitwall.schemas import BIGINT, EXTRACTED, STRING, schema_of
 from pitwall.sinks.topics import as_session_announcements, topic_log, topic_payload
 from pitwall.sources import snapshots as polled
+from pitwall.sources.kafka import envelope_to_key, write_kafka
 from pitwall.sources.snapshots import ELEMENT_ORDER, FEED
 from pitwall.sources.tables import stream_files, table_path
 from pitwall.sources.topics import DATA_TOPICS, fields_of
@@ -23,6 +24,9 @@ from pitwall.workspace import cached, materialise
 
 ANNOUNCEMENT_INDEX = -1
 
+# Stands for the time before a feed's first session start, because a null epoch could not be looked up.
+_FIRST_EPOCH = -(2**63)
+
 _ENDPOINT = [*FEED, "endpoint"]
 _LAP = [*FEED, "epoch", "driver_number", "lap_number"]
 _LAP_VALUES = ["session_key", "time_text", "lap_duration", "st_speed"]
@@ -34,13 +38,15 @@ class Extractor(StreamJob):
     New are the elements beyond the greatest length that the endpoint's list had in the feed's current
     session. A lap is withheld if it is incomplete or equals the last one seen for its driver and number.
     A change of session is announced on the control topic, and lengths and seen laps start afresh.
-    Failed polls and invalid time text are noted in ``output/problems``.
+    Failed polls and invalid time text are noted in ``output/problems``. With a ``broker`` location the
+    records are sent there as well.
     """
 
     name = "extractor"
 
-    def __init__(self, spark: SparkSession, source: str, output: str, state: str):
+    def __init__(self, spark: SparkSession, source: str, output: str, state: str, broker: str = ""):
         super().__init__(spark, source, output, state)
+        self._broker = broker
         self.topics = topic_log(spark, f"{output}/topics")
         self.problems = self.output_table("problems", schema_of(*EXTRACTED.columns, "endpoint", "reason", "time_text"))
         poll = schema_of(*_ENDPOINT, "snapshot_id", "session_key", outcome=STRING, record_count=BIGINT, epoch=BIGINT)
@@ -54,37 +60,44 @@ class Extractor(StreamJob):
     def process(self, batch: DataFrame, token: str) -> None:
         fresh = materialise(polled.summarise_polls(batch)).withColumn("is_fresh", F.lit(True))
         # Replaying each endpoint's longest poll ahead of the batch restores the feed's session and lengths.
-        remembered = self._longest_polls.lookup(fresh.select(*FEED), before=token).withColumnRenamed("epoch", "known_epoch")
+        remembered = self._longest_polls.lookup(fresh.select(*FEED), before=token)
+        history = stack([fresh, remembered.withColumnRenamed("epoch", "known_epoch")])
         slices = polled.feed_slices(fresh)
-        polls = materialise(polled.with_cursors(stack([fresh, remembered]), slices))
-        longest = latest(polls.where(F.col("outcome") == polled.OK), _ENDPOINT, ["epoch", "record_count", "snapshot_id"])
+        polls = materialise(polled.with_cursors(history, slices))
+        usable = polls.where(F.col("outcome") == polled.OK)
+        longest = latest(usable, _ENDPOINT, ["epoch", "record_count", "snapshot_id"])
 
         with cached(_new_elements(batch, polls)) as elements:
             laps = elements.where(F.col("endpoint") == "laps").where(all_present("driver_number", "lap_number"))
             others = elements.where(F.col("endpoint") != "laps")
             published = stack([others, self._laps_to_publish(laps, slices, token)])
+            last_seen = latest(laps.select(*self._seen_laps.schema.names), _LAP, ELEMENT_ORDER)
             together(
                 self.spark,
-                lambda: self.topics.write(_topic_records(published, polls), token),
+                lambda: self._publish(_topic_records(published, polls), token),
                 lambda: self.problems.write(_problems(fresh, elements), token),
-                lambda: self._seen_laps.write(latest(laps.select(*self._seen_laps.schema.names), _LAP, ELEMENT_ORDER), token),
+                lambda: self._seen_laps.write(last_seen, token),
                 lambda: self._longest_polls.write(longest, token),
             )
 
     def result(self) -> DataFrame:
         """The published records, with a few of their fields read back from the payload."""
         shown = ["session_key", "driver_number", "lap_number", "lap_duration"]
-        record = F.col("record")
-        return with_object(self.topics.read(), "record", F.col("payload"), [*shown, "date", "date_start"]).select(
+        return with_object(self.topics.read(), "record", "payload", [*shown, "date", "date_start"]).select(
             *ELEMENT_ORDER,
             *("feed_id", "topic"),
-            *(member(record, field).alias(field) for field in shown),
-            F.coalesce(member(record, "date"), member(record, "date_start")).alias("time_text"),
+            *(member("record", field).alias(field) for field in shown),
+            F.coalesce(member("record", "date"), member("record", "date_start")).alias("time_text"),
             "payload",
         )
 
+    def _publish(self, records: DataFrame, token: str) -> None:
+        self.topics.write(records, token)
+        if self._broker:
+            write_kafka(envelope_to_key(self.topics.written(token), EXTRACTED), self._broker)
+
     def _laps_to_publish(self, laps: DataFrame, slices: Slices, token: str) -> DataFrame:
-        seen = self._seen_laps.lookup(laps.select(*FEED, "driver_number", "lap_number"), before=token)
+        seen = self._seen_laps.lookup(laps.select(*_LAP), before=token)
         history = stack([laps.withColumn("is_fresh", F.lit(True)), seen])
         changed = changed_rows(history, _LAP, ELEMENT_ORDER, _LAP_VALUES, slices)
         return changed.where(F.col("is_fresh") & all_present(*_LAP_VALUES)).select(*laps.columns)
@@ -97,10 +110,10 @@ def extract_snapshots_to_topics(spark: SparkSession, data: str) -> DataFrame:
 
 def _new_elements(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
     """The elements from each poll's cursor on. Only the bodies of lists that grew are parsed in full."""
-    grown = polls.where("record_count > cursor").select("snapshot_id", "epoch", "cursor")
-    fields = fields_of(DATA_TOPICS)
-    elements = polled.explode_elements(polled.parse_bodies(spread(snapshots).join(grown, "snapshot_id"), fields), fields)
-    return elements.where("element_index >= cursor").withColumn("time_text", published_text(F.col("time_text")))
+    epoch = F.coalesce("epoch", F.lit(_FIRST_EPOCH)).alias("epoch")
+    cursors = polls.where("record_count > cursor").select("snapshot_id", epoch, "cursor")
+    elements = polled.snapshot_elements(spread(snapshots).join(cursors, "snapshot_id"))
+    return elements.where("element_index >= cursor").withColumn("time_text", published_text("time_text"))
 
 
 def _topic_records(elements: DataFrame, polls: DataFrame) -> DataFrame:
@@ -111,6 +124,6 @@ def _topic_records(elements: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def _problems(polls: DataFrame, elements: DataFrame) -> DataFrame:
-    failed = polls.where(F.col("outcome").isin(polled.HTTP_ERROR, polled.MALFORMED)).withColumn("reason", F.col("outcome"))
-    mistimed = elements.where(F.isnotnull("time_text") & ~is_valid_time(F.col("time_text")))
-    return stack([failed, mistimed.withColumn("reason", F.lit("invalid_time"))])
+    failed = polls.where(F.col("outcome").isin(polled.HTTP_ERROR, polled.MALFORMED))
+    mistimed = elements.where(F.isnotnull("time_text") & ~is_valid_time("time_text"))
+    return stack([failed.withColumnRenamed("outcome", "reason"), mistimed.withColumn("reason", F.lit("invalid_time"))])

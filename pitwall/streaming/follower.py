@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.joins import matching, stack
 from pitwall.operators.latest import latest
 from pitwall.parallel import for_each
+from pitwall.plans.warehouse.sync import BACKOFF_SECONDS, POLL_SECONDS
 from pitwall.schemas import BARE, BIGINT, BOOLEAN, LAP_TABLE, MESSAGE_TABLE, TIMESTAMP, Envelope, schema_of
 from pitwall.sinks.table import REMOVED, WRITE_NUMBER
 from pitwall.sinks.warehouse import LISTED_VALUES, open_warehouse, read_warehouse, side_by_side
@@ -15,8 +16,6 @@ from pitwall.sources.store import read_stored, recency, stream_stored
 from pitwall.streaming.job import StreamJob, serve
 from pitwall.workspace import materialise
 
-POLL_SECONDS = 10
-
 _SESSION = ["feed_id", "session_key"]
 _LAST_ID = {LAP_TABLE: "last_lap_id", MESSAGE_TABLE: "last_message_id"}
 _PROGRESS = schema_of(
@@ -38,7 +37,7 @@ class SessionFollower(StreamJob):
 
     name = "session_follower"
     poll_seconds = POLL_SECONDS
-    backoff_seconds = 30
+    backoff_seconds = BACKOFF_SECONDS
 
     def __init__(self, spark: SparkSession, source: str, output: str, state: str, envelope: Envelope = BARE):
         super().__init__(spark, source, output, state)
@@ -47,10 +46,8 @@ class SessionFollower(StreamJob):
         self.progress = self.state_table("progress", _PROGRESS)
 
     def stream(self) -> DataFrame:
-        return stack(
-            _with_feed(stream_stored(self.spark, self.source, name, self._envelope)).withColumn("table_name", F.lit(name))
-            for name in self.warehouse
-        )
+        changes = {name: stream_stored(self.spark, self.source, name, self._envelope) for name in self.warehouse}
+        return stack(_with_feed(rows).withColumn("table_name", F.lit(name)) for name, rows in changes.items())
 
     def process(self, batch: DataFrame, token: str) -> None:
         # The decision is saved first, so that a repeated poll finishes the same switch in both tables.
@@ -67,10 +64,11 @@ class SessionFollower(StreamJob):
                 table.replace(loaded, token)
                 return
             changes = batch.where(F.col("table_name") == name).join(staying, _SESSION, "left_semi")
-            changes = latest(changes, ["id"], [WRITE_NUMBER])
+            changes = latest(changes, table.key, [WRITE_NUMBER])
             left = switching.select("feed_id", F.col("previous_session_key").alias("session_key"))
-            outdated = _with_feed(table.read()).join(left, _SESSION, "left_semi")
-            table.write(stack([loaded, changes.where(~F.col(REMOVED))]), token, stack([outdated, changes.where(REMOVED)]))
+            outdated = _with_feed(table.lookup(left.select("session_key"))).join(left, _SESSION, "left_semi")
+            removed = stack([outdated, changes.where(REMOVED)])
+            table.write(stack([loaded, changes.where(~F.col(REMOVED))]), token, removed)
 
         for_each(self.spark, update, self.warehouse)
 
@@ -109,12 +107,15 @@ class SessionFollower(StreamJob):
 
 
 def follow_store(
-    spark: SparkSession, store: str, warehouse: str, state: str, poll_seconds: float = POLL_SECONDS, envelope: Envelope = BARE
+    spark: SparkSession,
+    store: str,
+    warehouse: str,
+    state: str,
+    poll_seconds: float = POLL_SECONDS,
+    envelope: Envelope = BARE,
 ) -> None:
     """Follow the store without end. A failed poll is tried again after a pause."""
-    follower = SessionFollower(spark, store, warehouse, state, envelope)
-    follower.poll_seconds = poll_seconds
-    serve([[follower]])
+    serve([[SessionFollower(spark, store, warehouse, state, envelope)]], poll_seconds=poll_seconds)
 
 
 def warehouse_session_follow_stream(spark: SparkSession, data: str) -> DataFrame:

@@ -61,7 +61,7 @@ class StreamJob(ABC):
 
     def start(self, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume the job. Without ``poll_seconds`` it ends when it has caught up with its input."""
-        trigger = {"processingTime": f"{int(poll_seconds * 1000)} milliseconds"} if poll_seconds else {"availableNow": True}
+        trigger = {"processingTime": f"{poll_seconds:.3f} seconds"} if poll_seconds else {"availableNow": True}
         writer = (
             self.stream()
             .writeStream.outputMode(self.stateful_mode or "append")
@@ -84,9 +84,11 @@ class StreamJob(ABC):
         """A table that the job offers to others."""
         return ParquetTable(self.spark, f"{self.output}/{name}", schema, key)
 
-    def state_table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> ParquetTable:
+    def state_table(
+        self, name: str, schema: StructType, key: Sequence[str] = (), sorted_by: Sequence[str] = ()
+    ) -> ParquetTable:
         """A table in which the job remembers earlier batches."""
-        return ParquetTable(self.spark, f"{self.state}/{name}", schema, key)
+        return ParquetTable(self.spark, f"{self.state}/{name}", schema, key, sorted_by)
 
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint, so a job that starts afresh never repeats an old token.
@@ -115,14 +117,17 @@ def catch_up(*jobs: StreamJob) -> None:
 
 
 def serve(
-    stages: Sequence[Sequence[StreamJob]], until: Callable[[], bool] | None = None, max_failures: int | None = None
+    stages: Sequence[Sequence[StreamJob]],
+    until: Callable[[], bool] | None = None,
+    max_failures: int | None = None,
+    poll_seconds: float | None = None,
 ) -> None:
-    """Keep jobs running at their own cadence, restarting each after its back-off whenever it fails.
+    """Keep jobs running at their own cadence or every ``poll_seconds``, restarting each after a back-off if it fails.
 
     A stage starts when the one before has finished its first poll. From then on ``until`` is asked
     whether to stop. A job that fails more than ``max_failures`` times ends the run with its error.
     """
-    waiting = [[_Service(job, max_failures) for job in stage] for stage in stages]
+    waiting = [[_Service(job, poll_seconds or job.poll_seconds, max_failures) for job in stage] for stage in stages]
     services: list[_Service] = []
     try:
         while True:
@@ -142,9 +147,10 @@ def serve(
 class _Service:
     """A job that is kept running."""
 
-    def __init__(self, job: StreamJob, max_failures: int | None):
+    def __init__(self, job: StreamJob, poll_seconds: float, max_failures: int | None):
         self.has_polled = False
         self._job = job
+        self._poll_seconds = poll_seconds
         self._max_failures = max_failures
         self._failures = 0
         self._query: StreamingQuery | None = None
@@ -153,7 +159,7 @@ class _Service:
     def tend(self) -> None:
         if self._query is None:
             if time.monotonic() >= self._start_at:
-                self._query = self._job.start(self._job.poll_seconds)
+                self._query = self._job.start(self._poll_seconds)
         elif not self._query.isActive:
             self._back_off(self._query.exception() or RuntimeError(f"{self._job.name} was stopped"))
         elif not self.has_polled:

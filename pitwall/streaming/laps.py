@@ -140,7 +140,7 @@ class LapDrivers(StreamJob):
         super().__init__(spark, source, output, state)
         named = schema_of(*LAP_FIELDS, *DRIVER_DETAILS, lap_seq=BIGINT, driver_seq=BIGINT)
         self.laps = self.output_table("lap_drivers", named, LAP_KEY)
-        self._drivers = self.state_table("drivers", schema_of("ingest_seq", *DRIVER_FIELDS))
+        self._drivers = self.state_table("drivers", schema_of("ingest_seq", *DRIVER_FIELDS), sorted_by=CAR)
 
     def stream(self) -> DataFrame:
         return stream_tables(self.spark, self.source, "laps", "drivers")
@@ -151,11 +151,8 @@ class LapDrivers(StreamJob):
         written = [self.laps.lookup(keys, before=token) for keys in (laps.select(*LAP_KEY), drivers.select(*CAR))]
         due = latest(stack([laps, *written]).select(*LAP_FIELDS, "lap_seq"), LAP_KEY, ["lap_seq"])
         details = current_drivers(stack([drivers, self._drivers.lookup(batch.select(*CAR), before=token)]))
-        together(
-            self.spark,
-            lambda: self.laps.write(due.join(details.withColumnRenamed("ingest_seq", "driver_seq"), CAR, "left"), token),
-            lambda: self._drivers.write(drivers, token),
-        )
+        named = due.join(details.withColumnRenamed("ingest_seq", "driver_seq"), CAR, "left")
+        together(self.spark, lambda: self.laps.write(named, token), lambda: self._drivers.write(drivers, token))
 
     def result(self) -> DataFrame:
         return self.laps.read().select(*LAP_FIELDS, "lap_seq", *DRIVER_DETAILS, "driver_seq")

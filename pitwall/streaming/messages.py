@@ -5,21 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.times import millis_between
 from pitwall.functions.values import all_present, duration_ms, is_timed
+from pitwall.operators.intervals import interval_join
 from pitwall.operators.joins import salted_join, stack
 from pitwall.parallel import together
 from pitwall.schemas import BIGINT, BOOLEAN, LAP_KEY, MESSAGE_FIELDS, TIMESTAMP, schema_of
-from pitwall.sources.tables import stream_table
+from pitwall.sources.tables import rows_of_table, stream_table, stream_tables
 from pitwall.streaming.job import StreamJob
 from pitwall.workspace import materialise
 
 # The exact message that ends a session.
 END_MESSAGE = "CHEQUERED FLAG"
 
-# The widths of the time grids on which laps meet messages: from a few laps to all of time.
-_GRID_SECONDS = [256 * 64**level for level in range(7)]
-
 
 class MessageDedup(StreamJob):
     """Keeps each distinct message once, with its first arrival and how often it was delivered."""
@@ -61,7 +58,8 @@ class SessionEnds(StreamJob):
         times = dict.fromkeys(["ended_at", "first_date", "last_date"], TIMESTAMP)
         schema = schema_of("session_key", ended=BOOLEAN, **times, messages=BIGINT, messages_after_end=BIGINT)
         self.sessions = self.output_table("session_status", schema, ["session_key"])
-        self._instants = self.state_table("instants", schema_of("session_key", "date", count=BIGINT))
+        instant = ["session_key", "date"]
+        self._instants = self.state_table("instants", schema_of(*instant, count=BIGINT), sorted_by=instant)
 
     def stream(self) -> DataFrame:
         messages = stream_table(self.spark, self.source, "race_control").where(F.isnotnull("session_key"))
@@ -100,59 +98,56 @@ def session_end_stream(spark: SparkSession, data: str) -> DataFrame:
 class LapMessages(StreamJob):
     """Pairs each message with the laps of its session that were being driven when it was issued.
 
-    A join on the session alone would compare every lap with every message. Instead both sides are
-    placed on a time grid and joined by cell. A lap uses the finest grid on which it spans at most two
-    cells, and a message is entered on every grid, so even an absurdly long lap costs two rows.
+    New laps meet all messages so far, and earlier laps meet the new messages, so a pair is written once
+    however late either side comes. Of the remembered rows only those near the batch in time are read.
     """
 
     name = "lap_messages"
-    stateful_mode = "append"
 
     def __init__(self, spark: SparkSession, source: str, output: str, state: str):
         super().__init__(spark, source, output, state)
-        schema = schema_of(*LAP_KEY, "category", "flag", lap_seq=BIGINT, message_seq=BIGINT, offset_ms=BIGINT)
-        self.pairs = self.output_table("lap_messages", schema)
+        pair = schema_of(*LAP_KEY, "category", "flag", lap_seq=BIGINT, message_seq=BIGINT, offset_ms=BIGINT)
+        self.pairs = self.output_table("lap_messages", pair)
+        lap = schema_of(*LAP_KEY, "date_start", lap_seq=BIGINT, lap_ms=BIGINT, last_second=BIGINT)
+        self._laps = self.state_table("laps", lap, sorted_by=["session_key", "last_second"])
+        message = schema_of("session_key", "date", "category", "flag", message_seq=BIGINT)
+        self._messages = self.state_table("messages", message, sorted_by=["session_key", "date"])
 
     def stream(self) -> DataFrame:
-        laps = _laps_on_grid(stream_table(self.spark, self.source, "laps"))
-        messages = _messages_on_grids(stream_table(self.spark, self.source, "race_control"))
-        met = laps.join(messages, ["session_key", "grid", "cell"])
-        offset = millis_between("date_start", "date")
-        return met.where((F.col("date") >= F.col("date_start")) & (offset < F.col("lap_ms"))).withColumn("offset_ms", offset)
+        return stream_tables(self.spark, self.source, "laps", "race_control").where(F.isnotnull("session_key"))
 
     def process(self, batch: DataFrame, token: str) -> None:
-        self.pairs.write(batch, token)
+        laps = _lap_spans(rows_of_table(batch, "laps"))
+        dated = rows_of_table(batch, "race_control").where(F.isnotnull("date"))
+        messages = dated.withColumnRenamed("ingest_seq", "message_seq").select(*self._messages.schema.names)
+        together(
+            self.spark,
+            lambda: self.pairs.write(self._new_pairs(laps, messages, token), token),
+            lambda: self._laps.write(laps, token),
+            lambda: self._messages.write(messages, token),
+        )
 
     def result(self) -> DataFrame:
         return self.pairs.read().select("lap_seq", "message_seq", *LAP_KEY, "category", "flag", "offset_ms")
 
+    def _new_pairs(self, laps: DataFrame, messages: DataFrame, token: str) -> DataFrame:
+        issued_since = F.col("date") >= laps.agg(F.min("date_start")).scalar()
+        still_running = F.col("last_second") >= messages.agg(F.min(F.unix_seconds("date"))).scalar()
+        old_messages = self._messages.lookup(laps.select("session_key"), before=token).where(issued_since)
+        old_laps = self._laps.lookup(messages.select("session_key"), before=token).where(still_running)
+        return stack(
+            interval_join(spans, instants, ["session_key"], "date_start", "lap_ms", "date")
+            for spans, instants in ((laps, stack([messages, old_messages])), (old_laps, messages))
+        )
+
 
 def laps_control_messages_stream(spark: SparkSession, data: str) -> DataFrame:
     """Stream laps and messages, and return each pair of a lap and a message that fell within it."""
     return LapMessages.run_once(spark, data)
 
 
-def _laps_on_grid(laps: DataFrame) -> DataFrame:
-    # Two spare seconds cover the start's fraction of a second and the lap's last half millisecond.
-    reach = F.least(F.col("lap_duration") + 2, F.lit(_GRID_SECONDS[-1]))
-    start, grid = F.unix_seconds("date_start"), F.col("grid")
-    finest = F.coalesce(*(F.when(reach <= seconds, seconds) for seconds in _GRID_SECONDS))
-    return (
-        laps.where(all_present("session_key", "date_start") & is_timed())
-        .withColumn("grid", finest)
-        .select(
-            F.col("ingest_seq").alias("lap_seq"),
-            *(*LAP_KEY, "date_start", "grid"),
-            duration_ms().alias("lap_ms"),
-            F.explode(F.sequence(F.floor(start / grid), F.floor((start + reach) / grid))).alias("cell"),
-        )
-    )
-
-
-def _messages_on_grids(messages: DataFrame) -> DataFrame:
-    dated = messages.where(all_present("session_key", "date")).withColumn("grid", F.explode(F.lit(_GRID_SECONDS)))
-    return dated.select(
-        F.col("ingest_seq").alias("message_seq"),
-        *("session_key", "date", "category", "flag", "grid"),
-        F.floor(F.unix_seconds("date") / F.col("grid")).alias("cell"),
-    )
+def _lap_spans(laps: DataFrame) -> DataFrame:
+    """The laps that have a start and a length, each with a second by which it is surely over."""
+    timed = laps.where(all_present("date_start") & is_timed()).withColumn("lap_ms", duration_ms())
+    last_second = "unix_seconds(date_start) + lap_ms div 1000 + 1 AS last_second"
+    return timed.selectExpr(*LAP_KEY, "date_start", "ingest_seq AS lap_seq", "lap_ms", last_second)

@@ -25,7 +25,7 @@ class PositionLog:
         self._car = [*envelope.scope, *CAR]
         self._order = ["date", *envelope.arrival]
         schema = schema_of(*envelope.columns, *POSITION_FIELDS, hour=BIGINT)
-        self._reports = ParquetTable(spark, f"{location}/reports", schema)
+        self._reports = ParquetTable(spark, f"{location}/reports", schema, sorted_by=[*self._car, "hour"])
         self._closing = ParquetTable(spark, f"{location}/closing_reports", schema, [*self._car, "hour"])
 
     def add(self, reports: DataFrame, token: str) -> None:
@@ -57,4 +57,4 @@ def laps_affected_by(reports: DataFrame, laps: ParquetTable, car: list[str], bef
 
 
 def _hour(time: str) -> Column:
-    return period_number(F.col(time), 3600)
+    return period_number(time, 3600)

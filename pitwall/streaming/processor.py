@@ -34,6 +34,7 @@ from pitwall.sinks.store import IdCounter, LapStore, MessageStore
 from pitwall.sinks.table import ParquetTable
 from pitwall.sinks.topics import json_members
 from pitwall.sources.changelog import decode_changelog
+from pitwall.sources.kafka import is_broker, write_kafka
 from pitwall.sources.tables import table_path
 from pitwall.sources.topics import UNREADABLE, decode_topics, rows_of_topic, stream_topics
 from pitwall.streaming.job import StreamJob, catch_up
@@ -52,8 +53,8 @@ _REQUIREMENTS = {
 class TopicJob(StreamJob):
     """A job that decodes some topics and sets aside the records it cannot use, with a reason.
 
-    ``envelope`` says what kind of topics are at ``source``. The store is in ``output`` unless ``store``
-    names another folder or a database.
+    ``source`` is a folder or a broker, and ``envelope`` says who wrote the topics there. The store is in
+    ``output`` unless ``store`` names another folder or a database.
     """
 
     topics: Sequence[str]
@@ -99,7 +100,8 @@ class PositionChangelog(TopicJob):
     """Appends an entry to ``output/position_changelog`` whenever a car has a new latest position.
 
     The report with the greatest date is the latest, ties going to the last arrival. Entries have a JSON
-    key and a JSON value, and their own ``ingest_seq``.
+    key and a JSON value, and their own ``ingest_seq``. If the reports come from a broker, the entries also
+    go to its topic ``position_changelog``.
     """
 
     name = "position_changelog"
@@ -123,24 +125,29 @@ class PositionChangelog(TopicJob):
         held = self._latest.lookup(reports.select(*self.car), before=token)
         contest = latest(stack([reports, held]), self.car, ["date", *self.envelope.arrival])
         winners = materialise(contest.where("is_fresh"))
-        entries = winners.withColumn("time_text", millisecond_text(F.col("date"))).withColumns(
+        entries = winners.withColumn("time_text", millisecond_text("date")).withColumns(
             {
-                "record_key": json_object(**json_members(["driver_number", "session_key"])),
+                "record_key": json_object(**json_members([*self.envelope.scope, "driver_number", "session_key"])),
                 "payload": json_object(**json_members(POSITION_FIELDS)),
                 "arrived_at": F.current_timestamp(),
             }
         )
         together(
             self.spark,
-            lambda: self.changelog.write(self._entry_numbers.assign(entries, self.car), token),
+            lambda: self._publish(entries, token),
             lambda: self._latest.write(winners, token),
         )
 
     def result(self) -> DataFrame:
         """The changelog's last entry per key, decoded."""
-        last = latest(self.changelog.read(), [*self.envelope.scope, "record_key"], ["ingest_seq"])
+        last = latest(self.changelog.read(), ["record_key"], ["ingest_seq"])
         return decode_changelog(last).select(*self.envelope.scope, *POSITION_FIELDS)
 
+    def _publish(self, entries: DataFrame, token: str) -> None:
+        self.changelog.write(self._entry_numbers.assign(entries, self.car), token)
+        if is_broker(self.source):
+            write_kafka(entries.withColumn("topic", F.lit(self.name)), self.source)
+
 
 class LapEnrichment(TopicJob):
     """Keeps the store's lap table equal to the enrichment of all records so far.
@@ -160,7 +167,7 @@ class LapEnrichment(TopicJob):
 
     @cached_property
     def _lap_records(self) -> ParquetTable:
-        return self.state_table("lap_records", schema_of(*self.envelope.columns, *LAP_FIELDS))
+        return self.state_table("lap_records", schema_of(*self.envelope.columns, *LAP_FIELDS), sorted_by=self.car)
 
     @cached_property
     def _positions(self) -> PositionLog:
@@ -168,7 +175,7 @@ class LapEnrichment(TopicJob):
 
     @cached_property
     def _drivers(self) -> ParquetTable:
-        return self.state_table("drivers", schema_of(*self.envelope.columns, *DRIVER_FIELDS))
+        return self.state_table("drivers", schema_of(*self.envelope.columns, *DRIVER_FIELDS), sorted_by=self.car)
 
     def apply(self, records: Mapping[str, DataFrame], token: str) -> None:
         laps, positions, drivers = (records[topic] for topic in self.topics)

@@ -61,9 +61,11 @@ class Services:
         shown = self.follower.progress.read().select("feed_id", "session_key")
         warehouse = self.follower.result()
         served = warehouse.groupBy("feed_id").agg(
-            F.count("*").alias("served_rows"), F.max("event_time").alias("newest_event_at"), F.max("snapshot_id").alias("snapshot_id")
+            F.count("*").alias("served_rows"),
+            F.max("event_time").alias("newest_event_at"),
+            F.max("snapshot_id").alias("snapshot_id"),
         )
-        served = served.join(polls.select("snapshot_id", F.col("fetched_at").alias("served_poll_at")), "snapshot_id", "left")
+        served = served.join(polls.selectExpr("snapshot_id", "fetched_at AS served_poll_at"), "snapshot_id")
         stored = matching(side_by_side(read_store(self._spark, self._store, EXTRACTED)), shown)
         pending = stored.join(warehouse, ["table_name", "id"], "left_anti").groupBy("feed_id").count()
         feeds = polled.join(shown, "feed_id", "left").join(served, "feed_id", "left").join(pending, "feed_id", "left")

@@ -33,9 +33,11 @@ class TopicDecoder(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         payload_if_unreadable = F.when(~F.col("is_readable"), F.col("payload"))
-        with cached(decode_topics(spread(batch)).withColumn("payload", payload_if_unreadable).drop("time_text")) as decoded:
-            rows = {table: rows_of_topic(decoded, topic, "ingest_seq", "arrived_at") for topic, table in self.tables.items()}
-            rows[self.unreadable] = decoded.where(~F.col("is_readable"))
+        records = decode_topics(spread(batch)).withColumn("payload", payload_if_unreadable).drop("time_text")
+        with cached(records) as decoded:
+            rows = {self.unreadable: decoded.where(~F.col("is_readable"))}
+            for topic, table in self.tables.items():
+                rows[table] = rows_of_topic(decoded, topic, "ingest_seq", "arrived_at")
             for_each(self.spark, lambda table: table.write(rows[table], token), rows)
 
     def result(self) -> DataFrame:
@@ -65,10 +67,11 @@ class TopicThroughput(StreamJob):
     def __init__(self, spark: SparkSession, source: str, output: str, state: str):
         super().__init__(spark, source, output, state)
         counts = dict.fromkeys(["records", "payload_bytes", "largest_bytes", "unreadable"], BIGINT)
-        self.metrics = self.output_table("throughput", schema_of("topic", minute_start=TIMESTAMP, **counts), ["topic", "minute_start"])
+        schema = schema_of("topic", minute_start=TIMESTAMP, **counts)
+        self.metrics = self.output_table("throughput", schema, ["topic", "minute_start"])
 
     def stream(self) -> DataFrame:
-        records = with_object(stream_files(self.spark, self.source, "topic_records"), "record", F.col("payload"), [])
+        records = with_object(stream_files(self.spark, self.source, "topic_records"), "record", "payload", [])
         size = F.zeroifnull(F.octet_length("payload"))
         minutes = records.groupBy("topic", F.window("arrived_at", "1 minute")).agg(
             F.count("*").alias("records"),
