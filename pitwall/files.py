@@ -11,6 +11,7 @@ class Location:
     """A file or folder, given by path or URI."""
 
     def __init__(self, spark: SparkSession, uri: str):
+        self.uri = uri
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -12,10 +12,10 @@ from pitwall.functions.values import all_present
 from pitwall.operators.joins import stack
 from pitwall.operators.latest import latest
 from pitwall.parallel import for_each
-from pitwall.plans.dashboard import control, pace, standings
+from pitwall.plans.dashboard import control, pace, standings, story
 from pitwall.plans.warehouse.served import read_served
 from pitwall.schemas import LAP_KEY, LAP_TABLE, MESSAGE_TABLE
-from pitwall.sinks.table import ParquetTable
+from pitwall.sinks.table import ParquetTable, read_last_write
 from pitwall.workspace import materialise, new_folder
 
 
@@ -28,34 +28,41 @@ def refresh_charts(served: Mapping[str, DataFrame], location: str) -> DataFrame:
     laps = _once_per_key(served[LAP_TABLE].where(all_present(*LAP_KEY, "position")), LAP_KEY)
     messages = _once_per_key(served[MESSAGE_TABLE].where(F.isnotnull("session_key")), ["id"])
     charts = {
-        "leaderboard": partial(standings.leaderboard, laps),
+        "session_leaderboard": partial(standings.leaderboard, laps),
         "race_trace": partial(standings.trace, laps),
         "overtakes": partial(standings.passes, laps),
-        "fastest_laps": partial(pace.fastest_laps, laps),
-        "speed_traps": partial(pace.speed_traps, laps),
+        "lead_spells": partial(story.spells_in_lead, laps),
+        "stint_summary": partial(story.stints, laps),
+        "fastest_lap_ranking": partial(pace.fastest_laps, laps),
+        "speed_trap_ranking": partial(pace.speed_traps, laps),
         "lap_time_trend": partial(pace.time_trend, laps),
-        "team_pace": partial(pace.team_pace, laps),
+        "team_pace_comparison": partial(pace.team_pace, laps),
         "flag_periods": partial(control.periods, messages),
-        "track_status": partial(control.track_status, laps, messages),
-        "message_summary": partial(control.message_summary, messages),
+        "laps_track_status": partial(control.track_status, laps, messages),
+        "race_control_summary": partial(control.message_summary, messages),
     }
 
     def refresh(name: str) -> DataFrame:
         rows = charts[name]()
         table = ParquetTable(rows.sparkSession, f"{location}/{name}", rows.schema)
         table.replace(rows)
-        return table.read().select(F.lit(name).alias("chart"), "session_key")
+        return table.read().selectExpr(f"'{name}' AS chart", "session_key")
 
     written = for_each(laps.sparkSession, refresh, charts)
     return stack(written.values()).groupBy("chart", "session_key").agg(F.count("*").alias("row_count"))
 
 
+def read_chart(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A chart's table as of the last refresh. It has the columns of the job of the same name."""
+    return read_last_write(spark, f"{location}/{name}")
+
+
 def dashboard_refresh(spark: SparkSession, data: str) -> DataFrame:
-    """Write all ten charts from the exported warehouse, and report how many rows each has per session."""
+    """Write every chart from the exported warehouse, and report how many rows each has per session."""
     return refresh_charts(read_served(spark, data), new_folder(spark, "dashboard"))
 
 
 def _once_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
     """Of rows with one key keep the greatest id, then the best filled; the values settle any further tie."""
-    filled = sum(F.isnotnull(column).cast("int") for column in rows.columns)
-    return materialise(latest(rows, key, [F.col("id"), filled, F.struct(*rows.columns)]))
+    filled = F.expr(" + ".join(f"int({column} IS NOT NULL)" for column in rows.columns))
+    return materialise(latest(rows, key, ["id", filled, F.struct(*rows.columns)]))

@@ -64,6 +64,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"{checked(field)} AS `{field.name}`" for field in schema))
 
 
+def read_last_write(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of a table's newest write, which are all its rows if it is only ever replaced."""
+    parts = _parts_in(Location(spark, location))
+    if not parts:
+        raise FileNotFoundError(f"nothing has been written to {location}")
+    return spark.read.parquet(f"{location}/{parts[0].name}").drop(WRITE_NUMBER, REMOVED)
+
+
 class ParquetTable:
     """A table at ``location``. Without a ``key`` writes append; with one they replace the rows of equal key.
 
@@ -96,7 +104,7 @@ class ParquetTable:
 
     def written(self, token: str) -> DataFrame:
         """The rows that the write with this token added."""
-        return self._rows([part for part in self._parts() if part.token == token])
+        return self._rows([part for part in _parts_in(self._folder) if part.token == token])
 
     def greatest(self, column: str) -> int:
         """The greatest number written to a column, even if its row has been deleted since; 0 without any."""
@@ -122,10 +130,11 @@ class ParquetTable:
         """The folders that reads no longer use, which a retention policy may expire."""
         current = self._current_parts()
         newest = current[0].last if current else 0
-        return [f"{self.location}/{part.name}" for part in self._parts() if part not in current and part.last < newest]
+        unused = (part for part in _parts_in(self._folder) if part not in current and part.last < newest)
+        return [f"{self.location}/{part.name}" for part in unused]
 
     def _commit(self, changes: DataFrame, token: str | None, replaces: bool) -> None:
-        parts = self._parts()
+        parts = _parts_in(self._folder)
         if any(part.token == token for part in parts):
             return
         number = parts[0].last + 1 if parts else 1
@@ -152,15 +161,9 @@ class ParquetTable:
         ordered.write.parquet(f"{self.location}/{hidden}")
         self._folder.rename_child(hidden, f"{kind}-{first:010}-{last:010}-{token or new_token()}")
 
-    def _parts(self) -> list[_Part]:
-        """All finished folders, the newest first and of those the widest."""
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.children()))
-        parts = (_Part(match[0], int(match[1]), int(match[2]), match[3]) for match in matches)
-        return sorted(parts, key=lambda part: (-part.last, part.first))
-
     def _current_parts(self, before: str | None = None) -> list[_Part]:
         """The folders that together stand for every write once, the newest first."""
-        parts = self._parts()
+        parts = _parts_in(self._folder)
         below = next((part.last for part in parts if part.token == before), math.inf)
         current = []
         for part in parts:
@@ -188,3 +191,10 @@ class ParquetTable:
         same_key = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in self.key)
         overridden = F.expr(f"{same_key} AND old.{WRITE_NUMBER} < new.{WRITE_NUMBER}")
         return changes.alias("old").join(newest.alias("new"), overridden, "left_anti")
+
+
+def _parts_in(folder: Location) -> list[_Part]:
+    """All finished folders of a table, the newest first and of those the widest."""
+    matches = filter(None, map(_PART_NAME.fullmatch, folder.children()))
+    parts = (_Part(match[0], int(match[1]), int(match[2]), match[3]) for match in matches)
+    return sorted(parts, key=lambda part: (-part.last, part.first))

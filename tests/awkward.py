@@ -6,6 +6,7 @@ from short lists, so that the boundary cases of every job really occur.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import random
@@ -50,7 +51,9 @@ class Awkward:
     def tables(self) -> dict[str, list[dict]]:
         """Rows for every landed table."""
         sizes = {"laps": 400, "position": 500, "drivers": 45, "race_control": 120}
-        tables = {TOPIC_TABLES[topic]: self._arrivals(self._record(topic) for _ in range(size)) for topic, size in sizes.items()}
+        tables = {}
+        for topic, size in sizes.items():
+            tables[TOPIC_TABLES[topic]] = self._arrivals(self._record(topic) for _ in range(size))
         tables["topic_records"] = self._arrivals(self._topic_record() for _ in range(1500))
         tables["position_changelog"] = self._arrivals(self._changelog_entry() for _ in range(300))
         tables["api_snapshots"] = self._snapshots()
@@ -124,9 +127,11 @@ class Awkward:
     def _json(self, value) -> str | None:
         if self._chance(0.04):
             return self._random.choice(UNREADABLE)
-        text = json.dumps(value, indent=self._pick([1], 0.8), sort_keys=self._chance(0.3), ensure_ascii=self._chance(0.5))
+        layout = {"indent": self._pick([1], 0.8), "sort_keys": self._chance(0.3), "ensure_ascii": self._chance(0.5)}
+        text = json.dumps(value, **layout)
         if self._chance(0.04):
-            return self._random.choice([text[: self._random.randrange(len(text))], f"[{text}]", f"{text},{text}", f"{text}]"])
+            cut_off = text[: self._random.randrange(len(text))]
+            return self._random.choice([cut_off, f"[{text}]", f"{text},{text}", f"{text}]"])
         return f" {text}\n" if self._chance(0.1) else text
 
     def _topic_record(self) -> dict:
@@ -176,7 +181,7 @@ class Awkward:
         return elements[: len(elements) // 2] if self._chance(0.1) else elements
 
     def _stored_laps(self) -> list[dict]:
-        keys = [(session, car, lap) for session in sorted(set(SESSIONS)) for car in sorted(set(DRIVERS)) for lap in LAP_NUMBERS]
+        keys = list(itertools.product(sorted(set(SESSIONS)), sorted(set(DRIVERS)), LAP_NUMBERS))
         laps = []
         for session, car, lap in self._random.sample(keys, len(keys) * 4 // 5):
             row = {**self._record("drivers"), **self._record("laps"), "position": self._pick([1, 2, 3, 4, 5, 10**9], 0)}

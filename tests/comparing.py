@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame
 from pitwall.definitions import definition
 from pitwall.schemas import LANDED_TABLES
 
+# The jobs with a column whose values are free: the statement for the other columns, and that column.
+PARTLY_DEFINED = {
+    "extract_snapshots_to_topics": ["published_records", "payload"],
+    "race_control_store_job": ["accepted_messages", "id"],
+    "lap_store_upsert": ["upserted_laps", "id"],
+    "control_store_append": ["appended_messages", "id"],
+}
+
 
 def run_sql(data: str, sql: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
@@ -31,6 +39,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
+def records_of(result: DataFrame | pa.Table) -> list[dict]:
+    """The rows as dictionaries, with instants that know their time zone."""
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both sides have the same columns and the same rows equally often. Doubles may differ in their last digits."""
     assert actual.schema.names == expected.schema.names
@@ -40,9 +53,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
 
 
-def assert_as_defined(actual: DataFrame, data: str, name: str) -> None:
-    """The result equals that of the library's plain SQL statement ``name``."""
-    assert_same_rows(actual, run_sql(data, definition(name)))
+def assert_as_defined(actual: DataFrame, data: str, job: str) -> None:
+    """A job's result equals that of its plain SQL statement, in all columns whose values are fixed."""
+    statement, *free_columns = PARTLY_DEFINED.get(job, [job])
+    assert_same_rows(actual.drop(*free_columns), run_sql(data, definition(statement)))
 
 
 def _same_value(got, wanted) -> bool:

@@ -13,17 +13,20 @@ from pitwall.session import build_session
 from tests.awkward import Awkward
 from tests.tables import data_folder
 
+# Thousands of tiny queries never repay the optimising compiler.
+_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:ParallelGCThreads=3"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session in a time zone with daylight saving, on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"{_SHORT_LIVED_JVM} -Dderby.system.home={scratch}",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
