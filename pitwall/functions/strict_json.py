@@ -28,12 +28,12 @@ _QUOTED_INTEGER = r"\A-?[0-9]+\z"
 _QUOTED_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator, so that later filters reuse them.
+def computed_once(costly: Column) -> Column:
+    """A column that later filters reuse. Otherwise they are pushed below it and repeat its work for every mention.
 
-    A filter on an ordinary projection is pushed below it and repeats the work for every mention.
+    The condition always holds. It only makes the column non-deterministic, like ``asNondeterministic`` on a UDF.
     """
-    return rows.select("*", F.inline(F.array(struct_of(**columns))))
+    return F.when(F.expr("spark_partition_id() >= 0"), costly)
 
 
 def with_object(rows: DataFrame, name: str, text: str, fields: Sequence[str], untyped: bool = False) -> DataFrame:
@@ -99,7 +99,7 @@ def finite(number: str) -> Column:
 def _framed(rows: DataFrame, text: str, marker: str, schema: str) -> DataFrame:
     """Add ``_framed``: the text and the marker after it, parsed as a list of two."""
     two_values = F.expr(f"concat('[', {text}, ',{marker}]')")
-    return computed_once(rows, _framed=F.from_json(two_values, f"array<{schema}>", _STANDARD_JSON))
+    return rows.withColumn("_framed", computed_once(F.from_json(two_values, f"array<{schema}>", _STANDARD_JSON)))
 
 
 def _struct(fields: Sequence[str], untyped: bool = False) -> str:

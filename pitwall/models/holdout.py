@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.running import with_row_number
+from pitwall.operators.slices import find_slices
 from pitwall.workspace import materialise
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def session_split(stored: DataFrame) -> DataFrame:
     sessions = materialise(stored.groupBy("session_key").agg(F.min("id").alias("first_id")))
     count = sessions.count()
     training = count * (SESSIONS_PER_HELD_OUT - 1) // SESSIONS_PER_HELD_OUT
-    numbered = with_row_number(sessions, [], ["first_id"], "number")
+    numbered = with_row_number(sessions, [], ["first_id"], "number", find_slices(sessions, [], ["first_id"], count))
     return numbered.select("session_key", (F.col("number") > training).alias("is_held_out"))
 
 

@@ -57,15 +57,16 @@ def _examples(laps: DataFrame) -> DataFrame:
     duration = F.col("lap_duration")
     timed = laps.where(is_timed()).select(*LAP_KEY, "lap_duration")
 
-    def history(car: WindowSpec) -> dict[str, Column]:
+    def nearby(car: WindowSpec) -> dict[str, Column]:
         return {
             "own_pace": clean_pace(duration, car.rangeBetween(1 - PACE_LAPS, 0)),
             "duration_before": F.max(duration).over(car.rangeBetween(-1, -1)),
+            "actual_duration": F.max(duration).over(car.rangeBetween(1, 1)),
         }
 
     # A field has one row per car.
     field = Window.partitionBy("session_key", "lap_number")
-    in_field = with_nearby(timed, CAR, "lap_number", PACE_LAPS - 1, 0, history).withColumns(
+    in_field = with_nearby(timed, CAR, "lap_number", PACE_LAPS - 1, 1, nearby).withColumns(
         {
             "field_pace": F.median("own_pace").over(field),
             "field_duration": F.median(duration).over(field),
@@ -73,16 +74,16 @@ def _examples(laps: DataFrame) -> DataFrame:
         }
     )
     slowest, fastest = F.col("field_pace") * (1 + MAX_GAP_TO_FIELD), F.col("field_pace") * (1 - MAX_GAP_TO_FIELD)
-    known = in_field.select(
+    return in_field.where(F.isnotnull("actual_duration")).select(
         *CAR,
-        (F.col("lap_number").cast("bigint") + 1).alias("lap_number"),
+        (F.col("lap_number") + 1).alias("lap_number"),
+        "actual_duration",
         duration.alias("previous_duration"),
         F.least(slowest, F.greatest(fastest, "own_pace")).alias("pace"),
         band(F.try_divide("field_duration", "field_pace"), FIELD_SLOWDOWNS).alias("field_last_lap"),
         band(F.try_divide("field_before", "field_pace"), FIELD_SLOWDOWNS).alias("field_lap_before"),
         band(F.try_divide(duration, "field_duration"), OWN_SLOWDOWNS).alias("own_last_lap"),
     )
-    return timed.withColumnRenamed("lap_duration", "actual_duration").join(known, LAP_KEY)
 
 
 def _fit(training: DataFrame) -> DataFrame:

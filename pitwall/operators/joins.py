@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.slices import find_slices, fits_one_task
+from pitwall.operators.slices import Slices, find_slices, fits_one_task
 
 MAX_PUSHED_RANGES = 64
-MAX_SALTS = 1024
+MAX_SALTS = 4096
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,28 +20,49 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all its columns. Nulls never match.
+    """The rows that equal some row of ``keys`` in all its columns. Nulls never match."""
+    distinct = keys.distinct() if fits_one_task(rows) else splittable(keys.distinct())
+    return near_keys(rows, keys).join(distinct, keys.columns, "left_semi").select(*rows.columns)
 
-    The ranges of the integer key columns are pushed down as a filter, so that Parquet statistics or a
-    database index skip most of a large table when a small batch is looked up in it.
+
+def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match ``keys``: of a large table, those in the ranges of the integer key columns.
+
+    The ranges reach the scan, so that Parquet statistics or a database index skip most of a table in which
+    a small batch is looked up.
+    """
+    return rows if fits_one_task(rows) else rows.where(_in_key_ranges(keys))
+
+
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """An aggregate that is fit to be joined with skewed rows.
+
+    Adaptive execution splits a crowded join partition only if both sides come straight from a shuffle,
+    which an aggregate on the join keys does not.
     """
-    candidates = rows if fits_one_task(rows) else rows.where(_in_key_ranges(keys))
-    return candidates.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    return aggregated.hint("rebalance")
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
-    """Inner join to a table with one row per key, dealing the rows of crowded keys out by ``salt_by``.
+def salted_join(
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    slices: Slices | None = None,
+) -> DataFrame:
+    """Inner or left join to ``details`` with few rows per key, dealing the rows of crowded keys out by ``salt_by``.
 
-    Spark splits a skewed join by itself, but by default not when an aggregation on the same keys
-    follows. This is for that case.
+    Unlike the splitting of adaptive execution, this works whatever comes before and after the join. Where
+    ``rows`` are costly to compute, pass the ``slices`` of a cheaper ancestor.
     """
-    slices = find_slices(rows, keys, [salt_by])
+    slices = slices or find_slices(rows, keys)
     if not slices.cuts:
-        return rows.join(per_key, list(keys))
-    salts = F.when(slices.is_cut, min(slices.cuts + 1, MAX_SALTS)).otherwise(1)
+        return rows.join(details, list(keys), how)
+    salts = F.when(slices.is_cut, min(slices.most_per_key, MAX_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
-    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"]).drop("_salt")
+    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _in_key_ranges(keys: DataFrame) -> str:

@@ -1,31 +1,58 @@
-"""Exact medians of groups of any size."""
+"""Exact medians of groups of any size.
+
+Spark's ``median`` holds a group's values in one task's memory, so it only gets the
+groups known to be small. Crowded groups are counted by value and ranked slice by slice.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.running import Span, total, with_running
-from pitwall.operators.slices import find_slices
+from pitwall.operators.slices import Slices, find_slices
+from pitwall.workspace import materialise
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per key, the median of the non-null ``value``: for an even count, the mean of the middle two.
-
-    Spark's ``median`` holds a group's values in one task's memory, so it only gets the groups known to be
-    small. Crowded groups are counted by value and ranked slice by slice.
-    """
+    """Per key, the median of the non-null ``value``: for an even count, the mean of the middle two."""
     present = rows.where(F.isnotnull(value))
     slices = find_slices(present, keys, [value])
     of_small = present.where(~slices.is_cut).groupBy(*keys).agg(F.median(value).alias(name))
     if not slices.cuts:
         return of_small
-
     histogram = present.where(slices.is_cut).groupBy(*keys, value).count()
+    return of_small.unionByName(_middle_of(histogram, keys, value, name, slices))
+
+
+def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str, median: str, spread: str) -> DataFrame:
+    """Add the median of the key's values and the median of their distances from it, to rows that have both."""
+    distance = F.abs(F.col(value) - F.col(median))
+    slices = find_slices(rows, keys, [value])
+    group = Window.partitionBy(*keys)
+    centred = rows.where(~slices.is_cut).withColumn(median, F.median(value).over(group))
+    of_small = centred.withColumn(spread, F.median(distance).over(group))
+    if not slices.cuts:
+        return of_small
+
+    # Both broadcasts have one row per crowded key, and there are no more of those than cuts.
+    crowded = rows.where(slices.is_cut)
+    values = materialise(crowded.groupBy(*keys, value).count())
+    medians = F.broadcast(_middle_of(values, keys, value, median, slices))
+    by_distance = values.join(medians, list(keys)).groupBy(*keys, median, distance.alias("_distance"))
+    distances = materialise(by_distance.agg(F.sum("count").alias("count")))
+    spreads = F.broadcast(_middle_of(distances, [*keys, median], "_distance", spread))
+    return of_small.unionByName(crowded.join(spreads, list(keys)))
+
+
+def _middle_of(
+    histogram: DataFrame, keys: Sequence[str], value: str, name: str, slices: Slices | None = None
+) -> DataFrame:
+    """Per key, the median of distinct values that each come with their ``count``."""
     count = F.col("count")
     sides = {"below": total(count, Span.BEFORE), "above": total(count, Span.AFTER)}
     ranked = with_running(histogram, keys, [value], slices, **sides)
     middle = ranked.where(F.abs(F.zeroifnull("below") - F.zeroifnull("above")) <= count)
-    return of_small.unionByName(middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name)))
+    return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))

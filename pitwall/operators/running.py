@@ -17,9 +17,8 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitwall.operators.slices import Slices, find_slices
+from pitwall.operators.slices import SLICE, Slices, find_slices
 
-_SLICE = "_slice"
 _CARRIED = "_carried"
 
 
@@ -74,7 +73,7 @@ def nearest(value: Column, span: Span = Span.THROUGH) -> Running:
         value,
         span,
         lambda values: F.last(values, ignorenulls=True),
-        lambda values, place: closest(values, F.when(values.isNotNull(), place)),
+        lambda values, place: closest(values, F.when(F.isnotnull(values), place)),
     )
 
 
@@ -91,11 +90,11 @@ def with_running(
     if not slices.cuts:
         return _scan(valued, keys, order, aggregates)
 
-    sliced = valued.withColumn(_SLICE, slices.number)
+    sliced = slices.numbered(valued)
     carried = _carried_into_slices(sliced.where(slices.is_cut), keys, order, aggregates)
     seeded = sliced.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
-    scanned = _scan(seeded, [*keys, _SLICE], order, aggregates, leading=[F.desc(_CARRIED)])
-    return scanned.where(F.isnull(_CARRIED)).drop(_SLICE, _CARRIED)
+    scanned = _scan(seeded, [*keys, SLICE], order, aggregates, leading=[F.desc(_CARRIED)])
+    return scanned.where(F.isnull(_CARRIED)).drop(SLICE, _CARRIED)
 
 
 def with_row_number(
@@ -121,11 +120,11 @@ def _carried_into_slices(
 ) -> DataFrame:
     """One row per slice, holding what the other slices of its key add up to."""
     place = F.struct(*order)
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
+    summaries = sliced.groupBy(*keys, SLICE).agg(
         *(running.summarise(name, place).alias(name) for name, running in aggregates.items())
     )
     without_own_slice = {
         name: replace(running, span=Span.BEFORE) if running.span is Span.THROUGH else running
         for name, running in aggregates.items()
     }
-    return _scan(summaries, keys, [_SLICE], without_own_slice)
+    return _scan(summaries, keys, [SLICE], without_own_slice)

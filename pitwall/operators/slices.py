@@ -7,82 +7,129 @@ results never depend on where the cuts fall.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from pitwall.parallel import estimated_bytes
+from pitwall.parallel import largest_input_bytes
+from pitwall.workspace import cached
 
+SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.pitwall.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
+CROWDED_SHARE_SETTING = "spark.pitwall.crowdedShare"
 MAX_CUTS = 2**15
 
+# Cutting takes two more passes over the rows, which a few slices do not repay.
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 8
-_BYTES_PER_ROW = 16
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_STORED_BYTES_PER_ROW = 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-@dataclass(frozen=True)
-class Slices:
-    """How rows are cut: ``is_cut`` holds for all rows of a crowded key, and ``number`` rises along its order.
-
-    Both are expressions over the key and order columns, so they also fit rows derived from the
-    sampled ones, and keys that subdivide the sampled keys.
-    """
-
-    cuts: int
-    is_cut: Column
-    number: Column
+class Cut(NamedTuple):
+    """The ``point`` at which a slice starts, as JSON of the key and order columns, and the hash of its key."""
 
+    key_hash: int
+    point: str
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether ``rows`` are known to be no larger than about one slice, so that no key among them can be crowded."""
-    return estimated_bytes(rows) <= _slice_rows(rows) * _BYTES_PER_ROW
 
+@dataclass(frozen=True)
+class Slices:
+    """The ascending ``cuts`` of all crowded keys; without any, every key fits into one task.
 
-def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-    """Cut every key that holds more than one slice of rows.
+    They also fit rows that are derived from the sampled ones, and keys that subdivide the sampled keys.
+    """
 
-    A slice aims at ``spark.pitwall.sliceRows`` rows, or more where that would take over ``MAX_CUTS``
-    cuts. This samples the key and order columns right away, and collects nothing but the cuts.
+    keys: Sequence[str]
+    point_type: StructType
+    cuts: Sequence[Cut] = ()
+
+    @property
+    def key_hash(self) -> str:
+        """The SQL for the hash of a row's key, whatever the width of its integers."""
+        typed = (f"try_cast(`{key}` AS {self.point_type[key].dataType.simpleString()})" for key in self.keys)
+        return f"xxhash64({', '.join(['0', *typed])})"
+
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row has a crowded key."""
+        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut.key_hash for cut in self.cuts}))
+        return F.expr(f"{self.key_hash} IN ({hashes})" if hashes else "false")
+
+    @property
+    def most_per_key(self) -> int:
+        """The number of slices of the most crowded key."""
+        return 1 + max(Counter(cut.key_hash for cut in self.cuts).values(), default=0)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``, which rises along the order of a crowded key and is 0 for all other keys.
+
+        It is found by binary search. Each step is a projection over one level of the search tree, so that
+        the search runs in generated code and the plan holds every cut once.
+        """
+        node, point = F.col(SLICE), F.when(self.is_cut, F.struct(*self.point_type.names))
+        searched = rows.withColumns({"_point": point, SLICE: F.lit(0)})
+        for height in reversed(range(len(self.cuts).bit_length())):
+            level = ",".join(cut.point for cut in self.cuts[2**height - 1 :: 2 ** (height + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{level}]"), ArrayType(self.point_type), _EXACT_TIMES), node)
+            searched = searched.withColumn(SLICE, node * 2 + F.when(F.col("_point") >= pivot, 1).otherwise(0))
+        return searched.drop("_point")
+
+
+def fits_one_task(rows: DataFrame, row_count: int | None = None) -> bool:
+    """Whether ``rows`` are too few for any key to be crowded, going by their count or by the size of their inputs."""
+    if row_count is None:
+        row_count = largest_input_bytes(rows) // _STORED_BYTES_PER_ROW
+    return row_count <= _SLICES_PER_TASK * _slice_rows(rows)
+
+
+def find_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
+) -> Slices:
+    """Cut every crowded key. Pass the ``row_count`` if it is known.
+
+    A key is crowded if it has more than a slice of rows and would fill an average shuffle partition alone,
+    or holds more than ``spark.pitwall.crowdedShare`` of the rows if that is set. A slice aims at
+    ``spark.pitwall.sliceRows`` rows, or more where that would take over ``MAX_CUTS`` cuts. This samples the
+    key and order columns right away, and collects nothing but the cuts.
     """
-    uncut = Slices(0, F.lit(False), F.lit(0))
-    if fits_one_task(rows):
+    points = rows.select(*keys, *order)
+    uncut = Slices(keys, points.schema)
+    if fits_one_task(rows, row_count):
         return uncut
 
     slice_rows = _slice_rows(rows)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    points = rows.select(*keys, *order)
-    point = F.struct(*keys, *order)
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    count, cuts, cut_keys = (
-        points.sample(stride / slice_rows, seed=0)
-        .orderBy(F.rand(seed=1))
-        .limit(MAX_CUTS * stride)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_place") % stride == 0)
-        .agg(F.count("*"), F.to_json(F.collect_list(point), _EXACT_TIMES), F.collect_set(key_hash))
-        .first()
-    )
-    if count == 0:
-        return uncut
-    sorted_cuts = F.sort_array(F.from_json(F.lit(cuts), ArrayType(points.schema), _EXACT_TIMES))
-    is_cut = key_hash.isin(cut_keys)
-    return Slices(count, is_cut, F.when(is_cut, _count_at_most(sorted_cuts, count, point)).otherwise(0))
+    with cached(points.sample(stride / slice_rows, seed=0)) as sample:
+        drawn, size = _at_most(sample, MAX_CUTS * stride)
+        key = Window.partitionBy(*keys)
+        is_crowded = F.count("*").over(key) > _crowded_share(rows) * size
+        ends_stride = F.row_number().over(key.orderBy(*points.columns)) % stride == 0
+        starts = drawn.withColumn("_is_start", is_crowded & ends_stride).where("_is_start")
+        point = F.to_json(F.struct(*points.columns), _EXACT_TIMES)
+        cuts = starts.orderBy(*points.columns).select(F.expr(uncut.key_hash), point).take(MAX_CUTS)
+    return Slices(keys, points.schema, [Cut(*cut) for cut in cuts])
 
 
 def _slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
+def _crowded_share(rows: DataFrame) -> float:
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return float(spark.conf.get(CROWDED_SHARE_SETTING, str(1 / tasks)))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
 
-    steps = [2**power for power in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _at_most(sample: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """A fair part of a sample, and its size. It is thinned where it lies, so the task that draws it gets few rows."""
+    count = sample.count()
+    if count <= size:
+        return sample, count
+    return sample.sample(min(2 * size / count, 1.0), seed=1).orderBy(F.rand(seed=2)).limit(size), size

@@ -13,22 +13,25 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _LEAST_BYTES_PER_TASK = 64 * 2**10
-_ROW_GROUP_BYTES = 32 * 2**20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's estimate of the size of ``rows``. It costs no job, and is huge where the size is unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def largest_input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table, cache or checkpoint that ``rows`` read. It costs no job, and is huge if unknown.
+
+    The optimiser's estimate for the rows themselves will not do: behind a generator it can be far too low.
+    """
+    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that may have fewer Parquet row groups than there are cores. Large ones pass unshuffled.
+    """Deal out a scan that has fewer partitions than there are cores. Larger ones pass unshuffled.
 
-    JSON compresses so well that one row group can hold minutes of parsing.
+    JSON compresses so well that one small file can hold minutes of parsing.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, largest_input_bytes(rows) // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and tasks > rows.rdd.getNumPartitions() else rows
 
 
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

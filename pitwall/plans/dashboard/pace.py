@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.values import duration_ms, is_timed, name_key
 from pitwall.operators.joins import salted_join
-from pitwall.operators.median import exact_medians
+from pitwall.operators.median import exact_medians, with_median_and_spread
 from pitwall.operators.nearby import with_nearby
 from pitwall.operators.running import Span, least, with_running
 from pitwall.operators.slices import find_slices
 from pitwall.schemas import CAR, LAP_KEY
 from pitwall.sources.tables import read_table
-from pitwall.workspace import materialise
 
 ROLLING_LAPS = 5
 OUTLIER_SPREADS = 5
@@ -122,12 +121,9 @@ def team_pace_comparison(spark: SparkSession, data: str) -> DataFrame:
 
 def outliers(laps: DataFrame) -> DataFrame:
     """The laps further from their session's median than ``OUTLIER_SPREADS`` median absolute deviations."""
-    session = ["session_key"]
     timed = laps.where(is_timed()).select("id", *LAP_KEY, duration_ms().alias("duration_ms"))
-    centred = timed.join(materialise(exact_medians(timed, session, "duration_ms", "median_ms")), session)
-    centred = centred.withColumn("distance", F.abs(F.col("duration_ms") - F.col("median_ms")))
-    spreads = exact_medians(centred, session, "distance", "spread_ms").where(F.col("spread_ms") > 0)
-    far = centred.join(spreads, session).where(F.col("distance") > OUTLIER_SPREADS * F.col("spread_ms"))
+    measured = with_median_and_spread(timed, ["session_key"], "duration_ms", "median_ms", "spread_ms")
+    far = measured.where(f"spread_ms > 0 AND abs(duration_ms - median_ms) > {OUTLIER_SPREADS} * spread_ms")
     direction = F.when(F.col("duration_ms") > F.col("median_ms"), "slow").otherwise("fast")
     return far.select("id", *LAP_KEY, "duration_ms", "median_ms", "spread_ms", direction.alias("direction"))
 
@@ -154,11 +150,11 @@ def pace_trends(laps: DataFrame) -> DataFrame:
         (F.min(lap) - F.avg(lap)).alias("to_first"),
         (F.max(lap) - F.avg(lap)).alias("to_last"),
     )
-    slope = F.when(F.abs("slope") >= FLAT_SLOPE, F.col("slope")).otherwise(0.0)
+    slope = F.col("slope")
     return fits.where(F.col("laps_used") >= MIN_FIT_LAPS).select(
         *CAR,
         "laps_used",
-        slope.alias("seconds_per_lap"),
+        F.when(F.abs(slope) >= FLAT_SLOPE, slope).otherwise(0.0).alias("seconds_per_lap"),
         (F.col("mean") + slope * F.col("to_first")).alias("fitted_first"),
         (F.col("mean") + slope * F.col("to_last")).alias("fitted_last"),
     )

@@ -6,13 +6,15 @@ however many laps the session has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitwall.functions.times import millis_between
 from pitwall.operators.latest import latest
+from pitwall.operators.nearby import with_nearby
 from pitwall.schemas import CAR, DRIVER_DETAILS, LAP_KEY
 from pitwall.sources.tables import read_table
+from pitwall.workspace import materialise
 
 _FIELD_ON_LAP = ["session_key", "lap_number"]
 
@@ -67,16 +69,22 @@ def race_trace(spark: SparkSession, data: str) -> DataFrame:
 def passes(laps: DataFrame) -> DataFrame:
     """Every two cars whose order by position is strictly reversed from one lap to the next.
 
-    Two cars can only swap if the places that they move through overlap. So cars meet on those places
-    instead of being paired with the whole field, and the work follows the number of passes.
+    Cars are never paired with the whole field. In every pass, either the passed car ends on a place that the
+    other climbed through, or the passing car starts on a place that the other fell through. Each such place
+    names one candidate, and a field moves through at most twice as many places as it has passes.
     """
-    moves = _moves(laps).withColumn("place", F.explode(F.sequence("from_place", "to_place")))
-    moves = moves.select(*_FIELD_ON_LAP, "place", F.struct("*").alias("move"))
-    passing, passed = (moves.withColumnRenamed("move", car) for car in ("passing", "passed"))
+    moves = materialise(_moves(laps).where("passes_someone OR is_passed"))
+
+    def meeting(role: str, involved: str, places: str) -> DataFrame:
+        return moves.where(involved).selectExpr(*_FIELD_ON_LAP, f"explode({places}) AS place", f"struct(*) AS {role}")
+
+    # Places in the earlier order are negated, to tell them from those in the later one.
+    climbed_through = "if(to_place < from_place, sequence(to_place + 1, from_place), array())"
+    fell_through = "if(to_place > from_place + 1, sequence(-from_place - 1, 1 - to_place), array())"
+    passing = meeting("passing", "passes_someone", f"concat(array(-from_place), {climbed_through})")
+    passed = meeting("passed", "is_passed", f"concat(array(to_place), {fell_through})")
     met = passing.join(passed, [*_FIELD_ON_LAP, "place"])
-    swapped = F.expr("passing.from_position > passed.from_position AND passing.to_position < passed.to_position")
-    first_shared_place = F.greatest(*(F.least(f"{car}.from_place", f"{car}.to_place") for car in ("passing", "passed")))
-    return met.where(swapped & (F.col("place") == first_shared_place)).select(
+    return met.where("passing.from_place > passed.from_place AND passing.to_place < passed.to_place").select(
         *_FIELD_ON_LAP,
         F.col("passing.driver_number").alias("passing_driver"),
         F.col("passed.driver_number").alias("passed_driver"),
@@ -90,14 +98,24 @@ def overtakes(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _moves(laps: DataFrame) -> DataFrame:
-    """Each car's positions on a lap and the one before, and its places: gapless ranks among such cars."""
-    next_lap = (F.col("lap_number").cast("bigint") + 1).alias("lap_number")
-    before = laps.select(*CAR, next_lap, F.col("position").alias("from_position"))
-    moves = laps.select(*LAP_KEY, "date_start", F.col("position").alias("to_position")).join(before, LAP_KEY)
-    field = Window.partitionBy(*_FIELD_ON_LAP)
+    """Each car's positions on a lap and the one before, and its places: gapless ranks among such cars.
+
+    Cars that share a position are placed by their other position, so that only strict swaps reverse places.
+    """
+
+    def lap_before(car: WindowSpec) -> dict[str, Column]:
+        return {"from_position": F.max("to_position").over(car.rangeBetween(-1, -1))}
+
+    starts = laps.select(*LAP_KEY, "date_start", F.col("position").alias("to_position"))
+    moves = with_nearby(starts, CAR, "lap_number", 1, 0, lap_before).where(F.isnotnull("from_position"))
+    field = Window.partitionBy(*_FIELD_ON_LAP).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = field.orderBy("from_position", "to_position", "driver_number")
+    later = field.orderBy("to_position", "from_position", "driver_number")
     return moves.withColumns(
         {
-            "from_place": F.row_number().over(field.orderBy("from_position", "to_position", "driver_number")),
-            "to_place": F.row_number().over(field.orderBy("to_position", "from_position", "driver_number")),
+            "from_place": F.row_number().over(earlier),
+            "to_place": F.row_number().over(later),
+            "passes_someone": F.max("to_position").over(earlier) > F.col("to_position"),
+            "is_passed": F.max("from_position").over(later) > F.col("from_position"),
         }
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import times
 from pitwall.functions.values import all_present
 from pitwall.operators.latest import changed_rows, latest
+from pitwall.operators.running import with_row_number
 from pitwall.parallel import spread
 from pitwall.plans.timing.enrichment import enrich_laps
 from pitwall.schemas import CAR, ENRICHED_LAP_FIELDS, LAP_FIELDS, LAP_KEY, LAP_VALUES, Envelope
@@ -68,13 +69,13 @@ def snapshot_poll_counts(spark: SparkSession, data: str) -> DataFrame:
 def announce_sessions(snapshots: DataFrame, location: str) -> DataFrame:
     """Write a control record for each change of a feed's session, and return the records."""
     polls = materialise(polled.summarise_polls(snapshots.where(F.col("endpoint") == polled.SESSION_ENDPOINT)))
-    starts = polled.with_session_starts(polls, polled.feed_slices(polls)).where("starts_session")
-    first_seen = polls.groupBy(*FEED, "session_key").agg(F.min("snapshot_id").alias("first_seen"))
-    events = starts.join(first_seen, [*FEED, "session_key"], "left").select(
+    slices = polled.feed_slices(polls)
+    starts = polled.with_session_starts(polls, slices).where("starts_session")
+    events = with_row_number(starts, [*FEED, "session_key"], POLL_ORDER, "turn", slices).select(
         *("snapshot_id", "feed_id", "fetched_at"),
         F.lit(NEW_SESSION).alias("action"),
         *("session_key", "previous_session_key"),
-        F.coalesce(F.col("first_seen") < F.col("snapshot_id"), F.lit(False)).alias("seen_before"),
+        F.expr("session_key IS NOT NULL AND turn > 1").alias("seen_before"),
     )
     return publish(as_session_announcements(events), location)
 

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.strict_json import as_number, as_quoted_number, as_text, is_numeric, json_object, with_object
-from pitwall.functions.times import is_valid_time, millisecond_text
+from pitwall.functions.times import millisecond_text
+from pitwall.functions.values import all_present
 from pitwall.operators.joins import stack
 from pitwall.parallel import spread
-from pitwall.schemas import CAR, COLUMN_TYPES, TIMESTAMP, TOPIC_FIELDS, TOPIC_TABLES, TOPIC_TIME
+from pitwall.schemas import CAR, COLUMN_TYPES, TOPIC_FIELDS, TOPIC_TABLES, TOPIC_TIME
 from pitwall.sinks.topics import json_members, publish
 from pitwall.sources.tables import read_table
-from pitwall.sources.topics import DATA_TOPICS, fields_of, is_declared, with_event_time
+from pitwall.sources.topics import DATA_TOPICS, decode_topics, decoded_column, fields_of, is_declared, with_event_time
 from pitwall.workspace import new_folder
 
 FIELD_STATES = ["unreadable", "missing", "explicit_null", "valid", "invalid"]
@@ -29,8 +30,8 @@ def decode_leniently(records: DataFrame) -> DataFrame:
         strict[field] = F.when(is_declared(field), as_number(value, data_type))
         quoted[f"quoted_{field}"] = F.when(is_declared(field) & F.isnull(field), as_quoted_number(value, data_type))
     time_text = as_text("if(topic = 'laps', record.date_start, record.date)")
-    readable = _with_members(records, topics).where(F.isnotnull("record"))
-    decoded = readable.withColumns({**strict, "time_text": time_text}).withColumns(quoted)
+    parsed = with_object(_of_topics(records, topics), "record", "payload", fields_of(topics), untyped=True)
+    decoded = parsed.where(F.isnotnull("record")).withColumns({**strict, "time_text": time_text}).withColumns(quoted)
 
     def recovered(*fields: str) -> list[str]:
         return [f"coalesce({field}, quoted_{field}) AS {field}" for field in fields]
@@ -54,9 +55,14 @@ def field_quality(records: DataFrame) -> DataFrame:
     """Count per topic and declared field how many records fall into each of ``FIELD_STATES``."""
     fields = fields_of(DATA_TOPICS)
     # Records show few patterns of states, so counting patterns first leaves little to unpivot.
-    states = [_field_state(field).alias(field) for field in fields]
-    patterns = _with_members(records, DATA_TOPICS).groupBy("topic", *states).count()
-    by_field = patterns.unpivot(["topic", "count"], fields, "field_name", "state").where(F.isnotnull("state"))
+    states = F.when(F.isnotnull("members"), F.array(*map(_member_state, fields))).alias("states")
+    decoded = _with_members(decode_topics(_of_topics(records, DATA_TOPICS)))
+    patterns = decoded.groupBy("topic", "is_readable", states).count()
+    declared = F.coalesce(*(F.when(F.col("topic") == topic, F.lit(own)) for topic, own in TOPIC_FIELDS.items()))
+    noted = F.get("states", F.array_position(F.lit(fields), F.col("field_name")).cast("int") - 1)
+    by_field = patterns.withColumn("field_name", F.explode(declared)).withColumn(
+        "state", F.when(F.col("is_readable"), F.coalesce(noted, F.lit("valid"))).otherwise("unreadable")
+    )
     return by_field.groupBy("topic", "field_name").agg(
         F.sum("count").alias("records"),
         *(F.sum(F.when(F.col("state") == state, F.col("count")).otherwise(0)).alias(state) for state in FIELD_STATES),
@@ -95,25 +101,25 @@ def encode_topic_records(spark: SparkSession, data: str) -> DataFrame:
     return publish(encode_records(tables), new_folder(spark, "encoded-topics")).drop("arrived_at")
 
 
-def _with_members(records: DataFrame, topics: Sequence[str]) -> DataFrame:
-    own = spread(records.where(F.col("topic").isin(*topics)))
-    return with_object(own, "record", "payload", fields_of(topics), untyped=True)
+def _of_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
+    return spread(records.where(F.col("topic").isin(*topics)))
+
+
+def _with_members(decoded: DataFrame) -> DataFrame:
+    """Add the untyped ``members`` of the few readable records in which decoding left a null."""
+    is_complete = (
+        F.when(F.col("topic") == topic, all_present(*map(decoded_column, own))) for topic, own in TOPIC_FIELDS.items()
+    )
+    doubtful = decoded.withColumn("payload", F.when(~F.coalesce(*is_complete), F.col("payload")))
+    return with_object(doubtful, "members", "payload", fields_of(DATA_TOPICS), untyped=True)
 
 
-def _field_state(field: str) -> Column:
-    """The field's state in the struct ``record``, or null if the record's topic does not declare it."""
-    value = f"record.{field}"
-    if is_numeric(field):
-        is_valid = F.isnotnull(as_number(value, COLUMN_TYPES[field]))
-    elif COLUMN_TYPES[field] == TIMESTAMP:
-        is_valid = is_valid_time(f"string({value})")
-    else:
-        is_valid = F.isnotnull(as_text(value))
-    absence = F.expr(
+def _member_state(field: str) -> Column:
+    return F.expr(
         f"""CASE
-            WHEN record IS NULL THEN 'unreadable'
-            WHEN {value} IS NULL THEN 'missing'
-            WHEN is_variant_null({value}) THEN 'explicit_null'
+            WHEN {decoded_column(field)} IS NOT NULL THEN 'valid'
+            WHEN members.{field} IS NULL THEN 'missing'
+            WHEN is_variant_null(members.{field}) THEN 'explicit_null'
+            ELSE 'invalid'
         END"""
     )
-    return F.when(is_declared(field), F.coalesce(absence, F.when(is_valid, "valid"), F.lit("invalid")))

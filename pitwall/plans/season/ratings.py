@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.values import name_key
@@ -28,6 +28,7 @@ TOLERANCE = 1e-11
 MAX_VECTOR_LENGTH = 100_000
 
 _MAX_PASSES = math.ceil(math.log(TOLERANCE, DAMPING))
+_BEHIND, _AHEAD = "DESC", "ASC"
 
 
 def strength_ratings(laps: DataFrame, max_vector_length: int = MAX_VECTOR_LENGTH) -> DataFrame:
@@ -36,15 +37,14 @@ def strength_ratings(laps: DataFrame, max_vector_length: int = MAX_VECTOR_LENGTH
     The base rating and that of unbeaten drivers are both shared evenly. So it is enough to solve
     ``strength = 1 + DAMPING * received(strength)`` and to scale the solution.
     """
-    with cached(_finishers(laps)) as finishers:
-        records = finishers.withColumns({"wins": _of_rivals("1", behind=True), "losses": _of_rivals("1", behind=False)})
-        totals = records.groupBy("driver").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
-        drivers = materialise(with_row_number(materialise(totals.where("wins + losses > 0")), [], ["driver"], "slot"))
-        count = drivers.count()
-        entrants = finishers.join(drivers, "driver").select("session_key", "position", "driver", "slot", "losses")
-        solve = _solve_as_vector if 0 < count <= max_vector_length else _solve_as_table
-        with cached(entrants.repartition("session_key")) as by_session:
-            solved = solve(by_session, drivers, count)
+    finishers = materialise(_finishers(laps))
+    totals = finishers.groupBy("driver").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    drivers = materialise(with_row_number(totals.where("wins + losses > 0"), [], ["driver"], "slot"))
+    count = drivers.count()
+    entrants = finishers.drop("wins", "losses").join(drivers, "driver").drop("driver", "wins")
+    solve = _solve_as_vector if 0 < count <= max_vector_length else _solve_as_table
+    with cached(entrants.repartition("session_key")) as by_session:
+        solved = solve(by_session, drivers, count)
     total = solved.agg(F.sum("strength")).scalar()
     return solved.select("driver", "wins", "losses", (F.col("strength") / total).alias("rating"))
 
@@ -55,22 +55,29 @@ def driver_strength_ratings(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _finishers(laps: DataFrame) -> DataFrame:
-    """Each named car's position on its last lap."""
+    """Each named car's last position, its wins and losses, and how many cars of its own driver are behind it."""
     last_laps = latest(laps.select(*LAP_KEY, "position", "name_acronym"), CAR, ["lap_number"])
-    return last_laps.select("session_key", "position", name_key("name_acronym").alias("driver")).where("driver != ''")
+    cars = last_laps.select("session_key", "position", name_key("name_acronym").alias("driver")).where("driver != ''")
+    own_behind, own_ahead = (_sum_beyond("1", side, "session_key, driver") for side in (_BEHIND, _AHEAD))
+    return cars.withColumns(
+        {
+            "wins": _sum_beyond("1", _BEHIND) - own_behind,
+            "losses": _sum_beyond("1", _AHEAD) - own_ahead,
+            "own_behind": own_behind,
+        }
+    )
 
 
-def _of_rivals(value: str, behind: bool) -> Column:
-    """The sum of ``value`` over the session's cars of other drivers that finished behind, or else ahead."""
-    beyond = f"ORDER BY bigint(position) {'DESC' if behind else ''} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    of_all = f"sum({value}) OVER (PARTITION BY session_key {beyond})"
-    of_own = f"sum({value}) OVER (PARTITION BY session_key, driver {beyond})"
-    return F.expr(f"zeroifnull({of_all}) - zeroifnull({of_own})")
+def _sum_beyond(value: str, side: str, among: str = "session_key") -> Column:
+    """The sum of ``value`` over the cars that finished strictly to one side. A session has one row per car."""
+    beyond = f"PARTITION BY {among} ORDER BY bigint(position) {side} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return F.expr(f"zeroifnull(sum({value}) OVER ({beyond}))")
 
 
 def _received(entrants: DataFrame) -> DataFrame:
     """What each slot receives if every driver splits its ``strength`` over its losses."""
-    per_car = entrants.withColumn("received", _of_rivals("try_divide(strength, losses)", behind=True))
+    shares = entrants.selectExpr("*", "zeroifnull(try_divide(strength, losses)) AS share")
+    per_car = shares.withColumn("received", _sum_beyond("share", _BEHIND) - F.expr("own_behind * share"))
     return per_car.groupBy("slot").agg(F.sum("received").alias("received"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.values import differs
-from pitwall.operators.joins import stack
+from pitwall.operators.joins import salted_join, stack
 from pitwall.parallel import together
 from pitwall.plans.timing.enrichment import current_drivers, enrich_laps
 from pitwall.schemas import CAR, DRIVER_DETAILS, ENRICHED_LAP_FIELDS, LANDED, LAP_KEY, MESSAGE_FIELDS, schema_of
@@ -104,7 +104,7 @@ def correct_drivers(store: LapStore, drivers: DataFrame) -> DataFrame:
     """Give stored laps their car's last acceptable driver details. Returns the changed laps and their ``previous``."""
     stored = store.table.read().withColumn("previous", F.struct(*DRIVER_DETAILS)).drop(*DRIVER_DETAILS)
     details = current_drivers(_accepted("drivers", drivers)).select(*CAR, *DRIVER_DETAILS)
-    corrected = materialise(stored.join(details, CAR).where(differs(DRIVER_DETAILS, "previous")))
+    corrected = materialise(salted_join(stored, details, CAR, "id").where(differs(DRIVER_DETAILS, "previous")))
     store.table.write(corrected)
     return corrected
 

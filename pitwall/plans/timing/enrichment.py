@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.values import all_present
 from pitwall.operators.asof import asof_join
+from pitwall.operators.joins import salted_join
 from pitwall.operators.latest import latest
+from pitwall.operators.slices import find_slices
 from pitwall.schemas import CAR, DRIVER_DETAILS, ENRICHED_LAP_FIELDS, LANDED, LAP_FIELDS, LAP_KEY, Envelope
 from pitwall.sources.tables import read_table
 
@@ -39,7 +41,8 @@ def enrich_laps(laps: DataFrame, positions: DataFrame, drivers: DataFrame, envel
     placed = with_start_report(records, positions, envelope=envelope).select(*records.columns, "version.position")
     current = latest(placed.where(F.isnotnull("position")), [*car, "lap_number"], envelope.arrival)
     details = current_drivers(drivers, envelope).drop(*envelope.arrival)
-    return current.join(details, car, "left").select(*ENRICHED_LAP_FIELDS, *envelope.columns)
+    named = salted_join(current, details, car, "lap_number", "left", find_slices(records, car))
+    return named.select(*ENRICHED_LAP_FIELDS, *envelope.columns)
 
 
 def enriched_laps(spark: SparkSession, data: str) -> DataFrame:
@@ -68,7 +71,8 @@ def laps_with_drivers(spark: SparkSession, data: str) -> DataFrame:
     own_names = {"ingest_seq": "driver_seq", "arrived_at": "named_at"}
     drivers = read_table(spark, data, "drivers").withColumnsRenamed(own_names)
     came_later = (F.col("named_at") > F.col("arrived_at")).alias("driver_came_later")
-    return laps.join(drivers, CAR, "left").select("lap_seq", "driver_seq", *LAP_FIELDS, *DRIVER_DETAILS, came_later)
+    pairs = salted_join(laps, drivers, CAR, "lap_seq", "left")
+    return pairs.select("lap_seq", "driver_seq", *LAP_FIELDS, *DRIVER_DETAILS, came_later)
 
 
 def enrichment_coverage(laps: DataFrame, positions: DataFrame, drivers: DataFrame) -> DataFrame:

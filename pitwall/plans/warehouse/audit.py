@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import matching, stack
+from pitwall.operators.joins import matching, salted_join, stack
 from pitwall.operators.running import Span, least, with_running
+from pitwall.operators.slices import find_slices
 from pitwall.plans.warehouse.served import read_served
 from pitwall.sinks.warehouse import side_by_side
 from pitwall.sources.store import read_store
@@ -47,20 +48,28 @@ def served_sessions(*served: DataFrame) -> DataFrame:
     return stack(rows.select("session_key") for rows in served).distinct()
 
 
-def compare_ids(stored: DataFrame, served: DataFrame) -> DataFrame:
-    """One row per id on either side, with its ``status``, which is null where both sides agree."""
+def compare_ids(served: DataFrame, stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """One row per id that is served or ``expected``, with its ``status``, which is null where all is well.
+
+    ``stored`` holds at least the rows of the served ids, and ``expected`` the stored rows that should be served.
+    """
     values = F.struct(*served.columns)
     truth = stored.to(served.schema).select("id", values.alias("stored"))
     copies = served.groupBy("id", values.alias("served")).count()
-    is_stale = F.isnotnull("stored") & (F.col("stored") != F.col("served"))
+    compared = salted_join(copies, truth, ["id"], "served", "left", find_slices(served, ["id"])).selectExpr(
+        "id",
+        "stored.session_key AS stored_session",
+        "served.session_key AS served_session",
+        "count AS served_copies",
+        "if(stored != served, count, 0) AS stale_copies",
+    )
     ids = (
-        truth.join(copies, "id", "full")
+        stack([compared, expected.selectExpr("id", "session_key AS stored_session")])
         .groupBy("id")
         .agg(
-            F.coalesce(F.min("stored.session_key"), F.min("served.session_key")).alias("session_key"),
-            F.bool_or(F.isnotnull("stored")).alias("is_stored"),
-            F.zeroifnull(F.sum("count")).alias("served_copies"),
-            F.zeroifnull(F.sum(F.when(is_stale, F.col("count")))).alias("stale_copies"),
+            F.coalesce(F.min("stored_session"), F.min("served_session")).alias("session_key"),
+            F.bool_or(F.isnotnull("stored_session")).alias("is_stored"),
+            *(F.zeroifnull(F.sum(count)).alias(count) for count in ("served_copies", "stale_copies")),
         )
     )
     status = (
@@ -77,9 +86,9 @@ def reconcile(stored: Tables, served: Tables) -> DataFrame:
     sessions = served_sessions(*served.values())
 
     def findings(name: str) -> DataFrame:
-        of_other_sessions = stored[name].join(sessions, "session_key", "left_anti")
-        expected = stack([matching(stored[name], sessions), of_other_sessions.join(served[name], "id", "left_semi")])
-        return compare_ids(expected, served[name]).select(F.lit(name).alias("table_name"), "*")
+        originals = matching(stored[name], served[name].select("id"))
+        compared = compare_ids(served[name], originals, expected=matching(stored[name], sessions))
+        return compared.select(F.lit(name).alias("table_name"), "*")
 
     return stack(map(findings, served)).where(F.isnotnull("status"))
 

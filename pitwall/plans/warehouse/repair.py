@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import matching, stack
+from pitwall.operators.joins import matching, salted_join, stack
 from pitwall.parallel import for_each
 from pitwall.plans.warehouse.audit import DOUBLED, MISSING, STALE, Tables, compare_ids, served_sessions
 from pitwall.plans.warehouse.served import copy_served
@@ -40,7 +40,7 @@ def fill_holes(warehouse: Warehouse, stored: Tables) -> DataFrame:
         token = new_token()
         warehouse[name].write(matching(stored[name], sessions).join(served[name], "id", "left_anti"), token)
         cursors = served[name].groupBy("session_key").agg(F.max("id").alias("cursor"))
-        return warehouse[name].written(token).join(cursors, "session_key", "left")
+        return salted_join(warehouse[name].written(token), cursors, ["session_key"], "id", "left")
 
     inserted = side_by_side(for_each(sessions.sparkSession, fill, warehouse))
     return inserted.withColumn("below_cursor", F.coalesce(F.col("id") < F.col("cursor"), F.lit(False))).drop("cursor")
@@ -62,8 +62,8 @@ class Merge(NamedTuple):
 def merge_revisions(table: ParquetTable, stored: DataFrame) -> Merge:
     """Make a warehouse table hold exactly the stored rows of its sessions, writing only the ids that differ."""
     served = table.read()
-    wanted = matching(stored, served_sessions(served))
-    findings = materialise(compare_ids(wanted, served).where(F.isnotnull("status")))
+    wanted = materialise(matching(stored, served_sessions(served)))
+    findings = materialise(compare_ids(served, wanted, expected=wanted).where(F.isnotnull("status")))
     table.write(wanted.join(findings, "id", "left_semi"), remove=served.join(findings, "id", "left_semi"))
     surplus = F.col("served_copies") - F.col("status").isin(STALE, DOUBLED).cast("int")
     removed_rows = findings.agg(F.zeroifnull(F.sum(surplus))).first()[0]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import stack
 from pitwall.operators.running import with_row_number
+from pitwall.operators.slices import find_slices
 from pitwall.schemas import BARE, LAP_KEY, LAP_TABLE, MESSAGE_TABLE, Envelope, store_schema
 from pitwall.sinks.jdbc import JdbcTable
 from pitwall.sinks.table import ParquetTable
@@ -50,9 +51,10 @@ class IdCounter:
 
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Give the rows the next ids in ``order``. They are read several times, so materialise them first."""
-        numbered = with_row_number(rows, [], order, "_number")
+        count = rows.count()
+        numbered = with_row_number(rows, [], order, "_number", find_slices(rows, [], order, count))
         with_ids = numbered.withColumn(self._column, F.col("_number") + self.last).drop("_number")
-        self.last += rows.count()
+        self.last += count
         return with_ids
 
 

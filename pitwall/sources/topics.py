@@ -68,13 +68,17 @@ def decode_topics(records: DataFrame, topics: Sequence[str] = DATA_TOPICS) -> Da
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add ``event_time``: the instant in ``time_text``, or null if that is invalid."""
-    return computed_once(rows, event_time=utc_time("time_text"))
+    return rows.withColumn("event_time", computed_once(utc_time("time_text")))
+
+
+def decoded_column(field: str) -> str:
+    """The column of decoded records that holds a declared field."""
+    return "event_time" if COLUMN_TYPES[field] == TIMESTAMP else field
 
 
 def typed_fields(topic: str) -> list[Column]:
     """A topic's declared fields in order, taken from decoded records."""
-    fields = TOPIC_FIELDS[topic]
-    return [F.expr(f"event_time AS {field}" if COLUMN_TYPES[field] == TIMESTAMP else field) for field in fields]
+    return [F.expr(f"{decoded_column(field)} AS {field}") for field in TOPIC_FIELDS[topic]]
 
 
 def rows_of_topic(decoded: DataFrame, topic: str, *kept: str) -> DataFrame:

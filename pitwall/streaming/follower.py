@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import matching, stack
+from pitwall.operators.joins import near_keys, stack
 from pitwall.operators.latest import latest
 from pitwall.parallel import for_each
 from pitwall.plans.warehouse.sync import BACKOFF_SECONDS, POLL_SECONDS
@@ -102,7 +102,7 @@ class SessionFollower(StreamJob):
     def _received(self, name: str, feeds: DataFrame, keys: list[str]) -> DataFrame:
         """The received rows of some feeds or sessions. They are read from the store again, not kept twice."""
         stored = _with_feed(read_stored(self.spark, self.source, name, self._envelope))
-        rows = matching(stored, feeds.select(*keys)).join(feeds.select(*keys, _LAST_ID[name]), keys)
+        rows = near_keys(stored, feeds.select(*keys)).join(feeds.select(*keys, _LAST_ID[name]), keys)
         return rows.where(F.col("id") <= F.col(_LAST_ID[name]))
 
 

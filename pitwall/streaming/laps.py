@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.times import DISORDER_TOLERANCE_MICROS, micros_between
 from pitwall.functions.values import all_present, differs
-from pitwall.operators.joins import stack
+from pitwall.operators.joins import salted_join, stack
 from pitwall.operators.latest import changed_rows, latest
 from pitwall.operators.running import greatest, with_running
 from pitwall.operators.slices import find_slices
@@ -149,9 +149,10 @@ class LapDrivers(StreamJob):
         laps = rows_of_table(batch, "laps").where(all_present(*LAP_KEY)).withColumnRenamed("ingest_seq", "lap_seq")
         drivers = current_drivers(rows_of_table(batch, "drivers"))
         written = [self.laps.lookup(keys, before=token) for keys in (laps.select(*LAP_KEY), drivers.select(*CAR))]
-        due = latest(stack([laps, *written]).select(*LAP_FIELDS, "lap_seq"), LAP_KEY, ["lap_seq"])
-        details = current_drivers(stack([drivers, self._drivers.lookup(batch.select(*CAR), before=token)]))
-        named = due.join(details.withColumnRenamed("ingest_seq", "driver_seq"), CAR, "left")
+        due = stack([laps, *written]).select(*LAP_FIELDS, "lap_seq")
+        known_drivers = stack([drivers, self._drivers.lookup(batch.select(*CAR), before=token)])
+        details = current_drivers(known_drivers).withColumnRenamed("ingest_seq", "driver_seq")
+        named = salted_join(latest(due, LAP_KEY, ["lap_seq"]), details, CAR, "lap_seq", "left", find_slices(due, CAR))
         together(self.spark, lambda: self.laps.write(named, token), lambda: self._drivers.write(drivers, token))
 
     def result(self) -> DataFrame:

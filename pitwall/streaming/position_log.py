@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.times import period_number
-from pitwall.operators.joins import stack
+from pitwall.operators.joins import splittable, stack
 from pitwall.operators.latest import latest
 from pitwall.parallel import together
 from pitwall.schemas import BIGINT, CAR, POSITION_FIELDS, Envelope, schema_of
@@ -50,7 +50,7 @@ class PositionLog:
 
 def laps_affected_by(reports: DataFrame, laps: ParquetTable, car: list[str], before: str) -> DataFrame:
     """The remembered laps that start at or after a new report of their car, which may change their position."""
-    earliest = reports.groupBy(*car).agg(F.min("date").alias("earliest"))
+    earliest = splittable(reports.groupBy(*car).agg(F.min("date").alias("earliest")))
     # The bound over all cars reaches the Parquet scan, which then skips the older laps.
     recent = laps.lookup(reports.select(*car), before).where(F.col("date_start") >= reports.agg(F.min("date")).scalar())
     return recent.join(earliest, car).where("date_start >= earliest").select(*laps.schema.names)

@@ -48,9 +48,13 @@ def save(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
+    """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed.
+
+    They are computed right away, so that readers who start together do not each compute them, and so that
+    plans over them know their true size.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

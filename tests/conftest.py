@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pitwall.operators.slices import SLICE_ROWS_SETTING
+from pitwall.operators.slices import CROWDED_SHARE_SETTING, SLICE_ROWS_SETTING
 from pitwall.session import build_session
 from tests.awkward import Awkward
 from tests.tables import data_folder
@@ -37,9 +37,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Make a handful of rows count as a crowded key, so that small tables take the paths meant for huge ones."""
-    spark.conf.set(SLICE_ROWS_SETTING, "5")
+    spark.conf.set(SLICE_ROWS_SETTING, "3")
+    spark.conf.set(CROWDED_SHARE_SETTING, "0")
     yield
     spark.conf.unset(SLICE_ROWS_SETTING)
+    spark.conf.unset(CROWDED_SHARE_SETTING)
 
 
 @pytest.fixture(scope="session")

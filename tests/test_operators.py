@@ -17,7 +17,7 @@ from pitwall.operators.median import exact_medians
 from pitwall.operators.nearby import BLOCK_NUMBERS, with_nearby
 from pitwall.operators.running import Span, greatest, least, nearest, total, with_running
 from pitwall.operators.runs import consecutive_runs
-from pitwall.operators.slices import SLICE_ROWS_SETTING, find_slices
+from pitwall.operators.slices import SLICE, SLICE_ROWS_SETTING, find_slices
 from tests.tables import at, frame
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
@@ -51,7 +51,7 @@ def test_a_key_with_a_third_of_all_rows_is_cut_into_small_slices(spark):
     spark.conf.set(SLICE_ROWS_SETTING, "1000")
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id div 30) AS key", "0 AS time", "id")
     slices = find_slices(rows, ["key"], ["time", "id"])
-    assert rows.groupBy("key", slices.number).count().agg(F.max("count")).first()[0] < 3000
+    assert slices.numbered(rows).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 3000
     assert rows.where(slices.is_cut).select("key").distinct().collect() == [(-1,)]
 
 
@@ -59,8 +59,8 @@ def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(slicing, "MAX_CUTS", 20)
     rows = spark.range(10_000)
     slices = find_slices(rows, [], ["id"])
-    assert slices.cuts == 20
-    assert rows.groupBy(slices.number).count().agg(F.max("count")).first()[0] < 2000
+    assert len(slices.cuts) == 20
+    assert slices.numbered(rows).groupBy(SLICE).count().agg(F.max("count")).first()[0] < 2000
 
 
 def test_as_of_takes_the_last_version_at_or_before_each_event(spark):

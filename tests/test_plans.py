@@ -48,8 +48,8 @@ def test_a_lookup_in_a_large_table_reaches_the_scan(spark, awkward_data, tiny_sl
 
 
 def test_only_inputs_of_middling_size_are_dealt_out(spark):
-    shuffles = [count_nodes(plan_of(spread(spark.range(size))), "Exchange") for size in (10, 10**6, 10**12)]
-    assert shuffles == [0, 1, 0]
+    inputs = [spark.range(size, numPartitions=parts) for size, parts in ((10, 1), (10**6, 1), (10**12, 10**4))]
+    assert [count_nodes(plan_of(spread(rows)), "Exchange") for rows in inputs] == [0, 1, 0]
 
 
 def test_jobs_work_in_the_folder_that_the_session_names(spark):

@@ -20,7 +20,7 @@ from tests.tables import at, data_folder, frame, land
 
 
 def stored_laps(*ids, session_key=0):
-    return [{"id": id_, "session_key": session_key, "driver_number": 1, "lap_number": id_} for id_ in ids]
+    return [{"id": id_, "session_key": session_key, "driver_number": 1, "lap_number": id_ % 1000} for id_ in ids]
 
 
 @pytest.fixture
