@@ -41,6 +41,7 @@ AREAS: dict[str, list[Job]] = {
         messages.session_end_stream,
         messages.laps_control_messages_stream,
         cars.live_leaderboard_stream,
+        cars.position_timeline_stream,
         cars.position_silence_stream,
     ],
     "ingest": [

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 from pitwall.catalog import AREAS, JOBS
 from pitwall.files import Location
 from pitwall.plans.dashboard.refresh import refresh_charts
+from pitwall.plans.ingest.topics import replay
 from pitwall.plans.warehouse.audit import reconcile
 from pitwall.plans.warehouse.repair import backfill_sessions, merge_revisions
 from pitwall.plans.warehouse.sync import POLL_SECONDS, cold_start, follow_once, poll_store
 from pitwall.schemas import BARE, EXTRACTED, KAFKA, LANDED, LANDED_TABLES
 from pitwall.session import build_session
+from pitwall.sinks.table import superseded_folders
 from pitwall.sinks.warehouse import open_warehouse, read_warehouse
 from pitwall.sources.store import read_store
 from pitwall.sources.tables import read_table, table_path
-from pitwall.streaming.cars import LiveLeaderboard, ReportStretches
+from pitwall.streaming.cars import LiveLeaderboard, PositionTimeline, ReportStretches
 from pitwall.streaming.extractor import Extractor
 from pitwall.streaming.follower import SessionFollower
 from pitwall.streaming.job import StreamJob, catch_up, serve
@@ -34,7 +36,7 @@ LIVE_VIEWS = {
     view.name: view
     for view in (
         *(TopicDecoder, TopicThroughput, LapChanges, LapPositions, LapDrivers),
-        *(MessageDedup, SessionEnds, LapMessages, LiveLeaderboard, ReportStretches),
+        *(MessageDedup, SessionEnds, LapMessages, LiveLeaderboard, PositionTimeline, ReportStretches),
     )
 }
 
@@ -44,8 +46,9 @@ _LOCATIONS = {
     "topics": "a folder of topic records, or kafka://SERVERS/PREFIX",
     "source": "a data folder, or for the two topic views the landed topic records",
     "store": "the store: a folder or a jdbc: URL",
-    "warehouse": "the folder of the two warehouse tables",
+    "warehouse": "the warehouse: a folder or a jdbc: URL",
     "output": "the folder that receives the tables",
+    "folder": "an output, store, warehouse or state folder",
     "state": "the folder in which progress is kept; give the same one to resume",
 }
 
@@ -105,8 +108,15 @@ def run_services(options: Namespace) -> None:
 
 
 def run_view(options: Namespace) -> None:
-    """Keep one of the live views up to date."""
-    _stream([[LIVE_VIEWS[options.name](build_session(), options.source, options.output, options.state)]], options)
+    """Bring one of the live views up to date, and show it."""
+    view = LIVE_VIEWS[options.name](build_session(), options.source, options.output, options.state)
+    _stream([[view]], options)
+    _deliver(view.result(), options)
+
+
+def replay_history(options: Namespace) -> None:
+    """Publish the decoded tables of a data folder as topics again."""
+    replay(build_session(), options.data, options.topics)
 
 
 def sync(options: Namespace) -> None:
@@ -142,6 +152,12 @@ def dashboard(options: Namespace) -> None:
     _deliver(refresh_charts(served, options.output), options)
 
 
+def list_superseded(options: Namespace) -> None:
+    """List the folders that tables no longer read, so that they can be expired. Nothing is deleted."""
+    for folder in superseded_folders(build_session(), options.folder):
+        print(folder)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
@@ -199,10 +215,12 @@ def _parser() -> ArgumentParser:
 
     with_locations(command("services", run_services, running), "snapshots", "output", "state")
 
-    own = command("view", run_view, running)
+    own = command("view", run_view, running, saving)
     own.add_argument("name", choices=LIVE_VIEWS)
     with_locations(own, "source", "output", "state")
 
+    with_locations(command("replay", replay_history), "data", "topics")
+
     own = with_locations(command("sync", sync, running), "store", "warehouse", "state")
     own.add_argument("--cold-start", action="store_true", help="empty the warehouse first, whatever it holds")
 
@@ -213,4 +231,6 @@ def _parser() -> ArgumentParser:
     own.add_argument("--per-feed", action="store_true", help="the store was built from the extractor's topics")
 
     with_locations(command("dashboard", dashboard, saving), "warehouse", "output")
+
+    with_locations(command("superseded", list_superseded), "folder")
     return parser

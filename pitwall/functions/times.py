@@ -11,6 +11,9 @@ DISORDER_TOLERANCE_MICROS = 5_000_000
 # Date, T or a space, time, an optional fraction of 3 or 6 digits, and an optional Z or offset.
 TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{3}(\d{3})?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
+# An instant before all that valid time text can name.
+EARLIEST_INSTANT = "timestamp_ltz '0000-01-01 00:00:00Z'"
+
 
 def is_valid_time(text: str) -> Column:
     """Whether the text has the accepted form and names a real date and time."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitwall.operators.slices import Slices, find_slices, fits_one_task
 
 MAX_PUSHED_RANGES = 64
+MAX_PUSHED_VALUES = 4096
 MAX_SALTS = 4096
 
 
@@ -21,8 +22,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all its columns. Nulls never match."""
-    distinct = keys.distinct() if fits_one_task(rows) else splittable(keys.distinct())
-    return near_keys(rows, keys).join(distinct, keys.columns, "left_semi").select(*rows.columns)
+    wanted = keys if fits_one_task(keys) else splittable(keys.distinct())
+    return near_keys(rows, keys).join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
 
 def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -66,11 +67,20 @@ def salted_join(
 
 
 def _in_key_ranges(keys: DataFrame) -> str:
-    """A condition that bounds each integer column: per value of the first if it has few, else overall."""
+    """A condition that bounds the integer columns. The fewer values the first one has, the tighter it is."""
     columns = [name for name, data_type in keys.dtypes if data_type in ("int", "bigint")]
     bounds = [F.expr(f"array(min(`{name}`), max(`{name}`)) AS `{name}`") for name in columns]
-    groups = keys.dropna().withColumn("_group", F.col(columns[0])).rollup("_group").agg(*bounds)
-    overall_first = groups.orderBy("_group").take(MAX_PUSHED_RANGES + 2)
-    boxes = overall_first[1:] if len(overall_first) <= MAX_PUSHED_RANGES + 1 else overall_first[:1]
-    inside = (" AND ".join(f"`{name}` BETWEEN {box[name][0]} AND {box[name][1]}" for name in columns) for box in boxes)
-    return " OR ".join(inside) or "false"
+    groups = keys.dropna().withColumn("_value", F.col(columns[0])).rollup("_value").agg(*bounds)
+    boxes = groups.orderBy("_value").take(MAX_PUSHED_VALUES + 2)
+    if not boxes:
+        return "false"
+
+    def inside(box: Row) -> str:
+        return " AND ".join(f"`{name}` BETWEEN {box[name][0]} AND {box[name][1]}" for name in columns)
+
+    overall, *per_value = boxes
+    if len(per_value) <= MAX_PUSHED_RANGES:
+        return " OR ".join(map(inside, per_value))
+    if len(per_value) <= MAX_PUSHED_VALUES:
+        return f"{inside(overall)} AND `{columns[0]}` IN ({', '.join(str(box['_value']) for box in per_value)})"
+    return inside(overall)

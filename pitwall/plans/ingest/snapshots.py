@@ -113,7 +113,11 @@ def snapshot_lap_changes(spark: SparkSession, data: str) -> DataFrame:
     elements = with_event_time(polled.snapshot_elements(spread(snapshots), ["laps"]))
     laps = elements.select(*ELEMENT_ORDER, *FEED, *typed_fields("laps")).where(all_present(*LAP_KEY))
     listings = latest(laps, [*POLL_ORDER, *_FEED_LAP], ["element_index"])
-    changes = changed_rows(listings, _FEED_LAP, POLL_ORDER, LAP_VALUES, polled.feed_slices(snapshots))
+    slices = polled.feed_slices(snapshots)
+    if slices.cuts:
+        # Cutting a feed reads the listings twice, which must not parse the bodies twice.
+        listings = materialise(listings)
+    changes = changed_rows(listings, _FEED_LAP, POLL_ORDER, LAP_VALUES, slices)
     return changes.where(all_present(*LAP_VALUES)).select("snapshot_id", "feed_id", *LAP_FIELDS)
 
 

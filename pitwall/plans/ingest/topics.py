@@ -12,8 +12,9 @@ from pitwall.functions.times import millisecond_text
 from pitwall.functions.values import all_present
 from pitwall.operators.joins import stack
 from pitwall.parallel import spread
-from pitwall.schemas import CAR, COLUMN_TYPES, TOPIC_FIELDS, TOPIC_TABLES, TOPIC_TIME
+from pitwall.schemas import CAR, COLUMN_TYPES, LANDED, TOPIC_FIELDS, TOPIC_TABLES, TOPIC_TIME
 from pitwall.sinks.topics import json_members, publish
+from pitwall.sources.kafka import envelope_to_key, is_broker, write_kafka
 from pitwall.sources.tables import read_table
 from pitwall.sources.topics import DATA_TOPICS, decode_topics, decoded_column, fields_of, is_declared, with_event_time
 from pitwall.workspace import new_folder
@@ -95,10 +96,18 @@ def encode_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(encoded(topic, rows) for topic, rows in tables.items())
 
 
+def replay(spark: SparkSession, data: str, location: str) -> DataFrame:
+    """Publish a data folder's decoded tables to a broker or a new folder, for the processor to read as landed."""
+    records = encode_records({topic: read_table(spark, data, name) for topic, name in TOPIC_TABLES.items()})
+    if not is_broker(location):
+        return publish(records, location)
+    write_kafka(envelope_to_key(records, LANDED), location)
+    return records
+
+
 def encode_topic_records(spark: SparkSession, data: str) -> DataFrame:
-    """Publish the four decoded tables as JSON topics again, in a layout from which the processor can replay them."""
-    tables = {topic: read_table(spark, data, name) for topic, name in TOPIC_TABLES.items()}
-    return publish(encode_records(tables), new_folder(spark, "encoded-topics")).drop("arrived_at")
+    """Publish the four decoded tables as JSON topics again, so that their consumers can replay history."""
+    return replay(spark, data, new_folder(spark, "encoded-topics")).drop("arrived_at")
 
 
 def _of_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:

@@ -13,12 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import matching, salted_join, stack
+from pitwall.operators.joins import matching, splittable, stack
 from pitwall.parallel import for_each
 from pitwall.plans.warehouse.audit import DOUBLED, MISSING, STALE, Tables, compare_ids, served_sessions
 from pitwall.plans.warehouse.served import copy_served
 from pitwall.schemas import LAP_TABLE
-from pitwall.sinks.table import ParquetTable, new_token
+from pitwall.sinks.locations import Table
 from pitwall.sinks.warehouse import Warehouse, read_warehouse, side_by_side
 from pitwall.sources.store import read_store, read_stored
 from pitwall.workspace import materialise, new_folder
@@ -37,10 +37,11 @@ def fill_holes(warehouse: Warehouse, stored: Tables) -> DataFrame:
     sessions = served_sessions(*served.values())
 
     def fill(name: str) -> DataFrame:
-        token = new_token()
-        warehouse[name].write(matching(stored[name], sessions).join(served[name], "id", "left_anti"), token)
-        cursors = served[name].groupBy("session_key").agg(F.max("id").alias("cursor"))
-        return salted_join(warehouse[name].written(token), cursors, ["session_key"], "id", "left")
+        lacking = matching(stored[name], sessions).join(served[name].select("id").distinct(), "id", "left_anti")
+        cursors = splittable(served[name].groupBy("session_key").agg(F.max("id").alias("cursor")))
+        inserted = materialise(lacking.join(cursors, "session_key", "left"))
+        warehouse[name].write(inserted)
+        return inserted
 
     inserted = side_by_side(for_each(sessions.sparkSession, fill, warehouse))
     return inserted.withColumn("below_cursor", F.coalesce(F.col("id") < F.col("cursor"), F.lit(False))).drop("cursor")
@@ -59,7 +60,7 @@ class Merge(NamedTuple):
     removed_rows: int
 
 
-def merge_revisions(table: ParquetTable, stored: DataFrame) -> Merge:
+def merge_revisions(table: Table, stored: DataFrame) -> Merge:
     """Make a warehouse table hold exactly the stored rows of its sessions, writing only the ids that differ."""
     served = table.read()
     wanted = materialise(matching(stored, served_sessions(served)))
@@ -67,7 +68,7 @@ def merge_revisions(table: ParquetTable, stored: DataFrame) -> Merge:
     table.write(wanted.join(findings, "id", "left_semi"), remove=served.join(findings, "id", "left_semi"))
     surplus = F.col("served_copies") - F.col("status").isin(STALE, DOUBLED).cast("int")
     removed_rows = findings.agg(F.zeroifnull(F.sum(surplus))).first()[0]
-    log.info("removed %d orphaned or doubled rows from %s", removed_rows, table.location)
+    log.info("removed %d orphaned or doubled rows from the warehouse", removed_rows)
     return Merge(findings.select("id", "status"), removed_rows)
 
 
@@ -79,7 +80,7 @@ def warehouse_merge_revisions(spark: SparkSession, data: str) -> DataFrame:
     return table.read().join(actions, "id", "left").fillna({"action": "unchanged"})
 
 
-def backfill_sessions(table: ParquetTable, stored: DataFrame) -> DataFrame:
+def backfill_sessions(table: Table, stored: DataFrame) -> DataFrame:
     """Load every stored session that a warehouse table lacks or holds differently. Returns a row per session."""
     served = table.read()
     plan = materialise(_plan_sessions(stored, served))

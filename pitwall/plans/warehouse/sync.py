@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pitwall.parallel import for_each
 from pitwall.plans.warehouse.served import copy_served
 from pitwall.schemas import BIGINT, STORED_TABLES, schema_of
-from pitwall.sinks.table import ParquetTable, new_token
+from pitwall.sinks.table import ParquetTable, conform
 from pitwall.sinks.warehouse import LISTED_VALUES, open_warehouse, side_by_side
 from pitwall.sources.store import current_session_key, read_stored
-from pitwall.workspace import new_folder
+from pitwall.workspace import materialise, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -44,16 +44,18 @@ class TableSync:
         """Forget all cursors and make the warehouse table hold just this session. Returns its rows."""
         self.cursors.replace(self.cursors.read().limit(0))
         self.target.replace(self._stored().where(_is_session(session_key)))
-        return self._record(session_key, self.target.read(), None)
+        copied = self.target.read()
+        return self._record(session_key, copied, None, _greatest_id(copied))
 
     def advance(self, session_key: int | None) -> DataFrame:
         """Append the session's rows above its cursor, and return them."""
         saved = self.cursor(session_key)
         unrecorded = self.target.read().where(_is_session(session_key) & _is_above(saved))
         cursor = _greatest_id(unrecorded, default=saved)
-        token = new_token()
-        self.target.write(self._stored().where(_is_session(session_key) & _is_above(cursor)), token)
-        return self._record(session_key, self.target.written(token), cursor)
+        pending = materialise(self._stored().where(_is_session(session_key) & _is_above(cursor)))
+        if not pending.isEmpty():
+            self.target.write(pending)
+        return self._record(session_key, pending, saved, _greatest_id(pending, default=cursor))
 
     def follow(self, session_key: int | None) -> DataFrame:
         """Advance within the session that the table shows, or restart with another one."""
@@ -66,13 +68,12 @@ class TableSync:
     def _stored(self) -> DataFrame:
         return read_stored(self._spark, self._store, self._name)
 
-    def _record(self, session_key: int | None, copied: DataFrame, cursor: int | None) -> DataFrame:
-        """Save the cursor after a write, and show it beside the copied rows as ``new_cursor``."""
-        new_cursor = _greatest_id(copied, default=cursor)
-        if new_cursor is not None:
-            self.cursors.write(self._spark.sql("SELECT ? AS session_key, ? AS id", [session_key, new_cursor]))
-        log.info("%s: the cursor of session %s moved from %s to %s", self._name, session_key, cursor, new_cursor)
-        return copied.withColumn("new_cursor", F.lit(new_cursor).cast(BIGINT))
+    def _record(self, session_key: int | None, copied: DataFrame, saved: int | None, reached: int | None) -> DataFrame:
+        """Save the cursor that a write has ``reached``, and show it beside the copied rows as ``new_cursor``."""
+        if reached != saved:
+            self.cursors.write(self._spark.sql("SELECT ? AS session_key, ? AS id", [session_key, reached]))
+            log.info("%s: the cursor of session %s moved from %s to %s", self._name, session_key, saved, reached)
+        return conform(copied, self.target.schema).withColumn("new_cursor", F.lit(reached).cast(BIGINT))
 
 
 def cold_start(spark: SparkSession, store: str, warehouse: str, state: str) -> DataFrame:

@@ -57,28 +57,35 @@ class JdbcTable:
 
     def write(self, rows: DataFrame, token: str | None = None, remove: DataFrame | None = None) -> None:
         """Append or upsert ``rows`` and delete the keys of ``remove``, unless this token was written before."""
-        token = token or new_token()
+        changes = conform(rows, self.schema).withColumn("removed", F.lit(0))
+        if remove is not None:
+            changes = stack([changes, conform(remove, self.schema).withColumn("removed", F.lit(1))])
+        self._commit(changes, token or new_token(), replaces=False)
+
+    def replace(self, rows: DataFrame, token: str | None = None) -> None:
+        """Empty or create the table and fill it with ``rows``, in one transaction."""
+        self._commit(conform(rows, self.schema).withColumn("removed", F.lit(0)), token or new_token(), replaces=True)
+
+    def _commit(self, changes: DataFrame, token: str, replaces: bool) -> None:
         self._create_if_missing()
         with self._transaction() as database:
             if database.number(f'SELECT COUNT(*) FROM "{self._tokens}" WHERE "token" = ?', token):
                 return
-
-        changes = conform(rows, self.schema).withColumn("removed", F.lit(0))
-        if remove is not None:
-            changes = stack([changes, conform(remove, self.schema).withColumn("removed", F.lit(1))])
         staging = f"{self._name}_{new_token()}"
         self._save(changes, staging, "errorifexists")
         try:
-            self._apply(staging, token)
+            self._apply(staging, token, replaces)
         finally:
             with self._transaction() as database:
                 database.run(f'DROP TABLE "{staging}"')
 
-    def _apply(self, staging: str, token: str) -> None:
+    def _apply(self, staging: str, token: str, replaces: bool) -> None:
         """Move staged rows over. If a retried task staged one twice, the unique id fails the whole write."""
         columns = _quoted(self.schema.names)
         with self._transaction() as database:
-            if self.key:
+            if replaces:
+                database.run(f'DELETE FROM "{self._name}"')
+            elif self.key:
                 same_key = " AND ".join(f'"{staging}"."{column}" = "{self._name}"."{column}"' for column in self.key)
                 database.run(f'DELETE FROM "{self._name}" WHERE EXISTS (SELECT 1 FROM "{staging}" WHERE {same_key})')
             kept = f'SELECT {columns} FROM "{staging}" WHERE "removed" = 0'

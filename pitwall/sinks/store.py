@@ -16,25 +16,14 @@ from pitwall.operators.joins import stack
 from pitwall.operators.running import with_row_number
 from pitwall.operators.slices import find_slices
 from pitwall.schemas import BARE, LAP_KEY, LAP_TABLE, MESSAGE_TABLE, Envelope, store_schema
-from pitwall.sinks.jdbc import JdbcTable
-from pitwall.sinks.table import ParquetTable
+from pitwall.sinks.locations import Table, open_table
 from pitwall.workspace import materialise
 
-Table = ParquetTable | JdbcTable
-
-
-def is_database(location: str) -> bool:
-    """Whether a store location names a database rather than a folder."""
-    return location.startswith("jdbc:")
-
 
 def store_table(spark: SparkSession, location: str, name: str, envelope: Envelope = BARE) -> Table:
     """One of the two tables of the store at ``location``."""
-    schema = store_schema(name, envelope)
     key = [*envelope.scope, *LAP_KEY] if name == LAP_TABLE else []
-    if is_database(location):
-        return JdbcTable(spark, location, name, schema, key)
-    return ParquetTable(spark, f"{location}/{name}", schema, key, sorted_by=["session_key"])
+    return open_table(spark, location, name, store_schema(name, envelope), key)
 
 
 class IdCounter:

@@ -28,6 +28,9 @@ from pitwall.schemas import BIGINT, BOOLEAN, schema_of
 WRITE_NUMBER = "_write"
 REMOVED = "_removed"
 
+# The folder beside a streaming job's tables in which Spark keeps that job's own progress.
+CHECKPOINT_FOLDER = "checkpoint"
+
 # Every so many writes are merged into one folder, and so are merged folders, which keeps reads short.
 MERGE_EVERY = 16
 
@@ -72,6 +75,22 @@ def read_last_write(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{parts[0].name}").drop(WRITE_NUMBER, REMOVED)
 
 
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders that reads no longer use, in all tables at or below a location, for a retention policy to expire.
+
+    Those that a repeat of a table's newest write would read are left out. A stream that follows a table
+    needs each of its writes until it has processed them.
+    """
+    folder = Location(spark, location)
+    parts = _parts_in(folder)
+    if parts:
+        newest = [part for part in parts if part.last == parts[0].last]
+        needed = {*newest, *_current(parts), *_current(parts, before=parts[0].token)}
+        return [f"{location}/{part.name}" for part in parts if part not in needed]
+    inner = [] if folder.is_file() else [name for name in folder.children() if name != CHECKPOINT_FOLDER]
+    return [found for name in inner for found in superseded_folders(spark, f"{location}/{name}")]
+
+
 class ParquetTable:
     """A table at ``location``. Without a ``key`` writes append; with one they replace the rows of equal key.
 
@@ -126,13 +145,6 @@ class ParquetTable:
         """Empty or create the table and fill it with ``rows``, in one step."""
         self._commit(conform(rows, self.schema).withColumn(REMOVED, F.lit(False)), token, replaces=True)
 
-    def superseded(self) -> list[str]:
-        """The folders that reads no longer use, which a retention policy may expire."""
-        current = self._current_parts()
-        newest = current[0].last if current else 0
-        unused = (part for part in _parts_in(self._folder) if part not in current and part.last < newest)
-        return [f"{self.location}/{part.name}" for part in unused]
-
     def _commit(self, changes: DataFrame, token: str | None, replaces: bool) -> None:
         parts = _parts_in(self._folder)
         if any(part.token == token for part in parts):
@@ -162,15 +174,7 @@ class ParquetTable:
         self._folder.rename_child(hidden, f"{kind}-{first:010}-{last:010}-{token or new_token()}")
 
     def _current_parts(self, before: str | None = None) -> list[_Part]:
-        """The folders that together stand for every write once, the newest first."""
-        parts = _parts_in(self._folder)
-        below = next((part.last for part in parts if part.token == before), math.inf)
-        current = []
-        for part in parts:
-            if part.last < below:
-                current.append(part)
-                below = part.first
-        return current
+        return _current(_parts_in(self._folder), before)
 
     def _files(self, parts: Sequence[_Part]) -> DataFrame:
         return self.spark.read.schema(self._file_schema).parquet(*(f"{self.location}/{part.name}" for part in parts))
@@ -198,3 +202,14 @@ def _parts_in(folder: Location) -> list[_Part]:
     matches = filter(None, map(_PART_NAME.fullmatch, folder.children()))
     parts = (_Part(match[0], int(match[1]), int(match[2]), match[3]) for match in matches)
     return sorted(parts, key=lambda part: (-part.last, part.first))
+
+
+def _current(parts: Sequence[_Part], before: str | None = None) -> list[_Part]:
+    """The folders that together stand for every write once, or for those ``before`` a token; the newest first."""
+    below = next((part.last for part in parts if part.token == before), math.inf)
+    current = []
+    for part in parts:
+        if part.last < below:
+            current.append(part)
+            below = part.first
+    return current

@@ -1,4 +1,4 @@
-"""The warehouse: the two tables that the dashboard reads, filled from the store."""
+"""The warehouse: the two tables that the dashboard reads, filled from the store, in a folder or a database."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import stack
 from pitwall.schemas import BARE, DRIVER_DETAILS, STORE_TIME, Envelope, warehouse_schema
-from pitwall.sinks.table import ParquetTable
+from pitwall.sinks.locations import Table, open_table
 
 ROW_KEY = ["session_key", "id"]
 
@@ -20,15 +20,12 @@ LISTED_VALUES = [
     *("category", "flag", "message"),
 ]
 
-Warehouse = dict[str, ParquetTable]
+Warehouse = dict[str, Table]
 
 
 def open_warehouse(spark: SparkSession, location: str, envelope: Envelope = BARE) -> Warehouse:
     """Both tables by name. They are keyed by session and store id, so a row sent twice is held once."""
-    return {
-        name: ParquetTable(spark, f"{location}/{name}", warehouse_schema(name, envelope), ROW_KEY, ["session_key"])
-        for name in STORE_TIME
-    }
+    return {name: open_table(spark, location, name, warehouse_schema(name, envelope), ROW_KEY) for name in STORE_TIME}
 
 
 def read_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:

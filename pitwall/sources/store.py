@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from pitwall.files import Location
 from pitwall.schemas import BARE, LAP_TABLE, MESSAGE_TABLE, STORE_TIME, STORED_TABLES, Envelope
-from pitwall.sinks.store import is_database, store_table
+from pitwall.sinks.locations import is_database
+from pitwall.sinks.store import store_table
 from pitwall.sinks.table import REMOVED, WRITE_NUMBER
 from pitwall.sources.tables import read_table, stream_table, table_path
 from pitwall.workspace import materialise

@@ -1,4 +1,5 @@
 """Structured Streaming jobs: the extractor, the processor, the warehouse sync and the live views.
 
-No job drops a record for being late, and neither batch boundaries nor restarts change a result.
+Late records count, and neither batch boundaries nor restarts change a result. The one exception is
+the position timeline, which trades late reports for bounded state.
 """

@@ -1,17 +1,18 @@
-"""Live views with rows per car: the timing board and the stretches of reports. ``source`` is a data folder."""
+"""Live views per car: the timing board, the position chart and stretches of reports. ``source`` is a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.times import micros_between, millis_between, period_number
+from pitwall.functions.times import DISORDER_TOLERANCE_MICROS, micros_between, millis_between, period_number
 from pitwall.functions.values import all_present, is_timed
 from pitwall.operators.joins import stack
 from pitwall.operators.latest import latest
 from pitwall.operators.running import Span, greatest, nearest, with_running
 from pitwall.operators.slices import find_slices
 from pitwall.parallel import together
+from pitwall.plans.timing.positions import placed_reports
 from pitwall.schemas import BIGINT, CAR, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from pitwall.sources.tables import stream_table, stream_tables
 from pitwall.streaming.job import StreamJob
@@ -33,6 +34,7 @@ _BOARD = schema_of(
     name_acronym=STRING,
     team_name=STRING,
 )
+_MINUTE = schema_of(*CAR, minute_start=TIMESTAMP, position=INT, best_position=INT, worst_position=INT, reports=BIGINT)
 _STRETCH = schema_of(*CAR, first_date=TIMESTAMP, last_date=TIMESTAMP, reports=BIGINT, silence_before_ms=BIGINT)
 
 
@@ -74,6 +76,44 @@ def live_leaderboard_stream(spark: SparkSession, data: str) -> DataFrame:
     return LiveLeaderboard.run_once(spark, data)
 
 
+class PositionTimeline(StreamJob):
+    """Keeps each car's last, best and worst position in every minute, however often its transponder reports.
+
+    This is the one job with a watermark. A minute is closed and leaves the state once a batch has brought
+    a report from five seconds after its end, so the state stays as small as the running sessions. Reports
+    for a closed minute are dropped, and Spark notes that in the query's ``numRowsDroppedByWatermark``.
+    """
+
+    name = "position_timeline"
+    stateful_mode = "update"
+
+    def __init__(self, spark: SparkSession, source: str, output: str, state: str):
+        super().__init__(spark, source, output, state)
+        self.minutes = self.output_table("position_timeline", _MINUTE, [*CAR, "minute_start"])
+
+    def stream(self) -> DataFrame:
+        reports = placed_reports(stream_table(self.spark, self.source, "positions"))
+        in_time = reports.withWatermark("date", f"{DISORDER_TOLERANCE_MICROS} microseconds")
+        minutes = in_time.groupBy(*CAR, F.window("date", "1 minute")).agg(
+            F.max_by("position", F.struct("date", "ingest_seq")).alias("position"),
+            F.min("position").alias("best_position"),
+            F.max("position").alias("worst_position"),
+            F.count("*").alias("reports"),
+        )
+        return minutes.withColumn("minute_start", F.col("window.start"))
+
+    def process(self, batch: DataFrame, token: str) -> None:
+        self.minutes.write(batch, token)
+
+    def result(self) -> DataFrame:
+        return self.minutes.read()
+
+
+def position_timeline_stream(spark: SparkSession, data: str) -> DataFrame:
+    """Thin the position reports out to one row per car and minute, for the live position chart."""
+    return PositionTimeline.run_once(spark, data)
+
+
 class ReportStretches(StreamJob):
     """Keeps a table of each car's unbroken stretches of position reports, and the silence before each.
 

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pitwall.sinks.table import ParquetTable
-from pitwall.workspace import cached, new_folder
+from pitwall.sinks.table import CHECKPOINT_FOLDER, ParquetTable
+from pitwall.workspace import materialise, new_folder
 
 log = logging.getLogger(__name__)
 
-# Keys are never forgotten, so Spark's state must not live on the heap. The caller's settings win.
+# Most jobs never forget a key, so Spark's state must not live on the heap. The caller's settings win.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -65,7 +65,7 @@ class StreamJob(ABC):
         writer = (
             self.stream()
             .writeStream.outputMode(self.stateful_mode or "append")
-            .option("checkpointLocation", f"{self.state}/checkpoint")
+            .option("checkpointLocation", f"{self.state}/{CHECKPOINT_FOLDER}")
             .trigger(**trigger)
             .foreachBatch(self._process_batch)
         )
@@ -93,12 +93,8 @@ class StreamJob(ABC):
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint, so a job that starts afresh never repeats an old token.
         token = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        if self.stateful_mode is None:
-            self.process(batch, token)
-            return
         # Spark saves its state only if the batch is computed, and a skipped write would not compute it.
-        with cached(batch):
-            self.process(batch, token)
+        self.process(materialise(batch) if self.stateful_mode else batch, token)
 
 
 def catch_up(*jobs: StreamJob) -> None:

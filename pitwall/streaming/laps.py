@@ -32,7 +32,7 @@ from pitwall.schemas import (
 from pitwall.sources.tables import rows_of_table, stream_table, stream_tables
 from pitwall.streaming.job import StreamJob
 from pitwall.streaming.position_log import PositionLog, laps_affected_by
-from pitwall.workspace import cached
+from pitwall.workspace import cached, materialise
 
 log = logging.getLogger(__name__)
 
@@ -118,12 +118,12 @@ class LapPositions(StreamJob):
     def _place(self, laps: DataFrame, reports: DataFrame, token: str) -> None:
         placing = ["position", "position_date"]
         affected = laps_affected_by(reports, self.laps, CAR, before=token)
-        with cached(stack([laps, affected.select(*_LAP_RECORD, F.struct(*placing).alias("written"))])) as due:
-            known = stack([reports, self._positions.around_starts(due, before=token)])
-            placed = with_start_report(due, known, ["position", "date"]).withColumns(
-                {"position": F.col("version.position"), "position_date": F.col("version.date")}
-            )
-            self.laps.write(placed.where(differs(placing, "written")), token)
+        due = materialise(stack([laps, affected.select(*_LAP_RECORD, F.struct(*placing).alias("written"))]))
+        known = stack([reports, self._positions.around_starts(due, before=token)])
+        placed = with_start_report(due, known, ["position", "date"]).withColumns(
+            {"position": F.col("version.position"), "position_date": F.col("version.date")}
+        )
+        self.laps.write(placed.where(differs(placing, "written")), token)
 
 
 def laps_asof_position_stream(spark: SparkSession, data: str) -> DataFrame:

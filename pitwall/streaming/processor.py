@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import cached_property
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.strict_json import json_object
-from pitwall.functions.times import millisecond_text
+from pitwall.functions.times import EARLIEST_INSTANT, millisecond_text
 from pitwall.operators.joins import stack
 from pitwall.operators.latest import latest
 from pitwall.parallel import spread, together
@@ -41,6 +42,8 @@ from pitwall.streaming.job import StreamJob, catch_up
 from pitwall.streaming.position_log import PositionLog, laps_affected_by
 from pitwall.workspace import cached, materialise, new_folder
 
+log = logging.getLogger(__name__)
+
 # Beyond what the store demands, a record must have the fields by which it is matched.
 _REQUIREMENTS = {
     "laps": [*CONSTRAINTS["laps"], Constraint("event_time")],
@@ -83,7 +86,7 @@ class TopicJob(StreamJob):
             records = {topic: rows_of_topic(usable, topic, *self.envelope.columns) for topic in self.topics}
             together(
                 self.spark,
-                lambda: self.set_aside.write(judged.where(F.isnotnull("reason")), token),
+                lambda: self._set_aside(judged.where(F.isnotnull("reason")), token),
                 lambda: self.apply(records, token),
             )
 
@@ -95,6 +98,12 @@ class TopicJob(StreamJob):
         """How many records were set aside so far, per topic and reason."""
         return self.set_aside.read().groupBy("topic", "reason").count()
 
+    def _set_aside(self, refused: DataFrame, token: str) -> None:
+        count = refused.count()
+        if count:
+            self.set_aside.write(refused, token)
+            log.info("%s skipped %d records, which are in %s", self.name, count, self.set_aside.location)
+
 
 class PositionChangelog(TopicJob):
     """Appends an entry to ``output/position_changelog`` whenever a car has a new latest position.
@@ -192,14 +201,15 @@ class LapEnrichment(TopicJob):
         return self.laps.table.read().select(*self.envelope.scope, *ENRICHED_LAP_FIELDS)
 
     def _revise(self, laps: DataFrame, positions: DataFrame, drivers: DataFrame, token: str) -> None:
-        moved = laps_affected_by(positions, self._lap_records, self.car, before=token)
-        renamed = self._lap_records.lookup(drivers.select(*self.car), before=token)
-        affected = stack(rows.select(*self.laps.table.key) for rows in (laps, moved, renamed))
-        with cached(stack([laps, self._lap_records.lookup(affected, before=token)])) as versions:
-            known_positions = stack([positions, self._positions.around_starts(versions, before=token)])
-            known_drivers = stack([drivers, self._drivers.lookup(versions.select(*self.car), before=token)])
-            enriched = enrich_laps(versions, known_positions, known_drivers, self.envelope)
-            self.laps.upsert(enriched, token, covering=versions)
+        # A driver record has no time, so it counts for all laps of its car.
+        renamings = drivers.withColumn("date", F.expr(EARLIEST_INSTANT))
+        changes = stack(rows.select(*self.car, "date") for rows in (positions, renamings))
+        revised = laps_affected_by(changes, self._lap_records, self.car, before=token)
+        affected = stack(rows.select(*self.laps.table.key) for rows in (laps, revised))
+        versions = materialise(stack([laps, self._lap_records.lookup(affected, before=token)]))
+        known_positions = stack([positions, self._positions.around_starts(versions, before=token)])
+        known_drivers = stack([drivers, self._drivers.lookup(versions.select(*self.car), before=token)])
+        self.laps.upsert(enrich_laps(versions, known_positions, known_drivers, self.envelope), token, covering=versions)
 
 
 class MessageAppend(TopicJob):

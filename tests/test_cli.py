@@ -1,13 +1,16 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from pitwall import cli
 from pitwall.catalog import JOBS
 from pitwall.plans.dashboard.refresh import read_chart
-from pitwall.schemas import LAP_TABLE
+from pitwall.schemas import LAP_TABLE, TOPIC_TABLES
+from pitwall.sinks.table import ParquetTable
 from pitwall.sinks.warehouse import open_warehouse
-from pitwall.sources.tables import table_path
+from pitwall.sources.tables import read_table, table_path
 from pitwall.streaming.messages import SessionEnds
 from pitwall.streaming.services import Services
 from tests.comparing import assert_as_defined
@@ -25,6 +28,11 @@ def test_list_describes_every_job(pitwall, capsys):
     assert listed == list(JOBS)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_run_saves_a_result(spark, pitwall, awkward_data, tmp_path):
     pitwall("run", "position_latest", awkward_data, "--save", tmp_path / "result")
     assert_as_defined(spark.read.parquet(str(tmp_path / "result")), awkward_data, "position_latest")
@@ -42,6 +50,21 @@ def test_view_keeps_its_table(spark, pitwall, awkward_data, tmp_path):
     assert_as_defined(SessionEnds(spark, *locations).result(), awkward_data, "session_end_stream")
 
 
+def test_replayed_history_decodes_to_as_many_records(spark, pitwall, awkward_data, tmp_path):
+    pitwall("replay", awkward_data, tmp_path / "topics")
+    pitwall("view", "topic_decoder", tmp_path / "topics", tmp_path, tmp_path / "state", "--save", tmp_path / "decoded")
+    decoded = dict(spark.read.parquet(str(tmp_path / "decoded")).groupBy("topic").count().collect())
+    assert decoded == {topic: read_table(spark, awkward_data, name).count() for topic, name in TOPIC_TABLES.items()}
+
+
+def test_superseded_names_the_folders_behind_the_last_two_versions(spark, pitwall, tmp_path, capsys):
+    table = ParquetTable(spark, str(tmp_path / "charts/one"), spark.range(1).schema)
+    for token in ("oldest", "older", "newest"):
+        table.replace(spark.range(1), token)
+    pitwall("superseded", tmp_path)
+    assert [line.rpartition("-")[2] for line in capsys.readouterr().out.splitlines()] == ["oldest"]
+
+
 def test_the_services_can_run_one_by_one_and_then_together(spark, pitwall, awkward_data, tmp_path):
     snapshots, state = table_path(awkward_data, "api_snapshots"), tmp_path / "state"
     pitwall("extract", snapshots, tmp_path, state)

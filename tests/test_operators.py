@@ -11,13 +11,13 @@ from pitwall.operators import slices as slicing
 from pitwall.operators.asof import asof_join
 from pitwall.operators.components import component_roots
 from pitwall.operators.intervals import interval_join
-from pitwall.operators.joins import MAX_PUSHED_RANGES, matching, salted_join
+from pitwall.operators.joins import MAX_PUSHED_RANGES, MAX_PUSHED_VALUES, matching, salted_join
 from pitwall.operators.latest import changed_rows
-from pitwall.operators.median import exact_medians
+from pitwall.operators.median import exact_medians, with_median_and_spread
 from pitwall.operators.nearby import BLOCK_NUMBERS, with_nearby
 from pitwall.operators.running import Span, greatest, least, nearest, total, with_running
 from pitwall.operators.runs import consecutive_runs
-from pitwall.operators.slices import SLICE, SLICE_ROWS_SETTING, find_slices
+from pitwall.operators.slices import CROWDED_SHARE_SETTING, SLICE, SLICE_ROWS_SETTING, find_slices
 from tests.tables import at, frame
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
@@ -55,6 +55,19 @@ def test_a_key_with_a_third_of_all_rows_is_cut_into_small_slices(spark):
     assert rows.where(slices.is_cut).select("key").distinct().collect() == [(-1,)]
 
 
+def test_by_default_only_a_key_above_its_fair_share_is_cut(spark):
+    spark.conf.set(SLICE_ROWS_SETTING, "1000")
+    spark.conf.unset(CROWDED_SHARE_SETTING)
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 10) AS key", "id")
+    assert rows.where(find_slices(rows, ["key"], ["id"]).is_cut).select("key").distinct().collect() == [(-1,)]
+
+
+def test_a_narrow_view_of_a_large_input_does_not_pass_for_small(spark):
+    spark.conf.set(SLICE_ROWS_SETTING, "1000")
+    widened = spark.range(100_000).selectExpr("id", "explode(array(parse_json(string(id)))) AS wide")
+    assert find_slices(widened.selectExpr("is_variant_null(wide) AS key", "id"), ["key"], ["id"]).cuts
+
+
 def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(slicing, "MAX_CUTS", 20)
     rows = spark.range(10_000)
@@ -88,6 +101,15 @@ def test_medians_are_exact(spark, keyed_rows):
     assert medians == {key: statistics.median(row[1] for row in keyed_rows if row[0] == key) for key in keys}
 
 
+def test_spreads_around_the_median_are_exact(spark, keyed_rows):
+    named = [row for row in keyed_rows if row[0]]
+    result = with_median_and_spread(frame(spark, KEYED, named), ["key"], "step", "median", "spread").collect()
+    assert len(result) == len(named)
+    for key, _, _, median, spread in result:
+        steps = [row[1] for row in named if row[0] == key]
+        assert (median, spread) == (statistics.median(steps), statistics.median(abs(step - median) for step in steps))
+
+
 def test_short_windows_reach_across_block_edges(spark):
     steps = [step for edge in (0, BLOCK_NUMBERS) for step in range(edge - 4, edge + 4) if step != edge + 1]
     rows = frame(spark, KEYED, [("car", step, step) for step in steps])
@@ -116,9 +138,9 @@ def test_spans_of_any_length_meet_each_of_their_instants_once(spark):
     assert sorted(pairs.select("start_second", "length", "second").collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("sessions", [0, 3, MAX_PUSHED_RANGES, MAX_PUSHED_RANGES + 1])
+@pytest.mark.parametrize("sessions", [0, 3, MAX_PUSHED_RANGES, MAX_PUSHED_RANGES + 1, MAX_PUSHED_VALUES + 1])
 def test_matching_is_a_semi_join_however_many_ranges_are_pushed_down(spark, sessions):
-    rows = spark.range(1000).selectExpr("id div 5 AS session", "int(id % 5) AS car")
+    rows = spark.range(70_000).selectExpr("id div 5 AS session", "int(id % 5) AS car")
     wanted = [(3 * session, car) for session in range(sessions) for car in (0, 3)]
     keys = frame(spark, "session bigint, car int", [*wanted, *wanted, (None, 1), (1, None)])
     assert sorted(matching(rows, keys).collect()) == wanted
@@ -131,6 +153,12 @@ def test_a_salted_join_neither_loses_nor_doubles_rows(spark, keyed_rows):
     assert Counter(map(tuple, joined.collect())) == Counter(expected)
 
 
+def test_a_salted_left_join_keeps_unmatched_rows_whatever_the_width_of_the_keys(spark):
+    rows = spark.range(300).selectExpr("nullif(int(id % 3), 2) AS key", "id")
+    joined = salted_join(rows, frame(spark, "key bigint, label string", [(0, "zero")]), ["key"], "id", "left")
+    assert sorted(joined.select("id", "label").collect()) == [(id_, None if id_ % 3 else "zero") for id_ in range(300)]
+
+
 def test_components_follow_long_chains_cycles_and_stars(spark):
     chain = random.Random(5).sample(range(100, 160), 60)
     edges = [*zip(chain, chain[1:]), (1, 2), (2, 3), (3, 1), (7, 7), *((50, leaf) for leaf in range(20, 40))]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.schemas import ENRICHED_LAP_FIELDS, LANDED, MESSAGE_FIELDS, MESSAGE_TABLE, schema_of, warehouse_schema
 from pitwall.sinks import table as tables
 from pitwall.sinks.store import LapStore, MessageStore
-from pitwall.sinks.table import ParquetTable
+from pitwall.sinks.table import ParquetTable, superseded_folders
 from tests.comparing import rows_of
 from tests.failures import FAILURE, failing_write
 from tests.tables import at, frame
@@ -51,7 +51,7 @@ def test_a_failed_write_leaves_no_trace_and_a_repeated_one_is_skipped(spark, tmp
     assert rows_of(table.read()) == [(1, "a")]
 
 
-def test_merging_writes_changes_no_read(spark, keyed, monkeypatch):
+def test_merging_writes_changes_no_read(spark, keyed, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_EVERY", 2)
     expected = {}
     for number in range(7):
@@ -62,8 +62,10 @@ def test_merging_writes_changes_no_read(spark, keyed, monkeypatch):
         keyed.write(frame(spark, SCHEMA, [(written, str(number))]), f"t{number}", frame(spark, SCHEMA, [(removed, "")]))
         assert dict(keyed.read().collect()) == expected
         assert dict(keyed.read(before=f"t{number}").collect()) == before
-    assert keyed.superseded()
-    assert not any(folder in file for folder in keyed.superseded() for file in keyed.read().inputFiles())
+    superseded = superseded_folders(spark, str(tmp_path))
+    still_read = [*keyed.read().inputFiles(), *keyed.read(before="t6").inputFiles(), *keyed.written("t6").inputFiles()]
+    assert superseded
+    assert not any(folder in file for folder in superseded for file in still_read)
 
 
 def test_a_required_column_refuses_nulls(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pitwall.schemas import ENRICHED_LAP_FIELDS, LANDED, LAP_TABLE, MESSAGE_FIELDS, schema_of
 from pitwall.sinks.store import LapStore, MessageStore
 from pitwall.sources.tables import FILES_PER_BATCH_SETTING
-from pitwall.streaming.cars import LiveLeaderboard, ReportStretches
+from pitwall.streaming.cars import LiveLeaderboard, PositionTimeline, ReportStretches
 from pitwall.streaming.extractor import Extractor
 from pitwall.streaming.follower import SessionFollower
 from pitwall.streaming.job import catch_up, serve
@@ -137,6 +137,18 @@ def test_a_correction_can_take_the_best_lap_away(spark, tmp_path):
     assert shown(board, "timed_laps", "last_lap_number", "best_lap_duration") == [(1, 1, 90.0)]
 
 
+def test_the_timeline_closes_a_minute_five_seconds_after_its_end(spark, tmp_path):
+    live = Live(spark, tmp_path, PositionTimeline)
+    live.deliver(positions=[{"date": at(0), "position": 5}, {"date": at(64), "position": 4}])
+    live.deliver(positions=[{"date": at(59), "position": 6}, {"date": at(66), "position": 3}])
+    live.land(positions=[{"date": at(58), "position": 1}])
+    query = live.restarted().start()
+    query.awaitTermination()
+    assert shown(live.restarted().result(), "position", "best_position", "reports") == [(3, 3, 2), (6, 5, 2)]
+    state = query.lastProgress.stateOperators[0]
+    assert (state.numRowsDroppedByWatermark, state.numRowsTotal) == (1, 1)
+
+
 def test_a_late_report_joins_two_stretches(spark, tmp_path):
     live = Live(spark, tmp_path, ReportStretches)
     apart = live.deliver(positions=[{"date": at(0)}, {"date": at(120)}]).result()

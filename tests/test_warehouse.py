@@ -68,6 +68,29 @@ def test_polling_a_database_survives_a_failure_and_swaps_sessions(spark, locatio
     assert shown == [[1], [1, 2], [3], [1, 2, 4]]
 
 
+def test_a_warehouse_in_a_database_is_synced_swapped_and_repaired(spark, tmp_path):
+    store, database = tmp_path / "store", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    sync = TableSync(spark, LAP_TABLE, data_folder(store, stored_laps=stored_laps(1)), database, str(tmp_path))
+
+    def served_after(session_key, *ids):
+        land(store, "stored_laps", stored_laps(*ids, session_key=session_key))
+        sync.follow(session_key)
+        return sorted(row["id"] for row in sync.target.read().collect())
+
+    assert served_after(0, 2) == [1, 2]
+    assert served_after(5, 4) == [4]
+    assert served_after(5, 3, 6) == [4, 6]
+    merge_revisions(sync.target, read_store(spark, str(store))[LAP_TABLE])
+    assert served_after(5) == [3, 4, 6]
+
+
+def test_a_pass_without_new_rows_writes_nothing(spark, tmp_path, locations):
+    sync = TableSync(spark, LAP_TABLE, data_folder(tmp_path / "store", stored_laps=stored_laps(1)), *locations)
+    sync.advance(0)
+    with failing_write():
+        assert sync.advance(0).isEmpty()
+
+
 def test_laps_decide_the_session_when_messages_cannot_be_read(spark, tmp_path):
     data = data_folder(tmp_path, stored_laps=stored_laps(1, session_key=5))
     # A corrupted file, made up for the test.
