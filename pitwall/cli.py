@@ -87,7 +87,8 @@ def run_sql(options: Namespace) -> None:
 
 def extract(options: Namespace) -> None:
     """Turn polled snapshots into topic records."""
-    _stream([[Extractor(build_session(), options.snapshots, options.output, options.state, options.broker)]], options)
+    locations = options.snapshots, options.output, options.state
+    _stream([[Extractor(build_session(), *locations, options.broker, options.convert_offsets)]], options)
 
 
 def process(options: Namespace) -> None:
@@ -205,6 +206,7 @@ def _parser() -> ArgumentParser:
 
     own = with_locations(command("extract", extract, running), "snapshots", "output", "state")
     own.add_argument("--broker", default="", help="also send the records to kafka://SERVERS/PREFIX")
+    own.add_argument("--convert-offsets", action="store_true", help="publish true UTC instead of dropping offsets")
 
     own = with_locations(command("process", process, running), "topics", "output", "state")
     own.add_argument("--producer", choices=PRODUCERS, required=True, help="who wrote the topics")

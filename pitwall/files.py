@@ -24,6 +24,10 @@ class Location:
         """Whether a single file is there."""
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder unless it is there."""
         self._system.mkdirs(self._path)

@@ -88,6 +88,7 @@ def _examples(laps: DataFrame) -> DataFrame:
 
 def _fit(training: DataFrame) -> DataFrame:
     """The median ``factor`` of every situation that has enough examples."""
-    ratios = training.withColumn("ratio", F.try_divide("actual_duration", "pace"))
+    # Few distinct values are left after rounding, so each task reduces its examples to a short histogram.
+    ratios = training.withColumn("ratio", F.expr("rint(try_divide(actual_duration, pace) * 1e4) / 1e4"))
     common = training.groupBy(*_SITUATION).count().where(F.col("count") >= MIN_EXAMPLES)
     return exact_medians(ratios, _SITUATION, "ratio", "factor").join(common, _SITUATION, "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from pitwall.parallel import largest_input_bytes
+from pitwall.sizes import STORED_BYTES_PER_ROW, largest_input_bytes
 from pitwall.workspace import cached
 
 SLICE = "_slice"
@@ -28,7 +28,6 @@ MAX_CUTS = 2**15
 # Cutting takes two more passes over the rows, which a few slices do not repay.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 8
-_STORED_BYTES_PER_ROW = 16
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -85,7 +84,7 @@ class Slices:
 def fits_one_task(rows: DataFrame, row_count: int | None = None) -> bool:
     """Whether ``rows`` are too few for any key to be crowded, going by their count or by the size of their inputs."""
     if row_count is None:
-        row_count = largest_input_bytes(rows) // _STORED_BYTES_PER_ROW
+        row_count = largest_input_bytes(rows) // STORED_BYTES_PER_ROW
     return row_count <= _SLICES_PER_TASK * _slice_rows(rows)
 
 

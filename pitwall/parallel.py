@@ -9,21 +9,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.sizes import largest_input_bytes
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _LEAST_BYTES_PER_TASK = 64 * 2**10
 
 
-def largest_input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table, cache or checkpoint that ``rows`` read. It costs no job, and is huge if unknown.
-
-    The optimiser's estimate for the rows themselves will not do: behind a generator it can be far too low.
-    """
-    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer partitions than there are cores. Larger ones pass unshuffled.
 

@@ -11,7 +11,7 @@ from pitwall.operators.latest import changed_rows, latest
 from pitwall.operators.running import with_row_number
 from pitwall.parallel import spread
 from pitwall.plans.timing.enrichment import enrich_laps
-from pitwall.schemas import CAR, ENRICHED_LAP_FIELDS, LAP_FIELDS, LAP_KEY, LAP_VALUES, Envelope
+from pitwall.schemas import CAR, ENRICHED_LAP_FIELDS, LAP_FIELDS, LAP_KEY, LAP_VALUES, TOPIC_TIME, Envelope
 from pitwall.sinks.topics import NEW_SESSION, as_session_announcements, publish
 from pitwall.sources import snapshots as polled
 from pitwall.sources.snapshots import ELEMENT_ORDER, FEED, OK, POLL_ORDER
@@ -51,12 +51,9 @@ def snapshot_records(spark: SparkSession, data: str) -> DataFrame:
     return records.where(F.col("destination") != SET_ASIDE).select(*_RECORD_COLUMNS)
 
 
-def snapshot_poll_counts(spark: SparkSession, data: str) -> DataFrame:
-    """Show for every poll whether it worked, how many records it listed and how many of them were new.
-
-    ``shrank`` marks a stale response: a list shorter than an earlier one of the same session.
-    """
-    polls = materialise(polled.summarise_polls(read_table(spark, data, "api_snapshots")))
+def poll_counts(snapshots: DataFrame) -> DataFrame:
+    """Each poll's outcome, length and cursor. ``shrank`` marks a list shorter than an earlier one of its session."""
+    polls = materialise(polled.summarise_polls(snapshots))
     cursor_after = F.greatest("cursor", "record_count")
     return polled.with_cursors(polls, polled.feed_slices(polls)).select(
         *("snapshot_id", "feed_id", "endpoint", "outcome", "record_count"),
@@ -66,6 +63,11 @@ def snapshot_poll_counts(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def snapshot_poll_counts(spark: SparkSession, data: str) -> DataFrame:
+    """Show for every poll whether it worked, how many records it listed and how many of them were new."""
+    return poll_counts(read_table(spark, data, "api_snapshots"))
+
+
 def announce_sessions(snapshots: DataFrame, location: str) -> DataFrame:
     """Write a control record for each change of a feed's session, and return the records."""
     polls = materialise(polled.summarise_polls(snapshots.where(F.col("endpoint") == polled.SESSION_ENDPOINT)))
@@ -86,13 +88,12 @@ def new_session_events(spark: SparkSession, data: str) -> DataFrame:
     return events.drop("topic", "payload")
 
 
-def snapshot_time_normalisation(spark: SparkSession, data: str) -> DataFrame:
-    """Show how each distinct time text is published, and which instant it really names.
+def time_texts(snapshots: DataFrame) -> DataFrame:
+    """The distinct time texts of each endpoint, as published and as instants.
 
     Publishing drops an offset without converting it, so a non-zero ``offset_minutes`` is the error it makes.
     """
-    snapshots = spread(read_table(spark, data, "api_snapshots"))
-    elements = polled.snapshot_elements(snapshots, ["laps", "position", "race_control"], ["date", "date_start"])
+    elements = polled.snapshot_elements(spread(snapshots), list(TOPIC_TIME), ["date", "date_start"])
     texts = elements.groupBy("endpoint", F.col("time_text").alias("raw_text")).agg(F.count("*").alias("occurrences"))
     return texts.where(F.isnotnull("raw_text")).withColumns(
         {
@@ -104,16 +105,18 @@ def snapshot_time_normalisation(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def snapshot_lap_changes(spark: SparkSession, data: str) -> DataFrame:
-    """Capture lap changes by comparing whole snapshots, which also finds laps completed or corrected in place.
+def snapshot_time_normalisation(spark: SparkSession, data: str) -> DataFrame:
+    """Show how each distinct time text is published, and which instant it really names."""
+    return time_texts(read_table(spark, data, "api_snapshots"))
 
-    A listing is returned if it is complete and differs from the lap's previous listing, complete or not.
-    """
-    snapshots = read_table(spark, data, "api_snapshots").where(F.col("endpoint") == "laps")
-    elements = with_event_time(polled.snapshot_elements(spread(snapshots), ["laps"]))
+
+def changed_listings(snapshots: DataFrame) -> DataFrame:
+    """The listings of laps that are complete and differ from the lap's previous listing, complete or not."""
+    of_laps = snapshots.where(F.col("endpoint") == "laps")
+    elements = with_event_time(polled.snapshot_elements(spread(of_laps), ["laps"]))
     laps = elements.select(*ELEMENT_ORDER, *FEED, *typed_fields("laps")).where(all_present(*LAP_KEY))
     listings = latest(laps, [*POLL_ORDER, *_FEED_LAP], ["element_index"])
-    slices = polled.feed_slices(snapshots)
+    slices = polled.feed_slices(of_laps)
     if slices.cuts:
         # Cutting a feed reads the listings twice, which must not parse the bodies twice.
         listings = materialise(listings)
@@ -121,10 +124,15 @@ def snapshot_lap_changes(spark: SparkSession, data: str) -> DataFrame:
     return changes.where(all_present(*LAP_VALUES)).select("snapshot_id", "feed_id", *LAP_FIELDS)
 
 
-def laps_missed_by_tail(spark: SparkSession, data: str) -> DataFrame:
-    """Find the laps that the extractor never publishes or leaves stale, as it reads only the new end of a list."""
-    snapshots = read_table(spark, data, "api_snapshots").where(F.col("endpoint").isin("laps", polled.SESSION_ENDPOINT))
-    polls = materialise(polled.summarise_polls(snapshots))
+def snapshot_lap_changes(spark: SparkSession, data: str) -> DataFrame:
+    """Capture lap changes by comparing whole snapshots, which also finds laps completed or corrected in place."""
+    return changed_listings(read_table(spark, data, "api_snapshots"))
+
+
+def missed_laps(snapshots: DataFrame) -> DataFrame:
+    """The laps whose last complete listing differs from the last complete one that lay beyond the cursor."""
+    deciding = snapshots.where(F.col("endpoint").isin("laps", polled.SESSION_ENDPOINT))
+    polls = materialise(polled.summarise_polls(deciding))
     cursors = polled.with_cursors(polls, polled.feed_slices(polls)).select("snapshot_id", "cursor")
     elements = polled.snapshot_elements(spread(snapshots.where(F.col("endpoint") == "laps")), ["laps"])
     values = ["lap_duration", "st_speed", "time_text"]
@@ -143,6 +151,11 @@ def laps_missed_by_tail(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def laps_missed_by_tail(spark: SparkSession, data: str) -> DataFrame:
+    """Find the laps that the extractor never publishes or leaves stale, as it reads only the new end of a list."""
+    return missed_laps(read_table(spark, data, "api_snapshots"))
+
+
 def backfill_laps(snapshots: DataFrame, location: str) -> DataFrame:
     """Flatten the archive into ``location/records``, and write and return its laps as ``location/driver_laps``."""
     records = flatten_archive(snapshots, f"{location}/records")

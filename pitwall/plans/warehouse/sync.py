@@ -11,14 +11,13 @@ import logging
 import time
 from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.parallel import for_each
 from pitwall.plans.warehouse.served import copy_served
 from pitwall.schemas import BIGINT, STORED_TABLES, schema_of
+from pitwall.session import RETRYABLE_ERRORS
 from pitwall.sinks.table import ParquetTable, conform
 from pitwall.sinks.warehouse import LISTED_VALUES, open_warehouse, side_by_side
 from pitwall.sources.store import current_session_key, read_stored
@@ -107,7 +106,7 @@ def poll_store(
     while True:
         try:
             follow_once(spark, store, warehouse, state)
-        except (PySparkException, Py4JJavaError, OSError):
+        except RETRYABLE_ERRORS:
             log.exception("the sync failed and is tried again in %s seconds", backoff_seconds)
             time.sleep(backoff_seconds)
             continue

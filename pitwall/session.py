@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+# Failures of Spark, a file system or a database, after which a service tries again.
+RETRYABLE_ERRORS = (PySparkException, Py4JJavaError, OSError)
+
 # Results depend on none of these; jobs also run in a session that the caller built.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96, this type has Parquet statistics, so time filters can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A write into one folder per topic then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

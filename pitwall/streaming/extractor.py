@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.strict_json import member, with_object
-from pitwall.functions.times import is_valid_time, published_text
+from pitwall.functions.times import is_valid_time, millisecond_text, published_text
 from pitwall.functions.values import all_present
 from pitwall.operators.joins import stack
 from pitwall.operators.latest import changed_rows, latest
@@ -18,7 +18,7 @@ from pitwall.sources import snapshots as polled
 from pitwall.sources.kafka import envelope_to_key, write_kafka
 from pitwall.sources.snapshots import ELEMENT_ORDER, FEED
 from pitwall.sources.tables import stream_files, table_path
-from pitwall.sources.topics import DATA_TOPICS, fields_of
+from pitwall.sources.topics import DATA_TOPICS, with_event_time
 from pitwall.streaming.job import StreamJob
 from pitwall.workspace import cached, materialise
 
@@ -39,14 +39,17 @@ class Extractor(StreamJob):
     session. A lap is withheld if it is incomplete or equals the last one seen for its driver and number.
     A change of session is announced on the control topic, and lengths and seen laps start afresh.
     Failed polls and invalid time text are noted in ``output/problems``. With a ``broker`` location the
-    records are sent there as well.
+    records are sent there as well. A time's offset is dropped, unless ``convert_offsets`` asks for true UTC.
     """
 
     name = "extractor"
 
-    def __init__(self, spark: SparkSession, source: str, output: str, state: str, broker: str = ""):
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, state: str, broker: str = "", convert_offsets: bool = False
+    ):
         super().__init__(spark, source, output, state)
         self._broker = broker
+        self._convert_offsets = convert_offsets
         self.topics = topic_log(spark, f"{output}/topics")
         self.problems = self.output_table("problems", schema_of(*EXTRACTED.columns, "endpoint", "reason", "time_text"))
         poll = schema_of(*_ENDPOINT, "snapshot_id", "session_key", outcome=STRING, record_count=BIGINT, epoch=BIGINT)
@@ -67,7 +70,7 @@ class Extractor(StreamJob):
         usable = polls.where(F.col("outcome") == polled.OK)
         longest = latest(usable, _ENDPOINT, ["epoch", "record_count", "snapshot_id"])
 
-        with cached(_new_elements(batch, polls)) as elements:
+        with cached(self._with_published_time(_new_elements(batch, polls))) as elements:
             laps = elements.where(F.col("endpoint") == "laps").where(all_present("driver_number", "lap_number"))
             others = elements.where(F.col("endpoint") != "laps")
             published = stack([others, self._laps_to_publish(laps, slices, token)])
@@ -96,6 +99,12 @@ class Extractor(StreamJob):
         if self._broker:
             write_kafka(envelope_to_key(self.topics.written(token), EXTRACTED), self._broker)
 
+    def _with_published_time(self, elements: DataFrame) -> DataFrame:
+        if not self._convert_offsets:
+            return elements.withColumn("time_text", published_text("time_text"))
+        in_utc = F.coalesce(millisecond_text("event_time"), "time_text")
+        return with_event_time(elements).withColumn("time_text", in_utc).drop("event_time")
+
     def _laps_to_publish(self, laps: DataFrame, slices: Slices, token: str) -> DataFrame:
         seen = self._seen_laps.lookup(laps.select(*_LAP), before=token)
         history = stack([laps.withColumn("is_fresh", F.lit(True)), seen])
@@ -113,7 +122,7 @@ def _new_elements(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
     epoch = F.coalesce("epoch", F.lit(_FIRST_EPOCH)).alias("epoch")
     cursors = polls.where("record_count > cursor").select("snapshot_id", epoch, "cursor")
     elements = polled.snapshot_elements(spread(snapshots).join(cursors, "snapshot_id"))
-    return elements.where("element_index >= cursor").withColumn("time_text", published_text("time_text"))
+    return elements.where("element_index >= cursor")
 
 
 def _topic_records(elements: DataFrame, polls: DataFrame) -> DataFrame:

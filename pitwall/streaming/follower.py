@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,10 +114,14 @@ def follow_store(
     warehouse: str,
     state: str,
     poll_seconds: float = POLL_SECONDS,
+    backoff_seconds: float = BACKOFF_SECONDS,
+    until: Callable[[], bool] | None = None,
     envelope: Envelope = BARE,
 ) -> None:
-    """Follow the store without end. A failed poll is tried again after a pause."""
-    serve([[SessionFollower(spark, store, warehouse, state, envelope)]], poll_seconds=poll_seconds)
+    """Follow the store without end, or ``until`` told to stop. A failed poll is tried again after the back-off."""
+    follower = SessionFollower(spark, store, warehouse, state, envelope)
+    follower.backoff_seconds = backoff_seconds
+    serve([[follower]], until, poll_seconds=poll_seconds)
 
 
 def warehouse_session_follow_stream(spark: SparkSession, data: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pitwall.session import RETRYABLE_ERRORS
 from pitwall.sinks.table import CHECKPOINT_FOLDER, ParquetTable
 from pitwall.workspace import materialise, new_folder
 
@@ -25,6 +27,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _WATCH_SECONDS = 0.05
+_LENDING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -69,7 +72,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._process_batch)
         )
-        with _settings_unless_set(self.spark, _STATE_DEFAULTS):
+        with _LENDING, _settings_unless_set(self.spark, _STATE_DEFAULTS):
             return writer.start()
 
     @classmethod
@@ -154,7 +157,7 @@ class _Service:
     def tend(self) -> None:
         if self._query is None:
             if time.monotonic() >= self._start_at:
-                self._query = self._job.start(self._poll_seconds)
+                self._start()
         elif not self._query.isActive:
             self._back_off(self._query.exception() or RuntimeError(f"{self._job.name} was stopped"))
         elif not self.has_polled:
@@ -164,6 +167,12 @@ class _Service:
         if self._query is not None:
             self._query.stop()
 
+    def _start(self) -> None:
+        try:
+            self._query = self._job.start(self._poll_seconds)
+        except RETRYABLE_ERRORS as error:
+            self._back_off(error)
+
     def _back_off(self, error: Exception) -> None:
         self._failures += 1
         if self._max_failures is not None and self._failures > self._max_failures:

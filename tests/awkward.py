@@ -137,7 +137,8 @@ class Awkward:
     def _topic_record(self) -> dict:
         topic = self._pick(["laps", "laps", "position", "position", "position", "drivers", "race_control"], 0)
         # Some records also carry the fields of another topic, which must not show.
-        record = {**(self._record(self._pick(list(TOPIC_FIELDS), 0)) if self._chance(0.2) else {}), **self._record(topic)}
+        foreign = self._record(self._pick(list(TOPIC_FIELDS), 0)) if self._chance(0.2) else {}
+        record = {**foreign, **self._record(topic)}
         label = self._pick(["control", "Laps"], 0) if self._chance(0.02) else topic
         return {"topic": label, "payload": self._json({} if self._chance(0.01) else self._members(record))}
 
@@ -207,6 +208,7 @@ class Awkward:
         served = [row for row in stored if row["session_key"] == 12]
         for row in stored[: len(stored) * 2 // 3]:
             if row["session_key"] not in (12, 13):
-                damages = [{}] * 8 + [{revised_field: None}, {"session_key": None}, {"session_key": 99}, {"id": row["id"] + 1}]
+                misfiled = [{"session_key": None}, {"session_key": 99}, {"id": row["id"] + 1}]
+                damages = [{}] * 8 + [{revised_field: None}, *misfiled]
                 served += [{**row, **self._random.choice(damages)} for _ in range(self._pick([0, 1, 1, 1, 2], 0))]
         return served

@@ -34,14 +34,14 @@ def run_sql(data: str, sql: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a canonical order, with instants as microseconds."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
 def records_of(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants that know their time zone."""
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _as_arrow(result).to_pylist()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -53,10 +53,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
 
 
-def assert_as_defined(actual: DataFrame, data: str, job: str) -> None:
+def assert_as_defined(actual: DataFrame | pa.Table, data: str, job: str) -> None:
     """A job's result equals that of its plain SQL statement, in all columns whose values are fixed."""
     statement, *free_columns = PARTLY_DEFINED.get(job, [job])
-    assert_same_rows(actual.drop(*free_columns), run_sql(data, definition(statement)))
+    assert_same_rows(_as_arrow(actual).drop_columns(free_columns), run_sql(data, definition(statement)))
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _same_value(got, wanted) -> bool:

@@ -15,6 +15,7 @@ from tests.tables import data_folder
 
 # Thousands of tiny queries never repay the optimising compiler.
 _SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:ParallelGCThreads=3"
+_TINY_SLICES = {SLICE_ROWS_SETTING: "3", CROWDED_SHARE_SETTING: "0"}
 
 
 @pytest.fixture(scope="session")
@@ -37,11 +38,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Make a handful of rows count as a crowded key, so that small tables take the paths meant for huge ones."""
-    spark.conf.set(SLICE_ROWS_SETTING, "3")
-    spark.conf.set(CROWDED_SHARE_SETTING, "0")
+    for name, value in _TINY_SLICES.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
-    spark.conf.unset(CROWDED_SHARE_SETTING)
+    for name in _TINY_SLICES:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def crowded_spark(spark) -> SparkSession:
+    """A second session, which always has tiny slices."""
+    session = spark.newSession()
+    for name, value in _TINY_SLICES.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pitwall.catalog import JOBS
@@ -10,16 +12,39 @@ DEFINED = [name for name in JOBS if name in defined_names() or name in PARTLY_DE
 BATCH = [name for name, job in JOBS.items() if not job.__module__.startswith("pitwall.streaming")]
 
 
+def running_ahead(request, spark, data):
+    """The future results of the selected tests' jobs. A few run at a time, as one small job leaves most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, data).toArrow(), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, sample_data):
+    yield from running_ahead(request, spark, sample_data)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, crowded_spark, awkward_data):
+    yield from running_ahead(request, crowded_spark, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty_data(request, spark, empty_data):
+    yield from running_ahead(request, spark, empty_data)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_realistic_data(spark, sample_data, name):
-    assert_as_defined(JOBS[name](spark, sample_data), sample_data, name)
+def test_realistic_data(on_sample_data, sample_data, name):
+    assert_as_defined(on_sample_data[name].result(), sample_data, name)
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINED if name in BATCH])
-def test_awkward_rows_with_crowded_keys(spark, awkward_data, tiny_slices, name):
-    assert_as_defined(JOBS[name](spark, awkward_data), awkward_data, name)
+def test_awkward_rows_with_crowded_keys(on_awkward_data, awkward_data, name):
+    assert_as_defined(on_awkward_data[name].result(), awkward_data, name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_data, name):
-    assert JOBS[name](spark, empty_data).isEmpty()
+def test_empty_tables_give_no_rows(on_empty_data, name):
+    assert len(on_empty_data[name].result()) == 0

@@ -56,7 +56,8 @@ def test_arrival_delay_quantiles(spark, data):
 
 def test_active_keys(spark, data):
     days = defaultdict(list)
-    for day, *lap in rows_of(run_sql(data, "SELECT arrived_at::DATE, session_key, driver_number, lap_number FROM laps")):
+    arrivals = run_sql(data, "SELECT arrived_at::DATE, session_key, driver_number, lap_number FROM laps")
+    for day, *lap in rows_of(arrivals):
         if None not in lap:
             days[day].append(tuple(lap))
     result = JOBS["active_keys_approx"](spark, data).collect()
@@ -105,7 +106,8 @@ def test_strength_ratings(spark, data):
 
 @pytest.mark.parametrize("max_vector_length", [0, 10])
 def test_ratings_of_unbeaten_tied_and_twice_entered_drivers(spark, tmp_path, max_vector_length):
-    finishes = [(1, "A", 1), (1, "B", 2), (1, "b ", 3), (1, "C", 3), (1, None, 4), (2, "C", 1), (2, "D", 2), (3, "E", 1)]
+    finishes = [(1, "A", 1), (1, "B", 2), (1, "b ", 3), (1, "C", 3), (1, None, 4)]
+    finishes += [(2, "C", 1), (2, "D", 2), (3, "E", 1)]
     laps = [
         {"session_key": session, "driver_number": car, "lap_number": 1, "name_acronym": name, "position": position}
         for car, (session, name, position) in enumerate(finishes)

@@ -44,7 +44,8 @@ def test_lap_times_are_predicted_for_held_out_laps_after_a_timed_lap(spark, awkw
         SELECT session_key, driver_number, lap.lap_number,
             lap.lap_duration AS actual_duration, earlier.lap_duration AS previous_duration
         FROM timed AS lap JOIN timed AS earlier USING (session_key, driver_number)
-        WHERE lap.lap_number - 1 = earlier.lap_number AND session_key IN {held_out_sessions(awkward_data, "stored_laps")}
+        WHERE lap.lap_number - 1 = earlier.lap_number
+            AND session_key IN {held_out_sessions(awkward_data, "stored_laps")}
     """
     assert_same_rows(predictions.drop("predicted_duration"), run_sql(awkward_data, expected))
     assert all(0 < row["predicted_duration"] < math.inf for row in predictions.collect())

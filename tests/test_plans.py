@@ -1,15 +1,20 @@
 """Properties of the physical plans and of the working storage that matter on a large cluster."""
 
 import re
+import uuid
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.catalog import JOBS
 from pitwall.operators.joins import matching
+from pitwall.operators.slices import SLICE_ROWS_SETTING, fits_one_task
 from pitwall.parallel import spread
+from pitwall.schemas import MESSAGE_TABLE
+from pitwall.sinks.store import store_table
 from pitwall.sources.tables import read_table
-from pitwall.workspace import new_folder, shared_folder
+from pitwall.workspace import cached, materialise, new_folder, shared_folder
 from tests.tables import frame
 
 
@@ -47,6 +52,35 @@ def test_a_lookup_in_a_large_table_reaches_the_scan(spark, awkward_data, tiny_sl
     assert "GreaterThanOrEqual(session_key,12), LessThanOrEqual(session_key,12)" in plan_of(found)
 
 
+def test_a_database_is_read_in_parallel_and_filters_by_session_and_cursor_itself(spark, awkward_data):
+    table = store_table(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", MESSAGE_TABLE)
+    table.write(read_table(spark, awkward_data, "stored_control"))
+    plan = plan_of(table.read().where("session_key = 7 AND id > 100"))
+    assert all(part in plan for part in ("numPartitions=8", "*EqualTo(session_key,7)", "*GreaterThan(id,100)"))
+
+
+def test_a_crowded_key_in_a_lookup_is_split(spark):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "3")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(90_000).selectExpr("if(id % 3 = 0, -1, id div 30) AS key", "id")
+    found = matching(rows, rows.select("key")).agg(F.count("id"), F.max("id"))
+    assert found.collect() == [(90_000, 89_999)]
+    assert "skew=true" in plan_of(found)
+
+
+def test_a_checkpoint_and_a_cache_count_with_their_true_size(spark):
+    numbers = spark.range(10**6)
+    few = numbers.join(numbers.where("id < 10"), "id")
+    assert not fits_one_task(few)
+    assert fits_one_task(materialise(few))
+    with cached(few.select("id")) as kept:
+        assert fits_one_task(kept.where("id > 0"))
+
+
 def test_only_inputs_of_middling_size_are_dealt_out(spark):
     inputs = [spark.range(size, numPartitions=parts) for size, parts in ((10, 1), (10**6, 1), (10**12, 10**4))]
     assert [count_nodes(plan_of(spread(rows)), "Exchange") for rows in inputs] == [0, 1, 0]

@@ -1,6 +1,7 @@
 """What the streaming jobs do between batches. The broken payloads are made up for the tests."""
 
 import json
+import threading
 import time
 
 import pytest
@@ -11,7 +12,7 @@ from pitwall.sinks.store import LapStore, MessageStore
 from pitwall.sources.tables import FILES_PER_BATCH_SETTING
 from pitwall.streaming.cars import LiveLeaderboard, PositionTimeline, ReportStretches
 from pitwall.streaming.extractor import Extractor
-from pitwall.streaming.follower import SessionFollower
+from pitwall.streaming.follower import SessionFollower, follow_store
 from pitwall.streaming.job import catch_up, serve
 from pitwall.streaming.laps import LapChanges, LapPositions
 from pitwall.streaming.processor import LapEnrichment, MessageAppend, PositionChangelog, Processor
@@ -122,6 +123,15 @@ def test_the_extractor_publishes_new_ends_and_notes_problems(spark, tmp_path):
     assert shown(job.problems.read(), "snapshot_id", "reason") == [(1, "invalid_time"), (4, "http_error")]
 
 
+def test_the_extractor_converts_offsets_on_request(spark, tmp_path):
+    body = json.dumps([{"date": "2024-01-31 10:00:00.123987+02:00"}, {"date": "soon"}, {}])
+    poll = {"snapshot_id": 1, "feed_id": 9, "endpoint": "position", "http_status": 200, "body": body}
+    source = land(tmp_path, "api_snapshots", [poll])
+    job = Extractor(spark, source, str(tmp_path / "output"), str(tmp_path / "state"), convert_offsets=True)
+    catch_up(job)
+    assert shown(job.result(), "time_text") == [("2024-01-31T08:00:00.123Z",), ("soon",), (None,)]
+
+
 def test_a_report_over_five_seconds_out_of_order_is_set_aside(spark, tmp_path):
     live = Live(spark, tmp_path, LapPositions)
     assert shown(live.deliver(laps=[LAP], positions=[{"date": at(105)}]).result(), "position") == [(None,)]
@@ -201,6 +211,15 @@ def test_a_served_job_is_restarted_after_a_failure_and_picks_up_new_input(spark,
     assert not spark.streams.active
 
 
+def test_the_follower_waits_for_a_store_that_is_not_there_yet(spark, tmp_path, caplog):
+    data_folder(tmp_path / "coming", stored_control=[{"id": 1, "session_key": 5}])
+    locations = [str(tmp_path / name) for name in ("store", "warehouse", "state")]
+    threading.Timer(2, (tmp_path / "coming").rename, [locations[0]]).start()
+    follow_store(spark, *locations, backoff_seconds=0.5, until=lambda: True)
+    assert "there is no store" in caplog.text
+    assert shown(SessionFollower(spark, *locations).result(), "id", "session_key") == [(1, 5)]
+
+
 def test_a_job_that_fails_too_often_ends_the_service(spark, tmp_path):
     job = Live(spark, tmp_path, LapChanges).restarted()
     with failing_write(), pytest.raises(StreamingQueryException, match=FAILURE):
