@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -69,6 +70,12 @@ def list_jobs(_: Namespace) -> None:
     print("\n".join(lines))
 
 
+def describe_job(options: Namespace) -> None:
+    """Say what a job does and returns, and where its code is."""
+    job = JOBS[options.job]
+    print(f"{job.__module__}.{job.__name__}\n\n{inspect.getdoc(job)}")
+
+
 def run_job(options: Namespace) -> None:
     """Run one job on a data folder."""
     _deliver(JOBS[options.job](build_session(), options.data), options)
@@ -108,6 +115,11 @@ def run_services(options: Namespace) -> None:
     _stream(Services(build_session(), options.snapshots, options.output, options.state).stages, options)
 
 
+def report_lag(options: Namespace) -> None:
+    """Show how far the warehouse lags behind each feed, given the locations of the running or stopped services."""
+    _deliver(Services(build_session(), options.snapshots, options.output, options.state).freshness(), options)
+
+
 def run_view(options: Namespace) -> None:
     """Bring one of the live views up to date, and show it."""
     view = LIVE_VIEWS[options.name](build_session(), options.source, options.output, options.state)
@@ -178,6 +190,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="pitwall", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    naming = ArgumentParser(add_help=False)
+    naming.add_argument("job", choices=JOBS, metavar="job", help="one of the names that 'list' shows")
     saving = ArgumentParser(add_help=False)
     saving.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder, not to the screen")
     running = ArgumentParser(add_help=False)
@@ -196,9 +210,9 @@ def _parser() -> ArgumentParser:
 
     command("list", list_jobs)
 
-    own = command("run", run_job, saving)
-    own.add_argument("job", choices=JOBS, metavar="job", help="one of the names that 'list' shows")
-    with_locations(own, "data")
+    command("describe", describe_job, naming)
+
+    with_locations(command("run", run_job, naming, saving), "data")
 
     own = with_locations(command("sql", run_sql, saving), "data")
     own.add_argument("statement", help="the statement")
@@ -217,6 +231,8 @@ def _parser() -> ArgumentParser:
 
     with_locations(command("services", run_services, running), "snapshots", "output", "state")
 
+    with_locations(command("lag", report_lag, saving), "snapshots", "output", "state")
+
     own = command("view", run_view, running, saving)
     own.add_argument("name", choices=LIVE_VIEWS)
     with_locations(own, "source", "output", "state")

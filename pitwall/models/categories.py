@@ -37,7 +37,10 @@ def classify_messages(messages: DataFrame) -> Scored:
 
 
 def control_category_classifier(spark: SparkSession, data: str) -> DataFrame:
-    """Fill in missing message categories; the baseline always says the commonest one."""
+    """Fill in missing message categories; the baseline always says the commonest one.
+
+    Returns one row per ``unlabelled`` message, and per held-out ``test`` message. Both error rates are logged.
+    """
     return classify_messages(read_table(spark, data, "stored_control")).predictions
 
 

@@ -48,7 +48,10 @@ def forecast_lap_times(laps: DataFrame) -> Scored:
 
 
 def next_lap_time_forecast(spark: SparkSession, data: str) -> DataFrame:
-    """Predict the lap times of the held-out sessions; the baseline repeats the previous lap."""
+    """Predict the lap times of the held-out sessions; the baseline repeats the previous lap.
+
+    Returns one row per timed lap that follows a timed lap. Both mean absolute errors are logged.
+    """
     return forecast_lap_times(read_table(spark, data, "stored_laps")).predictions
 
 

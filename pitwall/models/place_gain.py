@@ -48,7 +48,10 @@ def forecast_place_gains(laps: DataFrame) -> Scored:
 
 
 def place_gain_forecast(spark: SparkSession, data: str) -> DataFrame:
-    """Predict place gains in the held-out sessions; the baseline is the training sessions' share of gains."""
+    """Predict place gains in the held-out sessions; the baseline is the training sessions' share of gains.
+
+    Returns one row per lap that has a next lap. Both mean squared errors are logged.
+    """
     return forecast_place_gains(read_table(spark, data, "stored_laps")).predictions
 
 

@@ -52,7 +52,10 @@ def periods(messages: DataFrame) -> DataFrame:
 
 
 def flag_periods(spark: SparkSession, data: str) -> DataFrame:
-    """The timeline of the periods in which a session ran under green, yellow, safety car or red."""
+    """The timeline of the periods in which a session ran under green, yellow, safety car or red.
+
+    Returns one row per period. Messages that repeat the status lengthen the period and are counted in it.
+    """
     return periods(read_table(spark, data, "stored_control"))
 
 
@@ -76,7 +79,10 @@ def track_status(laps: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def laps_track_status(spark: SparkSession, data: str) -> DataFrame:
-    """Mark each lap with the track status that it ran under, so that clean laps can be compared."""
+    """Mark each lap with the track status that it ran under, so that clean laps can be compared.
+
+    Returns one row per stored lap. A caution is a yellow or red flag or the safety car.
+    """
     return track_status(read_table(spark, data, "stored_laps"), read_table(spark, data, "stored_control"))
 
 

@@ -36,7 +36,10 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
 
 
 def fastest_lap_ranking(spark: SparkSession, data: str) -> DataFrame:
-    """Rank the cars of each session by their fastest lap, with the gap to the fastest of all."""
+    """Rank the cars of each session by their fastest lap, with the gap to the fastest of all.
+
+    Returns one row per car with a timed lap. Equal times share a rank.
+    """
     return fastest_laps(read_table(spark, data, "stored_laps"))
 
 
@@ -60,7 +63,10 @@ def speed_traps(laps: DataFrame) -> DataFrame:
 
 
 def speed_trap_ranking(spark: SparkSession, data: str) -> DataFrame:
-    """Rank the cars of each session by their top speed at the speed trap."""
+    """Rank the cars of each session by their top speed at the speed trap.
+
+    Returns one row per car with a reading. Equal speeds share a rank, and ``deficit`` is the gap to the top.
+    """
     return speed_traps(read_table(spark, data, "stored_laps"))
 
 
@@ -90,7 +96,10 @@ def time_trend(laps: DataFrame) -> DataFrame:
 
 
 def lap_time_trend(spark: SparkSession, data: str) -> DataFrame:
-    """Chart lap times with their change, a five-lap mean and marks for personal and session bests."""
+    """Chart lap times with their change, a five-lap mean and marks for personal and session bests.
+
+    Returns one row per timed lap. A session best must beat every lap that was stored before it.
+    """
     return time_trend(read_table(spark, data, "stored_laps"))
 
 
@@ -115,7 +124,10 @@ def team_pace(laps: DataFrame) -> DataFrame:
 
 
 def team_pace_comparison(spark: SparkSession, data: str) -> DataFrame:
-    """Compare the teams of each session by pace, whatever the spelling of their names."""
+    """Compare the teams of each session by pace, whatever the spelling of their names.
+
+    Returns one row per session and named team. ``pace_ratio`` is 1 for the team with the lowest median.
+    """
     return team_pace(read_table(spark, data, "stored_laps"))
 
 
@@ -129,7 +141,10 @@ def outliers(laps: DataFrame) -> DataFrame:
 
 
 def lap_time_outliers(spark: SparkSession, data: str) -> DataFrame:
-    """Find laps far from the usual time of their session: pit stops, cautions and timing faults."""
+    """Find laps far from the usual time of their session: pit stops, cautions and timing faults.
+
+    Returns one row per such lap, ``slow`` or ``fast``. A session whose spread is zero has none.
+    """
     return outliers(read_table(spark, data, "stored_laps"))
 
 
@@ -161,7 +176,10 @@ def pace_trends(laps: DataFrame) -> DataFrame:
 
 
 def pace_trend_fit(spark: SparkSession, data: str) -> DataFrame:
-    """Fit each car's pace trend over a session; a positive slope means that it gets slower."""
+    """Fit each car's pace trend over a session; a positive slope means that it gets slower.
+
+    Returns one row per car with at least ``MIN_FIT_LAPS`` representative laps, with the line at its first and last.
+    """
     return pace_trends(read_table(spark, data, "stored_laps"))
 
 
@@ -183,5 +201,8 @@ def time_quantiles(laps: DataFrame) -> DataFrame:
 
 
 def lap_time_quantiles_approx(spark: SparkSession, data: str) -> DataFrame:
-    """Estimate the spread of lap times for every session and over the whole history, to 0.1% of rank."""
+    """Estimate the spread of lap times for every session and over the whole history, to 0.1% of rank.
+
+    The row for the whole history has the ``scope`` all and no session. Counts and extremes are exact.
+    """
     return time_quantiles(read_table(spark, data, "stored_laps"))

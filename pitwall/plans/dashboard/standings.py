@@ -42,7 +42,10 @@ def leaderboard(laps: DataFrame) -> DataFrame:
 
 
 def session_leaderboard(spark: SparkSession, data: str) -> DataFrame:
-    """The standing of every car in each session, and the places that it gained."""
+    """The standing of every car in each session, and the places that it gained.
+
+    Returns one row per car. Standings have no ties, even if two cars show the same position.
+    """
     return leaderboard(read_table(spark, data, "stored_laps"))
 
 
@@ -62,7 +65,10 @@ def trace(laps: DataFrame) -> DataFrame:
 
 
 def race_trace(spark: SparkSession, data: str) -> DataFrame:
-    """Each car's position lap by lap, with its gap to the leader and to the car ahead."""
+    """Each car's position lap by lap, with its gap to the leader and to the car ahead.
+
+    Returns one row per lap that has a start. Gaps follow the order on the road, not the reported positions.
+    """
     return trace(read_table(spark, data, "stored_laps"))
 
 
@@ -93,7 +99,10 @@ def passes(laps: DataFrame) -> DataFrame:
 
 
 def overtakes(spark: SparkSession, data: str) -> DataFrame:
-    """List every pair of cars that swapped order from one lap to the next, whatever the cause."""
+    """List every pair of cars that swapped order from one lap to the next, whatever the cause.
+
+    Returns one row per pass, under the later lap, so passing three cars gives three rows.
+    """
     return passes(read_table(spark, data, "stored_laps"))
 
 

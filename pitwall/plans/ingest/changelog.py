@@ -28,7 +28,10 @@ def compact_changelog(entries: DataFrame, location: str) -> DataFrame:
 
 
 def changelog_current_state(spark: SparkSession, data: str) -> DataFrame:
-    """The table that the changelog describes: each live car's last entry by arrival, whatever its date."""
+    """The table that the changelog describes: each live car's last entry by arrival, whatever its date.
+
+    Returns one row per car that is not deleted, with the number of its entries and deletions.
+    """
     live = compact_changelog(read_table(spark, data, "position_changelog"), new_folder(spark, "compacted-changelog"))
     return live.select(*CAR, "ingest_seq", "date", "position", "entries", "deletions")
 
@@ -48,6 +51,9 @@ def look_up_in_changelog(laps: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def laps_asof_changelog(spark: SparkSession, data: str) -> DataFrame:
-    """Look up every lap's starting position in the changelog, telling deleted cars from unknown ones."""
+    """Look up every lap's starting position in the changelog, telling deleted cars from unknown ones.
+
+    Returns one row per lap record. Its ``match_state`` is ``found``, ``deleted`` or ``none``.
+    """
     laps = read_table(spark, data, "laps").select("ingest_seq", *CAR, "lap_number", "date_start")
     return look_up_in_changelog(laps, read_table(spark, data, "position_changelog"))

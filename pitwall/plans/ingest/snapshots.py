@@ -46,7 +46,10 @@ def flatten_archive(snapshots: DataFrame, location: str) -> DataFrame:
 
 
 def snapshot_records(spark: SparkSession, data: str) -> DataFrame:
-    """Flatten the snapshots into one row per listed record, with only its endpoint's declared fields."""
+    """Flatten the snapshots into one row per listed record, with only its endpoint's declared fields.
+
+    Times stay as written, and a record appears once for every snapshot that lists it.
+    """
     records = flatten_archive(read_table(spark, data, "api_snapshots"), new_folder(spark, "snapshot-records"))
     return records.where(F.col("destination") != SET_ASIDE).select(*_RECORD_COLUMNS)
 
@@ -64,7 +67,10 @@ def poll_counts(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_poll_counts(spark: SparkSession, data: str) -> DataFrame:
-    """Show for every poll whether it worked, how many records it listed and how many of them were new."""
+    """Show for every poll whether it worked, how many records it listed and how many of them were new.
+
+    New means beyond the longest list so far in the feed's session, which is what the extractor reads.
+    """
     return poll_counts(read_table(spark, data, "api_snapshots"))
 
 
@@ -83,7 +89,10 @@ def announce_sessions(snapshots: DataFrame, location: str) -> DataFrame:
 
 
 def new_session_events(spark: SparkSession, data: str) -> DataFrame:
-    """List each change of a feed's session, and whether the feed had followed that session before."""
+    """List each change of a feed's session, and whether the feed had followed that session before.
+
+    The first race-control element of a good poll tells the session. Any other key is a change, also a lower one.
+    """
     events = announce_sessions(read_table(spark, data, "api_snapshots"), new_folder(spark, "session-events"))
     return events.drop("topic", "payload")
 
@@ -106,7 +115,10 @@ def time_texts(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_time_normalisation(spark: SparkSession, data: str) -> DataFrame:
-    """Show how each distinct time text is published, and which instant it really names."""
+    """Show how each distinct time text is published, and which instant it really names.
+
+    Returns one row per endpoint and text. Invalid text is published unchanged and has no instant.
+    """
     return time_texts(read_table(spark, data, "api_snapshots"))
 
 
@@ -125,7 +137,10 @@ def changed_listings(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_lap_changes(spark: SparkSession, data: str) -> DataFrame:
-    """Capture lap changes by comparing whole snapshots, which also finds laps completed or corrected in place."""
+    """Capture lap changes by comparing whole snapshots, which also finds laps completed or corrected in place.
+
+    Returns one row per lap and snapshot that changed it. Of two listings in one snapshot the last counts.
+    """
     return changed_listings(read_table(spark, data, "api_snapshots"))
 
 
@@ -152,7 +167,10 @@ def missed_laps(snapshots: DataFrame) -> DataFrame:
 
 
 def laps_missed_by_tail(spark: SparkSession, data: str) -> DataFrame:
-    """Find the laps that the extractor never publishes or leaves stale, as it reads only the new end of a list."""
+    """Find the laps that the extractor never publishes or leaves stale, as it reads only the new end of a list.
+
+    Returns one row per feed and lap, with the duration that was listed last beside the one that was published.
+    """
     return missed_laps(read_table(spark, data, "api_snapshots"))
 
 
@@ -172,5 +190,8 @@ def backfill_laps(snapshots: DataFrame, location: str) -> DataFrame:
 
 
 def snapshot_archive_backfill(spark: SparkSession, data: str) -> DataFrame:
-    """Rebuild the enriched laps of all sessions from the archive, taking each lap's last complete listing."""
+    """Rebuild the enriched laps of all sessions from the archive, taking each lap's last complete listing.
+
+    Unlike the live path, this converts offsets and sees corrections. Returns one row per lap that has a position.
+    """
     return backfill_laps(read_table(spark, data, "api_snapshots"), new_folder(spark, "archive-backfill"))

@@ -48,7 +48,10 @@ def decode_leniently(records: DataFrame) -> DataFrame:
 
 
 def decode_topics_coerced(spark: SparkSession, data: str) -> DataFrame:
-    """Decode lap and position records leniently; ``coerced_fields`` counts the numbers recovered from quotes."""
+    """Decode lap and position records leniently; ``coerced_fields`` counts the numbers recovered from quotes.
+
+    Returns one row per readable record. Only plain digits are recovered: ``"44"`` is, but not ``"1:31.4"``.
+    """
     return decode_leniently(read_table(spark, data, "topic_records"))
 
 
@@ -71,7 +74,10 @@ def field_quality(records: DataFrame) -> DataFrame:
 
 
 def topic_field_quality(spark: SparkSession, data: str) -> DataFrame:
-    """Measure per topic and field what tolerant decoding silently skips or turns into nulls."""
+    """Measure per topic and field what tolerant decoding silently skips or turns into nulls.
+
+    Each record counts in exactly one of ``FIELD_STATES``, so a change in a producer's format stands out.
+    """
     return field_quality(read_table(spark, data, "topic_records"))
 
 
@@ -106,7 +112,10 @@ def replay(spark: SparkSession, data: str, location: str) -> DataFrame:
 
 
 def encode_topic_records(spark: SparkSession, data: str) -> DataFrame:
-    """Publish the four decoded tables as JSON topics again, so that their consumers can replay history."""
+    """Publish the four decoded tables as JSON topics again, so that their consumers can replay history.
+
+    Returns one record per row, with its topic's fields in order, nulls written out and times to the millisecond.
+    """
     return replay(spark, data, new_folder(spark, "encoded-topics")).drop("arrived_at")
 
 

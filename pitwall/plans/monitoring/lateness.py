@@ -41,7 +41,10 @@ def disorder(arrivals: DataFrame) -> DataFrame:
 
 
 def late_record_audit(spark: SparkSession, data: str) -> DataFrame:
-    """Measure how many records a watermark of five seconds would drop, per table and session."""
+    """Measure how many records a watermark of five seconds would drop, per table and session.
+
+    A record's lag is how far its time lies behind the newest one that arrived before it in its session.
+    """
     return disorder(read_arrivals(spark, data))
 
 
@@ -62,5 +65,8 @@ def delay_quantiles(arrivals: DataFrame) -> DataFrame:
 
 
 def arrival_delay_quantiles_approx(spark: SparkSession, data: str) -> DataFrame:
-    """Estimate how long after their event time records arrive, to choose a tolerance for late data."""
+    """Estimate how long after their event time records arrive, to choose a tolerance for late data.
+
+    Returns one row per table and month. Quantiles are right to 0.02% of rank; counts and maxima are exact.
+    """
     return delay_quantiles(read_arrivals(spark, data))

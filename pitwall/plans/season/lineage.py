@@ -34,5 +34,8 @@ def lineages(drivers: DataFrame) -> DataFrame:
 
 
 def team_lineage(spark: SparkSession, data: str) -> DataFrame:
-    """Give every team name its lineage, so that history can be reported under one identity."""
+    """Give every team name its lineage, so that history can be reported under one identity.
+
+    Returns one row per name, without case and outer spaces. Two names are linked if they ever wore one colour.
+    """
     return lineages(read_table(spark, data, "drivers"))

@@ -50,7 +50,10 @@ def strength_ratings(laps: DataFrame, max_vector_length: int = MAX_VECTOR_LENGTH
 
 
 def driver_strength_ratings(spark: SparkSession, data: str) -> DataFrame:
-    """Rate drivers across all sessions, so that beating strong rivals counts more."""
+    """Rate drivers across all sessions, so that beating strong rivals counts more.
+
+    A car finishes in the position of its last lap, and its driver is known by the acronym on that lap.
+    """
     return strength_ratings(read_table(spark, data, "stored_laps"))
 
 

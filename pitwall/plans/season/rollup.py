@@ -36,5 +36,8 @@ def season_totals(laps: DataFrame) -> DataFrame:
 
 
 def season_rollup(spark: SparkSession, data: str) -> DataFrame:
-    """The season report per driver, per team and overall."""
+    """The season report per driver, per team and overall.
+
+    ``level`` tells the three apart. Names are compared without case and outer spaces.
+    """
     return season_totals(read_table(spark, data, "stored_laps"))

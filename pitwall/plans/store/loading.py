@@ -40,7 +40,10 @@ def constraint_violations(topic: str, records: DataFrame) -> DataFrame:
 
 
 def store_constraint_violations(spark: SparkSession, data: str) -> DataFrame:
-    """Validate the decoded records against the store's constraints before loading, and list every breach."""
+    """Validate the decoded records against the store's constraints before loading, and list every breach.
+
+    Returns one row per record and column: a key that is null, or a text with more characters than its column holds.
+    """
     return stack(constraint_violations(topic, read_table(spark, data, topic)) for topic in CONSTRAINTS)
 
 
@@ -61,7 +64,10 @@ def load_laps(store: LapStore, refused: ParquetTable, laps: DataFrame, positions
 
 
 def lap_store_upsert(spark: SparkSession, data: str) -> DataFrame:
-    """Merge newly enriched laps into a copy of the lap table, and return the table with each row's ``action``."""
+    """Merge newly enriched laps into a copy of the lap table, and return the table with each row's ``action``.
+
+    A lap is ``inserted``, ``updated`` or ``unchanged``. Stored laps keep their ids, and new ones get greater ids.
+    """
     folder = new_folder(spark, "lap-upsert")
     store = _copy_of_lap_table(spark, data, folder)
     was_stored = F.col("id") <= store.ids.last
@@ -87,7 +93,10 @@ def load_messages(store: MessageStore, refused: ParquetTable, messages: DataFram
 
 
 def control_store_append(spark: SparkSession, data: str) -> DataFrame:
-    """Append the decoded messages to a copy of the message table, and return the table with each row's origin."""
+    """Append the decoded messages to a copy of the message table, and return the table with each row's origin.
+
+    ``origin_id`` is the id of a ``stored`` row, or the ``ingest_seq`` of an ``appended`` one.
+    """
     folder = new_folder(spark, "message-append")
     store = MessageStore(spark, folder, LANDED)
     store.table.write(read_table(spark, data, "stored_control").withColumn("ingest_seq", F.lit(None)))
@@ -110,7 +119,10 @@ def correct_drivers(store: LapStore, drivers: DataFrame) -> DataFrame:
 
 
 def driver_correction_backfill(spark: SparkSession, data: str) -> DataFrame:
-    """Apply late or corrected driver details to a copy of the lap table, and list the laps that changed."""
+    """Apply late or corrected driver details to a copy of the lap table, and list the laps that changed.
+
+    The three details are replaced together, nulls included. No lap is added or removed.
+    """
     store = _copy_of_lap_table(spark, data, new_folder(spark, "driver-correction"))
     corrected = correct_drivers(store, read_table(spark, data, "drivers"))
     return corrected.select("id", *LAP_KEY, *DRIVER_DETAILS, F.col("previous.team_name").alias("previous_team_name"))

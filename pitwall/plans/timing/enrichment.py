@@ -46,7 +46,10 @@ def enrich_laps(laps: DataFrame, positions: DataFrame, drivers: DataFrame, envel
 
 
 def enriched_laps(spark: SparkSession, data: str) -> DataFrame:
-    """Compute the enriched lap table in batch, and offer it to SQL users as the view ``enriched_laps``."""
+    """Compute the enriched lap table in batch, and offer it to SQL users as the view ``enriched_laps``.
+
+    It has one row per lap that has a position at its start, with the details of its car's last driver record.
+    """
     laps, positions, drivers = (read_table(spark, data, name) for name in ("laps", "positions", "drivers"))
     enriched = enrich_laps(laps, positions, drivers).select(*ENRICHED_LAP_FIELDS)
     enriched.createOrReplaceTempView(ENRICHED_VIEW)
@@ -54,7 +57,10 @@ def enriched_laps(spark: SparkSession, data: str) -> DataFrame:
 
 
 def laps_asof_position(spark: SparkSession, data: str) -> DataFrame:
-    """Attach to every lap record the position report that held when the lap started, however old."""
+    """Attach to every lap record the position report that held when the lap started, however old.
+
+    A report dated exactly at the start counts. Without any, the three position columns are null.
+    """
     laps, positions = read_table(spark, data, "laps"), read_table(spark, data, "positions")
     return with_start_report(laps, positions, ["position", "date", "ingest_seq"]).select(
         "ingest_seq",
@@ -66,7 +72,10 @@ def laps_asof_position(spark: SparkSession, data: str) -> DataFrame:
 
 
 def laps_with_drivers(spark: SparkSession, data: str) -> DataFrame:
-    """Pair lap records with all driver records of their car, keeping laps whose driver is unknown."""
+    """Pair lap records with all driver records of their car, keeping laps whose driver is unknown.
+
+    Repeats on either side multiply. ``driver_came_later`` marks the pairs that a stream would have had to revise.
+    """
     laps = read_table(spark, data, "laps").withColumnRenamed("ingest_seq", "lap_seq")
     own_names = {"ingest_seq": "driver_seq", "arrived_at": "named_at"}
     drivers = read_table(spark, data, "drivers").withColumnsRenamed(own_names)
@@ -95,5 +104,8 @@ def enrichment_coverage(laps: DataFrame, positions: DataFrame, drivers: DataFram
 
 
 def lap_enrichment_coverage(spark: SparkSession, data: str) -> DataFrame:
-    """Explain per session why lap records fail to reach the lap table, or reach it without a driver."""
+    """Explain per session why lap records fail to reach the lap table, or reach it without a driver.
+
+    Each record is counted once, so the six counts add up to ``records``. Null is a session of its own.
+    """
     return enrichment_coverage(*(read_table(spark, data, name) for name in ("laps", "positions", "drivers")))

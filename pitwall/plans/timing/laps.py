@@ -31,7 +31,10 @@ def lap_versions(laps: DataFrame) -> DataFrame:
 
 
 def lap_changes(spark: SparkSession, data: str) -> DataFrame:
-    """List every real change of a lap record, dropping unchanged repeats."""
+    """List every real change of a lap record, dropping unchanged repeats.
+
+    A lap's first record is its version 1. A value that is changed back counts as another change.
+    """
     return lap_versions(read_table(spark, data, "laps"))
 
 
@@ -49,5 +52,8 @@ def split_by_completeness(laps: DataFrame, location: str) -> DataFrame:
 
 
 def lap_completeness_split(spark: SparkSession, data: str) -> DataFrame:
-    """Separate complete lap records from incomplete ones, and say what each one lacks."""
+    """Separate complete lap records from incomplete ones, and say what each one lacks.
+
+    Returns one row per record. Only null is missing: zero, negative and NaN values are present.
+    """
     return split_by_completeness(read_table(spark, data, "laps"), new_folder(spark, "lap-completeness"))

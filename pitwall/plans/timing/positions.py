@@ -23,7 +23,10 @@ def latest_reports(positions: DataFrame) -> DataFrame:
 
 
 def position_latest(spark: SparkSession, data: str) -> DataFrame:
-    """Keep each car's latest position report. One that arrives later with an older date never wins."""
+    """Keep each car's latest position report. One that arrives later with an older date never wins.
+
+    Returns one row per car that has a dated report. A null position can be the latest.
+    """
     return latest_reports(read_table(spark, data, "positions"))
 
 
@@ -49,7 +52,10 @@ def validity_periods(positions: DataFrame) -> DataFrame:
 
 
 def position_history(spark: SparkSession, data: str) -> DataFrame:
-    """Build the versioned position table. A car's periods neither overlap nor leave a gap."""
+    """Build the versioned position table. A car's periods neither overlap nor leave a gap.
+
+    Returns one row per dated report. Of reports with one date, all but the last get an empty period.
+    """
     return validity_periods(read_table(spark, data, "positions"))
 
 
@@ -69,5 +75,8 @@ def takeovers(positions: DataFrame) -> DataFrame:
 
 
 def position_changelog_entries(spark: SparkSession, data: str) -> DataFrame:
-    """Derive the full changelog of the latest-position table, as a record-at-a-time consumer would see it."""
+    """Derive the full changelog of the latest-position table, as a record-at-a-time consumer would see it.
+
+    Returns one row per report that was not older than any before it: an ``insert`` first, then ``update`` entries.
+    """
     return takeovers(read_table(spark, data, "positions"))

@@ -22,10 +22,9 @@ MISSING, ORPHAN, STALE, DOUBLED = "missing", "orphan", "stale", "doubled"
 def high_water_marks(stored: Tables, served: Tables) -> DataFrame:
     """Per table and session: the cursor that the warehouse implies, the backlog above it and the holes below it."""
     keys = ["table_name", "session_key"]
-    ids = stack(
-        side_by_side(tables).select(*keys, "id", F.lit(is_served).alias("is_served"))
-        for tables, is_served in ((stored, False), (served, True))
-    ).where(F.isnotnull("session_key"))
+    stored_ids = side_by_side(stored).selectExpr(*keys, "id", "false AS is_served")
+    served_ids = side_by_side(served).selectExpr(*keys, "id", "true AS is_served").distinct()
+    ids = stack([stored_ids, served_ids]).where(F.isnotnull("session_key"))
     served_id, is_stored = F.when(F.col("is_served"), F.col("id")), ~F.col("is_served")
     # A stored id is pending if no served id follows it, and was skipped if the next one is greater.
     merged = with_running(ids, keys, ["id", "is_served"], next_served=least(served_id, Span.AFTER))
@@ -39,7 +38,10 @@ def high_water_marks(stored: Tables, served: Tables) -> DataFrame:
 
 
 def sync_high_water_marks(spark: SparkSession, data: str) -> DataFrame:
-    """Recover the sync cursor of every table and session, with the rows still to copy and those skipped."""
+    """Recover the sync cursor of every table and session, with the rows still to copy and those skipped.
+
+    ``pending_rows`` lie above the cursor and will be copied. ``skipped_rows`` lie below it and need a repair.
+    """
     return high_water_marks(read_store(spark, data), read_served(spark, data))
 
 
@@ -94,5 +96,8 @@ def reconcile(stored: Tables, served: Tables) -> DataFrame:
 
 
 def warehouse_reconciliation(spark: SparkSession, data: str) -> DataFrame:
-    """Compare store and warehouse row by row, and list the missing, orphaned, stale and doubled ids."""
+    """Compare store and warehouse row by row, and list the missing, orphaned, stale and doubled ids.
+
+    Returns one row per table and id that needs work. An id that is both stale and doubled counts as stale.
+    """
     return reconcile(read_store(spark, data), read_served(spark, data))

@@ -44,7 +44,10 @@ def export_batches(stored: Mapping[str, DataFrame], location: str, batch_rows: i
 
 
 def warehouse_json_export(spark: SparkSession, data: str) -> DataFrame:
-    """Export both store tables as JSON load batches of 1000 rows per session, and return what was written."""
+    """Export both store tables as JSON load batches of 1000 rows per session, and return what was written.
+
+    Returns one row per stored row, with its batch, its insert id and its JSON.
+    """
     location = new_folder(spark, "json-export")
     export_batches(read_store(spark, data), location)
     return spark.read.json(location, schema=_LINE_SCHEMA).select(

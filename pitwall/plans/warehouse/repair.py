@@ -48,7 +48,10 @@ def fill_holes(warehouse: Warehouse, stored: Tables) -> DataFrame:
 
 
 def warehouse_dedup_insert(spark: SparkSession, data: str) -> DataFrame:
-    """Fill the holes that failed batches left in the warehouse, and list the rows that were inserted."""
+    """Fill the holes that failed batches left in the warehouse, and list the rows that were inserted.
+
+    An id that is served already is left as it is, even if it is stale or doubled.
+    """
     inserted = fill_holes(copy_served(spark, data, new_folder(spark, "fill-holes")), read_store(spark, data))
     return inserted.select("table_name", "id", "session_key", "event_time", "below_cursor")
 
@@ -73,7 +76,10 @@ def merge_revisions(table: Table, stored: DataFrame) -> Merge:
 
 
 def warehouse_merge_revisions(spark: SparkSession, data: str) -> DataFrame:
-    """Carry revised laps into the warehouse, which an id cursor never does, and return its lap table."""
+    """Carry revised laps into the warehouse, which an id cursor never does, and return its lap table.
+
+    Orphans are gone, and each id is there once, with the ``action`` that it needed.
+    """
     table = copy_served(spark, data, new_folder(spark, "merge-revisions"))[LAP_TABLE]
     findings = merge_revisions(table, read_stored(spark, data, LAP_TABLE)).findings
     actions = findings.replace(_REMEDIES, subset="status").withColumnRenamed("status", "action")
@@ -92,7 +98,10 @@ def backfill_sessions(table: Table, stored: DataFrame) -> DataFrame:
 
 
 def warehouse_session_backfill(spark: SparkSession, data: str) -> DataFrame:
-    """Load the history of all sessions into the warehouse, replacing a session only where it differs."""
+    """Load the history of all sessions into the warehouse, replacing a session only where it differs.
+
+    Returns one row per table and session: ``created``, ``replaced`` or ``kept``. One that the store lacks is kept.
+    """
     warehouse, stored = copy_served(spark, data, new_folder(spark, "session-backfill")), read_store(spark, data)
     reports = for_each(spark, lambda name: backfill_sessions(warehouse[name], stored[name]), warehouse)
     return stack(report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items())

@@ -42,5 +42,8 @@ def session_switches(messages: DataFrame) -> DataFrame:
 
 
 def session_switch_history(spark: SparkSession, data: str) -> DataFrame:
-    """Replay the message table to list every moment at which the sync would clear the warehouse."""
+    """Replay the message table to list every moment at which the sync would clear the warehouse.
+
+    An undated message outranks all dated ones, so it pins its session. ``is_return`` marks a session shown before.
+    """
     return session_switches(read_stored(spark, data, MESSAGE_TABLE))

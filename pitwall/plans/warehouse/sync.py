@@ -116,14 +116,21 @@ def poll_store(
 
 
 def warehouse_cold_start_sync(spark: SparkSession, data: str) -> DataFrame:
-    """Run the start of the sync on a copy of the exported warehouse: nothing that was served before survives."""
+    """Run the start of the sync on a copy of the exported warehouse: nothing that was served before survives.
+
+    Returns the warehouse afterwards: the current session's laps and messages, one row per ``table_name`` and
+    ``id``.
+    """
     folder = new_folder(spark, "cold-start")
     copy_served(spark, data, f"{folder}/warehouse")
     return cold_start(spark, data, f"{folder}/warehouse", f"{folder}/state")
 
 
 def warehouse_incremental_sync(spark: SparkSession, data: str) -> DataFrame:
-    """Run one pass of the sync on a copy of the exported warehouse. Holes below the cursor stay."""
+    """Run one pass of the sync on a copy of the exported warehouse. Holes below the cursor stay.
+
+    Returns the appended laps and messages, each with the ``new_cursor`` that was saved for its table.
+    """
     folder = new_folder(spark, "incremental-sync")
     copy_served(spark, data, f"{folder}/warehouse")
     return sync_once(spark, data, f"{folder}/warehouse", f"{folder}/state")

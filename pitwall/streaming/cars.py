@@ -72,7 +72,10 @@ class LiveLeaderboard(StreamJob):
 
 
 def live_leaderboard_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Stream positions, laps and drivers, and return the live timing board."""
+    """Stream positions, laps and drivers, and return the live timing board.
+
+    A car gets its row with its first dated position report, even if it has no lap or driver yet.
+    """
     return LiveLeaderboard.run_once(spark, data)
 
 
@@ -110,7 +113,10 @@ class PositionTimeline(StreamJob):
 
 
 def position_timeline_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Thin the position reports out to one row per car and minute, for the live position chart."""
+    """Thin the position reports out to one row per car and minute, for the live position chart.
+
+    Minutes go by the reports' dates. ``position`` is that of the minute's last report, which may be null.
+    """
     return PositionTimeline.run_once(spark, data)
 
 
@@ -143,7 +149,10 @@ class ReportStretches(StreamJob):
 
 
 def position_silence_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Split each car's reports wherever it was silent for over a minute, to reveal transponder dropouts."""
+    """Split each car's reports wherever it was silent for over a minute, to reveal transponder dropouts.
+
+    Returns one row per stretch, with the silence before it, which is null for a car's first.
+    """
     return ReportStretches.run_once(spark, data)
 
 

@@ -113,7 +113,10 @@ class Extractor(StreamJob):
 
 
 def extract_snapshots_to_topics(spark: SparkSession, data: str) -> DataFrame:
-    """Run the extractor over all landed snapshots, and return every record that it published."""
+    """Run the extractor over all landed snapshots, and return every record that it published.
+
+    A record is named by its snapshot and its index in that list; a session's announcement has the index -1.
+    """
     return Extractor.run_once(spark, table_path(data, "api_snapshots"))
 
 

@@ -125,7 +125,10 @@ def follow_store(
 
 
 def warehouse_session_follow_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Follow the exported store until it is caught up, and return the warehouse: all rows of the current session."""
+    """Follow the exported store until it is caught up, and return the warehouse: all rows of the current session.
+
+    Laps and messages are listed together, one row per ``table_name`` and ``id``.
+    """
     return SessionFollower.run_once(spark, data)
 
 

@@ -68,7 +68,10 @@ class LapChanges(StreamJob):
 
 
 def lap_changes_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Stream the laps, and return the records that were new or changed and complete."""
+    """Stream the laps, and return the records that were new or changed and complete.
+
+    This spares consumers the unfinished and repeated records that polling produces.
+    """
     return LapChanges.run_once(spark, data)
 
 
@@ -127,7 +130,10 @@ class LapPositions(StreamJob):
 
 
 def laps_asof_position_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Stream laps and positions, and return every lap record with the in-time report that held at its start."""
+    """Stream laps and positions, and return every lap record with the in-time report that held at its start.
+
+    It does not matter which stream runs ahead. Without such a report the position is null.
+    """
     return LapPositions.run_once(spark, data)
 
 
@@ -160,5 +166,8 @@ class LapDrivers(StreamJob):
 
 
 def laps_driver_revision_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Stream laps and drivers, and return one row per lap with its car's last driver details, if any."""
+    """Stream laps and drivers, and return one row per lap with its car's last driver details, if any.
+
+    ``lap_seq`` and ``driver_seq`` name the two records behind the row.
+    """
     return LapDrivers.run_once(spark, data)

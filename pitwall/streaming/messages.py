@@ -41,7 +41,10 @@ class MessageDedup(StreamJob):
 
 
 def control_replay_dedup_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Remove the messages that a restarted producer or consumer delivered again, however much later."""
+    """Remove the messages that a restarted producer or consumer delivered again, however much later.
+
+    Messages are the same if all five fields are exactly equal. Returns one row for each, with its ``deliveries``.
+    """
     return MessageDedup.run_once(spark, data)
 
 
@@ -91,7 +94,10 @@ class SessionEnds(StreamJob):
 
 
 def session_end_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Stream the messages, and return the status of every session."""
+    """Stream the messages, and return the status of every session.
+
+    Only the exact ``END_MESSAGE`` ends a session, at the earliest date with which it was sent.
+    """
     return SessionEnds.run_once(spark, data)
 
 
@@ -142,7 +148,10 @@ class LapMessages(StreamJob):
 
 
 def laps_control_messages_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Stream laps and messages, and return each pair of a lap and a message that fell within it."""
+    """Stream laps and messages, and return each pair of a lap and a message that fell within it.
+
+    A lap includes its start but not its end. ``offset_ms`` says how far into the lap the message came.
+    """
     return LapMessages.run_once(spark, data)
 
 

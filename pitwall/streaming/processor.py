@@ -258,22 +258,34 @@ class Processor:
 
 
 def position_changelog_job(spark: SparkSession, data: str) -> DataFrame:
-    """Publish each car's latest position as a keyed changelog, and return the last entry per car."""
+    """Publish each car's latest position as a keyed changelog, and return the last entry per car.
+
+    Consumers can then follow the running order without reading every report. An older date never wins.
+    """
     return PositionChangelog.run_once(spark, table_path(data, "topic_records"))
 
 
 def lap_enrichment_job(spark: SparkSession, data: str) -> DataFrame:
-    """Decode three topics, give each lap its starting position and driver, and return the upserted lap table."""
+    """Decode three topics, give each lap its starting position and driver, and return the upserted lap table.
+
+    The table has one row per lap. A lap without a position is left out, but one without a driver stays.
+    """
     return LapEnrichment.run_once(spark, table_path(data, "topic_records"))
 
 
 def race_control_store_job(spark: SparkSession, data: str) -> DataFrame:
-    """Decode the race-control topic, store each record once, and return the message table."""
+    """Decode the race-control topic, store each record once, and return the message table.
+
+    Records with equal text all stay. Those without a session, or with too long a category or flag, are set aside.
+    """
     return MessageAppend.run_once(spark, table_path(data, "topic_records"))
 
 
 def stream_processor_job(spark: SparkSession, data: str) -> DataFrame:
-    """Run the whole processor over the landed topics, and summarise its three outputs per session."""
+    """Run the whole processor over the landed topics, and summarise its three outputs per session.
+
+    The counts, latest times and position sums are a quick way to tell whether two runs gave the same outputs.
+    """
     folder = new_folder(spark, "processor")
     processor = Processor(spark, table_path(data, "topic_records"), f"{folder}/output", f"{folder}/state")
     processor.run()

@@ -78,14 +78,20 @@ class Services:
 
 
 def snapshots_to_warehouse(spark: SparkSession, data: str) -> DataFrame:
-    """Run all services end to end over the landed snapshots, and return each feed's current session."""
+    """Run all services end to end over the landed snapshots, and return each feed's current session.
+
+    Returns one row per served lap or message, named by the snapshot element that it came from.
+    """
     services = _in_new_folder(spark, data)
     services.run()
     return services.result()
 
 
 def live_service_freshness(spark: SparkSession, data: str) -> DataFrame:
-    """Bring up the live services, stop them once the landed snapshots are through, and report the lag per feed."""
+    """Bring up the live services, stop them once the landed snapshots are through, and report the lag per feed.
+
+    A service that fails is restarted twice at most. To run without end, use :meth:`Services.serve`.
+    """
     services = _in_new_folder(spark, data)
     services.serve(until=lambda: True, max_failures=2)
     return services.freshness()

@@ -54,7 +54,10 @@ class TopicDecoder(StreamJob):
 
 
 def decode_topics_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Decode the landed topics, turning bad fields into nulls, and return every readable record."""
+    """Decode the landed topics, turning bad fields into nulls, and return every readable record.
+
+    Returns one row per record, repeats included. Columns of the other topics are null.
+    """
     return TopicDecoder.run_once(spark, table_path(data, "topic_records"))
 
 
@@ -89,5 +92,8 @@ class TopicThroughput(StreamJob):
 
 
 def topic_throughput_stream(spark: SparkSession, data: str) -> DataFrame:
-    """Monitor each topic minute by minute, and return the metrics table."""
+    """Monitor each topic minute by minute, and return the metrics table.
+
+    A producer that stalls shows as missing minutes, and a broken one as unreadable payloads.
+    """
     return TopicThroughput.run_once(spark, table_path(data, "topic_records"))

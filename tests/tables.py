@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -64,3 +65,8 @@ def deliveries(data: str, name: str, count: int) -> list[pa.Table]:
     rows = rows.sort_by(arrival)
     ends = [len(rows) * part // count for part in range(count + 1)]
     return [rows[start:end].sort_by([(arrival, "descending")]) for start, end in zip(ends, ends[1:])]
+
+
+def new_database() -> str:
+    """The URL of an empty database that lives in the memory of the test's own JVM."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

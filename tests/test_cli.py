@@ -7,13 +7,15 @@ import pytest
 from pitwall import cli
 from pitwall.catalog import JOBS
 from pitwall.plans.dashboard.refresh import read_chart
-from pitwall.schemas import LAP_TABLE, TOPIC_TABLES
+from pitwall.schemas import ENRICHED_LAP_FIELDS, LAP_TABLE, TOPIC_TABLES
 from pitwall.sinks.table import ParquetTable
 from pitwall.sinks.warehouse import open_warehouse
+from pitwall.sources.store import read_stored
 from pitwall.sources.tables import read_table, table_path
 from pitwall.streaming.messages import SessionEnds
 from pitwall.streaming.services import Services
 from tests.comparing import assert_as_defined
+from tests.tables import new_database
 
 
 @pytest.fixture
@@ -28,6 +30,11 @@ def test_list_describes_every_job(pitwall, capsys):
     assert listed == list(JOBS)
 
 
+def test_describe_says_what_a_job_returns(pitwall, capsys):
+    pitwall("describe", "overtakes")
+    assert "one row per pass" in capsys.readouterr().out
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
@@ -74,6 +81,20 @@ def test_the_services_can_run_one_by_one_and_then_together(spark, pitwall, awkwa
     assert_as_defined(services.result(), awkward_data, "snapshots_to_warehouse")
     pitwall("services", snapshots, tmp_path, state)
     assert_as_defined(services.result(), awkward_data, "snapshots_to_warehouse")
+    pitwall("lag", snapshots, tmp_path, state, "--save", tmp_path / "lag")
+    pending = dict(spark.read.parquet(str(tmp_path / "lag")).select("feed_id", "pending_rows").collect())
+    assert pending == dict.fromkeys([1, 2, 3, 4], 0)
+
+
+def test_topics_reach_a_store_and_a_warehouse_in_databases(spark, pitwall, awkward_data, tmp_path):
+    topics, store, warehouse = table_path(awkward_data, "topic_records"), new_database(), new_database()
+    pitwall("process", topics, tmp_path, tmp_path / "state", "--producer", "landed", "--store", store)
+    laps = read_stored(spark, store, LAP_TABLE).select(*ENRICHED_LAP_FIELDS)
+    assert_as_defined(laps, awkward_data, "lap_enrichment_job")
+    pitwall("sync", store, warehouse, tmp_path / "state")
+    pitwall("audit", store, warehouse, "--save", tmp_path / "findings")
+    assert not any(table.read().isEmpty() for table in open_warehouse(spark, warehouse).values())
+    assert spark.read.parquet(str(tmp_path / "findings")).isEmpty()
 
 
 def test_a_warehouse_is_synced_audited_repaired_and_charted(spark, pitwall, awkward_data, tmp_path, capsys):

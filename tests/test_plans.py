@@ -1,7 +1,6 @@
 """Properties of the physical plans and of the working storage that matter on a large cluster."""
 
 import re
-import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +14,7 @@ from pitwall.schemas import MESSAGE_TABLE
 from pitwall.sinks.store import store_table
 from pitwall.sources.tables import read_table
 from pitwall.workspace import cached, materialise, new_folder, shared_folder
-from tests.tables import frame
+from tests.tables import frame, new_database
 
 
 def plan_of(rows):
@@ -53,7 +52,7 @@ def test_a_lookup_in_a_large_table_reaches_the_scan(spark, awkward_data, tiny_sl
 
 
 def test_a_database_is_read_in_parallel_and_filters_by_session_and_cursor_itself(spark, awkward_data):
-    table = store_table(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", MESSAGE_TABLE)
+    table = store_table(spark, new_database(), MESSAGE_TABLE)
     table.write(read_table(spark, awkward_data, "stored_control"))
     plan = plan_of(table.read().where("session_key = 7 AND id > 100"))
     assert all(part in plan for part in ("numPartitions=8", "*EqualTo(session_key,7)", "*GreaterThan(id,100)"))

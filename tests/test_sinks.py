@@ -1,7 +1,5 @@
 """Tables and the store, in a folder and in an embedded database."""
 
-import uuid
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from pitwall.sinks.store import LapStore, MessageStore
 from pitwall.sinks.table import ParquetTable, superseded_folders
 from tests.comparing import rows_of
 from tests.failures import FAILURE, failing_write
-from tests.tables import at, frame
+from tests.tables import at, frame, new_database
 
 SCHEMA = schema_of("session_key", "message")
 
@@ -24,7 +22,7 @@ def keyed(spark, tmp_path):
 
 @pytest.fixture(params=["folder", "database"])
 def store_location(request, tmp_path):
-    return str(tmp_path) if request.param == "folder" else f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return str(tmp_path) if request.param == "folder" else new_database()
 
 
 def laps(spark, durations):

@@ -17,7 +17,7 @@ from pitwall.streaming.job import catch_up, serve
 from pitwall.streaming.laps import LapChanges, LapPositions
 from pitwall.streaming.processor import LapEnrichment, MessageAppend, PositionChangelog, Processor
 from tests.failures import FAILURE, failing_write
-from tests.tables import at, data_folder, frame, land, numbered
+from tests.tables import at, data_folder, frame, land, new_database, numbered
 
 LAP = {"date_start": at(100), "lap_duration": 90.0, "lap_number": 1, "st_speed": 300}
 
@@ -166,8 +166,9 @@ def test_a_late_report_joins_two_stretches(spark, tmp_path):
     assert shown(live.deliver(positions=[{"date": at(60)}]).result(), "reports", "silence_before_ms") == [(3, None)]
 
 
-def test_the_follower_carries_revisions_and_returns_to_an_earlier_session(spark, tmp_path):
-    store = str(tmp_path / "store")
+@pytest.mark.parametrize("in_database", [False, True])
+def test_the_follower_carries_revisions_and_returns_to_an_earlier_session(spark, tmp_path, in_database):
+    store, warehouse = str(tmp_path / "store"), new_database() if in_database else str(tmp_path / "warehouse")
 
     def store_lap(session, duration):
         row = (session, at(session), 44, duration, 1, 300, 2, None, None, None)
@@ -178,7 +179,7 @@ def test_the_follower_carries_revisions_and_returns_to_an_earlier_session(spark,
         MessageStore(spark, store, LANDED).append(frame(spark, schema_of("ingest_seq", *MESSAGE_FIELDS), [row]))
 
     def served():
-        follower = SessionFollower(spark, store, str(tmp_path / "warehouse"), str(tmp_path / "state"))
+        follower = SessionFollower(spark, store, warehouse, str(tmp_path / "state"))
         catch_up(follower)
         return shown(follower.result(), "session_key", "lap_duration")
 

@@ -1,6 +1,5 @@
 """The sync and the repairs can fail anywhere and be run again."""
 
-import uuid
 from pathlib import Path
 
 import pytest
@@ -16,7 +15,7 @@ from pitwall.sinks.warehouse import open_warehouse, read_warehouse
 from pitwall.sources.store import read_store
 from tests.comparing import rows_of
 from tests.failures import FAILURE, failing_write
-from tests.tables import at, data_folder, frame, land
+from tests.tables import at, data_folder, frame, land, new_database
 
 
 def stored_laps(*ids, session_key=0):
@@ -49,7 +48,7 @@ def test_a_cold_start_can_be_repeated_and_leaves_nothing_to_sync(spark, awkward_
 
 
 def test_polling_a_database_survives_a_failure_and_swaps_sessions(spark, locations):
-    database = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    database = new_database()
     sessions, shown = [7, 7, 8, 7], []
 
     def store_next_message():
@@ -69,7 +68,7 @@ def test_polling_a_database_survives_a_failure_and_swaps_sessions(spark, locatio
 
 
 def test_a_warehouse_in_a_database_is_synced_swapped_and_repaired(spark, tmp_path):
-    store, database = tmp_path / "store", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    store, database = tmp_path / "store", new_database()
     sync = TableSync(spark, LAP_TABLE, data_folder(store, stored_laps=stored_laps(1)), database, str(tmp_path))
 
     def served_after(session_key, *ids):
