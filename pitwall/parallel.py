@@ -15,16 +15,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _LEAST_BYTES_PER_TASK = 64 * 2**10
+_ROW_GROUP_BYTES = 32 * 2**20
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer partitions than there are cores. Larger ones pass unshuffled.
+    """Deal out an input that may have fewer Parquet row groups than there are cores. Large ones pass unshuffled.
 
-    JSON compresses so well that one small file can hold minutes of parsing.
+    JSON compresses so well that one row group can hold minutes of parsing. The number of partitions is no
+    guide, as a split without a row group of its own is empty.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, largest_input_bytes(rows) // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and tasks > rows.rdd.getNumPartitions() else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, largest_input_bytes(rows)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

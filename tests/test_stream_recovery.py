@@ -3,17 +3,18 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pitwall.definitions import definition
 from pitwall.sources.tables import table_path
 from pitwall.streaming.cars import LiveLeaderboard, ReportStretches
 from pitwall.streaming.extractor import Extractor
 from pitwall.streaming.follower import SessionFollower
-from pitwall.streaming.job import catch_up
+from pitwall.streaming.job import StreamJob, catch_up
 from pitwall.streaming.laps import LapChanges, LapDrivers, LapPositions
 from pitwall.streaming.messages import LapMessages, MessageDedup, SessionEnds
 from pitwall.streaming.processor import LapEnrichment, MessageAppend, PositionChangelog
-from pitwall.streaming.services import Services
+from pitwall.streaming.services import Services, live_service_freshness
 from pitwall.streaming.topics import TopicDecoder, TopicThroughput
-from tests.comparing import assert_as_defined
+from tests.comparing import assert_as_defined, assert_same_rows, run_sql
 from tests.failures import FAILURE, dying_before_commit, failing_write
 from tests.tables import deliveries, land
 
@@ -69,3 +70,19 @@ def test_all_services_resume_with_crowded_keys(spark, awkward_data, tmp_path, ti
         services.run()
         assert_as_defined(services.result(), str(data), "snapshots_to_warehouse")
     assert services.freshness().where("pending_rows > 0 OR lag_ms < 0").isEmpty()
+
+
+def test_the_live_services_get_over_a_failure_and_report_the_lag(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(StreamJob, "backoff_seconds", 0.1)
+    with failing_write(table="/store/driver_laps"):
+        freshness = live_service_freshness(spark, awkward_data)
+    expected = f"""
+        WITH polled AS (SELECT feed_id, max(fetched_at) AS last_poll FROM api_snapshots GROUP BY ALL)
+        SELECT feed_id, session_key, count(*) AS served_rows, 0 AS pending_rows,
+            epoch_ms(max(last_poll)) - epoch_ms(arg_max(fetched_at, snapshot_id)) AS lag_ms
+        FROM ({definition("snapshots_to_warehouse")})
+        JOIN api_snapshots USING (feed_id, snapshot_id) JOIN polled USING (feed_id)
+        GROUP BY feed_id, session_key
+    """
+    lags = run_sql(awkward_data, expected)
+    assert_same_rows(freshness.where("served_rows > 0").select(*lags.schema.names), lags)
