@@ -97,7 +97,10 @@ def mentioned_cars(messages: DataFrame, laps: DataFrame) -> DataFrame:
 
 
 def car_mentions(spark: SparkSession, data: str) -> DataFrame:
-    """Attribute flags, incidents and stewards' decisions to the cars, drivers and laps that they concern."""
+    """Attribute flags, incidents and stewards' decisions to the cars, drivers and laps that they concern.
+
+    Returns one row per message and named car. The lap is the last that the car had begun, or null.
+    """
     return mentioned_cars(read_table(spark, data, "stored_control"), read_table(spark, data, "stored_laps"))
 
 
@@ -115,5 +118,8 @@ def message_summary(messages: DataFrame) -> DataFrame:
 
 
 def race_control_summary(spark: SparkSession, data: str) -> DataFrame:
-    """The message panel: counts per session, category and flag, with the newest message of each."""
+    """The message panel: counts per session, category and flag, with the newest message of each.
+
+    ``distinct_messages`` counts a replayed message once. A missing category or flag is a group of its own.
+    """
     return message_summary(read_table(spark, data, "stored_control"))

@@ -58,7 +58,10 @@ def read_chart(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data: str) -> DataFrame:
-    """Write every chart from the exported warehouse, and report how many rows each has per session."""
+    """Write every chart from the exported warehouse, and report how many rows each has per session.
+
+    Each chart is a table with the columns of the job of the same name; :func:`read_chart` reads it.
+    """
     return refresh_charts(read_served(spark, data), new_folder(spark, "dashboard"))
 
 

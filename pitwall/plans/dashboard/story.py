@@ -24,7 +24,10 @@ def spells_in_lead(laps: DataFrame) -> DataFrame:
 
 
 def lead_spells(spark: SparkSession, data: str) -> DataFrame:
-    """List who led each session, from which lap to which."""
+    """List who led each session, from which lap to which.
+
+    Returns one row per car and unbroken spell, so the rows of a session also count its changes of lead.
+    """
     return spells_in_lead(read_table(spark, data, "stored_laps"))
 
 
@@ -39,7 +42,10 @@ def battles(laps: DataFrame) -> DataFrame:
 
 
 def close_battles(spark: SparkSession, data: str) -> DataFrame:
-    """Find the battles: a car running within a second of the one ahead for three laps or more."""
+    """Find the battles: a car running within a second of the one ahead for three laps or more.
+
+    Returns one row per battle, under the chasing car, with its laps and its closest gap.
+    """
     return battles(read_table(spark, data, "stored_laps"))
 
 
@@ -63,7 +69,10 @@ def stints(laps: DataFrame) -> DataFrame:
 
 
 def stint_summary(spark: SparkSession, data: str) -> DataFrame:
-    """Infer each car's stints from its lap times, since the topics do not report pit stops."""
+    """Infer each car's stints from its lap times, since the topics do not report pit stops.
+
+    Returns one row per car and stint. A stint includes the slow lap that ends it, but its mean does not.
+    """
     return stints(read_table(spark, data, "stored_laps"))
 
 

@@ -30,7 +30,10 @@ def outages(snapshots: DataFrame) -> DataFrame:
 
 
 def feed_outages(spark: SparkSession, data: str) -> DataFrame:
-    """List the periods in which an endpoint answered a feed only with errors or timeouts. No body is read."""
+    """List the periods in which an endpoint answered a feed only with errors or timeouts. No body is read.
+
+    Returns one row per run of failed polls. ``outage_ms`` lasts until the next good poll, and is null without one.
+    """
     return outages(read_table(spark, data, "api_snapshots"))
 
 
@@ -42,7 +45,10 @@ def lap_gaps(laps: DataFrame) -> DataFrame:
 
 
 def stored_lap_gaps(spark: SparkSession, data: str) -> DataFrame:
-    """Find the laps that were driven but never reached the store, to know what a backfill has to bring."""
+    """Find the laps that were driven but never reached the store, to know what a backfill has to bring.
+
+    Returns one row per range of missing lap numbers between two stored laps of a car.
+    """
     return lap_gaps(read_table(spark, data, "stored_laps"))
 
 
@@ -63,5 +69,9 @@ def source_agreement(laps: DataFrame, positions: DataFrame, changelog: DataFrame
 
 
 def position_source_agreement(spark: SparkSession, data: str) -> DataFrame:
-    """Compare the two timing sources at every lap start, to see whether one can stand in for the other."""
+    """Compare the two timing sources at every lap start, to see whether one can stand in for the other.
+
+    Returns one row per session, with its lap records counted by which source knows a position and whether they
+    agree.
+    """
     return source_agreement(*(read_table(spark, data, name) for name in ("laps", "positions", "position_changelog")))

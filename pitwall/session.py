@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A write into one folder per topic then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Every batch takes checkpoints, which would pile up under a service that runs for months.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -17,13 +17,15 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pitwall.files import Location
 from pitwall.operators.joins import matching, stack
+from pitwall.operators.slices import fits_one_task
 from pitwall.schemas import BIGINT, BOOLEAN, schema_of
+from pitwall.workspace import materialise
 
 WRITE_NUMBER = "_write"
 REMOVED = "_removed"
@@ -117,9 +119,14 @@ class ParquetTable:
         """The table as it is now, or as it was ``before`` the write with that token; empty if never written."""
         return self._rows(self._current_parts(before))
 
-    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows that equal some row of ``keys`` in all its columns, which must be part of any table key."""
-        return self._rows(self._current_parts(before), keys)
+    def lookup(self, keys: DataFrame, before: str | None = None, where: Column | str = "true") -> DataFrame:
+        """The rows that equal some row of ``keys`` in all its columns, which must be part of any table key.
+
+        A large table is searched right away, and so only once however often the result is used. A condition
+        that is to reach its scan goes into ``where``.
+        """
+        found = self._rows(self._current_parts(before), keys).where(where)
+        return found if fits_one_task(found) else materialise(found)
 
     def written(self, token: str) -> DataFrame:
         """The rows that the write with this token added."""

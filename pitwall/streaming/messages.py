@@ -139,8 +139,8 @@ class LapMessages(StreamJob):
     def _new_pairs(self, laps: DataFrame, messages: DataFrame, token: str) -> DataFrame:
         issued_since = F.col("date") >= laps.agg(F.min("date_start")).scalar()
         still_running = F.col("last_second") >= messages.agg(F.min(F.unix_seconds("date"))).scalar()
-        old_messages = self._messages.lookup(laps.select("session_key"), before=token).where(issued_since)
-        old_laps = self._laps.lookup(messages.select("session_key"), before=token).where(still_running)
+        old_messages = self._messages.lookup(laps.select("session_key"), before=token, where=issued_since)
+        old_laps = self._laps.lookup(messages.select("session_key"), before=token, where=still_running)
         return stack(
             interval_join(spans, instants, ["session_key"], "date_start", "lap_ms", "date")
             for spans, instants in ((laps, stack([messages, old_messages])), (old_laps, messages))

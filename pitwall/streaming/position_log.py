@@ -52,7 +52,7 @@ def laps_affected_by(changes: DataFrame, laps: ParquetTable, car: list[str], bef
     """The remembered laps that start at or after the ``date`` of a change to their car, such as a new report."""
     earliest = splittable(changes.groupBy(*car).agg(F.min("date").alias("earliest")))
     # The bound over all cars reaches the Parquet scan, which then skips the older laps.
-    recent = laps.lookup(changes.select(*car), before).where(F.col("date_start") >= changes.agg(F.min("date")).scalar())
+    recent = laps.lookup(changes.select(*car), before, where=F.col("date_start") >= changes.agg(F.min("date")).scalar())
     return recent.join(earliest, car).where("date_start >= earliest").select(*laps.schema.names)
 
 
