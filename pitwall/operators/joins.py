@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitwall.operators.slices import Slices, find_slices, fits_one_task
+from pitwall.sizes import largest_input_bytes
 
+MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_PUSHED_RANGES = 64
 MAX_PUSHED_VALUES = 4096
 MAX_SALTS = 4096
@@ -35,6 +37,11 @@ def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows if fits_one_task(rows) else rows.where(_in_key_ranges(keys))
 
 
+def broadcast_if_small(rows: DataFrame, otherwise: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Rows that are no larger than the table or checkpoint they come from, marked for broadcast if that is small."""
+    return F.broadcast(rows) if largest_input_bytes(rows) <= MAX_BROADCAST_BYTES else otherwise(rows)
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """An aggregate that is fit to be joined with skewed rows.
 
