@@ -11,10 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitwall.llm.batches import SLICE_BYTES, slices
+from pitwall.operators.joins import broadcast_if_small, splittable
 from pitwall.parallel import spread
+from pitwall.sizes import largest_input_bytes
 from pitwall.workspace import materialise
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAST_TASK_BYTES = 8 * 2**20
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -51,14 +54,23 @@ def on_all_cores(docs: DataFrame) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder, and let Spark release the shuffles that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    """Checkpoint ``rows`` in the shared folder, and let Spark release the shuffles that led to them at once.
+
+    A small result that lies in many partitions is read back by few tasks.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialise(rows.select("*"))
+        settled = materialise(rows.select("*"))
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return settled.coalesce(max(spark.sparkContext.defaultParallelism, largest_input_bytes(settled) // _LEAST_TASK_BYTES))
+
+
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Settled rows, or a reduction of them, to be joined with crowded keys: broadcast if small, and else split."""
+    return broadcast_if_small(rows, otherwise=splittable)
 
 
 def fingerprint(text: str | Column) -> Column:

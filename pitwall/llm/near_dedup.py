@@ -22,14 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import annotate, document_key, free_name, on_all_cores, settle
+from pitwall.llm.frames import annotate, document_key, free_name, lookup_side, on_all_cores, settle
+from pitwall.llm.linking import linked_roots
 from pitwall.llm.minhash import Similarity, sketch_distances
-from pitwall.operators.components import component_roots
-from pitwall.operators.joins import splittable
+from pitwall.operators.joins import broadcast_if_small
 
 TILE_NODES = 2048
 
-_FIRST_ALLOWANCE, _ALLOWANCE_GROWTH = 4, 32
+_FIRST_ALLOWANCE, _ALLOWANCE_GROWTH = 16, 64
 _COMPARISONS_AT_ONCE = 2**14
 _PROPOSALS = "bucket long, node long, other long, has_more boolean"
 
@@ -55,24 +55,31 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, exactly one row of each group of :func:`find_near_duplicates`: one with the smallest id."""
     key = free_name(docs, "document_key")
-    keepers = _groups(docs, similarity, tile_nodes).where("row_number = keeper.row_number").select("key").toDF(key)
+    keepers = _groups(docs, similarity, tile_nodes).where("key = keeper.key").select("key").toDF(key).distinct()
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
 
 
 def _groups(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
-    """Every row with the ``keeper`` of its group."""
+    """Every row with the ``keeper`` of its group. Until the last join, only rows that have a duplicate are handled."""
     keyed = docs.select("doc_id", "text", document_key().alias("key"))
     signed = settle(_signed(on_all_cores(keyed), similarity))
-    rows = signed.drop("bands", "sketch")
-    classes = rows.groupBy("set_key").agg(F.min("row_number").alias("node"))
-    rows = settle(rows.join(splittable(classes), "set_key"))
-    nodes = signed.where("n_shingles > 0").join(rows.where("node = row_number"), "row_number", "left_semi")
-    roots = _Search(nodes.withColumnRenamed("row_number", "node"), keyed, similarity, tile_nodes).roots()
+    with_words = signed.where("n_shingles > 0")
+    copies = settle(_with_pivot(with_words, "set_key").where("node != pivot").select("node", "pivot"))
+    nodes = with_words.join(broadcast_if_small(copies), "node", "left_anti")
+    roots = linked_roots(_Search(nodes, keyed, similarity, tile_nodes).links().union(copies))
 
-    rows = rows.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("row_number")))
-    placed = settle(_with_component(rows, roots).select("component", "doc_id", "key", "row_number", "n_shingles"))
-    keeper = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "row_number")).alias("keeper")
-    return placed.join(splittable(placed.groupBy("component").agg(keeper)), "component")
+    rank = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "key")
+    rooted = roots.union(roots.select("root", "root").distinct())
+    members = settle(signed.join(broadcast_if_small(rooted), "node").select("node", "root", "doc_id", "key"))
+    keepers = members.join(lookup_side(members.groupBy("root").agg(F.min(rank).alias("keeper"))), "root")
+    placed = signed.join(broadcast_if_small(keepers.select("node", "keeper")), "node", "left")
+    return placed.withColumn("keeper", F.coalesce("keeper", rank))
+
+
+def _with_pivot(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their key with another, each with the first node of that key as its ``pivot``."""
+    shared = rows.groupBy(key).agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    return rows.join(broadcast_if_small(settle(shared.drop("size"))), key)
 
 
 def _signed(keyed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -82,11 +89,11 @@ def _signed(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), list(bands), list(sketches)
 
     signed = annotate(keyed, sign, "n_shingles long, set_key binary, bands array<long>, sketch array<long>")
-    return signed.drop("text").withColumn("row_number", F.monotonically_increasing_id())
+    return signed.drop("text").withColumn("node", F.monotonically_increasing_id())
 
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
+def _linked(tried: DataFrame) -> DataFrame:
+    return tried.where("is_linked").select("node", "other")
 
 
 class _Search:
@@ -94,37 +101,33 @@ class _Search:
 
     def __init__(self, nodes: DataFrame, keyed: DataFrame, similarity: Similarity, tile_nodes: int):
         self._similarity, self._tile_nodes = similarity, tile_nodes
-        banded = nodes.select("node", F.explode("bands").alias("bucket"))
-        shared = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-        self._entries = settle(banded.join(splittable(shared.where("size > 1").drop("size")), "bucket"))
-        self._sketches = settle(nodes.drop("bands").join(self._entries.select("node").distinct(), "node"))
-        self._texts = settle(keyed.dropDuplicates(["key"]).join(self._sketches, "key").select("node", "text"))
-
-    def roots(self) -> DataFrame:
-        """Map each linked ``node`` to the ``root`` of its component."""
+        self._entries = settle(_with_pivot(nodes.select("node", F.explode("bands").alias("bucket")), "bucket"))
+        involved = broadcast_if_small(self._entries.select("node").distinct())
+        self._sketches = broadcast_if_small(settle(nodes.select("node", "key", "n_shingles", "sketch").join(involved, "node")))
+        self._texts = settle(keyed.join(self._sketches, "key").select("node", "text").dropDuplicates(["node"]))
+
+    def links(self) -> DataFrame:
+        """Pairs of nodes that connect each component."""
         tried = self._confirm(self._pivot_pairs())
-        roots = component_roots(tried.where("is_linked"), "node", "other")
-        entries, allowance = self._entries.drop("pivot"), _FIRST_ALLOWANCE
-        members = _in_open_buckets(entries, roots)
+        roots, allowance = linked_roots(_linked(tried)), _FIRST_ALLOWANCE
+        members = _in_open_buckets(self._entries, roots)
         if not (crowded := members.where(F.col("outsiders") > self._tile_nodes)).isEmpty():
-            members = _in_open_buckets(entries.join(self._loners(crowded), ["bucket", "node"], "left_anti"), roots)
+            members = _in_open_buckets(settle(members.join(self._loners(crowded), ["bucket", "node"], "anti")), roots)
         while not members.isEmpty():
             proposals = settle(self._propose(members, allowance))
-            new = self._confirm(proposals.select("node", "other").distinct().join(tried, ["node", "other"], "anti"))
-            tried = tried.union(new)
-            if not (links := new.where("is_linked").select("node", "other")).isEmpty():
-                roots = component_roots(roots.union(links), "node", "root")
+            untried = proposals.join(broadcast_if_small(tried), ["node", "other"], "anti")
+            tried = tried.union(self._confirm(untried.select("node", "other").distinct()))
             if (unfinished := proposals.where("has_more").select("bucket")).isEmpty():
                 break
-            members = _in_open_buckets(members.join(splittable(unfinished.distinct()), "bucket"), roots)
-            allowance *= _ALLOWANCE_GROWTH
-        return roots
+            roots, allowance = linked_roots(_linked(tried)), allowance * _ALLOWANCE_GROWTH
+            members = _in_open_buckets(members.join(lookup_side(unfinished.distinct()), "bucket"), roots)
+        return _linked(tried)
 
     def _pivot_pairs(self) -> DataFrame:
         """For each node the first pivot that its sketch calls similar, or else the closest that may be."""
         others = self._sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
-        pairs = self._entries.where("node != pivot").select("node", F.col("pivot").alias("other")).distinct()
-        pairs = pairs.join(others, "other").join(self._sketches, "node")
+        pivots = self._entries.where("node != pivot").groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
+        pairs = pivots.join(self._sketches, "node").withColumn("other", F.explode("pivots")).join(others, "other")
         differences = F.zip_with("sketch", "other_sketch", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
         distance = F.aggregate(differences, F.lit(0), lambda total, bits: total + bits)
         doubt = F.greatest(distance, F.lit(self._similarity.usual_distance)).alias("distance")
@@ -139,7 +142,8 @@ class _Search:
             sets = map(similarity.shingle_sets, (texts, other_texts))
             return (list(map(similarity.are_linked, *sets)),)
 
-        both = pairs.join(self._texts.toDF("other", "other_text"), "other").join(self._texts, "node")
+        texts = broadcast_if_small(self._texts)
+        both = pairs.join(texts.toDF("other", "other_text"), "other").join(texts, "node")
         compared = annotate(both, compare, "is_linked boolean", ["text", "other_text"])
         return settle(compared.select("node", "other", "is_linked"))
 
@@ -175,20 +179,24 @@ class _Search:
 
 def _in_open_buckets(entries: DataFrame, roots: DataFrame) -> DataFrame:
     """The entries of buckets that span several components, with how many nodes lie inside and outside the largest."""
-    members = _with_component(entries.select("bucket", "node"), roots)
+    placed = entries.join(broadcast_if_small(roots), "node", "left")
+    members = placed.select("bucket", "node", F.coalesce("root", "node").alias("component"))
     parts = members.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.max("count").alias("insiders"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    return settle(members.join(splittable(buckets.where("outsiders > 0")), "bucket"))
+    return settle(members.join(lookup_side(buckets.where("outsiders > 0")), "bucket"))
 
 
 def _closest_in_tiles(
     similarity: Similarity, allowance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each node of a tile's first block, the closest nodes of other components that pass the sketch test."""
+    """For each node of a tile's first block, the closest nodes of other components that pass the sketch test.
+
+    A tile proposes at most ``allowance`` pairs per member.
+    """
     limit = similarity.max_distance
     for batch in batches:
         members, offsets = batch["members"].values, batch["members"].offsets.to_pylist()
@@ -196,6 +204,9 @@ def _closest_in_tiles(
         sketches = members.field("sketch").flatten().to_numpy().reshape(len(members), -1)
         for bucket, (start, stop) in zip(batch["bucket"].to_pylist(), pairwise(offsets)):
             firsts, seconds = (start + np.flatnonzero(sides[start:stop] != side) for side in (1, -1))
+            if not len(firsts) or not len(seconds):
+                continue
+            per_node = allowance * (stop - start) // len(firsts)
             step = max(_COMPARISONS_AT_ONCE // (stop - start), 1)
             for rows in np.split(firsts[:, None], range(step, len(firsts), step)):
                 distances = sketch_distances(sketches[rows[:, 0]], sketches[seconds])
@@ -203,9 +214,9 @@ def _closest_in_tiles(
                 passes = (distances <= limit) & (100 * smaller >= similarity.percent * larger)
                 passes &= (components[rows] != components[seconds]) & ((sides[rows] < 0) | (nodes[rows] > nodes[seconds]))
                 if passes.any():
-                    closest = np.argsort(np.where(passes, distances, limit + 1), axis=1)[:, :allowance]
+                    closest = np.argsort(np.where(passes, distances, limit + 1), axis=1)[:, :per_node]
                     row, rank = np.nonzero(np.take_along_axis(passes, closest, axis=1))
                     ends = nodes[rows[row, 0]], nodes[seconds[closest[row, rank]]]
-                    has_more = passes.sum(axis=1)[row] > allowance
+                    has_more = passes.sum(axis=1)[row] > per_node
                     columns = [np.full(len(row), bucket), np.maximum(*ends), np.minimum(*ends), has_more]
                     yield pa.record_batch(columns, names=["bucket", "node", "other", "has_more"])
