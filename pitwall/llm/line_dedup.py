@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import document_key, fingerprint, free_name, let, on_all_cores, settle
+from pitwall.llm.frames import annotate, document_key, fingerprint, free_name, let, lookup_side, on_all_cores, settle
 from pitwall.llm.words import mix
-from pitwall.operators.joins import splittable
+from pitwall.operators.joins import broadcast_if_small
 
 MAX_EDITS = 1
 MIN_FUZZY_CHARS = 20
@@ -54,8 +54,8 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_cha
     earliest = lines.groupBy("line_key").agg(F.min(F.struct("place", "pieces")).alias("first"), F.count("*").alias("n"))
     earliest = settle(earliest.select("line_key", "first.*", "n"))
 
-    repeated = earliest.where("n > 1").select("line_key", F.col("place").alias("first"))
-    removed = lines.join(repeated, "line_key").where("place != first").select("place")
+    repeated = settle(earliest.where("n > 1").select("line_key", F.col("place").alias("first")))
+    removed = lines.join(broadcast_if_small(repeated), "line_key").where("place != first").select("place")
     if max_edits:
         removed = removed.union(_near_repeats(_with_possible_partner(earliest, keyed), max_edits))
     key = free_name(docs, "document_key")
@@ -72,8 +72,8 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_cha
         "n_lines": F.coalesce(F.array_size(split), F.lit(0)).cast("long"),
         "removed_lines": F.coalesce("removed_lines", F.array()),
     }
-    joined = docs.drop("removed_lines").withColumn(key, document_key()).join(removed, key, "left")
-    return joined.withColumns(results).drop(key)
+    joined = docs.drop("removed_lines").withColumn(key, document_key())
+    return joined.join(broadcast_if_small(removed), key, "left").withColumns(results).drop(key)
 
 
 def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
@@ -119,18 +119,18 @@ def _piece_hashes(max_edits: int, min_fuzzy_chars: int) -> Iterator[Column]:
 def _with_possible_partner(earliest: DataFrame, keyed: DataFrame) -> DataFrame:
     """The distinct lines that share a piece with another, with their text and a ``line_id``."""
     pieces = earliest.select("place.key", "place.number", F.explode(F.array_distinct("pieces")).alias("piece"))
-    wanted = _sharing(pieces, "piece").groupBy("key").agg(F.collect_set("number").alias("numbers"))
+    wanted = settle(_sharing(pieces, "piece").groupBy("key").agg(F.collect_set("number").alias("numbers")))
 
     def pick(lines: Column) -> Column:
         return F.transform("numbers", lambda number: F.struct(_place(number), _trimmed(lines[number]).alias("line")))
 
-    found = keyed.join(wanted, "key").select(F.inline(let(F.split("text", "\n"), pick))).distinct()
-    return settle(found.withColumn("line_id", F.monotonically_increasing_id()))
+    found = keyed.join(broadcast_if_small(wanted), "key").select(F.inline(let(F.split("text", "\n"), pick)))
+    return settle(found.distinct().withColumn("line_id", F.monotonically_increasing_id()))
 
 
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs more than once."""
-    return rows.join(splittable(rows.groupBy(key).count().where("count > 1").select(key)), key)
+    return rows.join(broadcast_if_small(settle(rows.groupBy(key).count().where("count > 1").select(key))), key)
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -138,15 +138,36 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     variants = lines.select("line_id", "line").mapInArrow(
         partial(_variant_batches, max_edits), "line_id long, variant long, cuts long"
     )
+    lines = broadcast_if_small(lines)
     shared = settle(_sharing(variants, "variant").join(lines.drop("line"), "line_id"))
     offered = shared.groupBy("variant", "cuts").agg(F.min(F.struct("place", "line_id")).alias("first"))
-    offered = splittable(offered.withColumnRenamed("cuts", "first_cuts"))
+    offered = lookup_side(offered.withColumnRenamed("cuts", "first_cuts"))
     matches = (F.col("first.place") < F.col("place")) & (_edits("cuts", "first_cuts", max_edits) <= max_edits)
     pairs = shared.join(offered, "variant").where(matches).select("line_id", F.col("first.line_id").alias("first_id"))
 
     firsts = lines.select(F.col("line_id").alias("first_id"), F.col("line").alias("first_line"))
     both = pairs.distinct().join(firsts, "first_id").join(lines, "line_id")
-    return both.where(F.levenshtein("line", "first_line", max_edits) >= 0).select("place")
+
+    def verify(later: pa.Array, earlier: pa.Array) -> tuple:
+        points = ([_code_points(line) for line in column.to_pylist()] for column in (later, earlier))
+        return ([_are_within(one, other, max_edits) for one, other in zip(*points)],)
+
+    return annotate(both, verify, "is_near boolean", ["line", "first_line"]).where("is_near").select("place")
+
+
+def _are_within(one: np.ndarray, other: np.ndarray, edits: int) -> bool:
+    """Whether the edit distance is at most ``edits``. Unlike Spark's ``levenshtein`` this is linear in the length."""
+    common = min(len(one), len(other))
+    differing = np.flatnonzero(one[:common] != other[:common])
+    if not len(differing):
+        return abs(len(one) - len(other)) <= edits
+    one, other = one[differing[0] :], other[differing[0] :]
+    rests = (one[1:], other[1:]), (one[1:], other), (one, other[1:])
+    return edits > 0 and any(_are_within(*rest, edits - 1) for rest in rests)
+
+
+def _code_points(line: str) -> np.ndarray:
+    return np.frombuffer(line.encode("utf-32-le"), "<u4")
 
 
 def _edits(cuts: str, other_cuts: str, max_edits: int) -> Column:
@@ -185,7 +206,7 @@ def _variants(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarra
     numbers from 1, modulo the size of their field.
     """
     length = len(line)
-    marked = (np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.int64) << 32) + np.arange(length)
+    marked = (_code_points(line).astype(np.int64) << 32) + np.arange(length)
     sums = np.zeros((max_edits + 1, length + 1), np.uint64)
     np.cumsum(mix(marked - np.arange(max_edits + 1)[:, None]), axis=1, out=sums[:, 1:])
     gains = sums[:-1, :-1] - sums[1:, 1:]
