@@ -2,8 +2,9 @@
 
 A sentence's score is a logistic function of its words and of their first bytes, which catch inflected forms.
 A document is toxic if any sentence is, so its score is the noisy-or ``1 - prod(1 - p)`` over all its sentences.
-Training maximises the likelihood of the document labels under that rule, and a penalty on the weights makes it
-prefer the few cues that explain many documents.
+Training maximises the likelihood of the document labels under that rule. A penalty on the weights, the
+higher the less evidence there is for a cue, makes it prefer the few cues that explain many documents. A toxic label
+that no cue explains is put down to a leak per document, or else it would make every long text look toxic.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ THRESHOLD = 0.3
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _COUNTING_SLICE_BYTES = 2 * 2**20
 _MIN_TOXIC_DOCUMENTS, _MIN_EVIDENCE = 2, 3.0
-_STEPS, _LEARNING_RATE, _PENALTY, _FIRST_BIAS = 300, 0.2, 0.3, -7.0
+_STEPS, _LEARNING_RATE, _PENALTY = 300, 0.2, 100.0
+_FIRST_BIAS, _FIRST_LEAK = -7.0, -6.0
 _FIELDS = "score double, n_sentences long, offending array<struct<start: long, end: long, score: double>>"
 
 
@@ -62,8 +64,8 @@ def fit_toxicity_model(
     toxic_share = sample.agg(F.avg("label")).first()[0]
     if not toxic_share:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    cues = _choose_cues(sample, toxic_share, max_cues)
-    return ToxicityModel(cues, *_fit_noisy_or(_bags(sample, cues), len(cues)))
+    cues, evidence = _choose_cues(sample, toxic_share, max_cues)
+    return ToxicityModel(cues, *_fit_noisy_or(_bags(sample, cues), _PENALTY / evidence**3))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -135,8 +137,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch([values, counts, counts * label], names=["feature", "documents", "toxic"])
 
 
-def _choose_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> np.ndarray:
-    """The features whose documents are toxic more often than chance explains, by their log-likelihood ratio."""
+def _choose_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose documents are toxic more often than chance explains, and their log-likelihood ratio."""
     partial = sample.mapInArrow(_count_features, "feature long, documents long, toxic long")
     counts = partial.groupBy("feature").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     documents, toxic = F.col("documents"), F.col("toxic")
@@ -145,8 +147,10 @@ def _choose_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> np.nda
         for count, share in ((toxic, toxic_share), (documents - toxic, 1 - toxic_share))
     )
     telling = (toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic > documents * toxic_share) & (evidence >= _MIN_EVIDENCE)
-    best = counts.where(telling).orderBy(evidence.desc(), "feature").take(max_cues)
-    return np.sort(np.array([row.feature for row in best], np.int64).view(np.uint64))
+    ranked = counts.where(telling).select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
+    features, evidence = (column.to_numpy() for column in ranked.limit(max_cues).toArrow().columns)
+    order = np.argsort(features.view(np.uint64))
+    return features.view(np.uint64)[order], evidence[order]
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
@@ -163,7 +167,7 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
     return bags.where("n_sentences > 0").drop("text").toArrow().sort_by("draw")
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Fit weights, none below zero, and the bias. Sentences without a cue are all alike, so they are only counted."""
     is_toxic, sizes = bags["label"].to_numpy() == 1, bags["n_sentences"].to_numpy()
     listed, cue = bags["sentences"].combine_chunks(), bags["cues"].combine_chunks().flatten().to_numpy()
@@ -173,16 +177,16 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
     bag = np.searchsorted(first, with_cue, side="right") - 1
     plain = sizes - np.bincount(bag, minlength=len(sizes))
 
-    weights, bias = np.zeros(n_cues), np.array([_FIRST_BIAS])
-    optimiser = Adam([weights, bias])
+    weights, bias, leak = np.zeros(len(penalties)), np.array([_FIRST_BIAS]), np.array([_FIRST_LEAK])
+    optimiser = Adam([weights, bias, leak])
     for step in range(_STEPS):
         # A hazard is -log(1 - p). Those of a document's sentences add up to its own.
         hazards, base = np.logaddexp(0, bias + np.bincount(sentence, weights[cue])), np.logaddexp(0, bias)
-        totals = np.bincount(bag, hazards, len(sizes)) + plain * base
+        totals = np.bincount(bag, hazards, len(sizes)) + plain * base + np.exp(leak)
         d_totals = np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         d_logits = d_totals[bag] * -np.expm1(-hazards)
         d_bias = d_logits.sum() + (d_totals * plain).sum() * -np.expm1(-base)
-        d_weights = np.bincount(cue, d_logits[sentence], n_cues) + _PENALTY
-        optimiser.step([d_weights, d_bias], _LEARNING_RATE * (1 - step / _STEPS))
+        d_weights = np.bincount(cue, d_logits[sentence], len(weights)) + penalties
+        optimiser.step([d_weights, d_bias, d_totals.sum() * np.exp(leak)], _LEARNING_RATE * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
