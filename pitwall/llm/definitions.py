@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what some queries compute, with no regard for scale. The tests hold the queries to them."""
+"""Plain DuckDB statements of what some queries compute, with no regard for scale. The tests compare the two."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS_AT_PUNCTUATION = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"

@@ -65,7 +65,8 @@ def settle(rows: DataFrame) -> DataFrame:
         settled = materialise(rows.select("*"))
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return settled.coalesce(max(spark.sparkContext.defaultParallelism, largest_input_bytes(settled) // _LEAST_TASK_BYTES))
+    tasks = largest_input_bytes(settled) // _LEAST_TASK_BYTES
+    return settled.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ def _edits(cuts: str, other_cuts: str, max_edits: int) -> Column:
 
     def listed(packed: str) -> Column:
         fields = [F.shiftright(packed, _CUT_BITS * index).bitwiseAND(2**_CUT_BITS - 1) for index in range(max_edits)]
-        repeats = [sum((field == before).cast("int") for before in fields[:index]) for index, field in enumerate(fields)]
+        repeats = [sum((field == before).cast("int") for before in fields[:at]) for at, field in enumerate(fields)]
         return F.array(*(F.when(field > 0, field * max_edits + repeat) for field, repeat in zip(fields, repeats)))
 
     return F.size(F.array_compact(F.array_union(listed(cuts), listed(other_cuts))))

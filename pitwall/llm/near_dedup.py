@@ -103,7 +103,8 @@ class _Search:
         self._similarity, self._tile_nodes = similarity, tile_nodes
         self._entries = settle(_with_pivot(nodes.select("node", F.explode("bands").alias("bucket")), "bucket"))
         involved = broadcast_if_small(self._entries.select("node").distinct())
-        self._sketches = broadcast_if_small(settle(nodes.select("node", "key", "n_shingles", "sketch").join(involved, "node")))
+        sketches = nodes.select("node", "key", "n_shingles", "sketch").join(involved, "node")
+        self._sketches = broadcast_if_small(settle(sketches))
         self._texts = settle(keyed.join(self._sketches, "key").select("node", "text").dropDuplicates(["node"]))
 
     def links(self) -> DataFrame:
@@ -171,7 +172,8 @@ class _Search:
         block = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         met = F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1))
         placed = members.join(self._sketches, "node").select("*", block.alias("block"), met.alias("met"))
-        member = F.struct(F.sign(F.col("block") - F.col("met")).alias("side"), "node", "component", "n_shingles", "sketch")
+        side = F.sign(F.col("block") - F.col("met")).alias("side")
+        member = F.struct(side, "node", "component", "n_shingles", "sketch")
         tiles = placed.groupBy("bucket", F.least("block", "met"), F.greatest("block", "met"))
         tiles = tiles.agg(F.collect_list(member).alias("members")).select("bucket", "members")
         return tiles.mapInArrow(partial(_closest_in_tiles, self._similarity, allowance), _PROPOSALS)
@@ -212,7 +214,8 @@ def _closest_in_tiles(
                 distances = sketch_distances(sketches[rows[:, 0]], sketches[seconds])
                 smaller, larger = np.minimum(sizes[rows], sizes[seconds]), np.maximum(sizes[rows], sizes[seconds])
                 passes = (distances <= limit) & (100 * smaller >= similarity.percent * larger)
-                passes &= (components[rows] != components[seconds]) & ((sides[rows] < 0) | (nodes[rows] > nodes[seconds]))
+                passes &= components[rows] != components[seconds]
+                passes &= (sides[rows] < 0) | (nodes[rows] > nodes[seconds])
                 if passes.any():
                     closest = np.argsort(np.where(passes, distances, limit + 1), axis=1)[:, :per_node]
                     row, rank = np.nonzero(np.take_along_axis(passes, closest, axis=1))

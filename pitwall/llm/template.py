@@ -7,9 +7,10 @@ The language is a small, sandboxed relative of Jinja::
     {% for message in messages %}...{% endfor %}
 
 Values are strings, whole numbers, ``true``, ``false``, lists, names, ``message.role``, ``message.content`` and
-``loop.index``, ``index0``, ``length``, ``first`` and ``last``. They combine by ``or and not in == != < <= > >= ~ + - %``,
-by ``A if TEST else B`` and by the filters ``trim lower upper capitalize length``. A ``-`` just inside a tag strips the
-white space beside it. What a ``generation`` block writes is marked for the loss.
+``loop.index``, ``index0``, ``length``, ``first`` and ``last``. They combine by the operators
+``or and not in == != < <= > >= ~ + - %``, by ``A if TEST else B`` and by the filters ``trim lower upper capitalize
+length``. A ``-`` just inside a tag strips the white space beside it. What a ``generation`` block writes is marked
+for the loss.
 
 Nothing is ever passed to ``eval``, there are no calls, and fields are keys of plain dictionaries that are checked
 when compiling. So a template cannot reach any Python object. It has exactly one loop, at its top level, and what is
@@ -120,7 +121,7 @@ class Template:
     tail: Callable
 
     def render(self, messages: Sequence[Mapping[str, str]], before: int = 0, total: int | None = None) -> tuple:
-        """The text and loss spans of consecutive messages, of which a conversation has ``total``, ``before`` earlier."""
+        """The text and loss spans of messages that follow ``before`` others in a conversation of ``total``."""
         total = before + len(messages) if total is None else total
         scope, output = {}, Output()
         self.head(scope, Output() if before else output)

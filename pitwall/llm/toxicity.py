@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.adam import Adam
-from pitwall.llm.batches import distinct, joined_bytes, offsets_of, run_starts, slices
+from pitwall.llm.batches import distinct, joined_bytes, offsets_of, slices
 from pitwall.llm.frames import annotate, on_all_cores, settle
 from pitwall.llm.sampling import sample_texts
 from pitwall.llm.words import AT_PUNCTUATION, HashSet, Words, mix, split_words

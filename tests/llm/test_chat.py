@@ -28,7 +28,8 @@ ODD_TURNS = [
     *[(4, 7, "assistant", "repeated")] * 5,
     *[(5, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(40)],
 ]
-TRICKY = st.lists(st.sampled_from([*"<>/s[]\\\nS", "INST", "</s>", "[INST]", "[/INST]", "<s>"]), max_size=8).map("".join)
+FRAGMENTS = [*"<>/s[]\\\nS", "INST", "</s>", "[INST]", "[/INST]", "<s>"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
 def digests_by_hand(rows):

@@ -46,7 +46,8 @@ def test_losses_against_plain_models(spark, order):
     scores = cross_entropy_difference(docs, documents(spark, target), tokenizer_file(BYTE_TOKENIZER), order, 2000)
     ids, texts = zip(*rows)
     in_target, in_background = (losses_by_hand([text for _, text in own], texts, order) for own in (target, rows))
-    expected = sorted((str(doc_id), one, other, one - other) for doc_id, one, other in zip(ids, in_target, in_background))
+    losses = zip(map(str, ids), in_target, in_background)
+    expected = sorted((doc_id, one, other, one - other) for doc_id, one, other in losses)
     actual = sorted((str(row.doc_id), *row[2:]) for row in scores.collect())
     assert actual == [pytest.approx(row) for row in expected]
 

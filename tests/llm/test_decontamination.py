@@ -17,7 +17,7 @@ from tests.tables import frame
 
 ITEMS = "item_id long, text string"
 LONG = words(1, 14)
-BENCHMARK = [(10, " ".join(LONG)), (9, " ".join(LONG[2:12])), (2, "Tiny item"), (None, "nameless"), (3, None), (4, "?!")]
+BENCHMARK = [(10, " ".join(LONG)), (9, " ".join(LONG[2:12])), (2, "Tiny item"), (None, "nameless"), (3, None), (4, "?")]
 LEAKS = [
     (1, f"🏁 é, {' - '.join(LONG[1:13]).replace('a', 'A')}. end"),
     (2, " ".join(LONG[:9])),

@@ -80,7 +80,8 @@ def test_exactly_one_row_of_each_group_of_odd_rows_stays(spark):
 def test_null_and_repeated_ids_each_get_a_row(spark):
     rows = [(None, "a"), (5, "a"), (5, "a"), (5, "b"), (3, "b"), (None, "c")]
     expected = [(None, 1, 5, False), (5, 1, 5, True), (5, 1, 5, True), (5, 1, 3, False), (3, 1, 3, True)]
-    assert Counter(find_near_duplicates(documents(spark, rows)).collect()) == Counter([*expected, (None, 1, None, True)])
+    found = find_near_duplicates(documents(spark, rows)).collect()
+    assert Counter(found) == Counter([*expected, (None, 1, None, True)])
 
 
 def test_the_sample_data(spark, sample_data):

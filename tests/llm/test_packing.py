@@ -41,7 +41,8 @@ def pack(docs, **options):
 
 @pytest.fixture(scope="module")
 def short_documents(spark):
-    return documents(spark, [(seed, prose(seed, random.Random(seed).choice([1, 2, 3, 4, 8, 8, 20]))) for seed in range(900)])
+    lengths = random.Random(1).choices([1, 2, 3, 4, 8, 8, 20], k=900)
+    return documents(spark, [(seed, prose(seed, length)) for seed, length in enumerate(lengths)])
 
 
 def test_the_sample_data_round_trip_with_little_padding(spark, sample_data):
@@ -71,7 +72,8 @@ def test_odd_rows_are_packed_whole_and_alike_however_they_are_partitioned(spark)
         for piece in pieces
         for at, token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     )
-    assert all(gapless_length(own, "offset") <= own[0].tier for own in grouped(pieces, "sequence_id", "offset").values())
+    sequences = grouped(pieces, "sequence_id", "offset").values()
+    assert all(gapless_length(own, "offset") <= own[0].tier for own in sequences)
     assert Counter(pack(docs.repartition(5), shard_bytes=1000).collect()) == Counter(pieces)
 
 

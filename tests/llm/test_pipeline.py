@@ -28,7 +28,8 @@ def data(spark, tmp_path):
 
 def corpus(spark, rows):
     lang = F.when(F.col("doc_id") < 900, "xx")
-    return documents(spark, rows, "source", "score", "kept").withColumns({"lang": lang, "n_chars": F.length("text").cast("long")})
+    docs = documents(spark, rows, "source", "score", "kept")
+    return docs.withColumns({"lang": lang, "n_chars": F.length("text").cast("long")})
 
 
 def test_each_stage_removes_its_own_cases(spark, data):

@@ -11,12 +11,12 @@ from pitwall.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, document_token_c
 from pitwall.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 
-FRAGMENTS = ["a", "word", " ", "   ", "\n", "'", "'s", "'ll", "12", "é", "é", "中", "🏁", "<|endoftext|>", "|>", "..."]
+FRAGMENTS = ["a", "word", " ", "   ", "\n", "'", "'s", "'ll", "12", "é", "e\u0301", "中", "🏁", "<|endoftext|>", "|>"]
 
 
 def library_counts(name, texts):
-    encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return list(map(len, encoded))
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])

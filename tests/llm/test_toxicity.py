@@ -53,7 +53,8 @@ def test_odd_rows_are_clean(spark, model):
 @pytest.mark.parametrize("labels", [[], [(907, 0)], [(901, 1), (902, 1)], [(907, 1)]])
 def test_labels_that_teach_little_or_nothing(spark, labels):
     docs = documents(spark, ODD_ROWS)
-    scores = [row.score for row in score_toxicity(docs, fit_toxicity_model(docs, frame(spark, LABELS, labels))).collect()]
+    model = fit_toxicity_model(docs, frame(spark, LABELS, labels))
+    scores = [row.score for row in score_toxicity(docs, model).collect()]
     assert all(0 <= score <= (1 if labels == [(907, 1)] else 0) for score in scores)
 
 

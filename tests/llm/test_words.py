@@ -16,7 +16,8 @@ from pitwall.llm.encoding import Encoder, tokenizer_file
 from pitwall.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from pitwall.llm.words import AT_PUNCTUATION, AT_WHITE_SPACE, HashSet, mix, split_words
 
-FRAGMENTS = [*"ab Z.,'\n\t\r1é \u0085 　́Σ中🏁\x00\x1c", "  ", "'s", "'ll", "<|endoftext|>", "longerthan8"]
+FRAGMENTS = [*"ab Z.,'\n\t\r1é\u00a0\u0085\u2003\u3000\u0301Σ中🏁\x00\x1c"]
+FRAGMENTS += ["  ", "'s", "'ll", "<|endoftext|>", "longerthan8"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5)
 REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
@@ -33,7 +34,9 @@ def assert_encodes_like_the_library(encoder, texts):
 
 
 @pytest.mark.parametrize(
-    ("table", "pattern"), [(AT_WHITE_SPACE, rb"[^\x20\x09-\x0D]+"), (AT_PUNCTUATION, rb"[0-9a-z\x80-\xFF]+")], ids=["space", "marks"]
+    ("table", "pattern"),
+    [(AT_WHITE_SPACE, rb"[^\x20\x09-\x0D]+"), (AT_PUNCTUATION, rb"[0-9a-z\x80-\xFF]+")],
+    ids=["space", "marks"],
 )
 @REPEATABLE
 @given(texts=TEXTS)
