@@ -26,6 +26,7 @@ from pitwall.llm.words import AT_PUNCTUATION, HashSet, Words, mix, split_words
 
 THRESHOLD = 0.3
 
+_WORD_CHARACTER = r"[0-9A-Za-z]|[^\x00-\x7F]"
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _COUNTING_SLICE_BYTES = 2 * 2**20
 _MIN_TOXIC_DOCUMENTS, _MIN_EVIDENCE = 2, 3.0
@@ -54,13 +55,13 @@ def fit_toxicity_model(
 
     The sample holds at most ``max_documents`` distinct labelled texts and ``max_bytes``. Spark picks from it the
     ``max_cues`` words and stems that go most clearly with the label, and only their occurrences are fetched.
-    Null ids, labels and texts teach nothing, and an id with both labels counts as toxic. Without a toxic example,
-    the model scores every text 0.
+    Null ids and labels and texts without a word teach nothing, and an id with both labels counts as toxic. Without
+    a toxic example, the model scores every text 0.
     """
     verdicts = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
     drawn = verdicts.agg(F.max("toxic").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = settle(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
-    sample = settle(sample_texts(labelled, max_documents, max_bytes))
+    sample = settle(sample_texts(labelled.where(F.col("text").rlike(_WORD_CHARACTER)), max_documents, max_bytes))
     toxic_share = sample.agg(F.avg("label")).first()[0]
     if not toxic_share:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
@@ -154,7 +155,7 @@ def _choose_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
-    """For each document with a sentence: its label, its number of sentences, and which of them hold which cue."""
+    """For each document: its label, its number of sentences, and which of them hold which cue."""
 
     def locate(texts: pa.Array) -> tuple:
         sentences = _Sentences(texts)
@@ -164,7 +165,7 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
         return np.diff(sentences.first), *(pa.ListArray.from_arrays(offsets, values) for values in (within, cue))
 
     bags = annotate(sample, locate, "n_sentences long, sentences array<int>, cues array<int>")
-    return bags.where("n_sentences > 0").drop("text").toArrow().sort_by("draw")
+    return bags.drop("text").toArrow().sort_by("draw")
 
 
 def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
