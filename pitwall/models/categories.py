@@ -1,38 +1,43 @@
-"""Learning the category of a race-control message from its words, with multinomial naive Bayes."""
+"""Learning the category of a race-control message from its words, with multinomial naive Bayes.
 
-from __future__ import annotations
+The model is a table of counts per word and category, and messages are scored by a join with it. So it holds
+every category and every word, however many there are.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.models.holdout import Scored, report, session_split
+from pitwall.operators.joins import splittable
 from pitwall.sources.tables import read_table
 from pitwall.workspace import materialise
 
-# The model has one weight per category and hashed word, so it learns only the commonest categories.
-MAX_CATEGORIES = 256
-HASHED_WORDS = 2**14
 SMOOTHING = 0.01
 
 
 def classify_messages(messages: DataFrame) -> Scored:
-    """Train on the earlier sessions, and predict the held-out messages and all that came without a category."""
-    with_text = messages.where(F.col("message") != "").select("id", "session_key", "category", "message")
+    """Train on the earlier sessions, and predict the held-out messages and all that came without a category.
+
+    A message gets the likeliest of the categories with which it shares a word, and else the commonest one.
+    """
+    with_text = messages.where(F.col("message") != "").select("id", "session_key", "category", _words().alias("words"))
     rows = materialise(with_text.join(session_split(messages), "session_key"))
     is_training = ~F.col("is_held_out") & F.isnotnull("category")
     training, asked = rows.where(is_training), rows.where(~is_training)
-    commonest = training.groupBy("category").count().orderBy(F.desc("count"), "category").take(MAX_CATEGORIES)
-    categories = [row["category"] for row in commonest]
-
-    role = F.when(F.isnull("category"), "unlabelled").otherwise("test")
-    predicted = _predict(training, asked, categories)
-    predictions = predicted.select("id", "session_key", role.alias("role"), "category", "predicted_category")
-    guesses = F.col("predicted_category"), F.lit(categories[0] if categories else None)
-    errors = ((~F.col("category").eqNullSafe(guess)).cast("double") for guess in guesses)
+    categories = materialise(
+        training.groupBy("category").agg(F.count("*").alias("messages"), F.sum(F.size("words")).alias("all_words"))
+    )
+    commonest = F.lit(categories.agg(F.min_by("category", F.struct(-F.col("messages"), "category"))).first()[0])
+
+    likeliest = _likeliest(asked.select("words").distinct(), training, categories)
+    predicted = asked.join(splittable(likeliest), "words", "left")
+    role = F.when(F.isnull("category"), "unlabelled").otherwise("test").alias("role")
+    guess = F.coalesce("likeliest", commonest).alias("predicted_category")
+    predictions = materialise(predicted.select("id", "session_key", role, "category", guess))
+    guesses = F.col("predicted_category"), commonest
+    errors = ((~F.col("category").eqNullSafe(each)).cast("double") for each in guesses)
     return Scored(predictions, report("share of wrong categories", predictions.where("role = 'test'"), *errors))
 
 
@@ -44,19 +49,21 @@ def control_category_classifier(spark: SparkSession, data: str) -> DataFrame:
     return classify_messages(read_table(spark, data, "stored_control")).predictions
 
 
-def _predict(training: DataFrame, asked: DataFrame, categories: Sequence[str]) -> DataFrame:
-    names = F.lit(list(categories)).cast("array<string>")
-    if len(categories) < 2:
-        return asked.withColumn("predicted_category", F.get(names, 0))
-    labelled = training.withColumn("label", F.array_position(names, F.col("category")) - 1).where("label >= 0")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(_with_features(labelled))
-    predicted = model.transform(_with_features(asked))
-    return predicted.withColumn("predicted_category", names[F.col("prediction").cast("int")])
+def _words() -> Column:
+    """The distinct words of the whole message. Case does not matter, and all numbers are the same word."""
+    folded = F.regexp_replace(F.lower(F.upper("message")), r"\p{N}+", "0")
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+|\S"), 0)))
 
 
-def _with_features(messages: DataFrame) -> DataFrame:
-    """Count the words of the whole message. Case does not matter, and all numbers are the same word."""
-    folded = F.regexp_replace(F.lower(F.upper("message")), r"\p{N}+", "0")
-    with_words = messages.withColumn("words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+|\S"), 0))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
-    return hashing.transform(with_words)
+def _likeliest(texts: DataFrame, training: DataFrame, categories: DataFrame) -> DataFrame:
+    """A category's score is what it would be had it seen none of the words, plus a gain for each that it has seen."""
+    word = F.explode("words").alias("word")
+    counts = materialise(training.select("category", word).groupBy("word", "category").count())
+    # Decimals add up alike in any order, so equal input gives equal predictions.
+    gain = F.log1p(F.col("count") / SMOOTHING).cast("decimal(14, 9)")
+    gains = texts.select("words", word).join(counts, "word").groupBy("words", "category").agg(F.sum(gain).alias("gain"))
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    unseen = F.log(SMOOTHING / (F.col("all_words") + SMOOTHING * vocabulary))
+    score = F.log("messages") + F.size("words") * unseen + F.col("gain")
+    best = F.min_by("category", F.struct(-score, "category")).alias("likeliest")
+    return gains.join(categories, "category").groupBy("words").agg(best)

@@ -1,6 +1,7 @@
 """The models beat their baselines on held-out sessions, and see nothing of what they are to predict."""
 
 import math
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pitwall.definitions import definition
 from pitwall.models.categories import classify_messages
 from pitwall.models.lap_time import forecast_lap_times
 from pitwall.models.place_gain import forecast_place_gains
-from pitwall.schemas import LAP_KEY
+from pitwall.schemas import LANDED_TABLES, LAP_KEY
 from pitwall.sources.tables import read_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.tables import frame
 
 CUT_LAP = 6
 
@@ -102,3 +104,11 @@ def test_a_forecast_does_not_look_ahead(spark, sample_data, model, prediction):
         for rows in (laps, other_future)
     )
     assert rows_of(known) == rows_of(altered) != []
+
+
+def test_every_one_of_hundreds_of_categories_is_learned(spark):
+    names = ["".join(letters) for letters in product("abcdefghi", repeat=3)]
+    pairs = enumerate(product(range(5), names))
+    rows = [(number, session, None, name, None, f"NOTE {number} ON {name}") for number, (session, name) in pairs]
+    score = classify_messages(frame(spark, LANDED_TABLES["stored_control"], rows)).score
+    assert (score.rows, score.model_error) == (len(names), 0)
