@@ -1,50 +1,42 @@
 """Rating drivers by whom they finished ahead of: PageRank, in which each loss passes rating to the winner.
 
-Wins are never listed pair by pair. What a car receives is the sum over all cars behind
-it, which is a running sum down the finishing order, so a pass is linear in the cars.
+The sessions are read once, into a count of wins for each two drivers who met. The passes run on that table,
+which grows with the drivers and not with the sessions.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.values import name_key
 from pitwall.operators.latest import latest
-from pitwall.operators.running import with_row_number
 from pitwall.schemas import CAR, LAP_KEY
 from pitwall.sources.tables import read_table
-from pitwall.workspace import cached, materialise
+from pitwall.workspace import materialise
 
 DAMPING = 0.85
-TOLERANCE = 1e-11
+TOLERANCE = 1e-10
 
-# Up to this many drivers the ratings travel with each pass as one vector; beyond it they stay a table.
-MAX_VECTOR_LENGTH = 100_000
+_PASSES_PER_CHECKPOINT = 12
+_MAX_PASSES = math.ceil(math.log(TOLERANCE * (1 - DAMPING), DAMPING))
 
-_MAX_PASSES = math.ceil(math.log(TOLERANCE, DAMPING))
-_BEHIND, _AHEAD = "DESC", "ASC"
 
-
-def strength_ratings(laps: DataFrame, max_vector_length: int = MAX_VECTOR_LENGTH) -> DataFrame:
+def strength_ratings(laps: DataFrame) -> DataFrame:
     """The ``wins``, ``losses`` and ``rating`` of every driver who has a win or a loss. Ratings add up to 1.
 
     The base rating and that of unbeaten drivers are both shared evenly. So it is enough to solve
     ``strength = 1 + DAMPING * received(strength)`` and to scale the solution.
     """
-    finishers = materialise(_finishers(laps))
-    totals = finishers.groupBy("driver").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
-    drivers = materialise(with_row_number(totals.where("wins + losses > 0"), [], ["driver"], "slot"))
-    count = drivers.count()
-    entrants = finishers.drop("wins", "losses").join(drivers, "driver").drop("driver", "wins")
-    solve = _solve_as_vector if 0 < count <= max_vector_length else _solve_as_table
-    with cached(entrants.repartition("session_key")) as by_session:
-        solved = solve(by_session, drivers, count)
+    duels = materialise(_duels(laps))
+    results = duels.selectExpr("stack(2, winner, duels, 0L, loser, 0L, duels) AS (driver, wins, losses)")
+    drivers = materialise(results.groupBy("driver").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses")))
+    handed_on = duels.join(drivers, F.expr("loser = driver")).selectExpr("driver", "winner", "duels / losses AS share")
+    # An empty share to itself keeps a driver who never won in every pass.
+    shares = materialise(handed_on.union(drivers.selectExpr("driver", "driver", "0D")))
+    solved = drivers.join(_strengths(shares, drivers.select("driver")), "driver")
     total = solved.agg(F.sum("strength")).scalar()
     return solved.select("driver", "wins", "losses", (F.col("strength") / total).alias("rating"))
 
@@ -57,65 +49,25 @@ def driver_strength_ratings(spark: SparkSession, data: str) -> DataFrame:
     return strength_ratings(read_table(spark, data, "stored_laps"))
 
 
-def _finishers(laps: DataFrame) -> DataFrame:
-    """Each named car's last position, its wins and losses, and how many cars of its own driver are behind it."""
+def _duels(laps: DataFrame) -> DataFrame:
+    """How often each ``winner`` finished ahead of each ``loser``. A session's field has one row per car."""
     last_laps = latest(laps.select(*LAP_KEY, "position", "name_acronym"), CAR, ["lap_number"])
     cars = last_laps.select("session_key", "position", name_key("name_acronym").alias("driver")).where("driver != ''")
-    own_behind, own_ahead = (_sum_beyond("1", side, "session_key, driver") for side in (_BEHIND, _AHEAD))
-    return cars.withColumns(
-        {
-            "wins": _sum_beyond("1", _BEHIND) - own_behind,
-            "losses": _sum_beyond("1", _AHEAD) - own_ahead,
-            "own_behind": own_behind,
-        }
-    )
-
-
-def _sum_beyond(value: str, side: str, among: str = "session_key") -> Column:
-    """The sum of ``value`` over the cars that finished strictly to one side. A session has one row per car."""
-    beyond = f"PARTITION BY {among} ORDER BY bigint(position) {side} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return F.expr(f"zeroifnull(sum({value}) OVER ({beyond}))")
-
-
-def _received(entrants: DataFrame) -> DataFrame:
-    """What each slot receives if every driver splits its ``strength`` over its losses."""
-    shares = entrants.selectExpr("*", "zeroifnull(try_divide(strength, losses)) AS share")
-    per_car = shares.withColumn("received", _sum_beyond("share", _BEHIND) - F.expr("own_behind * share"))
-    return per_car.groupBy("slot").agg(F.sum("received").alias("received"))
-
-
-def _solve_as_vector(entrants: DataFrame, drivers: DataFrame, count: int) -> DataFrame:
-    def with_strength(rows: DataFrame, vector: np.ndarray) -> DataFrame:
-        constant = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
-        return rows.withColumn("strength", F.element_at(constant, F.col("slot").cast("int")))
-
-    def left_side(vector: np.ndarray) -> np.ndarray:
-        received = [row["received"] for row in sorted(_received(with_strength(entrants, vector)).collect())]
-        return vector - DAMPING * np.array(received)
-
-    return with_strength(drivers, _gmres(left_side, np.ones(count)))
-
-
-def _solve_as_table(entrants: DataFrame, drivers: DataFrame, count: int) -> DataFrame:
-    solved = drivers.withColumn("strength", F.lit(1.0))
-    for _ in range(_MAX_PASSES):
-        received = _received(entrants.join(solved.select("slot", "strength"), "slot"))
-        strength = 1 + DAMPING * F.col("received")
-        changes = {"change": F.abs(strength - F.col("strength")), "strength": strength}
-        solved = materialise(solved.join(received, "slot").withColumns(changes).drop("received"))
-        if solved.agg(F.zeroifnull(F.sum("change"))).first()[0] <= TOLERANCE * count:
+    ahead, behind = cars.toDF("session_key", "ahead", "winner"), cars.toDF("session_key", "behind", "loser")
+    met = ahead.join(behind, "session_key").where("ahead < behind AND winner != loser")
+    return met.groupBy("winner", "loser").agg(F.count("*").alias("duels"))
+
+
+def _strengths(shares: DataFrame, drivers: DataFrame) -> DataFrame:
+    strengths = drivers.withColumn("strength", F.lit(1 / (1 - DAMPING)))
+    received = (1 + DAMPING * F.sum(F.col("strength") * F.col("share"))).alias("strength")
+    for _ in range(0, _MAX_PASSES, _PASSES_PER_CHECKPOINT):
+        before = strengths.withColumnRenamed("strength", "before")
+        for _ in range(_PASSES_PER_CHECKPOINT):
+            # A pass leaves the strengths partitioned by driver, so with this join it takes one shuffle.
+            passed_on = shares.join(strengths.hint("shuffle_hash"), "driver")
+            strengths = passed_on.groupBy(F.col("winner").alias("driver")).agg(received)
+        strengths = materialise(strengths)
+        if strengths.join(before, "driver").where(F.abs(F.col("before") / F.col("strength") - 1) > TOLERANCE).isEmpty():
             break
-    return solved
-
-
-def _gmres(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """Solve ``apply(x) = target`` by minimal residuals, in about a fifth of the passes of plain iteration."""
-    directions, images = [], []
-    solution, residual = np.zeros_like(target), target
-    while np.linalg.norm(residual) > TOLERANCE * np.linalg.norm(target) and len(images) < min(len(target), _MAX_PASSES):
-        seed = images[-1] if images else target
-        directions.append(np.linalg.qr(np.column_stack([*directions, seed]))[0][:, -1])
-        images.append(apply(directions[-1]))
-        weights = np.linalg.lstsq(np.column_stack(images), target, rcond=None)[0]
-        solution, residual = np.column_stack(directions) @ weights, target - np.column_stack(images) @ weights
-    return solution
+    return strengths

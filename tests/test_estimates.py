@@ -104,8 +104,7 @@ def test_strength_ratings(spark, data):
     assert_ratings_match_all_pairs(JOBS["driver_strength_ratings"](spark, data), data)
 
 
-@pytest.mark.parametrize("max_vector_length", [0, 10])
-def test_ratings_of_unbeaten_tied_and_twice_entered_drivers(spark, tmp_path, max_vector_length):
+def test_ratings_of_unbeaten_tied_and_twice_entered_drivers(spark, tmp_path):
     finishes = [(1, "A", 1), (1, "B", 2), (1, "b ", 3), (1, "C", 3), (1, None, 4)]
     finishes += [(2, "C", 1), (2, "D", 2), (3, "E", 1)]
     laps = [
@@ -113,4 +112,4 @@ def test_ratings_of_unbeaten_tied_and_twice_entered_drivers(spark, tmp_path, max
         for car, (session, name, position) in enumerate(finishes)
     ]
     data = data_folder(tmp_path, stored_laps=[{**lap, "id": lap["driver_number"]} for lap in laps])
-    assert_ratings_match_all_pairs(strength_ratings(read_table(spark, data, "stored_laps"), max_vector_length), data)
+    assert_ratings_match_all_pairs(strength_ratings(read_table(spark, data, "stored_laps")), data)
