@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.times import millis_between
 from pitwall.functions.values import duration_ms, is_timed
 from pitwall.operators.asof import asof_join
+from pitwall.operators.joins import splittable
 from pitwall.operators.latest import latest
 from pitwall.operators.running import Span, least, nearest, total, with_running
 from pitwall.operators.slices import find_slices
@@ -87,13 +88,20 @@ def laps_track_status(spark: SparkSession, data: str) -> DataFrame:
 
 
 def mentioned_cars(messages: DataFrame, laps: DataFrame) -> DataFrame:
-    """One row per message and car that it names, with the last lap that the car had begun by then, if any."""
+    """One row per message and car that it names, with the last lap that the car had begun by then, if any.
+
+    The driver is the one on that lap, or else on the car's last lap that names one.
+    """
     mentions = F.array_join(F.regexp_extract_all("message", F.lit(CAR_MENTION), 0), " ")
     numbers = F.regexp_extract_all(mentions, F.lit(r"\d+"), 0)
     cars = F.array_distinct(F.array_compact(F.transform(numbers, lambda number: number.try_cast("int"))))
     named = messages.select("id", "session_key", F.explode(cars).alias("driver_number"), "date", "category", "flag")
     matched = asof_join(named, laps, CAR, "date", "date_start", ["id"], ["lap_number", "position", "name_acronym"])
-    return matched.select(*named.columns, "version.*")
+    last_name = F.max_by("name_acronym", "lap_number").alias("own")
+    drivers = laps.where(F.isnotnull("name_acronym")).groupBy(*CAR).agg(last_name)
+    driver = F.coalesce("version.name_acronym", "own").alias("name_acronym")
+    with_driver = matched.join(splittable(drivers), CAR, "left")
+    return with_driver.select(*named.columns, "version.lap_number", "version.position", driver)
 
 
 def car_mentions(spark: SparkSession, data: str) -> DataFrame:

@@ -22,23 +22,30 @@ from pitwall.workspace import materialise, new_folder
 def refresh_charts(served: Mapping[str, DataFrame], location: str) -> DataFrame:
     """Replace the table of each chart under ``location``. Returns the ``row_count`` per chart and session.
 
-    A warehouse may hold a row twice, so laps count once per lap and messages once per id. A chart's
-    readers see its old table until the new one is complete.
+    A warehouse may hold a row twice, so laps count once per lap and messages once per id. A lap without a
+    position is left out only of the charts of the running order. A chart's readers see its old table until the
+    new one is complete.
     """
-    laps = _once_per_key(served[LAP_TABLE].where(all_present(*LAP_KEY, "position")), LAP_KEY)
+    laps = _once_per_key(served[LAP_TABLE].where(all_present(*LAP_KEY)), LAP_KEY)
+    placed = laps.where(F.isnotnull("position"))
     messages = _once_per_key(served[MESSAGE_TABLE].where(F.isnotnull("session_key")), ["id"])
     charts = {
-        "session_leaderboard": partial(standings.leaderboard, laps),
-        "race_trace": partial(standings.trace, laps),
-        "overtakes": partial(standings.passes, laps),
-        "lead_spells": partial(story.spells_in_lead, laps),
+        "session_leaderboard": partial(standings.leaderboard, placed),
+        "race_trace": partial(standings.trace, placed),
+        "overtakes": partial(standings.passes, placed),
+        "lead_spells": partial(story.spells_in_lead, placed),
+        "close_battles": partial(story.battles, placed),
         "stint_summary": partial(story.stints, laps),
         "fastest_lap_ranking": partial(pace.fastest_laps, laps),
         "speed_trap_ranking": partial(pace.speed_traps, laps),
         "lap_time_trend": partial(pace.time_trend, laps),
         "team_pace_comparison": partial(pace.team_pace, laps),
+        "lap_time_outliers": partial(pace.outliers, laps),
+        "pace_trend_fit": partial(pace.pace_trends, laps),
+        "lap_time_quantiles_approx": partial(pace.time_quantiles, laps),
         "flag_periods": partial(control.periods, messages),
         "laps_track_status": partial(control.track_status, laps, messages),
+        "car_mentions": partial(control.mentioned_cars, messages, laps),
         "race_control_summary": partial(control.message_summary, messages),
     }
 

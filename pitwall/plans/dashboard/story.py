@@ -26,7 +26,7 @@ def spells_in_lead(laps: DataFrame) -> DataFrame:
 def lead_spells(spark: SparkSession, data: str) -> DataFrame:
     """List who led each session, from which lap to which.
 
-    Returns one row per car and unbroken spell, so the rows of a session also count its changes of lead.
+    Returns one row per car and unbroken spell. A missing lap splits a spell, so a car can follow itself.
     """
     return spells_in_lead(read_table(spark, data, "stored_laps"))
 

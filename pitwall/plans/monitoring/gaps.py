@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.times import millis_between
 from pitwall.functions.values import all_present
+from pitwall.operators.joins import splittable
 from pitwall.operators.running import Span, greatest, nearest, with_running
+from pitwall.operators.runs import consecutive_runs
 from pitwall.plans.ingest.changelog import look_up_in_changelog
 from pitwall.plans.timing.enrichment import with_start_report
 from pitwall.schemas import CAR, LAP_KEY
 from pitwall.sources.tables import read_table
+from pitwall.workspace import materialise
 
 
 def outages(snapshots: DataFrame) -> DataFrame:
@@ -37,19 +40,27 @@ def feed_outages(spark: SparkSession, data: str) -> DataFrame:
     return outages(read_table(spark, data, "api_snapshots"))
 
 
-def lap_gaps(laps: DataFrame) -> DataFrame:
-    """The ranges of lap numbers that a car lacks between two laps that it has."""
-    spaced = with_running(laps.select(*LAP_KEY), CAR, ["lap_number"], before=greatest(F.col("lap_number"), Span.BEFORE))
+def lap_gaps(stored: DataFrame, driven: DataFrame) -> DataFrame:
+    """The ranges of lap numbers that the store lacks: all between a car's stored laps, and ``driven`` ones beyond."""
+    before = greatest(F.col("lap_number"), Span.BEFORE)
+    spaced = with_running(stored.select(*LAP_KEY), CAR, ["lap_number"], before=before)
     gaps = spaced.withColumn("missing_laps", F.expr("bigint(lap_number) - before - 1")).where("missing_laps > 0")
-    return gaps.selectExpr(*CAR, "before + 1 AS first_missing", "lap_number - 1 AS last_missing", "missing_laps")
+    between = gaps.selectExpr(*CAR, "before + 1 AS first_missing", "lap_number - 1 AS last_missing", "missing_laps")
+
+    extents = stored.groupBy(*CAR).agg(F.min("lap_number").alias("first"), F.max("lap_number").alias("last"))
+    laps = driven.where(all_present(*LAP_KEY)).join(splittable(extents), CAR, "left")
+    outside = laps.where("(lap_number BETWEEN first AND last) IS NOT TRUE").select(*LAP_KEY).distinct()
+    ends = {"first_missing": F.min("lap_number"), "last_missing": F.max("lap_number"), "missing_laps": F.count("*")}
+    return between.unionByName(consecutive_runs(materialise(outside), CAR, "lap_number", **ends))
 
 
 def stored_lap_gaps(spark: SparkSession, data: str) -> DataFrame:
     """Find the laps that were driven but never reached the store, to know what a backfill has to bring.
 
-    Returns one row per range of missing lap numbers between two stored laps of a car.
+    A lap was driven if the lap topic names it, or if its car has an earlier and a later lap in the store. Returns
+    one row per car and range of missing lap numbers, also for cars and sessions that the store lacks altogether.
     """
-    return lap_gaps(read_table(spark, data, "stored_laps"))
+    return lap_gaps(read_table(spark, data, "stored_laps"), read_table(spark, data, "laps"))
 
 
 def source_agreement(laps: DataFrame, positions: DataFrame, changelog: DataFrame) -> DataFrame:

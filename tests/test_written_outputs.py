@@ -5,7 +5,8 @@ import math
 from collections import Counter
 from datetime import UTC, datetime
 
-from pitwall.catalog import JOBS
+from pitwall.catalog import AREAS, JOBS
+from pitwall.definitions import defined_names
 from pitwall.plans.dashboard.refresh import read_chart, refresh_charts
 from pitwall.plans.ingest.changelog import compact_changelog
 from pitwall.plans.ingest.snapshots import announce_sessions, flatten_archive
@@ -129,8 +130,19 @@ def test_charts_count_doubled_warehouse_rows_once(spark, awkward_data, tmp_path)
     doubled = {name: rows.union(rows) for name, rows in read_store(spark, awkward_data).items()}
     report = refresh_charts(doubled, str(tmp_path))
     row_counts = dict(report.groupBy("chart").sum("row_count").collect())
-    assert {"session_leaderboard", "race_trace", "flag_periods"} <= set(row_counts)
-    for chart, row_count in row_counts.items():
+    charts = {job.__name__ for job in AREAS["dashboard"]} - {"dashboard_refresh"}
+    assert {folder.name for folder in tmp_path.iterdir()} == charts
+    for chart in charts:
         written = read_chart(spark, str(tmp_path), chart)
-        assert written.count() == row_count
-        assert_as_defined(written, awkward_data, chart)
+        assert written.count() == row_counts.get(chart, 0)
+        if chart in defined_names():
+            assert_as_defined(written, awkward_data, chart)
+        else:
+            assert_same_rows(written, JOBS[chart](spark, awkward_data))
+
+
+def test_a_lap_without_a_position_counts_for_pace(spark, tmp_path):
+    lap = {"id": 1, "session_key": 1, "driver_number": 44, "lap_number": 1, "lap_duration": 90.0}
+    report = JOBS["dashboard_refresh"](spark, data_folder(tmp_path, served_laps=[lap]))
+    charts = {row["chart"] for row in report.collect()}
+    assert "fastest_lap_ranking" in charts and "session_leaderboard" not in charts
