@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.values import all_present
 from pitwall.operators.running import Running, nearest, with_running
+from pitwall.operators.slices import Slices, find_slices
 
 _TIME = "_time"
 _IS_EVENT = "_is_event"
@@ -22,6 +23,7 @@ def asof_join(
     version_time: str,
     ties: Sequence[str],
     carry: Sequence[str],
+    slices: Slices | None = None,
     **further: Running,
 ) -> DataFrame:
     """Add the struct ``version`` to every event: the ``carry`` columns of the last version at or before it.
@@ -32,11 +34,32 @@ def asof_join(
 
     Events and versions are merged into one timeline per key, so there is one shuffle and no pairs form.
     """
+    timeline = _timeline(events, versions, keys, event_time, version_time, ties, carry)
+    order = [_TIME, _IS_EVENT, *ties]
+    matched = with_running(timeline, keys, order, slices, version=nearest(F.col("version")), **further)
+    return matched.where(F.col(_IS_EVENT)).drop(_TIME, _IS_EVENT)
+
+
+def asof_slices(
+    events: DataFrame, versions: DataFrame, keys: Sequence[str], event_time: str, version_time: str, ties: Sequence[str]
+) -> Slices:
+    """The ``slices`` that :func:`asof_join` would find itself, for a caller who needs the crowded keys as well."""
+    timeline = _timeline(events, versions, keys, event_time, version_time, ties, carry=[version_time])
+    return find_slices(timeline, keys, [_TIME, _IS_EVENT, *ties])
+
+
+def _timeline(
+    events: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    event_time: str,
+    version_time: str,
+    ties: Sequence[str],
+    carry: Sequence[str],
+) -> DataFrame:
     on_timeline = versions.where(all_present(*keys, version_time)).select(
         *keys, *ties, F.col(version_time).alias(_TIME), F.lit(False).alias(_IS_EVENT), F.struct(*carry).alias("version")
     )
-    timeline = events.withColumns({_TIME: F.col(event_time), _IS_EVENT: F.lit(True)}).unionByName(
+    return events.withColumns({_TIME: F.col(event_time), _IS_EVENT: F.lit(True)}).unionByName(
         on_timeline, allowMissingColumns=True
     )
-    matched = with_running(timeline, keys, [_TIME, _IS_EVENT, *ties], version=nearest(F.col("version")), **further)
-    return matched.where(F.col(_IS_EVENT)).drop(_TIME, _IS_EVENT)

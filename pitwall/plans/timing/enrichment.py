@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.values import all_present
-from pitwall.operators.asof import asof_join
+from pitwall.operators.asof import asof_join, asof_slices
 from pitwall.operators.joins import salted_join
 from pitwall.operators.latest import latest
-from pitwall.operators.slices import find_slices
 from pitwall.schemas import CAR, DRIVER_DETAILS, ENRICHED_LAP_FIELDS, LANDED, LAP_FIELDS, LAP_KEY, Envelope
 from pitwall.sources.tables import read_table
 
@@ -38,10 +37,12 @@ def enrich_laps(laps: DataFrame, positions: DataFrame, drivers: DataFrame, envel
     """
     car = [*envelope.scope, *CAR]
     records = laps.where(all_present(*LAP_KEY, "date_start")).select(*envelope.columns, *LAP_FIELDS)
-    placed = with_start_report(records, positions, envelope=envelope).select(*records.columns, "version.position")
+    timeline = records, positions, car, "date_start", "date", envelope.arrival
+    slices = asof_slices(*timeline)
+    placed = asof_join(*timeline, ["position"], slices).select(*records.columns, "version.position")
     current = latest(placed.where(F.isnotnull("position")), [*car, "lap_number"], envelope.arrival)
     details = current_drivers(drivers, envelope).drop(*envelope.arrival)
-    named = salted_join(current, details, car, "lap_number", "left", find_slices(records, car))
+    named = salted_join(current, details, car, "lap_number", "left", slices)
     return named.select(*ENRICHED_LAP_FIELDS, *envelope.columns)
 
 

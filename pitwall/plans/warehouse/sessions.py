@@ -10,6 +10,7 @@ from pitwall.operators.running import Span, greatest, with_row_number, with_runn
 from pitwall.operators.slices import find_slices
 from pitwall.schemas import LAP_TABLE, MESSAGE_TABLE, STORED_TABLES
 from pitwall.sources.store import newest_message, newest_row, read_stored, recency
+from pitwall.workspace import materialise
 
 
 def current_session(spark: SparkSession, data: str) -> DataFrame:
@@ -33,8 +34,10 @@ def session_switches(messages: DataFrame) -> DataFrame:
     rank = F.struct(*recency("date", "id"), "session_key")
     replayed = with_running(rows, [], ["id"], slices, newest=greatest(rank, Span.BEFORE))
     takes_over = (rank > F.col("newest")) & (F.col("session_key") != F.col("newest.session_key"))
-    switches = with_row_number(replayed.where(F.isnull("newest") | takes_over), [], ["id"], "switch_number", slices)
-    return with_row_number(switches, ["session_key"], ["id"], "turn", slices).select(
+    # Each numbering reads its input twice, which must not replay the messages again.
+    switches = materialise(replayed.where(F.isnull("newest") | takes_over))
+    numbered = with_row_number(switches, [], ["id"], "switch_number")
+    return with_row_number(numbered, ["session_key"], ["id"], "turn").select(
         *("id", "switch_number", "session_key", "date"),
         F.col("newest.session_key").alias("previous_session_key"),
         (F.col("turn") > 1).alias("is_return"),
