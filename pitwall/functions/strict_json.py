@@ -12,6 +12,7 @@ parser does the work, with two of its liberties closed:
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,13 @@ from pyspark.sql.types import DataType, NumericType
 from pitwall.schemas import COLUMN_TYPES, DOUBLE
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_text"
+# Drawn anew in every process, so that no input can hold the marker.
+_END = f"_{secrets.token_hex(8)}"
 _END_OBJECT = f'{{"{_END}":true}}'
 
 _QUOTED_INTEGER = r"\A-?[0-9]+\z"
 _QUOTED_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def computed_once(costly: Column) -> Column:
@@ -48,9 +51,26 @@ def with_object(rows: DataFrame, name: str, text: str, fields: Sequence[str], un
 
 def with_object_list(rows: DataFrame, name: str, text: str, fields: Sequence[str]) -> DataFrame:
     """Add the array ``name`` of such structs; null unless the text is one JSON list of nothing but objects."""
-    framed = _framed(rows, text, f"[{_END_OBJECT}]", f"array<{_struct(fields)}>")
-    is_whole = f"size(_framed) = 2 AND get(get(_framed, 1), 0).{_END} AND forall(get(_framed, 0), x -> x IS NOT NULL)"
-    return framed.withColumn(name, F.expr(f"if({is_whole}, get(_framed, 0), NULL)")).drop("_framed")
+    return _with_list(rows, name, text, _struct(fields))
+
+
+def with_member_types(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the array ``name``: for each object of a JSON list, the ``member_name`` and ``json_type`` of its members.
+
+    It is null unless the text is one list of nothing but objects. Of a repeated name only the last value counts.
+    Every string is given a leading ``s`` first, so the first character of a value read as text tells its type.
+    """
+    marked = rows.withColumn(name, F.regexp_replace(text, _STRING_LITERAL, '"s$1"'))
+    parsed = _with_list(marked, name, name, "map<string, string>")
+    is_last = "(entry, index) -> NOT array_contains(slice(map_keys(object), index + 2, size(object)), entry.key)"
+    has_repeats = "size(array_distinct(map_keys(object))) < size(object)"
+    entries = f"if({has_repeats}, filter(map_entries(object), {is_last}), map_entries(object))"
+    json_type = """CASE coalesce(left(entry.value, 1), 'n')
+        WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE if(entry.value RLIKE '^-?[0-9]+$', 'integer', 'number')
+    END"""
+    typed = f"entry -> struct(substring(entry.key, 2) AS member_name, {json_type} AS json_type)"
+    return parsed.withColumn(name, computed_once(F.expr(f"transform({name}, object -> transform({entries}, {typed}))")))
 
 
 def member(parsed: str, field: str) -> Column:
@@ -96,6 +116,13 @@ def finite(number: str) -> Column:
     return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
+def _with_list(rows: DataFrame, name: str, text: str, element: str) -> DataFrame:
+    framed = _framed(rows, text, f"[{_END_OBJECT}]", f"array<{element}>")
+    is_marked = f"size(_framed) = 2 AND get(get(_framed, 1), 0).{_END} IS NOT NULL"
+    is_whole = f"{is_marked} AND forall(get(_framed, 0), x -> x IS NOT NULL)"
+    return framed.withColumn(name, F.expr(f"if({is_whole}, get(_framed, 0), NULL)")).drop("_framed")
+
+
 def _framed(rows: DataFrame, text: str, marker: str, schema: str) -> DataFrame:
     """Add ``_framed``: the text and the marker after it, parsed as a list of two."""
     two_values = F.expr(f"concat('[', {text}, ',{marker}]')")
