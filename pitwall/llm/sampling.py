@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ def sample_texts(labelled: DataFrame, max_documents: int, max_bytes: int, balanc
     drawn = []
     for row in sizes.orderBy(*order).take(max_documents):
         if row.bytes <= max_bytes:
-            drawn.append(str(row.draw))
+            drawn.append(row.draw)
             max_bytes -= row.bytes
-    return rows.where(f"draw IN ({', '.join(drawn)})" if drawn else "false").distinct()
+    chosen = rows.sparkSession.createDataFrame(pa.table({"draw": pa.array(drawn, pa.int64())}))
+    return rows.join(F.broadcast(chosen), "draw", "left_semi").distinct()
