@@ -138,7 +138,6 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     variants = lines.select("line_id", "line").mapInArrow(
         partial(_variant_batches, max_edits), "line_id long, variant long, cuts long"
     )
-    lines = broadcast_if_small(lines)
     shared = settle(_sharing(variants, "variant").join(lines.drop("line"), "line_id"))
     offered = shared.groupBy("variant", "cuts").agg(F.min(F.struct("place", "line_id")).alias("first"))
     offered = lookup_side(offered.withColumnRenamed("cuts", "first_cuts"))
