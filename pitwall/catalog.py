@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.models import categories, lap_time, place_gain
 from pitwall.plans.dashboard import control, pace, refresh, standings, story
-from pitwall.plans.ingest import changelog, snapshots, topics
+from pitwall.plans.ingest import changelog, drift, snapshots, topics
 from pitwall.plans.monitoring import gaps, lateness, volume
 from pitwall.plans.season import lineage, ratings, rollup
-from pitwall.plans.store import loading
+from pitwall.plans.store import archive, loading
 from pitwall.plans.timing import enrichment, laps, positions
 from pitwall.plans.warehouse import audit, export, repair, sessions, sync
-from pitwall.streaming import cars, extractor, follower, messages, processor, services
+from pitwall.streaming import cars, existing_store, extractor, follower, messages, processor, services
+from pitwall.streaming import changelog as changelog_streams
 from pitwall.streaming import laps as lap_streams
 from pitwall.streaming import topics as topic_streams
 
@@ -27,6 +28,8 @@ AREAS: dict[str, list[Job]] = {
         processor.lap_enrichment_job,
         processor.race_control_store_job,
         processor.stream_processor_job,
+        existing_store.existing_store_processor_job,
+        changelog_streams.changelog_follow_job,
         follower.warehouse_session_follow_stream,
         services.snapshots_to_warehouse,
         services.live_service_freshness,
@@ -54,6 +57,7 @@ AREAS: dict[str, list[Job]] = {
         snapshots.snapshot_archive_backfill,
         topics.decode_topics_coerced,
         topics.topic_field_quality,
+        drift.source_schema_drift,
         topics.encode_topic_records,
         changelog.changelog_current_state,
         changelog.laps_asof_changelog,
@@ -74,6 +78,7 @@ AREAS: dict[str, list[Job]] = {
         loading.lap_store_upsert,
         loading.control_store_append,
         loading.driver_correction_backfill,
+        archive.session_archive_job,
     ],
     "warehouse": [
         sessions.current_session,

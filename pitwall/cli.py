@@ -13,6 +13,7 @@ from pitwall.catalog import AREAS, JOBS
 from pitwall.files import Location
 from pitwall.plans.dashboard.refresh import refresh_charts
 from pitwall.plans.ingest.topics import replay
+from pitwall.plans.store.archive import archive_sessions
 from pitwall.plans.warehouse.audit import reconcile
 from pitwall.plans.warehouse.repair import backfill_sessions, merge_revisions
 from pitwall.plans.warehouse.sync import POLL_SECONDS, cold_start, follow_once, poll_store
@@ -23,6 +24,8 @@ from pitwall.sinks.warehouse import open_warehouse, read_warehouse
 from pitwall.sources.store import read_store
 from pitwall.sources.tables import read_table, table_path
 from pitwall.streaming.cars import LiveLeaderboard, PositionTimeline, ReportStretches
+from pitwall.streaming.changelog import ChangelogFollower
+from pitwall.streaming.existing_store import ExistingStoreProcessor
 from pitwall.streaming.extractor import Extractor
 from pitwall.streaming.follower import SessionFollower
 from pitwall.streaming.job import StreamJob, catch_up, serve
@@ -48,6 +51,7 @@ _LOCATIONS = {
     "source": "a data folder, or for the two topic views the landed topic records",
     "store": "the store: a folder or a jdbc: URL",
     "warehouse": "the warehouse: a folder or a jdbc: URL",
+    "archive": "where finished sessions go: a folder or a jdbc: URL",
     "output": "the folder that receives the tables",
     "folder": "an output, store, warehouse or state folder",
     "state": "the folder in which progress is kept; give the same one to resume",
@@ -104,6 +108,24 @@ def process(options: Namespace) -> None:
     _stream([Processor(build_session(), *locations, PRODUCERS[options.producer], options.store).jobs], options)
 
 
+def process_existing(options: Namespace) -> None:
+    """Stream topic records into a store that has just its declared columns and may already hold rows."""
+    locations = options.topics, options.store, options.state
+    _stream([ExistingStoreProcessor(build_session(), *locations, PRODUCERS[options.producer]).jobs], options)
+
+
+def follow_changelog(options: Namespace) -> None:
+    """Keep current positions, and the position at each lap's start, up to date from a position changelog."""
+    locations = options.data, options.output, options.state
+    _stream([[ChangelogFollower(build_session(), *locations, options.changelog)]], options)
+
+
+def archive(options: Namespace) -> None:
+    """Move finished sessions from the store to an archive."""
+    envelope = PRODUCERS.get(options.producer, BARE)
+    _deliver(archive_sessions(build_session(), options.store, options.archive, envelope), options)
+
+
 def follow(options: Namespace) -> None:
     """Stream the current session of a store in a folder into the warehouse, revised laps included."""
     locations = options.store, options.warehouse, options.state
@@ -226,6 +248,15 @@ def _parser() -> ArgumentParser:
     own.add_argument("--producer", choices=PRODUCERS, required=True, help="who wrote the topics")
     own.add_argument("--store", default="", help="a folder or jdbc: URL for the store (default: the output)")
 
+    own = with_locations(command("process-existing", process_existing, running), "topics", "store", "state")
+    own.add_argument("--producer", choices=["landed", "broker"], required=True, help="who wrote the topics")
+
+    own = with_locations(command("follow-changelog", follow_changelog, running), "data", "output", "state")
+    own.add_argument("--changelog", default="", help="a published log or kafka://SERVERS/PREFIX (default: the data's)")
+
+    own = with_locations(command("archive", archive, saving), "store", "archive")
+    own.add_argument("--producer", choices=[*PRODUCERS, "none"], required=True, help="whose arrival columns it has")
+
     own = with_locations(command("follow", follow, running), "store", "warehouse", "state")
     own.add_argument("--per-feed", action="store_true", help="the store was built from the extractor's topics")
 

@@ -48,6 +48,11 @@ def microsecond_text(instant: str) -> Column:
     return F.expr(f"concat({_second_text(instant)}, replace({_fraction_text(instant)}, '.000000'), '+00:00')")
 
 
+def utc_clock(instant: str) -> Column:
+    """An instant as the zone-less time that a UTC clock shows."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), timestamp_ntz '1970-01-01')")
+
+
 def utc_date(instant: str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(period_number(instant, 86_400).cast("int"))

@@ -13,6 +13,8 @@ from pitwall.sources.changelog import decode_changelog
 from pitwall.sources.tables import read_table
 from pitwall.workspace import cached, materialise, new_folder, save
 
+MATCH_COLUMNS = ["match_state", "effective_at", "position"]
+
 
 def compact_changelog(entries: DataFrame, location: str) -> DataFrame:
     """Write and return the last entry of every key that is not deleted, with its decoded values.
@@ -36,18 +38,23 @@ def changelog_current_state(spark: SparkSession, data: str) -> DataFrame:
     return live.select(*CAR, "ingest_seq", "date", "position", "entries", "deletions")
 
 
-def look_up_in_changelog(laps: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add to each lap what the changelog says about its car at the lap's start.
+def changelog_versions(usable: DataFrame) -> DataFrame:
+    """Decoded entries with the ``date`` at which they take effect. A deletion has none, so it does when it arrived."""
+    date = F.when(F.col("is_deletion"), F.col("arrived_at")).otherwise(F.col("date")).alias("date")
+    return usable.select(*CAR, "ingest_seq", date, "is_deletion", "position").where(F.isnotnull("date"))
 
-    An entry takes effect at its date. A deletion has none, so it takes effect when it arrived.
-    """
-    effective_at = F.when(F.col("is_deletion"), F.col("arrived_at")).otherwise(F.col("date")).alias("effective_at")
-    usable = decode_changelog(spread(entries)).where(F.isnull("reason"))
-    versions = materialise(usable.select(*CAR, "ingest_seq", effective_at, "is_deletion", "position"))
-    carry = ["effective_at", "is_deletion", "position"]
-    matched = asof_join(laps, versions, CAR, "date_start", "effective_at", ["ingest_seq"], carry)
+
+def look_up_versions(laps: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the ``MATCH_COLUMNS`` of the version that held at each lap's start."""
+    matched = asof_join(laps, versions, CAR, "date_start", "date", ["ingest_seq"], ["date", "is_deletion", "position"])
     state = F.when(F.isnull("version"), "none").when(F.col("version.is_deletion"), "deleted").otherwise("found")
-    return matched.select(*laps.columns, state.alias("match_state"), "version.effective_at", "version.position")
+    return matched.select(*laps.columns, state, "version.date", "version.position").toDF(*laps.columns, *MATCH_COLUMNS)
+
+
+def look_up_in_changelog(laps: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to each lap what the changelog says about its car at the lap's start."""
+    usable = decode_changelog(spread(entries)).where(F.isnull("reason"))
+    return look_up_versions(laps, materialise(changelog_versions(usable)))
 
 
 def laps_asof_changelog(spark: SparkSession, data: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import times
 from pitwall.functions.values import all_present
+from pitwall.operators.joins import broadcast_if_small
 from pitwall.operators.latest import changed_rows, latest
 from pitwall.operators.running import with_row_number
 from pitwall.parallel import spread
@@ -149,9 +150,10 @@ def missed_laps(snapshots: DataFrame) -> DataFrame:
     deciding = snapshots.where(F.col("endpoint").isin("laps", polled.SESSION_ENDPOINT))
     polls = materialise(polled.summarise_polls(deciding))
     cursors = polled.with_cursors(polls, polled.feed_slices(polls)).select("snapshot_id", "cursor")
-    elements = polled.snapshot_elements(spread(snapshots.where(F.col("endpoint") == "laps")), ["laps"])
+    # With its cursor attached before it is exploded, a list's repeats are combined without being shuffled.
+    lists = spread(snapshots.where(F.col("endpoint") == "laps")).join(broadcast_if_small(cursors), "snapshot_id")
     values = ["lap_duration", "st_speed", "time_text"]
-    complete = elements.where(all_present(*LAP_KEY, *values)).join(cursors, "snapshot_id")
+    complete = polled.snapshot_elements(lists, ["laps"]).where(all_present(*LAP_KEY, *values))
 
     listing = F.struct(*ELEMENT_ORDER, F.struct(*values).alias("values"))
     was_read = F.col("element_index") >= F.col("cursor")

@@ -18,7 +18,7 @@ from pitwall.parallel import for_each
 from pitwall.plans.warehouse.served import copy_served
 from pitwall.schemas import BIGINT, STORED_TABLES, schema_of
 from pitwall.session import RETRYABLE_ERRORS
-from pitwall.sinks.table import ParquetTable, conform
+from pitwall.sinks.table import ParquetTable, conform, is_above
 from pitwall.sinks.warehouse import LISTED_VALUES, open_warehouse, side_by_side
 from pitwall.sources.store import current_session_key, read_stored
 from pitwall.workspace import materialise, new_folder
@@ -44,35 +44,43 @@ class TableSync:
         self.cursors.replace(self.cursors.read().limit(0))
         self.target.replace(self._stored().where(_is_session(session_key)))
         copied = self.target.read()
-        return self._record(session_key, copied, None, _greatest_id(copied))
+        reached = _greatest_id(copied)
+        # Saved even without a row, since it also tells which session the table shows.
+        self._save_cursor(session_key, reached)
+        return self._with_cursor(copied, reached)
 
     def advance(self, session_key: int | None) -> DataFrame:
         """Append the session's rows above its cursor, and return them."""
         saved = self.cursor(session_key)
-        unrecorded = self.target.read().where(_is_session(session_key) & _is_above(saved))
+        unrecorded = self.target.read().where(_is_session(session_key) & is_above(saved))
         cursor = _greatest_id(unrecorded, default=saved)
-        pending = materialise(self._stored().where(_is_session(session_key) & _is_above(cursor)))
+        pending = materialise(self._stored(cursor).where(_is_session(session_key)))
         if not pending.isEmpty():
             self.target.write(pending)
-        return self._record(session_key, pending, saved, _greatest_id(pending, default=cursor))
+        reached = _greatest_id(pending, default=cursor)
+        if reached != saved:
+            self._save_cursor(session_key, reached)
+        return self._with_cursor(pending, reached)
 
     def follow(self, session_key: int | None) -> DataFrame:
         """Advance within the session that the table shows, or restart with another one."""
-        return self.restart(session_key) if self.cursor(session_key) is None else self.advance(session_key)
+        is_new = self.cursors.read().where(F.col("session_key").eqNullSafe(F.lit(session_key))).isEmpty()
+        return self.restart(session_key) if is_new else self.advance(session_key)
 
     def cursor(self, session_key: int | None) -> int | None:
         """The saved cursor of a session."""
         return _greatest_id(self.cursors.read().where(_is_session(session_key)))
 
-    def _stored(self) -> DataFrame:
-        return read_stored(self._spark, self._store, self._name)
+    def _stored(self, cursor: int | None = None) -> DataFrame:
+        return read_stored(self._spark, self._store, self._name, cursor=cursor)
 
-    def _record(self, session_key: int | None, copied: DataFrame, saved: int | None, reached: int | None) -> DataFrame:
-        """Save the cursor that a write has ``reached``, and show it beside the copied rows as ``new_cursor``."""
-        if reached != saved:
-            self.cursors.write(self._spark.sql("SELECT ? AS session_key, ? AS id", [session_key, reached]))
-            log.info("%s: the cursor of session %s moved from %s to %s", self._name, session_key, saved, reached)
-        return conform(copied, self.target.schema).withColumn("new_cursor", F.lit(reached).cast(BIGINT))
+    def _save_cursor(self, session_key: int | None, cursor: int | None) -> None:
+        self.cursors.write(self._spark.sql("SELECT ? AS session_key, ? AS id", [session_key, cursor]))
+
+    def _with_cursor(self, copied: DataFrame, cursor: int | None) -> DataFrame:
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: copied %d rows, and the cursor is at %s", self._name, copied.count(), cursor)
+        return conform(copied, self.target.schema).withColumn("new_cursor", F.lit(cursor).cast(BIGINT))
 
 
 def cold_start(spark: SparkSession, store: str, warehouse: str, state: str) -> DataFrame:
@@ -150,10 +158,6 @@ def _is_session(session_key: int | None) -> Column:
     return F.col("session_key") == F.lit(session_key)
 
 
-def _is_above(cursor: int | None) -> Column:
-    return F.lit(True) if cursor is None else F.col("id") > cursor
-
-
 def _greatest_id(rows: DataFrame, default: int | None = None) -> int | None:
     greatest = rows.select("id").orderBy(F.desc("id")).first()
     return greatest["id"] if greatest else default

@@ -12,11 +12,13 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
 BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
 STRING, TIMESTAMP, BOOLEAN = StringType(), TimestampType(), BooleanType()
+ZONELESS = TimestampNTZType()
 
 # A column name has one type wherever it appears, except that the warehouse widens integers.
 COLUMN_TYPES = {
@@ -82,6 +84,9 @@ TOPIC_TIME = {"laps": "date_start", "position": "date", "race_control": "date"}
 TOPIC_TABLES = {"laps": "laps", "position": "positions", "drivers": "drivers", "race_control": "race_control"}
 CONTROL_TOPIC = "control"
 
+# The exact message that ends a session.
+END_MESSAGE = "CHEQUERED FLAG"
+
 ENRICHED_LAP_FIELDS = [*LAP_FIELDS, "position", *DRIVER_DETAILS]
 
 # The two tables that the store and the warehouse both have.
@@ -115,9 +120,14 @@ EXTRACTED = Envelope(("feed_id",), ("snapshot_id", "element_index"))
 KAFKA = Envelope((), ("arrived_at", "topic_partition", "topic_offset"))
 
 
-def store_schema(table: str, envelope: Envelope = BARE) -> StructType:
-    """A store table: a required id, the table's fields and the envelope of the record behind the row."""
-    return StructType([StructField("id", BIGINT, nullable=False), *schema_of(*STORE_FIELDS[table], *envelope.columns)])
+def store_schema(table: str, envelope: Envelope = BARE, zoneless: bool = False) -> StructType:
+    """A store table: a required id, the table's fields and the envelope of the record behind the row.
+
+    A ``zoneless`` table holds its time as a UTC clock shows it, not as an instant.
+    """
+    time = {STORE_TIME[table]: ZONELESS if zoneless else TIMESTAMP}
+    fields = schema_of(*STORE_FIELDS[table], *envelope.columns, **time)
+    return StructType([StructField("id", BIGINT, nullable=False), *fields])
 
 
 def warehouse_schema(table: str, envelope: Envelope = BARE) -> StructType:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitwall.schemas import DRIVER_DETAILS, LAP_KEY
+from pitwall.schemas import DRIVER_DETAILS, LAP_KEY, LAP_TABLE, MESSAGE_TABLE
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,10 @@ CONSTRAINTS = {
     "drivers": [Constraint(column, max_length=255) for column in DRIVER_DETAILS],
     "race_control": [Constraint("session_key"), Constraint("category", 50), Constraint("flag", 50)],
 }
+TABLE_CONSTRAINTS = {
+    LAP_TABLE: CONSTRAINTS["laps"] + CONSTRAINTS["drivers"],
+    MESSAGE_TABLE: CONSTRAINTS["race_control"],
+}
 
 
 def refusal(constraints: Sequence[Constraint]) -> Column:

@@ -13,36 +13,55 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from pitwall.operators.joins import matching, stack
+from pitwall.schemas import ZONELESS
 from pitwall.session import connector_options
-from pitwall.sinks.table import conform, new_token, no_rows
+from pitwall.sinks.constraints import Constraint
+from pitwall.sinks.table import conform, is_above, new_token, no_rows
 
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "1000", "fetchsize": "10000"}
+# Derby measures text in UTF-16 units, of which a character can take two.
+_UNITS_PER_CHARACTER = {"derby": 2}
 
 
 class JdbcTable:
     """The table ``name`` at ``url``, with a unique ``id`` column and, for upserts, a unique non-null ``key``."""
 
-    def __init__(self, spark: SparkSession, url: str, name: str, schema: StructType, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        name: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        constraints: Sequence[Constraint] = (),
+    ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
         self._url = url
         self._name = name
+        self._constraints = constraints
         self._tokens = f"{name}_writes"
-        self._options = _DEFAULT_OPTIONS | connector_options(spark, "jdbc")
+        times = {"preferTimestampNTZ": str(any(field.dataType == ZONELESS for field in schema))}
+        self._options = _DEFAULT_OPTIONS | times | connector_options(spark, "jdbc")
 
     def read(self) -> DataFrame:
         """The table, read in parallel ranges of ``id`` with filters pushed down; empty if it is missing."""
+        return self.read_above(None)
+
+    def read_above(self, cursor: int | None) -> DataFrame:
+        """The rows whose ``id`` is above a cursor. The parallel ranges span just these, however few they are."""
         with self._transaction() as database:
             if not database.has_table(self._name):
                 return no_rows(self.spark, self.schema)
-            lowest, highest = (database.number(f'SELECT {end}("id") FROM "{self._name}"') for end in ("MIN", "MAX"))
+            wanted = f'"{self._name}"' if cursor is None else f'"{self._name}" WHERE "id" > {cursor:d}'
+            lowest, highest = (database.number(f'SELECT {end}("id") FROM {wanted}') for end in ("MIN", "MAX"))
         reader = self.spark.read.format("jdbc").options(url=self._url, dbtable=f'"{self._name}"', **self._options)
         rows = reader.options(partitionColumn="id", lowerBound=lowest, upperBound=highest).load()
-        return rows.select(*self.schema.names)
+        return rows.where(is_above(cursor)).select(*self.schema.names)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that equal some row of ``keys`` in all its columns."""
@@ -66,23 +85,38 @@ class JdbcTable:
         """Empty or create the table and fill it with ``rows``, in one transaction."""
         self._commit(conform(rows, self.schema).withColumn("removed", F.lit(0)), token or new_token(), replaces=True)
 
+    def purge(self, rows: DataFrame) -> None:
+        """Delete these rows, by their ``id``, in one transaction."""
+        with self._staged(rows.select("id")) as staging, self._transaction() as database:
+            database.run(f'DELETE FROM "{self._name}" WHERE "id" IN (SELECT "id" FROM "{staging}")')
+
+    def create(self) -> None:
+        """Create the table, with its keys and constraints, and its list of tokens. What exists stays as it is."""
+        with self._transaction() as database:
+            if not database.has_table(self._name):
+                keys = ['PRIMARY KEY ("id")', *([f"UNIQUE ({_quoted(self.key)})"] if self.key else [])]
+                parts = ", ".join([*map(self._declaration, self.schema), *keys])
+                database.run(f'CREATE TABLE "{self._name}" ({parts})')
+            if not database.has_table(self._tokens):
+                database.run(f'CREATE TABLE "{self._tokens}" ("token" VARCHAR(100) PRIMARY KEY)')
+
+    def _declaration(self, field: StructField) -> str:
+        widths = [each.max_length for each in self._constraints if each.column == field.name]
+        if any(widths):
+            return f'"{field.name}" VARCHAR({widths[0] * _UNITS_PER_CHARACTER.get(self._url.split(":")[1], 1)})'
+        sql = self.spark._jvm.org.apache.spark.sql
+        data_type, dialect = sql.types.DataType.fromJson(field.dataType.json()), sql.jdbc.JdbcDialects.get(self._url)
+        own_type = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(data_type, dialect).databaseTypeDefinition()
+        return f'"{field.name}" {own_type}{" NOT NULL" if widths or not field.nullable else ""}'
+
     def _commit(self, changes: DataFrame, token: str, replaces: bool) -> None:
-        self._create_if_missing()
+        """Move the rows over. If a retried task staged one twice, the unique id fails the whole write."""
+        self.create()
         with self._transaction() as database:
             if database.number(f'SELECT COUNT(*) FROM "{self._tokens}" WHERE "token" = ?', token):
                 return
-        staging = f"{self._name}_{new_token()}"
-        self._save(changes, staging, "errorifexists")
-        try:
-            self._apply(staging, token, replaces)
-        finally:
-            with self._transaction() as database:
-                database.run(f'DROP TABLE "{staging}"')
-
-    def _apply(self, staging: str, token: str, replaces: bool) -> None:
-        """Move staged rows over. If a retried task staged one twice, the unique id fails the whole write."""
         columns = _quoted(self.schema.names)
-        with self._transaction() as database:
+        with self._staged(changes) as staging, self._transaction() as database:
             if replaces:
                 database.run(f'DELETE FROM "{self._name}"')
             elif self.key:
@@ -92,19 +126,17 @@ class JdbcTable:
             database.run(f'INSERT INTO "{self._name}" ({columns}) {kept}')
             database.run(f'INSERT INTO "{self._tokens}" VALUES (?)', token)
 
-    def _create_if_missing(self) -> None:
-        with self._transaction() as database:
-            if database.has_table(self._tokens):
-                return
-        self._save(no_rows(self.spark, self.schema), self._name, "ignore")
-        with self._transaction() as database:
-            database.run(f'CREATE UNIQUE INDEX "{self._name}_by_id" ON "{self._name}" ("id")')
-            if self.key:
-                database.run(f'CREATE UNIQUE INDEX "{self._name}_by_key" ON "{self._name}" ({_quoted(self.key)})')
-            database.run(f'CREATE TABLE "{self._tokens}" ("token" VARCHAR(100) PRIMARY KEY)')
-
-    def _save(self, rows: DataFrame, name: str, mode: str) -> None:
-        rows.write.format("jdbc").options(url=self._url, dbtable=f'"{name}"', **self._options).mode(mode).save()
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a table that holds the rows. It is dropped afterwards, also if filling it fails."""
+        name = f"{self._name}_{new_token()}"
+        try:
+            rows.write.format("jdbc").options(url=self._url, dbtable=f'"{name}"', **self._options).save()
+            yield name
+        finally:
+            with self._transaction() as database:
+                if database.has_table(name):
+                    database.run(f'DROP TABLE "{name}"')
 
     @contextmanager
     def _transaction(self) -> Iterator[_Database]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from pitwall.sinks.constraints import Constraint
 from pitwall.sinks.jdbc import JdbcTable
 from pitwall.sinks.table import ParquetTable
 
@@ -18,8 +19,18 @@ def is_database(location: str) -> bool:
     return location.startswith("jdbc:")
 
 
-def open_table(spark: SparkSession, location: str, name: str, schema: StructType, key: Sequence[str]) -> Table:
-    """The table ``name`` at a location. In a folder its files are ordered by session, which is how it is read."""
+def open_table(
+    spark: SparkSession,
+    location: str,
+    name: str,
+    schema: StructType,
+    key: Sequence[str],
+    constraints: Sequence[Constraint] = (),
+) -> Table:
+    """The table ``name`` at a location. In a folder its files are ordered by session, which is how it is read.
+
+    A database enforces the ``constraints`` of a table that is created in it.
+    """
     if is_database(location):
-        return JdbcTable(spark, location, name, schema, key)
+        return JdbcTable(spark, location, name, schema, key, constraints)
     return ParquetTable(spark, f"{location}/{name}", schema, key, sorted_by=["session_key"])

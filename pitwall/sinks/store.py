@@ -16,14 +16,17 @@ from pitwall.operators.joins import stack
 from pitwall.operators.running import with_row_number
 from pitwall.operators.slices import find_slices
 from pitwall.schemas import BARE, LAP_KEY, LAP_TABLE, MESSAGE_TABLE, Envelope, store_schema
+from pitwall.sinks.constraints import TABLE_CONSTRAINTS
 from pitwall.sinks.locations import Table, open_table
 from pitwall.workspace import materialise
 
 
-def store_table(spark: SparkSession, location: str, name: str, envelope: Envelope = BARE) -> Table:
+def store_table(
+    spark: SparkSession, location: str, name: str, envelope: Envelope = BARE, zoneless: bool = False
+) -> Table:
     """One of the two tables of the store at ``location``."""
     key = [*envelope.scope, *LAP_KEY] if name == LAP_TABLE else []
-    return open_table(spark, location, name, store_schema(name, envelope), key)
+    return open_table(spark, location, name, store_schema(name, envelope, zoneless), key, TABLE_CONSTRAINTS[name])
 
 
 class IdCounter:
@@ -50,8 +53,8 @@ class IdCounter:
 class LapStore:
     """The lap table, which holds each lap once."""
 
-    def __init__(self, spark: SparkSession, location: str, envelope: Envelope = BARE):
-        self.table = store_table(spark, location, LAP_TABLE, envelope)
+    def __init__(self, spark: SparkSession, location: str, envelope: Envelope = BARE, zoneless: bool = False):
+        self.table = store_table(spark, location, LAP_TABLE, envelope, zoneless)
         self.ids = IdCounter(self.table)
         self._id_order = [*envelope.arrival, "date_start", *self.table.key]
 

@@ -37,6 +37,7 @@ CHECKPOINT_FOLDER = "checkpoint"
 MERGE_EVERY = 16
 
 _PART_NAME = re.compile(r"(?:write|merge)-(\d+)-(\d+)-(.+)")
+_PENDING_NAME = re.compile(r"_pending-(\d+)-.+")
 
 
 class _Part(NamedTuple):
@@ -69,6 +70,23 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"{checked(field)} AS `{field.name}`" for field in schema))
 
 
+def is_above(cursor: int | None) -> Column:
+    """Whether a row's ``id`` lies above a cursor; without one, all do."""
+    return F.lit(True) if cursor is None else F.col("id") > cursor
+
+
+def is_table(spark: SparkSession, location: str) -> bool:
+    """Whether such a table has been written at a location, rather than plain Parquet files or nothing."""
+    return bool(_parts_in(Location(spark, location)))
+
+
+def require_all_writes(spark: SparkSession, location: str) -> None:
+    """Raise if writes of a table have been expired, since a stream that starts now would silently miss them."""
+    parts = _parts_in(Location(spark, location))
+    if parts and sum(part.name.startswith("write-") for part in parts) < parts[0].last:
+        raise LookupError(f"early writes of {location} have expired, so a new stream cannot read it from its start")
+
+
 def read_last_write(spark: SparkSession, location: str) -> DataFrame:
     """The rows of a table's newest write, which are all its rows if it is only ever replaced."""
     parts = _parts_in(Location(spark, location))
@@ -80,15 +98,18 @@ def read_last_write(spark: SparkSession, location: str) -> DataFrame:
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     """The folders that reads no longer use, in all tables at or below a location, for a retention policy to expire.
 
-    Those that a repeat of a table's newest write would read are left out. A stream that follows a table
-    needs each of its writes until it has processed them.
+    Writes that were abandoned half-way are among them. Those that a repeat of a table's newest write would read
+    are left out. A stream that follows a table needs each of its writes until it has processed them, and no new
+    stream can start once one has expired.
     """
     folder = Location(spark, location)
     parts = _parts_in(folder)
     if parts:
         newest = [part for part in parts if part.last == parts[0].last]
         needed = {*newest, *_current(parts), *_current(parts, before=parts[0].token)}
-        return [f"{location}/{part.name}" for part in parts if part not in needed]
+        pending = filter(None, map(_PENDING_NAME.fullmatch, folder.children()))
+        abandoned = [match[0] for match in pending if int(match[1]) < parts[0].last]
+        return [f"{location}/{name}" for name in [part.name for part in parts if part not in needed] + abandoned]
     inner = [] if folder.is_file() else [name for name in folder.children() if name != CHECKPOINT_FOLDER]
     return [found for name in inner for found in superseded_folders(spark, f"{location}/{name}")]
 
@@ -119,6 +140,10 @@ class ParquetTable:
         """The table as it is now, or as it was ``before`` the write with that token; empty if never written."""
         return self._rows(self._current_parts(before))
 
+    def read_above(self, cursor: int | None) -> DataFrame:
+        """The rows whose ``id`` is above a cursor."""
+        return self.read().where(is_above(cursor))
+
     def lookup(self, keys: DataFrame, before: str | None = None, where: Column | str = "true") -> DataFrame:
         """The rows that equal some row of ``keys`` in all its columns, which must be part of any table key.
 
@@ -128,6 +153,10 @@ class ParquetTable:
         found = self._rows(self._current_parts(before), keys).where(where)
         return found if fits_one_task(found) else materialise(found)
 
+    def has(self, token: str) -> bool:
+        """Whether a write with this token has been made."""
+        return any(part.token == token for part in _parts_in(self._folder))
+
     def written(self, token: str) -> DataFrame:
         """The rows that the write with this token added."""
         return self._rows([part for part in _parts_in(self._folder) if part.token == token])
@@ -152,6 +181,16 @@ class ParquetTable:
         """Empty or create the table and fill it with ``rows``, in one step."""
         self._commit(conform(rows, self.schema).withColumn(REMOVED, F.lit(False)), token, replaces=True)
 
+    def purge(self, rows: DataFrame) -> None:
+        """Rewrite the table without these rows, by their ``id``. The greatest of them still counts as used."""
+        kept = self.read().join(rows.select("id"), "id", "left_anti").withColumn(REMOVED, F.lit(False))
+        marker = self.spark.range(1).select(F.lit(self.greatest("id")).alias("id"), F.lit(True).alias(REMOVED))
+        self._commit(stack([kept, marker]), None, replaces=True)
+
+    def create(self) -> None:
+        """Make the table's folder, so that readers find an empty table rather than none."""
+        self._folder.make_folder()
+
     def _commit(self, changes: DataFrame, token: str | None, replaces: bool) -> None:
         parts = _parts_in(self._folder)
         if any(part.token == token for part in parts):
@@ -175,7 +214,7 @@ class ParquetTable:
             self._publish(merged.repartitionByRange(*self._sorted_by, F.hash(*merged.columns)), "merge", first, number)
 
     def _publish(self, changes: DataFrame, kind: str, first: int, last: int, token: str | None = None) -> None:
-        hidden = f"_pending-{new_token()}"
+        hidden = f"_pending-{last}-{new_token()}"
         ordered = changes.sortWithinPartitions(*self._sorted_by) if self._sorted_by else changes
         ordered.write.parquet(f"{self.location}/{hidden}")
         self._folder.rename_child(hidden, f"{kind}-{first:010}-{last:010}-{token or new_token()}")

@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.strict_json import member, with_object
 from pitwall.functions.values import all_present
-from pitwall.schemas import CAR
+from pitwall.schemas import CAR, LANDED_TABLES
+from pitwall.sinks.table import ParquetTable, is_table
+from pitwall.sources.kafka import is_broker, stream_kafka
+from pitwall.sources.tables import stream_files
 from pitwall.sources.topics import with_event_time
 
+CHANGELOG = "position_changelog"
+
+
+def stream_changelog(spark: SparkSession, location: str) -> DataFrame:
+    """The entries from the earliest on: landed files, the log that the processor publishes, or a broker's topic.
+
+    On a broker a key stays in one partition, so there the offset gives the order of its entries.
+    """
+    schema = LANDED_TABLES[CHANGELOG]
+    if is_broker(location):
+        entries = stream_kafka(spark, location, [CHANGELOG]).withColumnRenamed("topic_offset", "ingest_seq")
+    elif is_table(spark, location):
+        entries = ParquetTable(spark, location, schema).stream()
+    else:
+        entries = stream_files(spark, location, CHANGELOG)
+    return entries.select(*schema.names)
+
 
 def decode_changelog(entries: DataFrame) -> DataFrame:
     """Add the car from ``record_key``, ``is_deletion``, and the payload's ``date`` and ``position``.

@@ -37,13 +37,19 @@ def parse_bodies(snapshots: DataFrame, fields: Sequence[str]) -> DataFrame:
     return parsed.withColumn("outcome", outcome).drop("body")
 
 
-def explode_elements(parsed: DataFrame, fields: Sequence[str], keep_unusable: bool = False) -> DataFrame:
+def explode_elements(
+    parsed: DataFrame, fields: Sequence[str], keep_unusable: bool = False, start: str | None = None
+) -> DataFrame:
     """One row per element, with its ``element_index`` and the fields that its endpoint declares.
 
-    With ``keep_unusable`` a snapshot without elements gives one row with a null index.
+    With ``keep_unusable`` a snapshot without elements gives one row with a null index. Elements before the
+    index in the column ``start`` are left out.
     """
     explode = F.posexplode_outer if keep_unusable else F.posexplode
-    elements = parsed.select("*", explode("elements").alias("element_index", "_element"))
+    wanted = F.expr(f"slice(elements, int({start}) + 1, size(elements))" if start else "elements")
+    elements = parsed.select("*", explode(wanted).alias("element_index", "_element"))
+    if start:
+        elements = elements.withColumn("element_index", F.expr(f"element_index + int({start})"))
     values = declared_values("_element", "endpoint", fields)
     return elements.withColumns(values).drop("elements", "_element")
 

@@ -17,18 +17,20 @@ from pitwall.files import Location
 from pitwall.schemas import BARE, LAP_TABLE, MESSAGE_TABLE, STORE_TIME, STORED_TABLES, Envelope
 from pitwall.sinks.locations import is_database
 from pitwall.sinks.store import store_table
-from pitwall.sinks.table import REMOVED, WRITE_NUMBER
+from pitwall.sinks.table import REMOVED, WRITE_NUMBER, is_above
 from pitwall.sources.tables import read_table, stream_table, table_path
 from pitwall.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 
-def read_stored(spark: SparkSession, store: str, name: str, envelope: Envelope = BARE) -> DataFrame:
-    """One table of the store."""
+def read_stored(
+    spark: SparkSession, store: str, name: str, envelope: Envelope = BARE, cursor: int | None = None
+) -> DataFrame:
+    """One table of the store, or just its rows whose id is above a ``cursor``."""
     if _is_export(spark, store):
-        return read_table(spark, store, STORED_TABLES[name])
-    return store_table(spark, store, name, envelope).read()
+        return read_table(spark, store, STORED_TABLES[name]).where(is_above(cursor))
+    return store_table(spark, store, name, envelope).read_above(cursor)
 
 
 def read_store(spark: SparkSession, store: str, envelope: Envelope = BARE) -> dict[str, DataFrame]:

@@ -9,8 +9,6 @@ from pitwall.files import Location
 from pitwall.operators.joins import stack
 from pitwall.schemas import LANDED_TABLES
 
-FILES_PER_BATCH_SETTING = "spark.pitwall.filesPerBatch"
-
 
 def table_path(data: str, name: str) -> str:
     """Where a table lies in a data folder. It may be one file or a folder of files."""
@@ -26,16 +24,13 @@ def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files at ``path`` as a stream of the table ``name``, from the earliest file on.
 
     A batch takes every file that has landed since the last one, so the order of rows and files within
-    a delivery is free. Jobs that depend on arrival order need later deliveries to hold later rows.
-    The setting ``spark.pitwall.filesPerBatch`` works off a backlog in steps instead, the oldest files first.
+    a delivery is free. Jobs that depend on arrival order fail if a later delivery holds earlier rows.
     """
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, slash, file = path.rpartition("/")
         path = f"{folder}{slash}{{{file}}}"
-    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, None)
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(LANDED_TABLES[name]).options(**options).parquet(path)
+    return spark.readStream.schema(LANDED_TABLES[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data: str, name: str) -> DataFrame:

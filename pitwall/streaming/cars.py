@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.times import DISORDER_TOLERANCE_MICROS, micros_between, millis_between, period_number
+from pitwall.functions.times import micros_between, millis_between, period_number
 from pitwall.functions.values import all_present, is_timed
-from pitwall.operators.joins import stack
+from pitwall.operators.joins import splittable, stack
 from pitwall.operators.latest import latest
-from pitwall.operators.running import Span, greatest, nearest, with_running
+from pitwall.operators.running import Span, greatest, least, nearest, with_running
 from pitwall.operators.slices import find_slices
 from pitwall.parallel import together
 from pitwall.plans.timing.positions import placed_reports
-from pitwall.schemas import BIGINT, CAR, DOUBLE, INT, STRING, TIMESTAMP, schema_of
-from pitwall.sources.tables import stream_table, stream_tables
+from pitwall.schemas import BIGINT, CAR, DOUBLE, INT, LAP_KEY, STRING, TIMESTAMP, schema_of
+from pitwall.sources.tables import rows_of_table, stream_table, stream_tables
 from pitwall.streaming.job import StreamJob
-from pitwall.workspace import cached
+from pitwall.workspace import cached, materialise
 
 MAX_SILENCE_SECONDS = 60
 
-_FACT = schema_of(
-    *(*CAR, "lap_number", "date", "ingest_seq", "position", "lap_duration", "name_acronym", "team_name"),
-    source_table=STRING,
-)
+# Structs that sort by recency, so that the greatest one counts, and figures that merge as easily.
+_REPORT = schema_of("date", "ingest_seq", "position")
+_DRIVER = schema_of("ingest_seq", "name_acronym", "team_name")
+_LAP_SUMMARY = {"timed_laps": BIGINT, "last_lap": schema_of("lap_number", "lap_duration"), "best_lap_duration": DOUBLE}
 _BOARD = schema_of(
     *(*CAR, "position"),
     position_date=TIMESTAMP,
@@ -34,42 +34,64 @@ _BOARD = schema_of(
     name_acronym=STRING,
     team_name=STRING,
 )
-_MINUTE = schema_of(*CAR, minute_start=TIMESTAMP, position=INT, best_position=INT, worst_position=INT, reports=BIGINT)
-_STRETCH = schema_of(*CAR, first_date=TIMESTAMP, last_date=TIMESTAMP, reports=BIGINT, silence_before_ms=BIGINT)
+_MINUTE = schema_of(*CAR, minute_start=TIMESTAMP, report=_REPORT, best_position=INT, worst_position=INT, reports=BIGINT)
+_STRETCH = schema_of(
+    *CAR, first_date=TIMESTAMP, last_date=TIMESTAMP, reports=BIGINT, silence_before_ms=BIGINT, next_date=TIMESTAMP
+)
 
 
 class LiveLeaderboard(StreamJob):
     """Keeps a board with each placed car's latest position, last lap, best lap and driver.
 
-    The job remembers a car's latest report, last driver record and the last record of each lap. The board
-    row is derived from these anew, because a correction can take a best lap away again.
+    A batch is merged into one summary per car. A car's earlier laps are read again only if a timed one is
+    corrected, since that can take its best or last lap away.
     """
 
     name = "live_leaderboard"
+    arrival = "ingest_seq"
 
     def __init__(self, spark: SparkSession, source: str, output: str, state: str):
         super().__init__(spark, source, output, state)
         self.board = self.output_table("board", _BOARD, CAR)
-        self._facts = self.state_table("facts", _FACT, [*CAR, "source_table", "lap_number"])
+        self._cars = self.state_table("cars", schema_of(*CAR, report=_REPORT, driver=_DRIVER, **_LAP_SUMMARY), CAR)
+        self._laps = self.state_table("laps", schema_of(*LAP_KEY, "ingest_seq", "lap_duration"), LAP_KEY)
 
     def stream(self) -> DataFrame:
-        records = stream_tables(self.spark, self.source, "positions", "laps", "drivers").where(all_present(*CAR))
-        usable = records.where("date IS NOT NULL OR lap_number IS NOT NULL OR source_table = 'drivers'")
-        return usable.select(*_FACT.names)
+        return stream_tables(self.spark, self.source, "positions", "laps", "drivers").where(all_present(*CAR))
 
     def process(self, batch: DataFrame, token: str) -> None:
-        known = self._facts.lookup(batch.select(*CAR), before=token)
-        contest = stack([batch.withColumn("is_fresh", F.lit(True)), known])
-        with cached(latest(contest, self._facts.key, ["date", "ingest_seq"])) as facts:
+        laps = self._newer_laps(rows_of_table(batch, "laps"), token)
+        corrected = laps.where("earlier_duration IS NOT NULL AND NOT lap_duration <=> earlier_duration").select(*CAR)
+        known = self._cars.lookup(batch.select(*CAR), before=token)
+        reread = self._laps.lookup(corrected, before=token).join(laps, LAP_KEY, "left_anti")
+        added = laps.where(F.isnull("earlier_duration")).join(corrected, CAR, "left_anti")
+        parts = [
+            placed_reports(rows_of_table(batch, "positions")).select(*CAR, F.struct(*_REPORT.names).alias("report")),
+            rows_of_table(batch, "drivers").select(*CAR, F.struct(*_DRIVER.names).alias("driver")),
+            known.drop(*_LAP_SUMMARY),
+            known.select(*CAR, *_LAP_SUMMARY).join(corrected, CAR, "left_anti"),
+            _lap_summaries(stack([added, reread, laps.join(corrected, CAR, "left_semi")])),
+        ]
+        with cached(_merge_summaries(stack(parts))) as cars:
             together(
                 self.spark,
-                lambda: self.board.write(_board_rows(facts), token),
-                lambda: self._facts.write(facts.where("is_fresh"), token),
+                lambda: self.board.write(_board_rows(cars), token),
+                lambda: self._cars.write(cars, token),
+                lambda: self._laps.write(laps, token),
             )
 
     def result(self) -> DataFrame:
         return self.board.read()
 
+    def _newer_laps(self, records: DataFrame, token: str) -> DataFrame:
+        """The laps whose last record is in the batch, with their usable time now and their ``earlier_duration``."""
+        duration = F.when(is_timed(), F.col("lap_duration")).alias("lap_duration")
+        fresh = records.where(all_present(*LAP_KEY)).select(*LAP_KEY, "ingest_seq", duration)
+        known = self._laps.lookup(fresh.select(*LAP_KEY), before=token)
+        contest = stack([fresh.withColumn("is_fresh", F.lit(True)), known])
+        earlier = F.max(F.when(F.isnull("is_fresh"), F.col("lap_duration")))
+        return materialise(latest(contest, LAP_KEY, ["ingest_seq"], earlier_duration=earlier).where("is_fresh"))
+
 
 def live_leaderboard_stream(spark: SparkSession, data: str) -> DataFrame:
     """Stream positions, laps and drivers, and return the live timing board.
@@ -82,34 +104,38 @@ def live_leaderboard_stream(spark: SparkSession, data: str) -> DataFrame:
 class PositionTimeline(StreamJob):
     """Keeps each car's last, best and worst position in every minute, however often its transponder reports.
 
-    This is the one job with a watermark. A minute is closed and leaves the state once a batch has brought
-    a report from five seconds after its end, so the state stays as small as the running sessions. Reports
-    for a closed minute are dropped, and Spark notes that in the query's ``numRowsDroppedByWatermark``.
+    A batch is merged into the minutes that it touches. There is no watermark, so no report is ever dropped, and one
+    with a wrong date affects only its own minute.
     """
 
     name = "position_timeline"
-    stateful_mode = "update"
+    arrival = "ingest_seq"
 
     def __init__(self, spark: SparkSession, source: str, output: str, state: str):
         super().__init__(spark, source, output, state)
         self.minutes = self.output_table("position_timeline", _MINUTE, [*CAR, "minute_start"])
 
     def stream(self) -> DataFrame:
-        reports = placed_reports(stream_table(self.spark, self.source, "positions"))
-        in_time = reports.withWatermark("date", f"{DISORDER_TOLERANCE_MICROS} microseconds")
-        minutes = in_time.groupBy(*CAR, F.window("date", "1 minute")).agg(
-            F.max_by("position", F.struct("date", "ingest_seq")).alias("position"),
-            F.min("position").alias("best_position"),
-            F.max("position").alias("worst_position"),
-            F.count("*").alias("reports"),
-        )
-        return minutes.withColumn("minute_start", F.col("window.start"))
+        return placed_reports(stream_table(self.spark, self.source, "positions"))
 
     def process(self, batch: DataFrame, token: str) -> None:
-        self.minutes.write(batch, token)
+        reports = batch.select(
+            *CAR,
+            F.timestamp_seconds(period_number("date", 60) * 60),
+            F.struct(*_REPORT.names),
+            *("position", "position", F.lit(1)),
+        ).toDF(*_MINUTE.names)
+        known = self.minutes.lookup(reports.select(*self.minutes.key), before=token)
+        merged = (
+            stack([reports, known])
+            .groupBy(*self.minutes.key)
+            .agg(F.max("report"), F.min("best_position"), F.max("worst_position"), F.sum("reports"))
+        )
+        self.minutes.write(merged.toDF(*_MINUTE.names), token)
 
     def result(self) -> DataFrame:
-        return self.minutes.read()
+        shown = "report.position", "best_position", "worst_position", "reports"
+        return self.minutes.read().select(*self.minutes.key, *shown)
 
 
 def position_timeline_stream(spark: SparkSession, data: str) -> DataFrame:
@@ -123,29 +149,37 @@ def position_timeline_stream(spark: SparkSession, data: str) -> DataFrame:
 class ReportStretches(StreamJob):
     """Keeps a table of each car's unbroken stretches of position reports, and the silence before each.
 
-    The table is its own state: a batch's reports are merged with the stretches of their cars, so a late
-    report can extend a stretch or join two into one.
+    The table is its own state. A batch is merged with its cars' stretches from the one before its earliest report
+    on, which each stretch's ``next_date`` finds. So a late report can extend a stretch or join two into one.
     """
 
     name = "report_stretches"
+    arrival = "ingest_seq"
 
     def __init__(self, spark: SparkSession, source: str, output: str, state: str):
         super().__init__(spark, source, output, state)
         self.stretches = self.output_table("stretches", _STRETCH, [*CAR, "first_date"])
 
     def stream(self) -> DataFrame:
-        reports = stream_table(self.spark, self.source, "positions").where(all_present(*CAR, "date"))
-        return reports.selectExpr(*CAR, "date AS first_date", "date AS last_date", "1L AS reports")
+        return placed_reports(stream_table(self.spark, self.source, "positions")).select("ingest_seq", *CAR, "date")
 
     def process(self, batch: DataFrame, token: str) -> None:
-        known = self.stretches.lookup(batch.select(*CAR), before=token)
-        with cached(_merge_stretches(stack([batch, known]))) as merged:
+        def reaches(date: Column) -> Column:
+            return F.isnull("next_date") | (F.col("next_date") >= date)
+
+        earliest = splittable(batch.groupBy(*CAR).agg(F.min("date").alias("earliest")))
+        recent = self.stretches.lookup(batch.select(*CAR), token, where=reaches(batch.agg(F.min("date")).scalar()))
+        known = materialise(recent.join(earliest, CAR).where(reaches(F.col("earliest"))))
+        # Only a stretch that begins before all of the batch keeps its silence, as the one before it is not loaded.
+        silence = F.when(F.col("first_date") < F.col("earliest"), F.col("silence_before_ms"))
+        reports = batch.selectExpr(*CAR, "date AS first_date", "date AS last_date", "1L AS reports")
+        with cached(_merge_stretches(stack([reports, known.withColumn("kept_silence", silence)]))) as merged:
             same = [F.col(f"merged.{column}").eqNullSafe(F.col(f"known.{column}")) for column in _STRETCH.names]
             changed = merged.alias("merged").join(known.alias("known"), same, "left_anti")
             self.stretches.write(changed, token, remove=known.join(merged, self.stretches.key, "left_anti"))
 
     def result(self) -> DataFrame:
-        return self.stretches.read()
+        return self.stretches.read().drop("next_date")
 
 
 def position_silence_stream(spark: SparkSession, data: str) -> DataFrame:
@@ -156,18 +190,24 @@ def position_silence_stream(spark: SparkSession, data: str) -> DataFrame:
     return ReportStretches.run_once(spark, data)
 
 
-def _board_rows(facts: DataFrame) -> DataFrame:
-    """A car has one report and one driver record among its facts, so ``max`` just picks their values."""
-    timed_lap = F.when(is_timed(), F.col("lap_number"))
-    cars = facts.groupBy(*CAR).agg(
-        *(F.max(column).alias(column) for column in ("position", "name_acronym", "team_name")),
-        F.max("date").alias("position_date"),
-        F.count(timed_lap).alias("timed_laps"),
-        F.max(timed_lap).alias("last_lap_number"),
-        F.max_by("lap_duration", timed_lap).alias("last_lap_duration"),
-        F.min(F.when(is_timed(), F.col("lap_duration"))).alias("best_lap_duration"),
+def _lap_summaries(laps: DataFrame) -> DataFrame:
+    timed = laps.where(F.isnotnull("lap_duration"))
+    last_lap = F.struct("lap_number", "lap_duration")
+    return timed.select(*CAR, F.lit(1), last_lap, "lap_duration").toDF(*CAR, *_LAP_SUMMARY)
+
+
+def _merge_summaries(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*CAR).agg(
+        *(F.max(column).alias(column) for column in ("report", "driver", "last_lap")),
+        F.zeroifnull(F.sum("timed_laps")).alias("timed_laps"),
+        F.min("best_lap_duration").alias("best_lap_duration"),
     )
-    return cars.where(F.isnotnull("position_date"))
+
+
+def _board_rows(cars: DataFrame) -> DataFrame:
+    values = "report.position", "report.date", "timed_laps", "last_lap.*", "best_lap_duration"
+    placed = cars.where(F.isnotnull("report")).select(*CAR, *values, "driver.name_acronym", "driver.team_name")
+    return placed.toDF(*_BOARD.names)
 
 
 def _merge_stretches(pieces: DataFrame) -> DataFrame:
@@ -177,10 +217,14 @@ def _merge_stretches(pieces: DataFrame) -> DataFrame:
     extent = [F.max("last_date").alias("last_date"), F.sum("reports").alias("reports")]
     # Pieces that start within the same minute always belong together, which thins out a chatty car early.
     minute = period_number("first_date", MAX_SILENCE_SECONDS).alias("minute")
-    cells = pieces.groupBy(*CAR, minute).agg(F.min("first_date").alias("first_date"), *extent)
+    starts = (F.min(column).alias(column) for column in ("first_date", "kept_silence"))
+    cells = pieces.groupBy(*CAR, minute).agg(*starts, *extent)
 
-    spaced = with_running(cells, CAR, order, slices, reached=greatest(F.col("last_date"), Span.BEFORE))
+    around = {"reached": greatest(F.col("last_date"), Span.BEFORE), "following": least(F.col("first_date"), Span.AFTER)}
+    spaced = with_running(cells, CAR, order, slices, **around)
     opens = F.isnull("reached") | (micros_between("reached", "first_date") > MAX_SILENCE_SECONDS * 1_000_000)
-    opening = F.struct("first_date", millis_between("reached", "first_date").alias("silence_before_ms"))
+    silence = F.coalesce(millis_between("reached", "first_date"), "kept_silence")
+    opening = F.struct("first_date", silence.alias("silence_before_ms"))
     labelled = with_running(spaced, CAR, order, slices, opening=nearest(F.when(opens, opening)))
-    return labelled.groupBy(*CAR, "opening.first_date", "opening.silence_before_ms").agg(*extent)
+    next_date = F.max_by("following", "first_date").alias("next_date")
+    return labelled.groupBy(*CAR, "opening").agg(*extent, next_date).select("*", "opening.*").drop("opening")

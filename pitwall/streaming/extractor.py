@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.strict_json import member, with_object
 from pitwall.functions.times import is_valid_time, millisecond_text, published_text
 from pitwall.functions.values import all_present
-from pitwall.operators.joins import stack
+from pitwall.operators.joins import broadcast_if_small, stack
 from pitwall.operators.latest import changed_rows, latest
 from pitwall.operators.slices import Slices
 from pitwall.parallel import spread, together
@@ -18,7 +18,8 @@ from pitwall.sources import snapshots as polled
 from pitwall.sources.kafka import envelope_to_key, write_kafka
 from pitwall.sources.snapshots import ELEMENT_ORDER, FEED
 from pitwall.sources.tables import stream_files, table_path
-from pitwall.sources.topics import DATA_TOPICS, with_event_time
+from pitwall.sources.topics import DATA_TOPICS, fields_of, with_event_time
+from pitwall.streaming.arrivals import Consumed
 from pitwall.streaming.job import StreamJob
 from pitwall.workspace import cached, materialise
 
@@ -43,6 +44,7 @@ class Extractor(StreamJob):
     """
 
     name = "extractor"
+    arrival = "snapshot_id"
 
     def __init__(
         self, spark: SparkSession, source: str, output: str, state: str, broker: str = "", convert_offsets: bool = False
@@ -52,6 +54,7 @@ class Extractor(StreamJob):
         self._convert_offsets = convert_offsets
         self.topics = topic_log(spark, f"{output}/topics")
         self.problems = self.output_table("problems", schema_of(*EXTRACTED.columns, "endpoint", "reason", "time_text"))
+        self.consumed = Consumed(spark, self.state, FEED, self.arrival)
         poll = schema_of(*_ENDPOINT, "snapshot_id", "session_key", outcome=STRING, record_count=BIGINT, epoch=BIGINT)
         self._longest_polls = self.state_table("longest_polls", poll, _ENDPOINT)
         lap = schema_of(*EXTRACTED.columns, "driver_number", "lap_number", *_LAP_VALUES, epoch=BIGINT)
@@ -62,6 +65,7 @@ class Extractor(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         fresh = materialise(polled.summarise_polls(batch)).withColumn("is_fresh", F.lit(True))
+        self.consumed.require_order(fresh, token)
         # Replaying each endpoint's longest poll ahead of the batch restores the feed's session and lengths.
         remembered = self._longest_polls.lookup(fresh.select(*FEED), before=token)
         history = stack([fresh, remembered.withColumnRenamed("epoch", "known_epoch")])
@@ -70,7 +74,7 @@ class Extractor(StreamJob):
         usable = polls.where(F.col("outcome") == polled.OK)
         longest = latest(usable, _ENDPOINT, ["epoch", "record_count", "snapshot_id"])
 
-        with cached(self._with_published_time(_new_elements(batch, polls))) as elements:
+        with cached(self._with_published_time(new_elements(batch, polls))) as elements:
             laps = elements.where(F.col("endpoint") == "laps").where(all_present("driver_number", "lap_number"))
             others = elements.where(F.col("endpoint") != "laps")
             published = stack([others, self._laps_to_publish(laps, slices, token)])
@@ -82,6 +86,8 @@ class Extractor(StreamJob):
                 lambda: self._seen_laps.write(last_seen, token),
                 lambda: self._longest_polls.write(longest, token),
             )
+        self.consumed.advance(fresh, token)
+        self.report("published", lambda: self.topics.written(token), by="topic")
 
     def result(self) -> DataFrame:
         """The published records, with a few of their fields read back from the payload."""
@@ -120,12 +126,15 @@ def extract_snapshots_to_topics(spark: SparkSession, data: str) -> DataFrame:
     return Extractor.run_once(spark, table_path(data, "api_snapshots"))
 
 
-def _new_elements(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
-    """The elements from each poll's cursor on. Only the bodies of lists that grew are parsed in full."""
+def new_elements(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
+    """The elements from each poll's cursor on. Only the bodies of lists that grew are parsed in full.
+
+    The cursors of up to some hundred thousand polls are broadcast, so that no body is shuffled to meet them.
+    """
     epoch = F.coalesce("epoch", F.lit(_FIRST_EPOCH)).alias("epoch")
     cursors = polls.where("record_count > cursor").select("snapshot_id", epoch, "cursor")
-    elements = polled.snapshot_elements(spread(snapshots).join(cursors, "snapshot_id"))
-    return elements.where("element_index >= cursor")
+    grown, fields = spread(snapshots.join(broadcast_if_small(cursors), "snapshot_id")), fields_of(DATA_TOPICS)
+    return polled.explode_elements(polled.parse_bodies(grown, fields), fields, start="cursor")
 
 
 def _topic_records(elements: DataFrame, polls: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pitwall.operators.latest import latest
 from pitwall.parallel import for_each
 from pitwall.plans.warehouse.sync import BACKOFF_SECONDS, POLL_SECONDS
 from pitwall.schemas import BARE, BIGINT, BOOLEAN, LAP_TABLE, MESSAGE_TABLE, TIMESTAMP, Envelope, schema_of
+from pitwall.sinks.locations import is_database
 from pitwall.sinks.table import REMOVED, WRITE_NUMBER
 from pitwall.sinks.warehouse import LISTED_VALUES, open_warehouse, read_warehouse, side_by_side
-from pitwall.sources.store import read_stored, recency, stream_stored
+from pitwall.sources.store import read_store, read_stored, recency, stream_stored
 from pitwall.streaming.job import StreamJob, serve
 from pitwall.workspace import materialise
 
@@ -47,6 +48,9 @@ class SessionFollower(StreamJob):
         self.warehouse = open_warehouse(spark, output, envelope)
         self.progress = self.state_table("progress", _PROGRESS)
 
+    def followed_tables(self) -> list[str]:
+        return [] if is_database(self.source) else [f"{self.source}/{name}" for name in self.warehouse]
+
     def stream(self) -> DataFrame:
         changes = {name: stream_stored(self.spark, self.source, name, self._envelope) for name in self.warehouse}
         return stack(_with_feed(rows).withColumn("table_name", F.lit(name)) for name, rows in changes.items())
@@ -59,20 +63,34 @@ class SessionFollower(StreamJob):
         staying, switching = feeds.where(stays), feeds.where(~stays)
         all_switch = staying.isEmpty()
 
-        def update(name: str) -> None:
+        def update(name: str) -> DataFrame:
             table = self.warehouse[name]
             loaded = self._received(name, switching, _SESSION)
             if all_switch:
                 table.replace(loaded, token)
-                return
+                return loaded
             changes = batch.where(F.col("table_name") == name).join(staying, _SESSION, "left_semi")
             changes = latest(changes, table.key, [WRITE_NUMBER])
             left = switching.select("feed_id", F.col("previous_session_key").alias("session_key"))
             outdated = _with_feed(table.lookup(left.select("session_key"))).join(left, _SESSION, "left_semi")
             removed = stack([outdated, changes.where(REMOVED)])
-            table.write(stack([loaded, changes.where(~F.col(REMOVED))]), token, removed)
-
-        for_each(self.spark, update, self.warehouse)
+            written = stack([loaded, changes.where(~F.col(REMOVED))])
+            table.write(written, token, removed)
+            return written
+
+        copied = for_each(self.spark, update, self.warehouse)
+        self.report("copied", lambda: side_by_side(copied), by="table_name")
+
+    def waiting(self) -> DataFrame:
+        """The stored rows that no poll has received yet, and those of shown sessions on which the warehouse differs."""
+        shown = _with_feed(self.result())
+        stored = _with_feed(side_by_side(read_store(self.spark, self.source, self._envelope))).select(*shown.columns)
+        feeds = self.progress.read().select("feed_id", F.col("session_key").alias("shown"), *_LAST_ID.values())
+        last_id = F.coalesce(*(F.when(F.col("table_name") == name, F.col(last)) for name, last in _LAST_ID.items()))
+        is_due = last_id.isNull() | (F.col("id") > last_id) | (F.col("session_key") == F.col("shown"))
+        due = stored.join(feeds, "feed_id", "left").where(is_due).select(*shown.columns)
+        unmatched = due.union(shown).groupBy(*shown.columns).count().where("count = 1")
+        return latest(unmatched, ["table_name", "id"], ["id", *self._envelope.arrival]).drop("count")
 
     def result(self) -> DataFrame:
         """Both warehouse tables side by side."""

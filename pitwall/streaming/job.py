@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pitwall.files import Location
 from pitwall.session import RETRYABLE_ERRORS
-from pitwall.sinks.table import CHECKPOINT_FOLDER, ParquetTable
+from pitwall.sinks.table import CHECKPOINT_FOLDER, ParquetTable, require_all_writes
+from pitwall.streaming.arrivals import in_steps
 from pitwall.workspace import materialise, new_folder
 
 log = logging.getLogger(__name__)
@@ -44,6 +46,9 @@ class StreamJob(ABC):
     # The output mode of a stream that holds an aggregation or join of Spark's own; None if it has none.
     stateful_mode: str | None = None
 
+    # The column along which a backlog may be worked off in steps; None if batches stay whole.
+    arrival: str | None = None
+
     def __init__(self, spark: SparkSession, source: str, output: str, state: str):
         self.spark = spark
         self.source = source
@@ -62,8 +67,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main output as it is now."""
 
+    def followed_tables(self) -> list[str]:
+        """The locations of any tables of other jobs whose writes the stream reads."""
+        return []
+
     def start(self, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume the job. Without ``poll_seconds`` it ends when it has caught up with its input."""
+        if not Location(self.spark, f"{self.state}/{CHECKPOINT_FOLDER}/offsets").children():
+            for location in self.followed_tables():
+                require_all_writes(self.spark, location)
         trigger = {"processingTime": f"{poll_seconds:.3f} seconds"} if poll_seconds else {"availableNow": True}
         writer = (
             self.stream()
@@ -93,11 +105,18 @@ class StreamJob(ABC):
         """A table in which the job remembers earlier batches."""
         return ParquetTable(self.spark, f"{self.state}/{name}", schema, key, sorted_by)
 
+    def report(self, action: str, rows: Callable[[], DataFrame], by: str) -> None:
+        """Log how many rows a batch handled, per value of a column that has few. Only a listening log costs a count."""
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s %s %s", self.name, action, dict(sorted(rows().groupBy(by).count().collect())))
+
     def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint, so a job that starts afresh never repeats an old token.
         token = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         # Spark saves its state only if the batch is computed, and a skipped write would not compute it.
-        self.process(materialise(batch) if self.stateful_mode else batch, token)
+        batch = materialise(batch) if self.stateful_mode else batch
+        for step in in_steps(batch, token, self.arrival, self.state) if self.arrival else [(batch, token)]:
+            self.process(*step)
 
 
 def catch_up(*jobs: StreamJob) -> None:

@@ -30,6 +30,7 @@ from pitwall.schemas import (
     schema_of,
 )
 from pitwall.sources.tables import rows_of_table, stream_table, stream_tables
+from pitwall.streaming.arrivals import Consumed, require_later
 from pitwall.streaming.job import StreamJob
 from pitwall.streaming.position_log import PositionLog, laps_affected_by
 from pitwall.workspace import cached, materialise
@@ -44,6 +45,7 @@ class LapChanges(StreamJob):
     """Forwards a lap record if it is complete and differs from the last record of its lap, complete or not."""
 
     name = "lap_changes"
+    arrival = "ingest_seq"
 
     def __init__(self, spark: SparkSession, source: str, output: str, state: str):
         super().__init__(spark, source, output, state)
@@ -55,6 +57,7 @@ class LapChanges(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         remembered = self._last_seen.lookup(batch.select(*LAP_KEY), before=token)
+        require_later(batch, remembered, LAP_KEY, self.arrival)
         history = stack([batch.withColumn("is_fresh", F.lit(True)), remembered])
         changed = changed_rows(history, LAP_KEY, _ARRIVAL, LAP_VALUES, find_slices(batch, LAP_KEY, _ARRIVAL))
         together(
@@ -85,6 +88,7 @@ class LapPositions(StreamJob):
     """
 
     name = "lap_positions"
+    arrival = "ingest_seq"
 
     def __init__(self, spark: SparkSession, source: str, output: str, state: str):
         super().__init__(spark, source, output, state)
@@ -92,17 +96,21 @@ class LapPositions(StreamJob):
         self.laps = self.output_table("lap_positions", placed, [*CAR, "ingest_seq"])
         self.late_reports = self.output_table("late_reports", schema_of("ingest_seq", *POSITION_FIELDS))
         self._positions = PositionLog(spark, self.state, LANDED)
+        self._consumed = Consumed(spark, self.state, CAR, self.arrival)
 
     def stream(self) -> DataFrame:
         return stream_tables(self.spark, self.source, "laps", "positions")
 
     def process(self, batch: DataFrame, token: str) -> None:
-        with cached(self._judge_lateness(placed_reports(rows_of_table(batch, "positions")), token)) as reports:
+        delivered = placed_reports(rows_of_table(batch, "positions"))
+        self._consumed.require_order(delivered, token)
+        with cached(self._judge_lateness(delivered, token)) as reports:
             in_time = reports.where("NOT is_late")
             together(
                 self.spark,
                 lambda: self._place(rows_of_table(batch, "laps").select(*_LAP_RECORD), in_time, token),
                 lambda: self._positions.add(in_time, token),
+                lambda: self._consumed.advance(reports, token),
                 lambda: self.late_reports.write(reports.where("is_late"), token),
             )
             log.info("%d late position reports were set aside", reports.where("is_late").count())
@@ -141,6 +149,7 @@ class LapDrivers(StreamJob):
     """Upserts each lap's last record at once, and revises a car's laps whenever its driver record changes."""
 
     name = "lap_drivers"
+    arrival = "ingest_seq"
 
     def __init__(self, spark: SparkSession, source: str, output: str, state: str):
         super().__init__(spark, source, output, state)

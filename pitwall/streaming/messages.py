@@ -9,14 +9,11 @@ from pitwall.functions.values import all_present, duration_ms, is_timed
 from pitwall.operators.intervals import interval_join
 from pitwall.operators.joins import salted_join, stack
 from pitwall.parallel import together
-from pitwall.schemas import BIGINT, BOOLEAN, LAP_KEY, MESSAGE_FIELDS, TIMESTAMP, schema_of
+from pitwall.schemas import BIGINT, BOOLEAN, END_MESSAGE, LAP_KEY, MESSAGE_FIELDS, TIMESTAMP, schema_of
 from pitwall.sources.tables import rows_of_table, stream_table, stream_tables
 from pitwall.streaming.job import StreamJob
 from pitwall.workspace import materialise
 
-# The exact message that ends a session.
-END_MESSAGE = "CHEQUERED FLAG"
-
 
 class MessageDedup(StreamJob):
     """Keeps each distinct message once, with its first arrival and how often it was delivered."""

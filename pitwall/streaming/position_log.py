@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from pitwall.functions.times import period_number
 from pitwall.operators.joins import splittable, stack
@@ -20,11 +21,11 @@ class PositionLog:
     batch never has to read the whole history of a car that has been reporting for a year.
     """
 
-    def __init__(self, spark: SparkSession, location: str, envelope: Envelope):
+    def __init__(self, spark: SparkSession, location: str, envelope: Envelope, **more_columns: DataType):
         self._spark = spark
         self._car = [*envelope.scope, *CAR]
         self._order = ["date", *envelope.arrival]
-        schema = schema_of(*envelope.columns, *POSITION_FIELDS, hour=BIGINT)
+        schema = schema_of(*envelope.columns, *POSITION_FIELDS, hour=BIGINT, **more_columns)
         self._reports = ParquetTable(spark, f"{location}/reports", schema, sorted_by=[*self._car, "hour"])
         self._closing = ParquetTable(spark, f"{location}/closing_reports", schema, [*self._car, "hour"])
 

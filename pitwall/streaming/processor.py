@@ -20,6 +20,7 @@ from pitwall.schemas import (
     CAR,
     DRIVER_FIELDS,
     ENRICHED_LAP_FIELDS,
+    EXTRACTED,
     LANDED,
     LANDED_TABLES,
     LAP_FIELDS,
@@ -27,17 +28,19 @@ from pitwall.schemas import (
     MESSAGE_FIELDS,
     MESSAGE_TABLE,
     POSITION_FIELDS,
+    TOPIC_FIELDS,
     Envelope,
     schema_of,
 )
 from pitwall.sinks.constraints import CONSTRAINTS, Constraint, refusal
 from pitwall.sinks.store import IdCounter, LapStore, MessageStore
-from pitwall.sinks.table import ParquetTable
+from pitwall.sinks.table import ParquetTable, no_rows
 from pitwall.sinks.topics import json_members
 from pitwall.sources.changelog import decode_changelog
 from pitwall.sources.kafka import is_broker, write_kafka
 from pitwall.sources.tables import table_path
 from pitwall.sources.topics import UNREADABLE, decode_topics, rows_of_topic, stream_topics
+from pitwall.streaming.arrivals import Consumed
 from pitwall.streaming.job import StreamJob, catch_up
 from pitwall.streaming.position_log import PositionLog, laps_affected_by
 from pitwall.workspace import cached, materialise, new_folder
@@ -71,6 +74,12 @@ class TopicJob(StreamJob):
         self.car = [*envelope.scope, *CAR]
         refused = schema_of(*envelope.columns, "topic", "payload", "reason")
         self.set_aside = self.output_table(f"set_aside/{self.name}", refused)
+        # A broker has its own limit on the size of a batch.
+        self.arrival = None if is_broker(source) else envelope.arrival[0]
+        self.consumed = Consumed(spark, self.state, envelope.scope, "snapshot_id") if envelope == EXTRACTED else None
+
+    def followed_tables(self) -> list[str]:
+        return [] if is_broker(self.source) else [self.source]
 
     def stream(self) -> DataFrame:
         return stream_topics(self.spark, self.source, self.envelope, self.topics)
@@ -83,27 +92,26 @@ class TopicJob(StreamJob):
         decoded = decode_topics(spread(batch), self.topics).withColumn("reason", reason).drop("time_text")
         with cached(decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))) as judged:
             usable = judged.where(F.isnull("reason"))
-            records = {topic: rows_of_topic(usable, topic, *self.envelope.columns) for topic in self.topics}
+            counts = dict(judged.groupBy(F.when(F.isnull("reason"), F.col("topic"))).count().collect())
+            skipped = counts.pop(None, 0)
+            records = {topic: rows_of_topic(usable, topic, *self.envelope.columns) for topic in counts}
             together(
                 self.spark,
-                lambda: self._set_aside(judged.where(F.isnotnull("reason")), token),
-                lambda: self.apply(records, token),
+                lambda: skipped and self.set_aside.write(judged.where(F.isnotnull("reason")), token),
+                lambda: records and self.apply(records, token),
             )
+            if self.consumed:
+                self.consumed.advance(judged, token)
+        log.info("%s processed %s, and set %d records aside in %s", self.name, counts, skipped, self.set_aside.location)
 
     @abstractmethod
     def apply(self, records: Mapping[str, DataFrame], token: str) -> None:
-        """Apply a batch's usable records, given by topic."""
+        """Apply a batch's usable records, given by topic. Topics without any are left out, but never all."""
 
     def skipped_counts(self) -> DataFrame:
         """How many records were set aside so far, per topic and reason."""
         return self.set_aside.read().groupBy("topic", "reason").count()
 
-    def _set_aside(self, refused: DataFrame, token: str) -> None:
-        count = refused.count()
-        if count:
-            self.set_aside.write(refused, token)
-            log.info("%s skipped %d records, which are in %s", self.name, count, self.set_aside.location)
-
 
 class PositionChangelog(TopicJob):
     """Appends an entry to ``output/position_changelog`` whenever a car has a new latest position.
@@ -187,14 +195,22 @@ class LapEnrichment(TopicJob):
         return self.state_table("drivers", schema_of(*self.envelope.columns, *DRIVER_FIELDS), sorted_by=self.car)
 
     def apply(self, records: Mapping[str, DataFrame], token: str) -> None:
-        laps, positions, drivers = (records[topic] for topic in self.topics)
-        together(
-            self.spark,
-            lambda: self._revise(laps, positions, drivers, token),
-            lambda: self._lap_records.write(laps, token),
-            lambda: self._positions.add(positions, token),
-            lambda: self._drivers.write(current_drivers(drivers, self.envelope), token),
+        laps, positions, drivers = (
+            records[topic]
+            if topic in records
+            else no_rows(self.spark, schema_of(*self.envelope.columns, *TOPIC_FIELDS[topic]))
+            for topic in self.topics
         )
+        remember = {
+            "laps": lambda: self._lap_records.write(laps, token),
+            "position": lambda: self._positions.add(positions, token),
+            "drivers": lambda: self._drivers.write(current_drivers(drivers, self.envelope), token),
+        }
+        together(self.spark, lambda: self._revise(laps, positions, drivers, token), *map(remember.get, records))
+
+    def deliver(self, enriched: DataFrame, versions: DataFrame, token: str) -> None:
+        """Store the ``enriched`` laps, which were worked out anew from all lap records in ``versions``."""
+        self.laps.upsert(enriched, token, covering=versions)
 
     def result(self) -> DataFrame:
         """The lap table, without ids."""
@@ -207,9 +223,11 @@ class LapEnrichment(TopicJob):
         revised = laps_affected_by(changes, self._lap_records, self.car, before=token)
         affected = stack(rows.select(*self.laps.table.key) for rows in (laps, revised))
         versions = materialise(stack([laps, self._lap_records.lookup(affected, before=token)]))
+        if versions.isEmpty():
+            return
         known_positions = stack([positions, self._positions.around_starts(versions, before=token)])
         known_drivers = stack([drivers, self._drivers.lookup(versions.select(*self.car), before=token)])
-        self.laps.upsert(enrich_laps(versions, known_positions, known_drivers, self.envelope), token, covering=versions)
+        self.deliver(enrich_laps(versions, known_positions, known_drivers, self.envelope), versions, token)
 
 
 class MessageAppend(TopicJob):

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.files import Location
 from pitwall.functions.times import millis_between
-from pitwall.operators.joins import matching
+from pitwall.operators.joins import stack
 from pitwall.schemas import EXTRACTED, LANDED_TABLES
-from pitwall.sinks.warehouse import LISTED_VALUES, side_by_side
-from pitwall.sources.store import read_store
+from pitwall.sinks.warehouse import LISTED_VALUES
 from pitwall.sources.tables import table_path
+from pitwall.sources.topics import DATA_TOPICS
 from pitwall.streaming.extractor import Extractor
 from pitwall.streaming.follower import SessionFollower
 from pitwall.streaming.job import catch_up, serve
@@ -50,30 +51,41 @@ class Services:
         """The warehouse, each row with the published record behind it."""
         return self.follower.result().select(*EXTRACTED.arrival, "feed_id", "table_name", *LISTED_VALUES)
 
-    def freshness(self) -> DataFrame:
-        """How far the warehouse lags, per feed.
+    def freshness(self, now: datetime | None = None) -> DataFrame:
+        """How far the warehouse lags, per feed, as of ``now`` or else this moment.
 
-        ``lag_ms`` is the time from the newest poll that has a row in the warehouse to the feed's last poll.
-        ``pending_rows`` counts the stored rows of the shown session that the sync has yet to copy.
+        Snapshots can be pending for the extractor, topic records for the processor, and stored rows for the sync.
+        ``waiting_since`` is when the oldest of them all was polled, and ``lag_ms`` is its age, or 0 if nothing waits.
+        A revised lap counts from the poll that brought its lap record.
         """
         polls = self._spark.read.schema(LANDED_TABLES["api_snapshots"]).parquet(self.extractor.source)
-        polled = polls.groupBy("feed_id").agg(F.max("fetched_at").alias("last_polled_at"))
-        shown = self.follower.progress.read().select("feed_id", "session_key")
-        warehouse = self.follower.result()
-        served = warehouse.groupBy("feed_id").agg(
-            F.count("*").alias("served_rows"),
-            F.max("event_time").alias("newest_event_at"),
-            F.max("snapshot_id").alias("snapshot_id"),
+        records = self.extractor.topics.read()
+        pending = {
+            "pending_snapshots": self.extractor.consumed.waiting(polls.where(F.col("endpoint").isin(*DATA_TOPICS))),
+            "pending_records": stack(
+                job.consumed.waiting(records.where(F.col("topic").isin(*job.topics)).select(*EXTRACTED.columns))
+                for job in self.processor.jobs
+            ).distinct(),
+            "pending_rows": self.follower.waiting(),
+        }
+        waiting = stack(rows.select("snapshot_id", F.lit(name).alias("stage")) for name, rows in pending.items())
+        counts = [F.count_if(F.col("stage") == name).alias(name) for name in pending]
+        per_snapshot = waiting.groupBy("snapshot_id").agg(F.count("*").alias("waiting"), *counts)
+        by_poll = polls.join(per_snapshot, "snapshot_id", "left")
+        feeds = by_poll.groupBy("feed_id").agg(
+            F.max("fetched_at").alias("last_polled_at"),
+            F.min(F.when(F.isnotnull("waiting"), F.col("fetched_at"))).alias("waiting_since"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in pending),
         )
-        served = served.join(polls.selectExpr("snapshot_id", "fetched_at AS served_poll_at"), "snapshot_id")
-        stored = matching(side_by_side(read_store(self._spark, self._store, EXTRACTED)), shown)
-        pending = stored.join(warehouse, ["table_name", "id"], "left_anti").groupBy("feed_id").count()
-        feeds = polled.join(shown, "feed_id", "left").join(served, "feed_id", "left").join(pending, "feed_id", "left")
-        return feeds.select(
-            *("feed_id", "session_key", "last_polled_at", "served_poll_at", "newest_event_at"),
-            millis_between("served_poll_at", "last_polled_at").alias("lag_ms"),
+        shown = self.follower.progress.read().select("feed_id", "session_key")
+        served = self.follower.result().groupBy("feed_id")
+        served = served.agg(F.count("*").alias("served_rows"), F.max("event_time").alias("newest_event_at"))
+        feeds = feeds.join(shown, "feed_id", "left").join(served, "feed_id", "left")
+        return feeds.withColumn("now", F.lit(now) if now else F.current_timestamp()).select(
+            *("feed_id", "session_key", "last_polled_at", "newest_event_at", "waiting_since"),
+            F.zeroifnull(millis_between("waiting_since", "now")).alias("lag_ms"),
             F.zeroifnull("served_rows").alias("served_rows"),
-            F.zeroifnull("count").alias("pending_rows"),
+            *pending,
         )
 
 

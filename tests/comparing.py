@@ -16,6 +16,7 @@ from pitwall.schemas import LANDED_TABLES
 PARTLY_DEFINED = {
     "extract_snapshots_to_topics": ["published_records", "payload"],
     "race_control_store_job": ["accepted_messages", "id"],
+    "existing_store_processor_job": ["existing_store_rows", "id"],
     "lap_store_upsert": ["upserted_laps", "id"],
     "control_store_append": ["appended_messages", "id"],
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -58,6 +59,12 @@ def numbered(rows: Iterable[Mapping], first: int = 1) -> list[dict]:
     return [{**defaults, "ingest_seq": seq, "arrived_at": at(seq), **row} for seq, row in enumerate(rows, first)]
 
 
+def record(topic: str, **fields) -> dict:
+    """A topic record with these fields, for car 44 of session 1 by default."""
+    members = {"session_key": 1, "driver_number": 44, **fields}
+    return {"topic": topic, "payload": json.dumps(members, default=lambda instant: instant.isoformat())}
+
+
 def deliveries(data: str, name: str, count: int) -> list[pa.Table]:
     """A table cut into parts in arrival order. Within a part the rows come in reverse."""
     rows = pq.read_table(Path(data, f"{name}.parquet"))

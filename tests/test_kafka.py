@@ -1,13 +1,14 @@
 """Topics on a broker, with a folder of the connector's rows standing in for it. The address is made up."""
 
 import json
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall.schemas import EXTRACTED, KAFKA
 from pitwall.sources import topics
-from pitwall.sources.kafka import from_kafka_rows, to_kafka_rows
+from pitwall.sources.kafka import from_kafka_rows, stream_kafka, to_kafka_rows, write_kafka
 from pitwall.streaming import extractor, processor
 from pitwall.streaming.job import catch_up
 from tests.tables import at, land
@@ -52,3 +53,18 @@ def test_records_pass_through_a_broker(spark, tmp_path, broker):
     entry = spark.read.parquet(broker).where("topic = 'timing-position_changelog'").first()
     assert json.loads(entry["key"]) == {"driver_number": 44, "session_key": 1}
     assert json.loads(entry["value"]) == report
+
+
+def test_the_connector_gets_its_options(spark):
+    session = MagicMock()
+    session.conf.getAll = {"spark.pitwall.kafka.maxOffsetsPerTrigger": "500", "spark.master": "local"}
+    connection = {"kafka.bootstrap.servers": "broker.invalid:9092", "maxOffsetsPerTrigger": "500"}
+    stream_kafka(session, BROKER, ["laps", "position"])
+    session.readStream.format.assert_called_once_with("kafka")
+    subscription = {"subscribe": "timing-laps,timing-position", "startingOffsets": "earliest"}
+    session.readStream.format().options.assert_called_once_with(**connection, **subscription)
+
+    records = MagicMock(sparkSession=session)
+    write_kafka(records, BROKER)
+    records.select().write.format.assert_called_once_with("kafka")
+    records.select().write.format().options.assert_called_once_with(**connection)

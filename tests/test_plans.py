@@ -6,13 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall import parallel
 from pitwall.catalog import JOBS
 from pitwall.operators.joins import matching
 from pitwall.operators.slices import SLICE_ROWS_SETTING, fits_one_task
 from pitwall.parallel import spread
 from pitwall.schemas import MESSAGE_TABLE
 from pitwall.sinks.store import store_table
+from pitwall.sources import snapshots as polled
 from pitwall.sources.tables import read_table
+from pitwall.streaming.extractor import new_elements
 from pitwall.workspace import cached, materialise, new_folder, shared_folder
 from tests.tables import frame, new_database
 
@@ -58,6 +61,28 @@ def test_a_database_is_read_in_parallel_and_filters_by_session_and_cursor_itself
     assert all(part in plan for part in ("numPartitions=8", "*EqualTo(session_key,7)", "*GreaterThan(id,100)"))
 
 
+def test_a_database_read_above_a_cursor_is_split_over_the_rows_above_it(spark):
+    table = store_table(spark, new_database(), MESSAGE_TABLE)
+    table.write(frame(spark, table.schema, [(row_id, 1, None, None, None, None) for row_id in range(400)]))
+    assert table.read_above(359).select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_neither_bodies_nor_their_elements_are_shuffled(spark, awkward_data, monkeypatch):
+    # Only inputs too small to occupy all cores are dealt out, and here none counts as that.
+    monkeypatch.setattr(parallel, "_ROW_GROUP_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    snapshots = read_table(session, awkward_data, "api_snapshots")
+    polls = materialise(polled.with_cursors(polled.summarise_polls(snapshots), polled.feed_slices(snapshots)))
+    assert count_nodes(plan_of(new_elements(snapshots, polls)), "Exchange") == 0
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(JOBS["laps_missed_by_tail"](session, awkward_data)))
+    assert shuffled and not any("body" in columns or "element_index" in columns for columns in shuffled)
+
+
+def test_session_switches_are_numbered_without_replaying_the_messages(spark, awkward_data, tiny_slices):
+    assert count_nodes(plan_of(JOBS["session_switch_history"](spark, awkward_data)), "Scan parquet") == 0
+
+
 def test_a_crowded_key_in_a_lookup_is_split(spark):
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "3")

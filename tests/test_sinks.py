@@ -1,12 +1,15 @@
 """Tables and the store, in a folder and in an embedded database."""
 
+from pathlib import Path
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pitwall.schemas import ENRICHED_LAP_FIELDS, LANDED, MESSAGE_FIELDS, MESSAGE_TABLE, schema_of, warehouse_schema
 from pitwall.sinks import table as tables
-from pitwall.sinks.store import LapStore, MessageStore
+from pitwall.sinks.store import LapStore, MessageStore, store_table
 from pitwall.sinks.table import ParquetTable, superseded_folders
 from tests.comparing import rows_of
 from tests.failures import FAILURE, failing_write
@@ -95,3 +98,23 @@ def test_a_message_delivered_twice_is_stored_once_but_equal_text_is_not_merged(s
 
     assert deliver(20, 10, 10) == [(1, 10), (2, 20)]
     assert deliver(20, 30) == [(1, 10), (2, 20), (3, 30)]
+
+
+def test_an_abandoned_write_is_listed_for_expiry(spark, tmp_path):
+    table, rows = ParquetTable(spark, str(tmp_path), SCHEMA), frame(spark, SCHEMA, [(1, "a")])
+    with failing_write(), pytest.raises(OSError, match=FAILURE):
+        table.write(rows)
+    table.write(rows)
+    table.write(rows)
+    assert list(map(Path, superseded_folders(spark, str(tmp_path)))) == list(tmp_path.glob("_pending-*")) != []
+
+
+def test_a_database_enforces_the_limits_and_failed_writes_leave_no_staging_table(spark):
+    database = new_database()
+    table = store_table(spark, database, MESSAGE_TABLE)
+    refused = {"id is required": (None, 1, ""), "cannot accept a NULL": (1, None, ""), "truncation": (1, 1, "x" * 101)}
+    for error, (row_id, session_key, flag) in refused.items():
+        with pytest.raises((PySparkException, Py4JJavaError), match=error):
+            table.write(frame(spark, schema_of(*table.schema.names), [(row_id, session_key, None, None, flag, None)]))
+    names = spark.read.jdbc(database, "SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")
+    assert rows_of(names) == [(MESSAGE_TABLE,), (f"{MESSAGE_TABLE}_writes",)]

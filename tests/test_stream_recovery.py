@@ -1,11 +1,15 @@
 """Streams give their defined result although input comes in parts, writes fail and processes die."""
 
+import logging
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitwall.definitions import definition
 from pitwall.sources.tables import table_path
-from pitwall.streaming.cars import LiveLeaderboard, ReportStretches
+from pitwall.streaming.arrivals import ROWS_PER_BATCH_SETTING
+from pitwall.streaming.cars import LiveLeaderboard, PositionTimeline, ReportStretches
+from pitwall.streaming.changelog import ChangelogFollower
 from pitwall.streaming.extractor import Extractor
 from pitwall.streaming.follower import SessionFollower
 from pitwall.streaming.job import StreamJob, catch_up
@@ -16,7 +20,7 @@ from pitwall.streaming.services import Services, live_service_freshness
 from pitwall.streaming.topics import TopicDecoder, TopicThroughput
 from tests.comparing import assert_as_defined, assert_same_rows, run_sql
 from tests.failures import FAILURE, dying_before_commit, failing_write
-from tests.tables import deliveries, land
+from tests.tables import at, deliveries, land
 
 STREAMS = {
     "extract_snapshots_to_topics": (Extractor, ["api_snapshots"]),
@@ -34,17 +38,25 @@ STREAMS = {
     "laps_control_messages_stream": (LapMessages, ["laps", "race_control"]),
     "live_leaderboard_stream": (LiveLeaderboard, ["positions", "laps", "drivers"]),
     "position_silence_stream": (ReportStretches, ["positions"]),
+    "position_timeline_stream": (PositionTimeline, ["positions"]),
+    "changelog_follow_job": (ChangelogFollower, ["laps", "position_changelog"]),
 }
+ORDER_DEPENDENT = ["extract_snapshots_to_topics", "lap_changes_stream", "laps_asof_position_stream"]
+
+
+def job_in(folder, spark, kind, tables):
+    data = str(folder / "data")
+    source = table_path(data, tables[0]) if tables[0] in ("api_snapshots", "topic_records") else data
+    return kind(spark, source, str(folder / "output"), str(folder / "state"))
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_failures_and_restarts_change_nothing(spark, awkward_data, tmp_path, name):
     kind, tables = STREAMS[name]
     data = tmp_path / "data"
-    source = table_path(str(data), tables[0]) if tables[0] in ("api_snapshots", "topic_records") else str(data)
 
     def restarted():
-        return kind(spark, source, str(tmp_path / "output"), str(tmp_path / "state"))
+        return job_in(tmp_path, spark, kind, tables)
 
     def deliver(part):
         for table in tables:
@@ -69,7 +81,7 @@ def test_all_services_resume_with_crowded_keys(spark, awkward_data, tmp_path, ti
         services = Services(spark, source, str(tmp_path / "output"), str(tmp_path / "state"))
         services.run()
         assert_as_defined(services.result(), str(data), "snapshots_to_warehouse")
-    assert services.freshness().where("pending_rows > 0 OR lag_ms < 0").isEmpty()
+    assert services.freshness().where("pending_rows > 0 OR lag_ms != 0").isEmpty()
 
 
 def test_the_live_services_get_over_a_failure_and_report_the_lag(spark, awkward_data, monkeypatch):
@@ -77,12 +89,59 @@ def test_the_live_services_get_over_a_failure_and_report_the_lag(spark, awkward_
     with failing_write(table="/store/driver_laps"):
         freshness = live_service_freshness(spark, awkward_data)
     expected = f"""
-        WITH polled AS (SELECT feed_id, max(fetched_at) AS last_poll FROM api_snapshots GROUP BY ALL)
-        SELECT feed_id, session_key, count(*) AS served_rows, 0 AS pending_rows,
-            epoch_ms(max(last_poll)) - epoch_ms(arg_max(fetched_at, snapshot_id)) AS lag_ms
+        SELECT feed_id, session_key, count(*) AS served_rows, 0 AS pending_rows, 0 AS lag_ms
         FROM ({definition("snapshots_to_warehouse")})
-        JOIN api_snapshots USING (feed_id, snapshot_id) JOIN polled USING (feed_id)
         GROUP BY feed_id, session_key
     """
     lags = run_sql(awkward_data, expected)
     assert_same_rows(freshness.where("served_rows > 0").select(*lags.schema.names), lags)
+
+
+def test_the_lag_lasts_until_the_last_stage_has_consumed_a_poll(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "pitwall")
+    poll = {"feed_id": 9, "endpoint": "race_control", "http_status": 200, "body": '[{"session_key": 1}]'}
+    land(tmp_path / "data", "api_snapshots", [{**poll, "snapshot_id": n, "fetched_at": at(n)} for n in (10, 15)])
+    services = job_in(tmp_path, spark, Services, ["api_snapshots"])
+
+    def lag():
+        shown = "lag_ms", "pending_snapshots", "pending_records", "pending_rows"
+        return services.freshness(at(60)).select(*shown).first()
+
+    lags = [lag()]
+    for stage in services.stages:
+        catch_up(*stage)
+        lags.append(lag())
+    assert lags == [(50_000, 2, 0, 0), (50_000, 0, 1, 0), (50_000, 0, 0, 1), (0, 0, 0, 0)]
+    assert "extractor published {'control': 1, 'race_control': 1}" in caplog.text
+    assert "message_append processed {'race_control': 1}" in caplog.text
+    assert "session_follower copied {'race_control': 1}" in caplog.text
+
+
+@pytest.mark.parametrize("name", [*ORDER_DEPENDENT, "snapshots_to_warehouse"])
+def test_a_backlog_of_shuffled_files_is_worked_off_in_steps(spark, awkward_data, tmp_path, name):
+    kind, tables = STREAMS.get(name, (Services, ["api_snapshots"]))
+    wholes = {table: deliveries(awkward_data, table, 1)[0] for table in tables}
+    for table, rows in wholes.items():
+        for file in range(2):
+            land(tmp_path / "data", table, rows[file::2])
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_BATCH_SETTING, sum(map(len, wholes.values())) * 2 // 5)
+    job = job_in(tmp_path, session, kind, tables)
+    for stage in job.stages if kind is Services else [[job]]:
+        catch_up(*stage)
+        if kind is Services:
+            session.conf.set(ROWS_PER_BATCH_SETTING, job.extractor.topics.read().count() // 2)
+    assert any(tmp_path.glob("output/*/write-*-step2"))
+    assert_as_defined(job.result(), awkward_data, name)
+
+
+@pytest.mark.parametrize("name", ORDER_DEPENDENT)
+def test_a_delivery_that_breaks_the_order_of_arrival_is_refused(spark, awkward_data, tmp_path, name):
+    def deliver(part):
+        for table in STREAMS[name][1]:
+            land(tmp_path / "data", table, deliveries(awkward_data, table, 2)[part])
+        catch_up(job_in(tmp_path, spark, *STREAMS[name]))
+
+    deliver(1)
+    with pytest.raises(StreamingQueryException, match="breaks the order"):
+        deliver(0)

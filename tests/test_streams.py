@@ -1,23 +1,28 @@
 """What the streaming jobs do between batches. The broken payloads are made up for the tests."""
 
 import json
+import shutil
 import threading
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitwall.schemas import ENRICHED_LAP_FIELDS, LANDED, LAP_TABLE, MESSAGE_FIELDS, schema_of
+from pitwall.sinks import table as tables
 from pitwall.sinks.store import LapStore, MessageStore
-from pitwall.sources.tables import FILES_PER_BATCH_SETTING
+from pitwall.sinks.table import superseded_folders
+from pitwall.streaming.arrivals import ROWS_PER_BATCH_SETTING
 from pitwall.streaming.cars import LiveLeaderboard, PositionTimeline, ReportStretches
+from pitwall.streaming.changelog import ChangelogFollower
 from pitwall.streaming.extractor import Extractor
 from pitwall.streaming.follower import SessionFollower, follow_store
 from pitwall.streaming.job import catch_up, serve
 from pitwall.streaming.laps import LapChanges, LapPositions
 from pitwall.streaming.processor import LapEnrichment, MessageAppend, PositionChangelog, Processor
 from tests.failures import FAILURE, failing_write
-from tests.tables import at, data_folder, frame, land, new_database, numbered
+from tests.tables import at, data_folder, frame, land, new_database, numbered, record
 
 LAP = {"date_start": at(100), "lap_duration": 90.0, "lap_number": 1, "st_speed": 300}
 
@@ -43,11 +48,6 @@ class Live:
         return job
 
 
-def record(topic, **fields):
-    members = {"session_key": 1, "driver_number": 44, **fields}
-    return {"topic": topic, "payload": json.dumps(members, default=lambda instant: instant.isoformat())}
-
-
 def shown(rows, *columns):
     return sorted(map(tuple, rows.select(*columns).collect()), key=repr)
 
@@ -147,16 +147,56 @@ def test_a_correction_can_take_the_best_lap_away(spark, tmp_path):
     assert shown(board, "timed_laps", "last_lap_number", "best_lap_duration") == [(1, 1, 90.0)]
 
 
-def test_the_timeline_closes_a_minute_five_seconds_after_its_end(spark, tmp_path):
+def test_a_report_from_the_future_costs_the_timeline_no_row(spark, tmp_path):
     live = Live(spark, tmp_path, PositionTimeline)
-    live.deliver(positions=[{"date": at(0), "position": 5}, {"date": at(64), "position": 4}])
-    live.deliver(positions=[{"date": at(59), "position": 6}, {"date": at(66), "position": 3}])
-    live.land(positions=[{"date": at(58), "position": 1}])
-    query = live.restarted().start()
-    query.awaitTermination()
-    assert shown(live.restarted().result(), "position", "best_position", "reports") == [(3, 3, 2), (6, 5, 2)]
-    state = query.lastProgress.stateOperators[0]
-    assert (state.numRowsDroppedByWatermark, state.numRowsTotal) == (1, 1)
+    live.deliver(positions=[{"date": at(59), "position": 6}, {"date": at(86_400), "session_key": 2, "position": 4}])
+    live.deliver(positions=[{"date": at(0), "position": 5}, {"date": at(66), "position": 3}])
+    job = live.deliver(positions=[{"date": at(58), "position": 1}])
+    assert shown(job.result(), "position", "best_position", "reports") == [(3, 3, 1), (4, 4, 1), (6, 1, 3)]
+
+
+@pytest.mark.parametrize("kind", [LiveLeaderboard, ReportStretches])
+def test_a_batch_loads_one_row_of_a_long_history(spark, tmp_path, monkeypatch, kind):
+    def events(numbers):
+        laps = [{**LAP, "lap_number": number} for number in numbers]
+        return {"laps": laps, "positions": [{"date": at(number * 100)} for number in numbers]}
+
+    def counted_lookup(*arguments, **options):
+        loaded.append(lookup(*arguments, **options))
+        return loaded[-1]
+
+    live, lookup, loaded = Live(spark, tmp_path, kind), tables.ParquetTable.lookup, []
+    live.deliver(**events(range(200)))
+    monkeypatch.setattr(tables.ParquetTable, "lookup", counted_lookup)
+    live.deliver(**events([200]))
+    assert sum(rows.count() for rows in loaded) == 1
+
+
+def test_topics_without_records_cause_no_writes(spark, tmp_path):
+    Live(spark, tmp_path, LapEnrichment, "topic_records").deliver(topic_records=[record("drivers")])
+    assert [folder.parent.name for folder in tmp_path.rglob("write-*")] == ["drivers"]
+
+
+def test_a_new_stream_refuses_a_table_whose_early_writes_have_expired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
+    store = MessageStore(spark, str(tmp_path / "store"), LANDED)
+    for seq in range(3):
+        store.append(frame(spark, schema_of("ingest_seq", *MESSAGE_FIELDS), [(seq, 1, None, None, None, None)]))
+    expired = [Path(folder).name for folder in superseded_folders(spark, str(tmp_path / "store"))]
+    shutil.copytree(tmp_path / "store", tmp_path / "thinned", ignore=shutil.ignore_patterns(*expired))
+    with pytest.raises(LookupError, match="expired"):
+        catch_up(SessionFollower(spark, *(str(tmp_path / name) for name in ("thinned", "warehouse", "state"))))
+
+
+def test_the_published_changelog_can_be_followed(spark, tmp_path):
+    live = Live(spark, tmp_path, PositionChangelog, "topic_records")
+    live.land(laps=[LAP])
+    for second, position, expected in ((0, 5, 5), (50, 4, 4), (200, 3, 4)):
+        published = live.deliver(topic_records=[record("position", date=at(second), position=position)]).changelog
+        locations = (str(tmp_path / name) for name in ("data", "followed", "state"))
+        follower = ChangelogFollower(spark, *locations, published.location)
+        catch_up(follower)
+        assert shown(follower.result(), "output_name", "position") == [("current", position), ("lap", expected)]
 
 
 def test_a_late_report_joins_two_stretches(spark, tmp_path):
@@ -227,12 +267,12 @@ def test_a_job_that_fails_too_often_ends_the_service(spark, tmp_path):
         serve([[job]], max_failures=0)
 
 
-def test_a_backlog_can_be_worked_off_in_steps(spark, tmp_path):
+def test_a_repeated_batch_keeps_its_steps_although_the_setting_has_changed(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set(FILES_PER_BATCH_SETTING, "1")
+    session.conf.set(ROWS_PER_BATCH_SETTING, "1")
     live = Live(session, tmp_path, LapChanges)
-    live.land(laps=[LAP])
-    query = live.restarted().start()
-    query.awaitTermination()
-    assert query.lastProgress.batchId == 1
-    assert live.restarted().result().count() == 1
+    live.land(laps=[LAP, {**LAP, "lap_number": 2}])
+    with failing_write(2, "/output/"), pytest.raises(StreamingQueryException, match=FAILURE):
+        live.deliver()
+    session.conf.unset(ROWS_PER_BATCH_SETTING)
+    assert shown(live.deliver().result(), "lap_number") == [(1,), (2,)]

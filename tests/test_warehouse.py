@@ -120,3 +120,10 @@ def test_a_second_backfill_keeps_every_session(spark, awkward_data, tmp_path):
     stored = read_store(spark, awkward_data)[LAP_TABLE]
     assert {row["action"] for row in backfill_sessions(table, stored).collect()} == {"created", "kept", "replaced"}
     assert {row["action"] for row in backfill_sessions(table, stored).collect()} == {"kept"}
+
+
+def test_idle_polls_do_not_empty_a_table_that_the_session_has_no_rows_in(spark, tmp_path, locations):
+    sync = TableSync(spark, MESSAGE_TABLE, data_folder(tmp_path / "store", stored_laps=stored_laps(1)), *locations)
+    for _ in range(3):
+        sync.follow(0)
+    assert len(list(Path(sync.target.location).iterdir())) == 1
