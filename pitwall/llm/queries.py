@@ -22,6 +22,7 @@ from pitwall.llm.quality import judge_quality
 from pitwall.llm.sampling import held_out
 from pitwall.llm.token_counts import count_tokens
 from pitwall.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
+from pitwall.operators.joins import broadcast_if_small
 from pitwall.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -83,7 +84,8 @@ def likeness_to_good_documents(spark: SparkSession, data: str) -> DataFrame:
     """Score every document against a target of the documents that are labelled good and not held out."""
     docs = read_corpus_table(spark, data)
     good = read_corpus_table(spark, data, "labels").where(~held_out() & (F.col("quality") == 1))
-    scores = cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"), tokenizer_file(BYTE_TOKENIZER))
+    target = docs.join(broadcast_if_small(good), "doc_id", "left_semi")
+    scores = cross_entropy_difference(docs, target, tokenizer_file(BYTE_TOKENIZER))
     return scores.withColumn("held_out", held_out())
 
 
