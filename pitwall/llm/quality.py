@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import free_name, let, on_all_cores, settle
+from pitwall.llm.frames import free_name, let, lookup_side, on_all_cores, settle
 
 GROUPS = ("lang", "source")
 MIN_WORDS = 20
@@ -138,7 +138,7 @@ def apply_thresholds(measured: DataFrame, limits: DataFrame, groups: Sequence[st
         keys = [free_name(measured, f"group_{number}") for number in range(level)]
         own = limits.where(F.col("level") == level).select(*groups[:level], "limits").toDF(*keys, found[level])
         same_group = [F.col(group).eqNullSafe(F.col(key)) for group, key in zip(groups, keys)]
-        joined = joined.join(own, same_group, "left").drop(*keys)
+        joined = joined.join(lookup_side(own), same_group, "left").drop(*keys)
     joined = joined.withColumn(found[0], F.coalesce(*reversed(found[1:]), overall))
 
     def is_outlier(name: str, signal: Signal) -> Column:
