@@ -43,7 +43,7 @@ def formatted_chat_digests(conversations: DataFrame) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
-    """Report for every document how many of its words repeat benchmark items, where, and which items."""
+    """Report for every document how many of its words repeat benchmark items, and which items."""
     found = find_contamination(read_corpus_table(spark, data), read_corpus_table(spark, data, "benchmark"))
     return found.select(
         "doc_id",
@@ -71,13 +71,11 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data: str) -> DataFrame:
     """Count the bytes and tokens of every document, and mark those that exceed the limit."""
-    return count_tokens(read_corpus_table(spark, data), tokenizer_file(BYTE_TOKENIZER)).select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
-        "n_chunks",
-    )
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    docs = read_corpus_table(spark, data).select("doc_id", "text", n_bytes)
+    counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER))
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
 def likeness_to_good_documents(spark: SparkSession, data: str) -> DataFrame:
