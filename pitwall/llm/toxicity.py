@@ -147,7 +147,8 @@ def _choose_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[
         F.when(count > 0, count * F.log(count / (documents * share))).otherwise(0.0)
         for count, share in ((toxic, toxic_share), (documents - toxic, 1 - toxic_share))
     )
-    telling = (toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic > documents * toxic_share) & (evidence >= _MIN_EVIDENCE)
+    doubles_the_odds = toxic * (1 - toxic_share) > 2 * toxic_share * (documents - toxic)
+    telling = (toxic >= _MIN_TOXIC_DOCUMENTS) & doubles_the_odds & (evidence >= _MIN_EVIDENCE)
     ranked = counts.where(telling).select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
     features, evidence = (column.to_numpy() for column in ranked.limit(max_cues).toArrow().columns)
     order = np.argsort(features.view(np.uint64))
