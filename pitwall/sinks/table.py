@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,16 +102,19 @@ def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     are left out. A stream that follows a table needs each of its writes until it has processed them, and no new
     stream can start once one has expired.
     """
-    folder = Location(spark, location)
-    parts = _parts_in(folder)
-    if parts:
+    superseded = []
+    for folder, parts in _tables_below(spark, location):
         newest = [part for part in parts if part.last == parts[0].last]
         needed = {*newest, *_current(parts), *_current(parts, before=parts[0].token)}
         pending = filter(None, map(_PENDING_NAME.fullmatch, folder.children()))
-        abandoned = [match[0] for match in pending if int(match[1]) < parts[0].last]
-        return [f"{location}/{name}" for name in [part.name for part in parts if part not in needed] + abandoned]
-    inner = [] if folder.is_file() else [name for name in folder.children() if name != CHECKPOINT_FOLDER]
-    return [found for name in inner for found in superseded_folders(spark, f"{location}/{name}")]
+        superseded += [f"{folder.uri}/{part.name}" for part in parts if part not in needed]
+        superseded += [f"{folder.uri}/{match[0]}" for match in pending if int(match[1]) < parts[0].last]
+    return superseded
+
+
+def any_table_has(spark: SparkSession, location: str, token: str) -> bool:
+    """Whether any table at or below a location has a write with this token."""
+    return any(part.token == token for _, parts in _tables_below(spark, location) for part in parts)
 
 
 class ParquetTable:
@@ -243,6 +246,16 @@ class ParquetTable:
         return changes.alias("old").join(newest.alias("new"), overridden, "left_anti")
 
 
+def _tables_below(spark: SparkSession, location: str) -> Iterator[tuple[Location, list[_Part]]]:
+    folder = Location(spark, location)
+    if parts := _parts_in(folder):
+        yield folder, parts
+    elif not folder.is_file():
+        for name in folder.children():
+            if name != CHECKPOINT_FOLDER:
+                yield from _tables_below(spark, f"{location}/{name}")
+
+
 def _parts_in(folder: Location) -> list[_Part]:
     """All finished folders of a table, the newest first and of those the widest."""
     matches = filter(None, map(_PART_NAME.fullmatch, folder.children()))

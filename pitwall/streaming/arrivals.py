@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.running import with_row_number
 from pitwall.schemas import schema_of
-from pitwall.sinks.table import ParquetTable
+from pitwall.sinks.table import ParquetTable, any_table_has
 from pitwall.workspace import new_folder, save
 
 ROWS_PER_BATCH_SETTING = "spark.pitwall.rowsPerBatch"
@@ -20,15 +20,16 @@ class ArrivalOrderError(RuntimeError):
     """A delivery holds a record that arrived before one which the job has already consumed for the same key."""
 
 
-def in_steps(batch: DataFrame, token: str, arrival: str, state: str) -> Iterator[tuple[DataFrame, str]]:
+def in_steps(batch: DataFrame, token: str, arrival: str, state: str, output: str) -> Iterator[tuple[DataFrame, str]]:
     """Cut a batch into ascending ranges of ``arrival`` of about ``spark.pitwall.rowsPerBatch`` rows, each with a token.
 
-    The cuts are saved first, so a batch that Spark repeats is cut alike even if the setting has changed.
+    A batch that Spark repeats is treated as before, even if the setting has changed: its cuts are saved first,
+    and one that has been written anywhere as a whole stays whole.
     """
     spark = batch.sparkSession
     cuts = ParquetTable(spark, f"{state}/cuts", schema_of(arrival))
     size = int(spark.conf.get(ROWS_PER_BATCH_SETTING, "0"))
-    if size and batch.count() > size:
+    if size and batch.count() > size and not any(any_table_has(spark, own, token) for own in (state, output)):
         numbered = with_row_number(batch.select(arrival), [], [arrival], "number")
         cuts.replace(numbered.where(f"number > 1 AND (number - 1) % {size} = 0"), token)
     if not cuts.has(token):

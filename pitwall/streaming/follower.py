@@ -101,7 +101,7 @@ class SessionFollower(StreamJob):
         """One row per feed: what it has received, the session that it showed and the one to show now."""
         table = F.col("table_name")
         message = F.struct(F.isnull("date").alias("undated"), "date", "id", "session_key")
-        received = batch.select(
+        received = batch.where(~F.col(REMOVED)).select(
             "feed_id",
             F.when(table == MESSAGE_TABLE, message).alias("newest_message"),
             *(F.when(table == name, F.col("id")).alias(last_id) for name, last_id in _LAST_ID.items()),

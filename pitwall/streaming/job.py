@@ -115,7 +115,7 @@ class StreamJob(ABC):
         token = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         # Spark saves its state only if the batch is computed, and a skipped write would not compute it.
         batch = materialise(batch) if self.stateful_mode else batch
-        for step in in_steps(batch, token, self.arrival, self.state) if self.arrival else [(batch, token)]:
+        for step in in_steps(batch, token, self.arrival, self.state, self.output) if self.arrival else [(batch, token)]:
             self.process(*step)
 
 

@@ -11,6 +11,7 @@ from pitwall.schemas import LAP_TABLE, MESSAGE_TABLE, STORE_FIELDS, STORED_TABLE
 from pitwall.sinks.store import IdCounter, store_table
 from pitwall.sources.tables import read_table
 from pitwall.streaming.existing_store import ExistingStoreProcessor
+from pitwall.streaming.follower import SessionFollower
 from pitwall.streaming.job import catch_up
 from tests.comparing import assert_as_defined
 from tests.failures import FAILURE, dying_before_commit, failing_write
@@ -62,9 +63,10 @@ def test_a_stopped_archive_run_is_finished_by_the_next(spark, awkward_data, tmp_
     assert set(tmp_path.rglob("write-*")) == writes
 
 
-def test_the_ids_of_archived_rows_are_not_handed_out_again(spark, tmp_path):
+def test_archiving_frees_no_id_and_leaves_the_warehouse_its_session(spark, tmp_path):
     table = store_table(spark, str(tmp_path), MESSAGE_TABLE)
     rows = [(1, 1, at(9), None, None, ""), (2, 2, at(0), None, None, "CHEQUERED FLAG")]
     table.write(frame(spark, table.schema, rows))
     archive_sessions(spark, str(tmp_path), str(tmp_path / "archive"))
     assert (table.read().count(), IdCounter(table).last) == (1, 2)
+    assert SessionFollower.run_once(spark, str(tmp_path)).select("id", "session_key").collect() == [(1, 1)]

@@ -276,3 +276,12 @@ def test_a_repeated_batch_keeps_its_steps_although_the_setting_has_changed(spark
         live.deliver()
     session.conf.unset(ROWS_PER_BATCH_SETTING)
     assert shown(live.deliver().result(), "lap_number") == [(1,), (2,)]
+
+
+def test_a_batch_that_was_partly_written_whole_is_not_cut_when_repeated(spark, tmp_path):
+    session = spark.newSession()
+    live = Live(session, tmp_path, LapChanges)
+    with failing_write(table="/state/"), pytest.raises(StreamingQueryException, match=FAILURE):
+        live.deliver(laps=[LAP, {**LAP, "lap_number": 2}])
+    session.conf.set(ROWS_PER_BATCH_SETTING, "1")
+    assert shown(live.deliver().result(), "lap_number") == [(1,), (2,)]
