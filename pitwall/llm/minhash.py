@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from pitwall.llm.batches import distinct
+from pitwall.llm.batches import distinct, offsets_of
 from pitwall.llm.words import AT_WHITE_SPACE, mix, split_words, window_hashes
 
 _SHINGLES_AT_ONCE = 256
@@ -87,12 +87,14 @@ class Similarity:
     def _flips_per_bit(self) -> float:
         return 2 * self.samples * (1 - self.percent / 100) / self.sketch_bits
 
-    def are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Whether two full sets reach the threshold."""
-        union = len(distinct(np.concatenate((one, other))))
-        return 100 * (len(one) + len(other) - union) >= self.percent * union
+    def are_linked(self, one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        """Whether a full set reaches the threshold with each of the others. None of them may be empty."""
+        sizes, shingles = np.array([len(other) for other in others]), np.concatenate(others)
+        is_common = one.take(np.searchsorted(one, shingles), mode="clip") == shingles
+        common = np.add.reduceat(is_common, offsets_of(sizes)[:-1], dtype=np.int64)
+        return 100 * common >= self.percent * (len(one) + sizes - common)
 
 
-def sketch_distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The population count of the XOR of each of some sketches with each of the others."""
-    return np.bitwise_count((some[:, None] ^ others).view(np.uint64)).sum(axis=2, dtype=np.int32)
+def sketch_distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The population counts of the XOR of sketches, whose words lie along the last axis."""
+    return np.bitwise_count((sketches ^ others).view(np.uint64)).sum(axis=-1, dtype=np.int32)

@@ -5,21 +5,18 @@ bucket are never listed, as only its connected components matter:
 
 1. Each node is tried against one pivot, the first node of one of its buckets. That joins a group of near copies
    of any size with as many comparisons as it has members.
-2. A bucket whose nodes now lie in one component is done. The others are cut into tiles of bounded size, in which
-   tasks compare sketches across components and propose each node's closest partners. Buckets that had more to
-   propose come back with a larger allowance, until none is left, so no candidate is ever dropped.
+2. A bucket whose nodes now lie in one component is done. In the others, the nodes outside the largest component
+   meet all members in tiles of bounded size. There a task compares sketches, confirms the closest candidates
+   first, skips those that have become connected, and returns only links. So no candidate is ever dropped, and
+   none is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.frames import annotate, document_key, free_name, lookup_side, on_all_cores, settle
@@ -27,15 +24,17 @@ from pitwall.llm.linking import linked_roots
 from pitwall.llm.minhash import Similarity, sketch_distances
 from pitwall.operators.joins import broadcast_if_small
 
-TILE_NODES = 2048
+BLOCK_BYTES = 2**20
 
-_FIRST_ALLOWANCE, _ALLOWANCE_GROWTH = 16, 64
-_COMPARISONS_AT_ONCE = 2**14
-_PROPOSALS = "bucket long, node long, other long, has_more boolean"
+# Every node counts as this much more than its text, which bounds the nodes of a block as well as its bytes.
+_NODE_BYTES = 512
+# The buckets that hold one part in so many of a component are searched as one group, not once per band.
+_MERGED_FROM_PART = 256
+_CANDIDATES_AT_ONCE = 64
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_nodes: int = TILE_NODES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Group documents that are linked, directly or through others, by the Jaccard similarity of their shingles.
 
@@ -45,28 +44,28 @@ def find_near_duplicates(
     A text that is null or has no words is linked with nothing. Rows that repeat an id are grouped by their own
     texts. A null id names a group only if the group has no other. Other columns are ignored.
     """
-    groups = _groups(docs, similarity, tile_nodes).withColumn("component_id", F.col("keeper.doc_id"))
+    groups = _groups(docs, similarity, block_bytes).withColumn("component_id", F.col("keeper.doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_nodes: int = TILE_NODES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Keep, unchanged, exactly one row of each group of :func:`find_near_duplicates`: one with the smallest id."""
     key = free_name(docs, "document_key")
-    keepers = _groups(docs, similarity, tile_nodes).where("key = keeper.key").select("key").toDF(key).distinct()
+    keepers = _groups(docs, similarity, block_bytes).where("key = keeper.key").select("key").toDF(key).distinct()
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
 
 
-def _groups(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
+def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Every row with the ``keeper`` of its group. Until the last join, only rows that have a duplicate are handled."""
     keyed = docs.select("doc_id", "text", document_key().alias("key"))
     signed = settle(_signed(on_all_cores(keyed), similarity))
     with_words = signed.where("n_shingles > 0")
     copies = settle(_with_pivot(with_words, "set_key").where("node != pivot").select("node", "pivot"))
     nodes = with_words.join(broadcast_if_small(copies), "node", "left_anti")
-    roots = linked_roots(_Search(nodes, keyed, similarity, tile_nodes).links().union(copies))
+    roots = linked_roots(_Search(nodes, keyed, similarity, block_bytes).links().union(copies))
 
     rank = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "key")
     rooted = roots.union(roots.select("root", "root").distinct())
@@ -89,69 +88,84 @@ def _signed(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), list(bands), list(sketches)
 
     signed = annotate(keyed, sign, "n_shingles long, set_key binary, bands array<long>, sketch array<long>")
-    return signed.drop("text").withColumn("node", F.monotonically_increasing_id())
-
-
-def _linked(tried: DataFrame) -> DataFrame:
-    return tried.where("is_linked").select("node", "other")
+    weight = F.octet_length("text").cast("long") + _NODE_BYTES
+    return signed.withColumns({"weight": weight, "node": F.monotonically_increasing_id()}).drop("text")
 
 
 class _Search:
     """The search for links among distinct sets. Only nodes that share a bucket take part beyond the first step."""
 
-    def __init__(self, nodes: DataFrame, keyed: DataFrame, similarity: Similarity, tile_nodes: int):
-        self._similarity, self._tile_nodes = similarity, tile_nodes
+    def __init__(self, nodes: DataFrame, keyed: DataFrame, similarity: Similarity, block_bytes: int):
+        self._similarity, self._block_bytes = similarity, block_bytes
         self._entries = settle(_with_pivot(nodes.select("node", F.explode("bands").alias("bucket")), "bucket"))
-        involved = broadcast_if_small(self._entries.select("node").distinct())
-        sketches = nodes.select("node", "key", "n_shingles", "sketch").join(involved, "node")
-        self._sketches = broadcast_if_small(settle(sketches))
-        self._texts = settle(keyed.join(self._sketches, "key").select("node", "text").dropDuplicates(["node"]))
+        involved = nodes.join(broadcast_if_small(self._entries.select("node").distinct()), "node")
+        self._sketches = settle(involved.select("node", "key", "n_shingles", "weight", "sketch"))
+        wanted = broadcast_if_small(self._sketches.select("key", "node"))
+        self._texts = settle(keyed.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
 
     def links(self) -> DataFrame:
-        """Pairs of nodes that connect each component."""
-        tried = self._confirm(self._pivot_pairs())
-        roots, allowance = linked_roots(_linked(tried)), _FIRST_ALLOWANCE
-        members = _in_open_buckets(self._entries, roots)
-        if not (crowded := members.where(F.col("outsiders") > self._tile_nodes)).isEmpty():
-            members = _in_open_buckets(settle(members.join(self._loners(crowded), ["bucket", "node"], "anti")), roots)
-        while not members.isEmpty():
-            proposals = settle(self._propose(members, allowance))
-            untried = proposals.join(broadcast_if_small(tried), ["node", "other"], "anti")
-            tried = tried.union(self._confirm(untried.select("node", "other").distinct()))
-            if (unfinished := proposals.where("has_more").select("bucket")).isEmpty():
-                break
-            roots, allowance = linked_roots(_linked(tried)), allowance * _ALLOWANCE_GROWTH
-            members = _in_open_buckets(members.join(lookup_side(unfinished.distinct()), "bucket"), roots)
-        return _linked(tried)
+        """Pairs of linked nodes, enough to connect each component."""
+        to_pivots = settle(self._confirmed(self._pivot_pairs()))
+        members = settle(self._open_groups(linked_roots(to_pivots)))
+        blocks = settle(self._count_blocks(members))
+        if not (crowded := blocks.where(F.col("outer") > 1)).isEmpty():
+            loners = self._loners(members.join(broadcast_if_small(crowded), "group"))
+            members = settle(members.join(loners, ["group", "node"], "left_anti"))
+            blocks = settle(self._count_blocks(members))
+        return to_pivots.union(settle(self._search_tiles(members.join(broadcast_if_small(blocks), "group"))))
 
     def _pivot_pairs(self) -> DataFrame:
         """For each node the first pivot that its sketch calls similar, or else the closest that may be."""
         others = self._sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
-        pivots = self._entries.where("node != pivot").groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
-        pairs = pivots.join(self._sketches, "node").withColumn("other", F.explode("pivots")).join(others, "other")
+        pairs = self._entries.where("node != pivot").select("node", F.col("pivot").alias("other")).distinct()
         differences = F.zip_with("sketch", "other_sketch", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
         distance = F.aggregate(differences, F.lit(0), lambda total, bits: total + bits)
         doubt = F.greatest(distance, F.lit(self._similarity.usual_distance)).alias("distance")
-        best = pairs.groupBy("node").agg(F.min(F.struct(doubt, "other")).alias("best"))
+        compared = pairs.join(others, "other").join(self._sketches, "node")
+        best = compared.groupBy("node").agg(F.min(F.struct(doubt, "other")).alias("best"))
         return best.where(F.col("best.distance") <= self._similarity.max_distance).select("node", "best.other")
 
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        """Decide on the full sets whether each pair ``is_linked``."""
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that are linked, going by their full sets."""
         similarity = self._similarity
 
         def compare(texts: pa.Array, other_texts: pa.Array) -> tuple:
-            sets = map(similarity.shingle_sets, (texts, other_texts))
-            return (list(map(similarity.are_linked, *sets)),)
+            sets = zip(similarity.shingle_sets(texts), similarity.shingle_sets(other_texts))
+            return (np.concatenate([similarity.are_linked(one, [other]) for one, other in sets]),)
 
-        texts = broadcast_if_small(self._texts)
-        both = pairs.join(texts.toDF("other", "other_text"), "other").join(texts, "node")
+        both = pairs.join(self._texts.toDF("other", "other_text"), "other").join(self._texts, "node")
         compared = annotate(both, compare, "is_linked boolean", ["text", "other_text"])
-        return settle(compared.select("node", "other", "is_linked"))
+        return compared.where("is_linked").select("node", "other")
+
+    def _open_groups(self, roots: DataFrame) -> DataFrame:
+        """The nodes of buckets that span several components, by ``group``, and whether each is inside the largest."""
+        placed = self._entries.join(broadcast_if_small(roots), "node", "left")
+        placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("component"))
+        parts = placed.groupBy("bucket", F.col("component").alias("largest")).agg(F.count("*").alias("insiders"))
+        buckets = parts.groupBy("bucket").agg(F.max(F.struct("insiders", "largest")).alias("top"), F.count("*"))
+        buckets = buckets.toDF("bucket", "top", "components").where("components > 1").select("bucket", "top.*")
+
+        sizes = roots.groupBy(F.col("root").alias("largest")).agg(F.count("*").alias("size"))
+        is_sliver = F.col("insiders") * _MERGED_FROM_PART < F.col("size")
+        group = F.when(is_sliver, F.col("bucket")).otherwise(F.col("largest")).alias("group")
+        buckets = buckets.join(lookup_side(sizes), "largest", "left").select("bucket", "largest", group)
+        members = placed.join(lookup_side(buckets), "bucket")
+        members = members.selectExpr("`group`", "node", "component", "component = largest AS is_inside").distinct()
+        return members.join(broadcast_if_small(self._sketches.select("node", "weight")), "node")
+
+    def _count_blocks(self, members: DataFrame) -> DataFrame:
+        """Into how many blocks each group's ``outer`` and ``inner`` nodes are cut."""
+
+        def blocks(among: Column) -> Column:
+            return F.ceil(F.sum(F.when(among, F.col("weight")).otherwise(0)) / self._block_bytes)
+
+        sides = blocks(~F.col("is_inside")).alias("outer"), blocks(F.col("is_inside")).alias("inner")
+        return members.groupBy("group").agg(*sides).where(F.col("outer") > 0)
 
     def _loners(self, crowded: DataFrame) -> DataFrame:
-        """The entries of crowded buckets whose node has too many shingles that no other node in them has.
+        """The members of crowded groups that have too many shingles which no other node in them has.
 
-        Unlike documents with a passage in common fill such buckets. This rules them out exactly and in linear time.
+        Unlike documents with a passage in common fill such groups. This rules them out exactly and in linear time.
         """
         similarity = self._similarity
 
@@ -165,61 +179,33 @@ class _Search:
         loners = own.where(100 * F.col("count") > (100 - similarity.percent) * F.col("n_shingles"))
         return crowded.join(loners, "node", "left_semi")
 
-    def _propose(self, members: DataFrame, allowance: int) -> DataFrame:
-        """Cut each bucket into blocks, those of outsiders first, and let every outsiders' block meet all later ones."""
-        outer, inner = (F.ceil(F.col(side) / self._tile_nodes) for side in ("outsiders", "insiders"))
-        draw, is_inside = F.xxhash64("node"), F.col("component") == F.col("largest")
-        block = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-        met = F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1))
-        placed = members.join(self._sketches, "node").select("*", block.alias("block"), met.alias("met"))
-        side = F.sign(F.col("block") - F.col("met")).alias("side")
-        member = F.struct(side, "node", "component", "n_shingles", "sketch")
-        tiles = placed.groupBy("bucket", F.least("block", "met"), F.greatest("block", "met"))
-        tiles = tiles.agg(F.collect_list(member).alias("members")).select("bucket", "members")
-        return tiles.mapInArrow(partial(_closest_in_tiles, self._similarity, allowance), _PROPOSALS)
-
-
-def _in_open_buckets(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The entries of buckets that span several components, with how many nodes lie inside and outside the largest."""
-    placed = entries.join(broadcast_if_small(roots), "node", "left")
-    members = placed.select("bucket", "node", F.coalesce("root", "node").alias("component"))
-    parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.max("count").alias("insiders"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-    )
-    return settle(members.join(lookup_side(buckets.where("outsiders > 0")), "bucket"))
-
-
-def _closest_in_tiles(
-    similarity: Similarity, allowance: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each node of a tile's first block, the closest nodes of other components that pass the sketch test.
-
-    A tile proposes at most ``allowance`` pairs per member.
-    """
-    limit = similarity.max_distance
-    for batch in batches:
-        members, offsets = batch["members"].values, batch["members"].offsets.to_pylist()
-        sides, nodes, components, sizes = (field.to_numpy() for field in members.flatten()[:4])
-        sketches = members.field("sketch").flatten().to_numpy().reshape(len(members), -1)
-        for bucket, (start, stop) in zip(batch["bucket"].to_pylist(), pairwise(offsets)):
-            firsts, seconds = (start + np.flatnonzero(sides[start:stop] != side) for side in (1, -1))
-            if not len(firsts) or not len(seconds):
-                continue
-            per_node = allowance * (stop - start) // len(firsts)
-            step = max(_COMPARISONS_AT_ONCE // (stop - start), 1)
-            for rows in np.split(firsts[:, None], range(step, len(firsts), step)):
-                distances = sketch_distances(sketches[rows[:, 0]], sketches[seconds])
-                smaller, larger = np.minimum(sizes[rows], sizes[seconds]), np.maximum(sizes[rows], sizes[seconds])
-                passes = (distances <= limit) & (100 * smaller >= similarity.percent * larger)
-                passes &= components[rows] != components[seconds]
-                passes &= (sides[rows] < 0) | (nodes[rows] > nodes[seconds])
-                if passes.any():
-                    closest = np.argsort(np.where(passes, distances, limit + 1), axis=1)[:, :per_node]
-                    row, rank = np.nonzero(np.take_along_axis(passes, closest, axis=1))
-                    ends = nodes[rows[row, 0]], nodes[seconds[closest[row, rank]]]
-                    has_more = passes.sum(axis=1)[row] > per_node
-                    columns = [np.full(len(row), bucket), np.maximum(*ends), np.minimum(*ends), has_more]
-                    yield pa.record_batch(columns, names=["bucket", "node", "other", "has_more"])
+    def _search_tiles(self, members: DataFrame) -> DataFrame:
+        """Number each group's blocks, the outer ones first, and let every outer one meet itself and all later ones."""
+        outer, inner, is_inside, draw = F.col("outer"), F.col("inner"), F.col("is_inside"), F.xxhash64("node")
+        block = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block")
+        met = F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)).alias("met")
+        placed = members.join(self._sketches, "node").join(self._texts, "node")
+        placed = placed.select("group", block, met, "node", "component", "sketch", "text")
+        tiles = placed.withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+        similarity, by_tile = self._similarity, tiles.groupBy("group", "low", "high")
+        return by_tile.applyInArrow(lambda tile: _links_in_tile(similarity, tile), "node long, other long")
+
+
+def _links_in_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Links between the two blocks of a tile, or within its only one. They are fewer than its nodes."""
+    nodes, components, blocks, met = (tile[name].to_numpy().copy() for name in ("node", "component", "block", "met"))
+    sketches = tile["sketch"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    others, limit = np.flatnonzero(blocks >= met), similarity.max_distance
+    other_sketches, sets, links = sketches[others], None, []
+    for one in np.flatnonzero(blocks <= met):
+        distances = sketch_distances(sketches[one], other_sketches)
+        close = np.flatnonzero((distances <= limit) & ((others > one) | (blocks[one] < met[one])))
+        candidates = others[close[np.argsort(distances[close])]]
+        while len(candidates := candidates[components[candidates] != components[one]]):
+            sets = sets or similarity.shingle_sets(tile["text"].combine_chunks())
+            tried, candidates = np.split(candidates, [_CANDIDATES_AT_ONCE])
+            for other in tried[similarity.are_linked(sets[one], [sets[index] for index in tried])]:
+                if components[other] != components[one]:
+                    components[components == components[other]] = components[one]
+                    links.append((nodes[one], nodes[other]))
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "other"])

@@ -44,7 +44,7 @@ def test_odd_sketches_separate_the_threshold_from_unlike_sets():
         (bands, sketches), (other_bands, others) = (
             similarity.signatures([pool[part] for pool in pools]) for part in (slice(cut, None), slice(400 - cut))
         )
-        return sketch_distances(sketches, others).diagonal(), (bands == other_bands).any(axis=1)
+        return sketch_distances(sketches, others), (bands == other_bands).any(axis=1)
 
     at_threshold, shares_band = distances(300)
     assert at_threshold.mean() == pytest.approx(similarity.usual_distance, rel=0.02)
@@ -62,13 +62,13 @@ def test_pairs_at_the_threshold_chains_and_short_texts(spark):
 
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch, no_broadcasts):
-    monkeypatch.setattr(near_dedup, "_FIRST_ALLOWANCE", 1)
+    monkeypatch.setattr(near_dedup, "_MERGED_FROM_PART", 4)
     monkeypatch.setattr(linking, "LINKS_PER_TASK", 100)
     base, passage = words(3, 70), prose(4, 60)
     texts = [reworded(base, seed, 2 + seed % 3) for seed in range(150)] + [prose(5, 30)] * 100
     texts += [f"{passage} {prose(100 + seed, 5 + seed % 30)}" for seed in range(90)]
     rows = list(enumerate(texts))
-    assert sorted(find_near_duplicates(documents(spark, rows), tile_nodes=8).collect()) == groups_by_hand(rows)
+    assert sorted(find_near_duplicates(documents(spark, rows), block_bytes=8000).collect()) == groups_by_hand(rows)
 
 
 def test_exactly_one_row_of_each_group_of_odd_rows_stays(spark):
