@@ -22,11 +22,11 @@ PARTLY_DEFINED = {
 }
 
 
-def run_sql(data: str, sql: str) -> pa.Table:
-    """The result of a statement over the tables of a data folder."""
+def run_sql(data: str, sql: str, *more_tables: str) -> pa.Table:
+    """The result of a statement over the timing tables of a data folder, and any others that are named."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in LANDED_TABLES:
+        for name in (*LANDED_TABLES, *more_tables):
             path = Path(data, f"{name}.parquet")
             if path.exists():
                 database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
