@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.frames import annotate, document_key, fingerprint, free_name, let, lookup_side, on_all_cores, settle
+from pitwall.llm.frames import annotate, document_key, fingerprint, free_name, let, on_all_cores, settle
 from pitwall.llm.words import mix
-from pitwall.operators.joins import broadcast_if_small
+from pitwall.operators.joins import broadcast_if_small, splittable
 
 MAX_EDITS = 1
 MIN_FUZZY_CHARS = 20
@@ -54,8 +54,8 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_cha
     earliest = lines.groupBy("line_key").agg(F.min(F.struct("place", "pieces")).alias("first"), F.count("*").alias("n"))
     earliest = settle(earliest.select("line_key", "first.*", "n"))
 
-    repeated = settle(earliest.where("n > 1").select("line_key", F.col("place").alias("first")))
-    removed = lines.join(broadcast_if_small(repeated), "line_key").where("place != first").select("place")
+    repeated = earliest.where("n > 1").select("line_key", F.col("place").alias("first"))
+    removed = lines.join(repeated, "line_key").where("place != first").select("place")
     if max_edits:
         removed = removed.union(_near_repeats(_with_possible_partner(earliest, keyed), max_edits))
     key = free_name(docs, "document_key")
@@ -73,12 +73,13 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_cha
         "removed_lines": F.coalesce("removed_lines", F.array()),
     }
     joined = docs.drop("removed_lines").withColumn(key, document_key())
-    return joined.join(broadcast_if_small(removed), key, "left").withColumns(results).drop(key)
+    return joined.join(removed, key, "left").withColumns(results).drop(key)
 
 
 def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     """Apply :func:`deduplicate_lines`, keep the columns of ``docs``, and drop the documents that it leaves blank."""
-    cleaned = deduplicate_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"), **options)
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = deduplicate_lines(docs.select(without_text, "doc_id", "text"), **options)
     survivors = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return survivors.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -140,7 +141,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     shared = settle(_sharing(variants, "variant").join(lines.drop("line"), "line_id"))
     offered = shared.groupBy("variant", "cuts").agg(F.min(F.struct("place", "line_id")).alias("first"))
-    offered = lookup_side(offered.withColumnRenamed("cuts", "first_cuts"))
+    offered = splittable(offered.withColumnRenamed("cuts", "first_cuts"))
     matches = (F.col("first.place") < F.col("place")) & (_edits("cuts", "first_cuts", max_edits) <= max_edits)
     pairs = shared.join(offered, "variant").where(matches).select("line_id", F.col("first.line_id").alias("first_id"))
 
