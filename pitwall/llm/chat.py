@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,8 +21,9 @@ from pitwall.llm.template import compile_template
 PART_TURNS = 1024
 
 _ROWS_PER_BATCH = 256
-_PARTS = "conv_id long, first_turn long, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_TEXT = "text string, loss_spans array<struct<start: long, end: long>>"
+_PARTS = f"conv_id long, first_turn long, n_turns long, is_whole boolean, {_TEXT}"
+_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 @dataclass(frozen=True)
@@ -97,20 +98,20 @@ def marked_turns(
 def format_conversations(turns: DataFrame, chat_format: ChatFormat, part_turns: int = PART_TURNS) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, with control strings in roles and texts escaped.
 
-    Returns ``conv_id``, ``first_turn``, ``n_turns``, the ``text`` and its ``loss_spans`` in code points. That is one
-    row for a usual conversation. One of any length comes in parts of at most ``part_turns`` turns, which different
-    tasks render, and whose texts in the order of ``first_turn`` make up the whole.
+    Returns ``conv_id``, ``first_turn``, ``n_turns``, the ``text`` and its ``loss_spans`` in code points. A usual
+    conversation is one row that ``is_whole``. One of any length comes in parts of at most ``part_turns`` turns, which
+    different tasks render, and whose texts in the order of ``first_turn`` make up the whole.
 
     A null role or text is empty. Null turns come last, and equal turns are ordered by role and text. Repeated rows
     are all rendered. Rows without an id form one conversation. Other columns are ignored.
     """
-    template, schema = compile_template(chat_format.template, chat_format.constants), arrow_schema(_PARTS)
+    template = compile_template(chat_format.template, chat_format.constants)
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
         for (conv_id, before, total), own in groupby(rows, itemgetter("conv_id", "before", "total")):
             messages = ({name: chat_format.escape(row[name]) for name in ("role", "content")} for row in own)
             while part := list(islice(messages, part_turns)):
-                yield conv_id, before, len(part), *template.render(part, before, total)
+                yield conv_id, before, len(part), len(part) == total, *template.render(part, before, total)
                 before += len(part)
 
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
@@ -124,42 +125,52 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat, part_turns:
     placed = rows.repartition("stretch").join(places.toDF("stretch", "before", "total"), "stretch")
     ordered = placed.sortWithinPartitions("stretch", "turn", "role", "content")
     ordered = ordered.select("stretch.conv_id", "before", "total", "role", "content")
-    return ordered.mapInArrow(lambda batches: _batches(render(_rows(batches, "content")), schema), _PARTS)
+    return _map_rows(ordered, "content", render, _PARTS)
 
 
 def digest_conversations(parts: DataFrame, chat_format: ChatFormat) -> DataFrame:
     """Read formatted conversations back, and sum each up so that it can be checked against its source.
 
     ``turns_sha256`` covers the role and the text of all ``n_turns``, each followed by a line break. ``loss_sha256`` and
-    ``loss_chars`` cover the unescaped text under the loss spans. A digest is sequential, so the parts of one
-    conversation stream through one task, one at a time.
+    ``loss_chars`` cover the unescaped text under the loss spans. A whole conversation is digested where it lies. A
+    digest is sequential, so the parts of any other stream through one task, one at a time.
     """
-    schema = arrow_schema(_DIGESTS)
-
-    def digest(rows: Iterator[dict]) -> Iterator[tuple]:
-        for conv_id, own in groupby(rows, itemgetter("conv_id")):
-            of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for part in own:
-                text, turns = part["text"], chat_format.read_turns(part["text"])
-                loss = "".join(chat_format.unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
-                of_turns.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
-                of_loss.update(loss.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss)
-                formatted_chars += len(text)
-            yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
-
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.mapInArrow(lambda batches: _batches(digest(_rows(batches, "text")), schema), _DIGESTS)
-
-
-def _rows(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[dict]:
-    for batch in batches:
-        for part in slices(batch[text]):
-            yield from batch[part].to_pylist()
-
-
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+
+    def digest(own: Iterable[dict]) -> tuple:
+        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for part in own:
+            text, turns = part["text"], chat_format.read_turns(part["text"])
+            loss = "".join(chat_format.unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
+            of_turns.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
+            of_loss.update(loss.encode())
+            n_turns += len(turns)
+            loss_chars += len(loss)
+            formatted_chars += len(text)
+        return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+
+    def digest_whole(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            rest = (None, None, digest([row])) if row["is_whole"] else (row["text"], row["loss_spans"], None)
+            yield row["conv_id"], row["first_turn"], *rest
+
+    def digest_others(rows: Iterator[dict]) -> Iterator[tuple]:
+        for (conv_id, done), own in groupby(rows, itemgetter("conv_id", "done")):
+            yield conv_id, *(done.values() if done else digest(own))
+
+    pending = _map_rows(parts, "text", digest_whole, f"conv_id long, first_turn long, {_TEXT}, done struct<{_DIGEST}>")
+    ordered = pending.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(ordered, "text", digest_others, f"conv_id long, {_DIGEST}")
+
+
+def _map_rows(rows: DataFrame, text: str, transform: Callable[[Iterator], Iterator], fields: str) -> DataFrame:
+    """Turn each partition's rows, as dictionaries, into tuples of ``fields``. Few of either are held at a time."""
+    schema = arrow_schema(fields)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (batch[part].to_pylist() for batch in batches for part in slices(batch[text]))
+        results = transform(chain.from_iterable(runs))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+
+    return rows.mapInArrow(in_batches, fields)
