@@ -1,14 +1,17 @@
 """Rating drivers by whom they finished ahead of: PageRank, in which each loss passes rating to the winner.
 
 The sessions are read once, into a count of wins for each two drivers who met. The passes run on that table,
-which grows with the drivers and not with the sessions.
+which grows with the drivers and not with the sessions. Fields that seldom meet make plain passes converge slowly,
+so every few passes are mixed into a better start for the next (reduced rank extrapolation).
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.values import name_key
@@ -18,10 +21,12 @@ from pitwall.sources.tables import read_table
 from pitwall.workspace import materialise
 
 DAMPING = 0.85
-TOLERANCE = 1e-10
+TOLERANCE = 1e-11
 
-_PASSES_PER_CHECKPOINT = 12
+_PASSES_PER_CHECKPOINT = 8
 _MAX_PASSES = math.ceil(math.log(TOLERANCE * (1 - DAMPING), DAMPING))
+_AFTER_PASS = [f"after_{number}" for number in range(_PASSES_PER_CHECKPOINT + 1)]
+_CHANGES = [f"({later} - {earlier})" for earlier, later in pairwise(_AFTER_PASS)]
 
 
 def strength_ratings(laps: DataFrame) -> DataFrame:
@@ -59,15 +64,46 @@ def _duels(laps: DataFrame) -> DataFrame:
 
 
 def _strengths(shares: DataFrame, drivers: DataFrame) -> DataFrame:
-    strengths = drivers.withColumn("strength", F.lit(1 / (1 - DAMPING)))
-    received = (1 + DAMPING * F.sum(F.col("strength") * F.col("share"))).alias("strength")
+    """Iterate until a pass changes no strength by more than ``TOLERANCE`` of itself."""
+    start = drivers.withColumn(_AFTER_PASS[0], F.lit(1 / (1 - DAMPING)))
+    unsettled = f"count_if(abs{_CHANGES[-1]} > {TOLERANCE} * {_AFTER_PASS[-1]})"
+    products = [f"sum({one} * {other})" for number, one in enumerate(_CHANGES) for other in _CHANGES[number:]]
     for _ in range(0, _MAX_PASSES, _PASSES_PER_CHECKPOINT):
-        before = strengths.withColumnRenamed("strength", "before")
-        for _ in range(_PASSES_PER_CHECKPOINT):
-            # A pass leaves the strengths partitioned by driver, so with this join it takes one shuffle.
-            passed_on = shares.join(strengths.hint("shuffle_hash"), "driver")
-            strengths = passed_on.groupBy(F.col("winner").alias("driver")).agg(received)
-        strengths = materialise(strengths)
-        if strengths.join(before, "driver").where(F.abs(F.col("before") / F.col("strength") - 1) > TOLERANCE).isEmpty():
+        passes = materialise(_passes(shares, start))
+        n_unsettled, *sums = passes.selectExpr(unsettled, *products).first()
+        if not n_unsettled:
             break
+        start = _best_mixture(passes, _mixing_weights(sums))
+    return passes.select("driver", F.col(_AFTER_PASS[-1]).alias("strength"))
+
+
+def _passes(shares: DataFrame, strengths: DataFrame) -> DataFrame:
+    """Add a column for each pass. The earlier ones travel along every driver's share to itself."""
+    for number in range(1, len(_AFTER_PASS)):
+        kept = (f"max(if(winner = driver, {name}, NULL)) AS {name}" for name in _AFTER_PASS[:number])
+        received = f"1 + {DAMPING}D * sum({_AFTER_PASS[number - 1]} * share) AS {_AFTER_PASS[number]}"
+        # A pass leaves the strengths partitioned by driver, so with this join it takes one shuffle.
+        passed_on = shares.join(strengths.hint("shuffle_hash"), "driver")
+        strengths = passed_on.groupBy(F.col("winner").alias("driver")).agg(*map(F.expr, (*kept, received)))
     return strengths
+
+
+def _mixing_weights(products: list[float]) -> list[float]:
+    """Weights that add up to 1 and minimise the squares of the mixed changes, from their pairwise inner products."""
+    upper = np.zeros((len(_CHANGES), len(_CHANGES)))
+    upper[np.triu_indices_from(upper)] = products
+    gram = upper + np.triu(upper, 1).T
+    from_last = (np.eye(len(gram)) - np.eye(len(gram))[-1])[:-1]
+    earlier = np.linalg.lstsq(from_last @ gram @ from_last.T, -from_last @ gram[-1], rcond=None)[0].tolist()
+    return [*earlier, 1 - sum(earlier)]
+
+
+def _best_mixture(passes: DataFrame, weights: list[float]) -> DataFrame:
+    """The mixed passes, or the last one if it changed less in total, so the bound on plain passes still holds."""
+
+    def mixed(terms: list[str]) -> Column:
+        return sum(weight * F.expr(term) for weight, term in zip(weights, terms))
+
+    is_better = passes.select(F.sum(F.abs(mixed(_CHANGES))) < F.expr(f"sum(abs{_CHANGES[-1]})")).first()[0]
+    strength = mixed(_AFTER_PASS[1:]) if is_better else F.col(_AFTER_PASS[-1])
+    return passes.select("driver", strength.alias(_AFTER_PASS[0]))

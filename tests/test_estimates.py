@@ -9,6 +9,7 @@ import pytest
 
 from pitwall.catalog import JOBS
 from pitwall.definitions import definition
+from pitwall.plans.season import ratings as rating_job
 from pitwall.plans.season.ratings import DAMPING, strength_ratings
 from pitwall.sources.tables import read_table
 from tests.comparing import rows_of, run_sql
@@ -113,3 +114,26 @@ def test_ratings_of_unbeaten_tied_and_twice_entered_drivers(spark, tmp_path):
     ]
     data = data_folder(tmp_path, stored_laps=[{**lap, "id": lap["driver_number"]} for lap in laps])
     assert_ratings_match_all_pairs(strength_ratings(read_table(spark, data, "stored_laps")), data)
+
+
+def duel_laps(duels):
+    """One session of two cars for each winner and loser."""
+    cars = [(session, name, place) for session, duel in enumerate(duels) for place, name in enumerate(duel, 1)]
+    columns = ("id", "session_key", "driver_number", "lap_number", "name_acronym", "position")
+    return [
+        dict(zip(columns, (number, session, place, 1, name, place)))
+        for number, (session, name, place) in enumerate(cars)
+    ]
+
+
+def test_ratings_of_a_long_chain_that_many_drivers_feed(spark, tmp_path):
+    chain = [(f"c{link + 1}", f"c{link}") for link in range(20)]
+    data = data_folder(tmp_path, stored_laps=duel_laps(chain + [("c0", f"f{number}") for number in range(50)]))
+    assert_ratings_match_all_pairs(strength_ratings(read_table(spark, data, "stored_laps")), data)
+
+
+def test_fields_that_seldom_meet_need_few_passes(spark, tmp_path, monkeypatch):
+    duels = 30 * [("a", "b"), ("b", "a"), ("x", "y"), ("y", "x")] + [("a", "x")]
+    data = data_folder(tmp_path, stored_laps=duel_laps(duels))
+    monkeypatch.setattr(rating_job, "_MAX_PASSES", 24)
+    assert_ratings_match_all_pairs(strength_ratings(read_table(spark, data, "stored_laps")), data)
