@@ -11,7 +11,7 @@ once per block however frequent it is, and no token is shuffled as a row of its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -84,11 +84,13 @@ def cross_entropy_difference(
     if not 1 <= order <= 63 // grams.bits:
         raise ValueError(f"with this vocabulary the order must lie between 1 and {63 // grams.bits}")
 
-    unnamed = target.select(F.lit(None).alias("doc_id"), "text")
-    in_target = _block_counts(_blocks(unnamed, encoder, grams, block_bytes), grams)
+    encode, tally = _block_encoder(encoder, grams, block_bytes), _block_counter(grams)
+    unnamed = on_all_cores(target.select(F.lit(None).cast("long").alias("doc_id"), "text"))
+    # Two chained steps would take two Python workers per task, and in time each would hold an encoder.
+    in_target = unnamed.mapInArrow(lambda batches: tally(encode(batches)), _COUNTS)
     in_target = settle(in_target.groupBy("gram").agg(F.sum("occurrences").alias("target")))
-    blocks = settle(_blocks(docs, encoder, grams, block_bytes))
-    in_blocks = settle(_block_counts(blocks, grams))
+    blocks = settle(on_all_cores(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(encode, _BLOCKS))
+    in_blocks = settle(blocks.mapInArrow(tally, _COUNTS))
 
     both = in_blocks.selectExpr("gram", "0L AS target", "occurrences AS background").unionByName(
         in_target.withColumn("background", F.lit(0))
@@ -97,8 +99,8 @@ def cross_entropy_difference(
     return _score(blocks, in_blocks.select("block", "gram").join(model, "gram"), grams)
 
 
-def _blocks(docs: DataFrame, encoder: SharedEncoder, grams: _Grams, block_bytes: int) -> DataFrame:
-    """Each document's ids, with the number of the block that it shares with its neighbours."""
+def _block_encoder(encoder: SharedEncoder, grams: _Grams, block_bytes: int) -> Callable:
+    """The step that gives each document's ids, with the number of the block that it shares with its neighbours."""
     schema = arrow_schema(_BLOCKS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +111,11 @@ def _blocks(docs: DataFrame, encoder: SharedEncoder, grams: _Grams, block_bytes:
                 packed = cut_bytes(ids.astype(grams.id_type).tobytes(), offsets * grams.id_type.itemsize)
                 yield pa.record_batch([np.full(len(packed), block), batch["doc_id"][part], packed], schema=schema)
 
-    return on_all_cores(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(encode, _BLOCKS)
+    return encode
 
 
-def _block_counts(blocks: DataFrame, grams: _Grams) -> DataFrame:
+def _block_counter(grams: _Grams) -> Callable:
+    """The step that counts the n-grams of each block."""
     schema = arrow_schema(_COUNTS)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +125,7 @@ def _block_counts(blocks: DataFrame, grams: _Grams) -> DataFrame:
                 values, counts = np.unique(grams.of(batch["ids"][start:stop])[0], return_counts=True)
                 yield pa.record_batch([np.full(len(values), numbers[start]), values, counts], schema=schema)
 
-    return blocks.mapInArrow(tally, _COUNTS)
+    return tally
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+from pitwall.llm import cross_entropy
 from pitwall.llm.cross_entropy import cross_entropy_difference
 from pitwall.llm.encoding import tokenizer_file
+from pitwall.llm.frames import settle
 from pitwall.llm.queries import BYTE_TOKENIZER, likeness_to_good_documents
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 
@@ -58,6 +60,20 @@ def test_empty_tables(spark):
     assert cross_entropy_difference(some, none, path).first()[1:3] == (3, pytest.approx(math.log2(VOCABULARY)))
 
 
+def test_counting_takes_one_python_worker_per_task(spark, monkeypatch, capsys):
+    python_steps = []
+
+    def settle_and_count(rows):
+        rows.explain()
+        python_steps.append(capsys.readouterr().out.count("MapInArrow"))
+        return settle(rows)
+
+    monkeypatch.setattr(cross_entropy, "settle", settle_and_count)
+    docs = documents(spark, [(1, "a b")])
+    cross_entropy_difference(docs, docs, tokenizer_file(BYTE_TOKENIZER))
+    assert max(python_steps) == 1
+
+
 def test_held_out_good_documents_score_lower_than_bad_ones(spark, sample_data):
     quality = dict(sample_rows(sample_data, "labels", "doc_id", "quality"))
     rows = likeness_to_good_documents(spark, sample_data).where("held_out").collect()
