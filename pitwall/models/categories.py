@@ -1,12 +1,13 @@
 """Learning the category of a race-control message from its words, with multinomial naive Bayes.
 
 The model is a table of counts per word and category, and messages are scored by a join with it. So it holds
-every category and every word, however many there are.
+every category and every word, however many there are. Nearly every category shares some common word with nearly
+every message, so a message is scored only against those that an upper bound on their score cannot rule out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.models.holdout import Scored, report, session_split
@@ -16,6 +17,11 @@ from pitwall.workspace import materialise
 
 SMOOTHING = 0.01
 
+# Categories of about one size share their bounds. Finer tiers rule out more of them; results do not depend on it.
+_TIERS_PER_DOUBLING = 4
+# Far more than rounding can move a score, so that no bound rules out a tie.
+_SLACK_PER_WORD = 1e-6
+
 
 def classify_messages(messages: DataFrame) -> Scored:
     """Train on the earlier sessions, and predict the held-out messages and all that came without a category.
@@ -56,14 +62,77 @@ def _words() -> Column:
 
 
 def _likeliest(texts: DataFrame, training: DataFrame, categories: DataFrame) -> DataFrame:
-    """A category's score is what it would be had it seen none of the words, plus a gain for each that it has seen."""
-    word = F.explode("words").alias("word")
-    counts = materialise(training.select("category", word).groupBy("word", "category").count())
-    # Decimals add up alike in any order, so equal input gives equal predictions.
-    gain = F.log1p(F.col("count") / SMOOTHING).cast("decimal(14, 9)")
-    gains = texts.select("words", word).join(counts, "word").groupBy("words", "category").agg(F.sum(gain).alias("gain"))
+    """The category with the highest score for each text, and the least of them if several have it.
+
+    The categories that use a text's words most are scored first. Their best score is the floor for all others.
+    """
+    model = _model(training, categories)
+    texts = materialise(texts.withColumn("text", F.monotonically_increasing_id()))
+    uses = texts.select("text", F.size("words").alias("length"), F.explode("words").alias("word"))
+    favourites = model.groupBy("word").agg(F.max_by("category", F.struct("gain", "category")).alias("category"))
+    first_scores = _scores(uses.join(splittable(favourites), "word"), uses, model)
+    floor = F.max(F.col("score") - F.col("length") * _SLACK_PER_WORD).alias("floor")
+    floors = materialise(first_scores.groupBy("text").agg(floor))
+    scores = _scores(_contenders(uses.join(floors, "text"), model), uses, model)
+    best = F.min_by("category", F.struct(-F.col("score"), "category")).alias("likeliest")
+    return scores.groupBy("text").agg(best).join(texts, "text").select("words", "likeliest")
+
+
+def _model(training: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per word and category that has seen it, with the terms of that category's score.
+
+    No word gains a category more than its ``top_gain``, that of a word in all its messages.
+    """
+    counts = materialise(
+        training.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
+    )
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    unseen = F.log(SMOOTHING / (F.col("all_words") + SMOOTHING * vocabulary))
-    score = F.log("messages") + F.size("words") * unseen + F.col("gain")
-    best = F.min_by("category", F.struct(-score, "category")).alias("likeliest")
-    return gains.join(categories, "category").groupBy("words").agg(best)
+    sizes = (F.floor(F.log2(size) * _TIERS_PER_DOUBLING).alias(size) for size in ("messages", "all_words"))
+    terms = [
+        F.log("messages").alias("prior"),
+        F.log(SMOOTHING / (F.col("all_words") + SMOOTHING * vocabulary)).alias("unseen"),
+        _gain("count").alias("gain"),
+        _gain("messages").alias("top_gain"),
+        F.struct(*sizes).alias("tier"),
+    ]
+    return materialise(counts.join(categories, "category").select("word", "category", *terms))
+
+
+def _gain(count: str) -> Column:
+    # Decimals add up alike in any order, so equal input gives equal predictions.
+    return F.log1p(F.col(count) / SMOOTHING).cast("decimal(14, 9)")
+
+
+def _score(gains: Column) -> Column:
+    """A category's score is what it would be had it seen none of the words, plus a gain for each that it has seen."""
+    return F.col("prior") + F.col("length") * F.col("unseen") + gains
+
+
+def _scores(candidates: DataFrame, uses: DataFrame, model: DataFrame) -> DataFrame:
+    """The exact ``score`` of each distinct ``text`` and ``category`` among the candidates."""
+    pairs = _by_text(candidates.select("text", "category")).distinct()
+    shared = _by_text(pairs.join(uses, "text").join(model, ["word", "category"]))
+    return shared.groupBy("text", "length", "category", "prior", "unseen").agg(_score(F.sum("gain")).alias("score"))
+
+
+def _contenders(uses: DataFrame, model: DataFrame) -> DataFrame:
+    """For each text, at least the categories that share a word with it and reach its ``floor``.
+
+    Each is found through the rarest word that it shares with the text, since it can gain only from that word and
+    the commoner ones. Where even the best terms of a tier would not reach the floor so, the word finds none of it.
+    """
+    best_terms = (F.max(term).alias(term) for term in ("prior", "unseen", "gain", "top_gain"))
+    tiers = model.groupBy("word", "tier").agg(F.count("*").alias("categories"), *best_terms)
+    in_reach = _score(F.col("length") * F.col("top_gain").cast("double")) >= F.col("floor")
+    near = _by_text(uses.join(splittable(tiers), "word").where(in_reach))
+    commonest_first = Window.partitionBy("text", "tier").orderBy(F.desc("categories"), "word")
+    bounded = near.withColumn("ceiling", _score(F.sum("gain").over(commonest_first)))
+    return bounded.where("ceiling >= floor").select("text", "word", "tier").join(model, ["word", "tier"])
+
+
+def _by_text(joined: DataFrame) -> DataFrame:
+    """Deal out the rows of a join before they are grouped, as its own tasks are sized by its smaller inputs.
+
+    A plain repartition would be dropped behind a broadcast join whose input already lies by text.
+    """
+    return joined.hint("rebalance", "text")

@@ -1,17 +1,20 @@
 """The models beat their baselines on held-out sessions, and see nothing of what they are to predict."""
 
 import math
+import random
+from collections import Counter
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall.definitions import definition
-from pitwall.models.categories import classify_messages
+from pitwall.models.categories import SMOOTHING, classify_messages
 from pitwall.models.lap_time import forecast_lap_times
 from pitwall.models.place_gain import forecast_place_gains
 from pitwall.schemas import LANDED_TABLES, LAP_KEY
 from pitwall.sources.tables import read_table
+from pitwall.workspace import materialise
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.tables import frame
 
@@ -23,6 +26,41 @@ def held_out_sessions(data, table):
     return sessions[-math.ceil(len(sessions) / 5) :]
 
 
+def predicted_categories(spark, labelled, asked):
+    """The prediction for each asked message, after training on pairs of a category and a message."""
+    sessions = [*((1, *pair) for pair in labelled), *((2, None, message) for message in asked)]
+    rows = [(number, key, None, category, None, message) for number, (key, category, message) in enumerate(sessions)]
+    predictions = classify_messages(frame(spark, LANDED_TABLES["stored_control"], rows)).predictions
+    return [row["predicted_category"] for row in predictions.orderBy("id").collect()]
+
+
+def likeliest_of_all(labelled, asked):
+    """Naive Bayes that scores each asked message against every category with which it shares a word."""
+    messages = Counter(category for category, _ in labelled)
+    counts = Counter((category, word) for category, message in labelled for word in set(message.split()))
+    all_words = Counter(category for category, _ in counts.elements())
+    vocabulary = len({word for _, word in counts})
+
+    def rank(category, words):
+        gains = sum(round(math.log1p(counts[category, word] / SMOOTHING) * 1e9) for word in words) / 1e9
+        unseen = math.log(SMOOTHING / (all_words[category] + SMOOTHING * vocabulary))
+        score = math.log(messages[category]) + len(words) * unseen + gains
+        return (0, -score, category) if gains else (1, -messages[category], category)
+
+    return [min(rank(category, set(message.split())) for category in messages)[-1] for message in asked]
+
+
+def most_rows(plan):
+    """The most rows that any step of an executed plan put out."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return most_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return most_rows(plan.plan())
+    metric, children = plan.metrics().get("numOutputRows"), plan.children()
+    own = metric.get().value() if metric.isDefined() else 0
+    return max([own, *(most_rows(children.apply(index)) for index in range(children.size()))])
+
+
 @pytest.mark.parametrize(
     ("model", "table", "allowed_share"),
     [
@@ -112,3 +150,39 @@ def test_every_one_of_hundreds_of_categories_is_learned(spark):
     rows = [(number, session, None, name, None, f"NOTE {number} ON {name}") for number, (session, name) in pairs]
     score = classify_messages(frame(spark, LANDED_TABLES["stored_control"], rows)).score
     assert (score.rows, score.model_error) == (len(names), 0)
+
+
+@pytest.mark.parametrize("common_messages", [0, 1000])
+def test_messages_are_not_paired_with_every_category_that_shares_a_common_word(spark, monkeypatch, common_messages):
+    names = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    # The messages are made up for the test.
+    asked = [f"NOTE ON CAR {name}" for name in names]
+    labelled = [*zip(names, asked, strict=True), *[("Other", "NOTE ON CAR 1 AT THE PIT EXIT")] * common_messages]
+    sizes = []
+
+    def measured(rows):
+        computed = materialise(rows)
+        sizes.append(most_rows(rows._jdf.queryExecution().executedPlan()))
+        return computed
+
+    monkeypatch.setattr("pitwall.models.categories.materialise", measured)
+    assert predicted_categories(spark, labelled, asked) == names
+    words = sum(len(message.split()) for message in [*asked, *(message for _, message in labelled)])
+    assert len(names) <= max(sizes) <= 2 * words
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_ruling_out_categories_changes_no_prediction(spark, seed):
+    draw = random.Random(seed)
+    vocabulary = ["".join(letters) for letters in product("abcdefg", repeat=2)]
+
+    def message():
+        """Random words, made up for the test, of which a few are common."""
+        weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+        return " ".join(draw.choices(vocabulary, weights, k=draw.choice([1, 2, 4, 7, 30])))
+
+    labelled = [(f"kind {rank}", message()) for rank in range(1, 150) for _ in range(1 + 100 // rank)]
+    twins = [(draw.choice(["Twin", "twin"]) + category, text) for category, text in labelled[-40:]]
+    asked = [*(message() + draw.choice(["", " new"]) for _ in range(600)), *(text for _, text in twins), "new", " "]
+    labelled += [*twins, ("wordless", " ")]
+    assert predicted_categories(spark, labelled, asked) == likeliest_of_all(labelled, asked)
